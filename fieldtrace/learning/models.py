@@ -10,15 +10,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.common import computed_once, total
-from fieldtrace.session import concurrently
+from fieldtrace.learning.estimators import BoostedTrees, Forest
+from fieldtrace.learning.thresholds import fit_bucketizer
+from fieldtrace.session import checkpoint, concurrently
 from fieldtrace.settings import Settings
 from fieldtrace.sources.store import VersionedFolder
 
@@ -37,33 +38,34 @@ class FeatureMismatchError(ValueError):
 class CropModel:
     """A classifier with the feature columns it reads and its classes, largest first.
 
-    Its `scorers` are one model of all classes, or one model per class against the rest, or none
-    if the training rows left nothing to tell apart.
+    Its `pipeline` ends in one model of all classes, or in one model per class against the rest. It
+    is empty if the training rows left nothing to tell apart.
     """
 
     features: list[str]
     classes: list[str]
-    scorers: PipelineModel
+    pipeline: PipelineModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the features by `predicted`, its `confidence` and all `probabilities` by code."""
         present = rows.columns
         self.require_features([name for name in self.features if name in present])
         kept = [name for name in present if name not in self.features]
-        stages = self.scorers.stages
-        outputs = [vector_to_array(F.col(stage.getProbabilityCol())) for stage in stages]
-        if not stages:
+        scorers = [stage for stage in self.pipeline.stages if stage.hasParam("probabilityCol")]
+        outputs = [vector_to_array(F.col(scorer.getProbabilityCol())) for scorer in scorers]
+        if not scorers:
             chances = F.array_repeat(F.lit(1.0), len(self.classes))
-        elif len(stages) == 1:
+        elif len(scorers) == 1:
             chances = outputs[0]
         else:
             own = [output[1] for output in outputs]
-            chances = F.array(*(chance / total(own) for chance in own))
+            in_all = total(own)
+            chances = F.array(*(chance / in_all for chance in own))
 
         codes = F.lit(self.classes).cast("array<string>")
         best = F.array_max("chances")
-        scored = self.scorers.transform(_assembled(rows, self.features))
-        return scored.select(*kept, computed_once(chances=chances)).select(
+        scored = self.pipeline.transform(rows).select(*kept, computed_once(chances=chances))
+        return scored.select(
             *kept,
             F.get(codes, F.array_position("chances", best).cast("int") - 1).alias("predicted"),
             best.alias("confidence"),
@@ -76,7 +78,7 @@ class CropModel:
 
     def save(self, folder: VersionedFolder) -> None:
         """Publish the model as the folder's next version."""
-        folder.commit(self.scorers.save, features=self.features, classes=self.classes)
+        folder.commit(self.pipeline.save, features=self.features, classes=self.classes)
 
     @classmethod
     def load(cls, folder: VersionedFolder) -> CropModel:
@@ -90,19 +92,25 @@ Learner = Callable[[DataFrame, Sequence[str], Settings], CropModel]
 def fit_forest(training: DataFrame, features: Sequence[str], settings: Settings) -> CropModel:
     """A random forest in which every class weighs the same, however few parcels it has."""
     sizes, forest = _class_sizes(training), settings.forest
-    scorers = []
-    if len(sizes) > 1:
-        estimator = RandomForestClassifier(
-            weightCol=WEIGHT,
-            numTrees=forest.n_trees,
-            maxDepth=forest.max_depth,
-            maxBins=forest.max_bins,
-            minInfoGain=forest.min_info_gain,
-            featureSubsetStrategy=str(math.isqrt(len(features))),
-            seed=settings.seed,
-        )
-        scorers.append(_fit(estimator, _training_rows(training, features, sizes), "class_chances"))
-    return CropModel(list(features), list(sizes), PipelineModel(scorers))
+    if len(sizes) < 2:
+        return CropModel(list(features), list(sizes), PipelineModel([]))
+
+    weights = _balancing_weights(sizes)
+    bucketizer = fit_bucketizer(training, features, weights, forest.max_bins)
+    assembler = VectorAssembler(inputCols=bucketizer.getOutputCols(), outputCol=VECTOR)
+    estimator = Forest(
+        weightCol=WEIGHT,
+        numTrees=forest.n_trees,
+        maxDepth=forest.max_depth,
+        maxBins=forest.max_bins,
+        minInfoGain=forest.min_info_gain,
+        featureSubsetStrategy=str(math.isqrt(len(features))),
+        # Rows remember their node, so the growing trees need not be sent out for every level.
+        cacheNodeIds=True,
+        seed=settings.seed,
+    )
+    scorer = _fit(estimator, _training_rows(training, sizes, bucketizer, assembler), "class_chances")
+    return CropModel(list(features), list(sizes), PipelineModel([bucketizer, assembler, scorer]))
 
 
 def fit_boosting(training: DataFrame, features: Sequence[str], settings: Settings) -> CropModel:
@@ -111,9 +119,14 @@ def fit_boosting(training: DataFrame, features: Sequence[str], settings: Setting
     PySpark's `OneVsRest` fits the same ensembles but scores them row by row in Python.
     """
     sizes, boosting = _class_sizes(training), settings.boosting
+    if len(sizes) < 2:
+        return CropModel(list(features), list(sizes), PipelineModel([]))
+
+    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
+    rows = _training_rows(training, sizes, assembler)
 
-    def against_rest(rows: DataFrame, class_no: int) -> Model:
-        estimator = GBTClassifier(
+    def against_rest(class_no: int) -> Model:
+        estimator = BoostedTrees(
             maxIter=boosting.n_iterations,
             maxDepth=boosting.max_depth,
             stepSize=boosting.step_size,
@@ -123,12 +136,9 @@ def fit_boosting(training: DataFrame, features: Sequence[str], settings: Setting
         in_class = rows.withColumn(LABEL, (F.col(LABEL) == class_no).cast("double"))
         return _fit(estimator, in_class, f"class_{class_no}_chances")
 
-    scorers = []
-    if len(sizes) > 1:
-        rows = _training_rows(training, features, sizes)
-        fits = (partial(against_rest, rows, no) for no in range(len(sizes)))
-        scorers = concurrently(training.sparkSession, fits)
-    return CropModel(list(features), list(sizes), PipelineModel(scorers))
+    fits = (partial(against_rest, class_no) for class_no in range(len(sizes)))
+    scorers = concurrently(training.sparkSession, fits)
+    return CropModel(list(features), list(sizes), PipelineModel([assembler, *scorers]))
 
 
 LEARNERS: dict[str, Learner] = {"forest": fit_forest, "boosting": fit_boosting}
@@ -144,29 +154,31 @@ def in_fixed_layout(parcels: DataFrame, n_rows: int) -> DataFrame:
     return parcels.repartition(n_partitions, "id_parcel").sortWithinPartitions("id_parcel")
 
 
-def _fit(estimator: GBTClassifier | RandomForestClassifier, rows: DataFrame, output: str) -> Model:
+def _fit(estimator: BoostedTrees | Forest, rows: DataFrame, output: str) -> Model:
     """A model whose only output is its class probabilities."""
     estimator.setFeaturesCol(VECTOR).setLabelCol(LABEL).setProbabilityCol(output)
     return estimator.setRawPredictionCol("").setPredictionCol("").fit(rows)
 
 
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(rows)
-
-
 def _class_sizes(training: DataFrame) -> dict[str, int]:
     """Parcels per crop code, largest class first and ties by code."""
     counts = training.groupBy("code_cultu").count().collect()
     return dict(sorted(counts, key=lambda row: (-row["count"], row["code_cultu"])))
 
 
-def _training_rows(rows: DataFrame, features: Sequence[str], sizes: dict[str, int]) -> DataFrame:
-    n_rows = sum(sizes.values())
-    weights = [round(n_rows / len(sizes) / n / WEIGHT_STEP) * WEIGHT_STEP for n in sizes.values()]
+def _balancing_weights(sizes: dict[str, int]) -> dict[str, float]:
+    even_size = sum(sizes.values()) / len(sizes)
+    return {code: round(even_size / n / WEIGHT_STEP) * WEIGHT_STEP for code, n in sizes.items()}
+
+
+def _training_rows(rows: DataFrame, sizes: dict[str, int], *stages: Transformer) -> DataFrame:
     class_no = F.array_position(F.lit(list(sizes)), F.col("code_cultu")).cast("int") - 1
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
-    return _assembled(in_fixed_layout(rows, n_rows), features).select(
+    vectors = PipelineModel(list(stages)).transform(in_fixed_layout(rows, sum(sizes.values())))
+    prepared = vectors.select(
         VECTOR,
         class_no.cast("double").alias(LABEL, metadata=nominal),
-        F.lit(weights)[class_no].alias(WEIGHT),
+        F.lit(list(_balancing_weights(sizes).values()))[class_no].alias(WEIGHT),
     )
+    # Bins are ordered, but their metadata would have the trees treat them as categories.
+    return checkpoint(prepared.withMetadata(VECTOR, {}))

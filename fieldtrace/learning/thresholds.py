@@ -1,0 +1,63 @@
+"""The values at which a forest's trees may split each feature.
+
+Spark's trees try only a few thresholds per feature, and their cost grows with that number. Left to
+itself Spark takes quantiles, which can miss a clean gap between two crops. The same number of
+thresholds is placed here where the mix of classes changes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Features are NDVI values, differences of two, or days of the year. At this resolution each has
+# at most about a thousand levels, which bounds the histogram that is collected.
+LEVELS_PER_UNIT = 256
+
+
+def fit_bucketizer(
+    training: DataFrame, features: Sequence[str], weights: Mapping[str, float], n_bins: int
+) -> Bucketizer:
+    """A stage that adds `<feature>_bin` columns, learnt from `training` with classes weighted."""
+    histogram = (
+        training.select("code_cultu", F.posexplode(F.array(*features)).alias("feature_no", "value"))
+        .groupBy("feature_no", F.floor(F.col("value") * LEVELS_PER_UNIT).alias("level"), "code_cultu")
+        .count()
+        .toArrow()
+        .to_pandas()
+    )
+    counts = histogram.pivot(index=["feature_no", "level"], columns="code_cultu", values="count")
+    masses = counts[list(weights)].fillna(0).sort_index() * list(weights.values())
+    borders = []
+    for _, of_feature in masses.groupby("feature_no"):
+        levels = of_feature.index.get_level_values("level").to_numpy()
+        cuts = choose_cuts(of_feature.to_numpy(), n_bins)
+        # A threshold lies in the middle of the empty levels, if any, between two occupied ones.
+        inner = ((levels[cuts - 1] + 1 + levels[cuts]) / 2 / LEVELS_PER_UNIT).tolist()
+        borders.append([-np.inf, *(inner or [0.0]), np.inf])
+    outputs = [f"{name}_bin" for name in features]
+    return Bucketizer(splitsArray=borders, inputCols=list(features), outputCols=outputs)
+
+
+def choose_cuts(masses: np.ndarray, n_bins: int, evenness: float = 0.25) -> np.ndarray:
+    """The levels at which bins start, after the first, given the mass per level and class.
+
+    Each step makes the cut that lowers Gini impurity most. `evenness` adds a reward for halving
+    heavy bins, so that a feature which tells nothing on its own is cut at its quantiles.
+    """
+    before = np.vstack([np.zeros(masses.shape[1]), masses.cumsum(axis=0)])
+    edges = np.array([0, len(masses)])
+    while len(edges) <= min(n_bins, len(masses)):
+        candidates = np.setdiff1d(np.arange(len(masses)), edges)
+        bin_end = np.searchsorted(edges, candidates)
+        left = before[candidates] - before[edges[bin_end - 1]]
+        right = before[edges[bin_end]] - before[candidates]
+        left_mass, right_mass = left.sum(axis=1), right.sum(axis=1)
+        contrast = ((left / left_mass[:, None] - right / right_mass[:, None]) ** 2).sum(axis=1)
+        gain = left_mass * right_mass / (left_mass + right_mass) * (contrast + evenness)
+        edges = np.union1d(edges, candidates[gain.argmax()])
+    return edges[1:-1]

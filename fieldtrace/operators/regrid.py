@@ -7,6 +7,7 @@ without joining chips to each other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -59,7 +60,7 @@ def chip_pixels(chips: DataFrame) -> DataFrame:
     )
 
 
-def regrid(chips: DataFrame) -> DataFrame:
+def regrid(chips: DataFrame, scene: Sequence[str] = ("scene_id",)) -> DataFrame:
     """One row per scene and cell whose centre lies on the scene's raster.
 
     A scene's raster is its sound chips in its lowest EPSG code; the lowest `chip_id` wins an
@@ -67,10 +68,10 @@ def regrid(chips: DataFrame) -> DataFrame:
     no data, else the bilinear mean of those of the four surrounding pixels that have.
     """
     sound = chips.where(chip_defect().isNull())
-    lowest_epsg = sound.groupBy("scene_id").agg(F.min("epsg").alias("epsg"))
-    cells = _reached_cells(sound.join(lowest_epsg, ["scene_id", "epsg"], "left_semi"))
+    lowest_epsg = sound.groupBy(*scene).agg(F.min("epsg").alias("epsg"))
+    cells = _reached_cells(sound.join(lowest_epsg, [*scene, "epsg"], "left_semi"))
 
-    keys = ["scene_id", "cell_x", "cell_y"]
+    keys = [*scene, "cell_x", "cell_y"]
     offers, picks = [], []
     for right, down in CORNERS:
         column, row, corner = f"(left + {right})", f"(top + {down})", f"{right}{down}"

@@ -140,13 +140,12 @@ class StoredTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the returned frame."""
-        schema = StructType.fromJson(self.properties()["schema"])
-        live = self._live_versions()
+        latest, live = self.properties(), self._live_versions()
+        schema, keys = StructType.fromJson(latest["schema"]), latest["keys"]
         rows = self._scan(live, schema)
-        if self.keys and len(live) > 1:
-            changed = self._scan(live[1:], schema).groupBy(*self.keys)
-            newest = changed.agg(F.max(VERSION).alias("newest"))
-            rows = rows.join(newest, self.keys, "left")
+        if keys and len(live) > 1:
+            newest = self._scan(live[1:], schema).groupBy(*keys).agg(F.max(VERSION).alias("newest"))
+            rows = rows.join(newest, keys, "left")
             rows = rows.where(F.col("newest").isNull() | (F.col("newest") == F.col(VERSION)))
         return rows.select(*schema.names)
 
@@ -171,7 +170,8 @@ class StoredTable(VersionedFolder):
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        self.commit(rows.write.partitionBy(*self.partition_by).parquet, schema=schema, **properties)
+        writer = rows.write.partitionBy(*self.partition_by)
+        self.commit(writer.parquet, schema=schema, keys=self.keys, **properties)
 
 
 class Workspace:

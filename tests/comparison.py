@@ -39,6 +39,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_array_equal(found, wanted, err_msg=name)
 
 
+def assert_band_is_close(estimates: DataFrame, values: pa.Table, keys: list[str]) -> None:
+    """Exact counts, and quantiles of `ndvi` that are within 1% of their rank."""
+    groups = dict(list(values.to_pandas().groupby(keys).ndvi))
+    rows = estimates.collect()
+    assert len(rows) == len(groups)
+    for row in rows:
+        ordered = np.sort(groups[tuple(row[key] for key in keys)])
+        n = len(ordered)
+        assert row.n_values == n
+        for estimate, q in ((row.p10, 0.1), (row.p50, 0.5), (row.p90, 0.9)):
+            low, high = np.clip([np.floor((q - 0.01) * n), np.ceil((q + 0.01) * n) + 1], 1, n)
+            assert ordered[int(low) - 1] <= estimate <= ordered[int(high) - 1]
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     floats_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
