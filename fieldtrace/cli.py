@@ -27,7 +27,6 @@ from fieldtrace.plans import (
 )
 from fieldtrace.session import build_session
 from fieldtrace.settings import DEFAULTS
-from fieldtrace.sources.store import Workspace
 
 TOPICS = (
     season,
@@ -61,7 +60,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def with_assignments(settings, assignments: Sequence[str]):
-    """A copy of `settings` after assignments such as 'season.start=2022-11-01' or 'zone_ids=1,2'."""
+    """A copy of `settings` after assignments like 'season.start=2022-11-01' or 'zone_ids=1,2'."""
     kinds = typing.get_type_hints(type(settings))
     changes, nested = {}, defaultdict(list)
     for assignment in assignments:
@@ -86,7 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=about)
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        command.add_argument("--save", metavar="PATH", help="new Parquet folder for the whole result")
+        command.add_argument(
+            "--save", metavar="PATH", help="new Parquet folder for the whole result"
+        )
         kinds = typing.get_type_hints(function)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:

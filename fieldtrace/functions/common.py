@@ -1,4 +1,4 @@
-"""Small expressions with no subject of their own."""
+"""Small helpers with no subject of their own."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,10 +30,10 @@ def each_between(first: Column, last: Column, step: Column | int = 1) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
 
 
-def computed_once(**columns: Column) -> Column:
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of repeating the work.
 
     Catalyst pushes a filter through a projection by copying the projected expression into each
     place that uses it. It cannot do so through a generator, and this one yields exactly one row.
     """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))

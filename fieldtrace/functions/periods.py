@@ -70,5 +70,6 @@ def rfc3339_to_utc(text: Column) -> Column:
     """An RFC 3339 time as UTC `timestamp_ntz`; null for other text and for impossible dates."""
     day, time, sign, hours, minutes = (F.regexp_extract(text, RFC_3339, no) for no in range(1, 6))
     local = F.concat_ws(" ", day, time).try_cast("timestamp_ntz")
-    offset = F.concat(sign, hours).try_cast("int") * 60 + F.concat(sign, minutes).try_cast("int")
-    return local - F.make_dt_interval(mins=F.coalesce(offset, F.lit(0)))
+    # The leading zero also makes a number of the empty groups that a 'Z' leaves.
+    hours, minutes = (F.concat(sign, F.lit("0"), part).cast("int") for part in (hours, minutes))
+    return local - F.make_dt_interval(hours=hours, mins=minutes)

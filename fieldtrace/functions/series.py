@@ -47,11 +47,14 @@ def interpolate(series: Column, no: Column, before: Column, after: Column) -> Co
 def fill_gaps(series: Column, slots: Column) -> Column:
     """The series without gaps, given its `observed_slots`."""
 
-    def filled(value: Column, no: Column) -> Column:
+    def flanks(value: Column, no: Column) -> Column:
         before, after = observed_before(slots, no), observed_after(slots, no)
-        return F.coalesce(value, interpolate(series, no, before, after))
+        return F.when(value.isNull(), F.array(before, after))
 
-    return F.transform(series, filled)
+    def filled(of_gap: Column, no: Column) -> Column:
+        return F.coalesce(series[no], interpolate(series, no, of_gap[0], of_gap[1]))
+
+    return F.transform(F.transform(series, flanks), filled)
 
 
 def n_observed(series: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from fieldtrace.functions.grid import CELL_M, GRID_CRS
 from fieldtrace.operators.composites import ZONE_PERIOD, median_composites, valid_fractions
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.pixels import select_pixels
 from fieldtrace.operators.regrid import regrid
 from fieldtrace.operators.scenes import require_scenes, search_scenes, usable_scenes
@@ -50,8 +51,8 @@ def build_native_cube(
     workspace: Workspace, scenes: DataFrame, chips: DataFrame, settings: Settings
 ) -> DataFrame:
     """Store and return composites made straight from UTM chips, wherever these lie."""
-    usable = usable_scenes(scenes, settings).select("scene_id", "solar_day", "precedence")
-    cells = regrid(chips.join(usable, "scene_id", "left_semi")).join(usable, "scene_id")
+    usable = Lookup(usable_scenes(scenes, settings), "scene_id")
+    cells = usable.join(regrid(usable.join(chips, "left_semi")))
     composites = median_composites(cells, settings, cell=["cell_x", "cell_y"])
     table = workspace.table(NATIVE_CUBE, partition_by=BY_PERIOD, sort_by=BY_LINE)
     return table.publish(composites, **GRID_PROPERTIES)

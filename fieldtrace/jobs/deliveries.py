@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from fieldtrace.functions import periods, radiometry
 from fieldtrace.jobs.cube import BY_PERIOD, GRID_PROPERTIES, cube_table, read_cube
 from fieldtrace.operators.composites import median_composites
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.ownership import with_owner
-from fieldtrace.operators.pixels import BANDS, PIXEL_KEY, select_pixels
-from fieldtrace.operators.scenes import usable_scenes
-from fieldtrace.session import scratch_table
+from fieldtrace.operators.pixels import BANDS, PIXEL_KEY, PixelSelector
+from fieldtrace.session import checkpoint
 from fieldtrace.settings import Settings
 from fieldtrace.sources.store import StoredTable, Workspace
 
@@ -28,8 +28,7 @@ PARCEL_READINGS = "parcel_readings"
 
 def deliver_to_cube(
     workspace: Workspace,
-    zones: DataFrame,
-    scenes: DataFrame,
+    selector: PixelSelector,
     settings: Settings,
     pixels: DataFrame,
     delivery: str | int,
@@ -37,7 +36,7 @@ def deliver_to_cube(
     """Revise the zones and periods of the stored cube that one named delivery touches."""
     day, season = F.col("solar_day"), settings.season
     arrived = (
-        select_pixels(pixels, zones, scenes, settings)
+        selector.select(pixels)
         .where(radiometry.holds_data() & periods.in_some_period(day, season))
         .select(*PIXEL_KEY, *BANDS, periods.period_start(day, season).alias("period_start"))
     )
@@ -45,8 +44,7 @@ def deliver_to_cube(
     def composites(rows: DataFrame) -> DataFrame:
         # Overcast cells are stored too, so that a slice which lost its last value still has rows
         # to replace the old ones with.
-        dated = rows.join(usable_scenes(scenes, settings), "scene_id")
-        return median_composites(dated, settings, keep_overcast=True)
+        return median_composites(selector.scenes.join(rows), settings, keep_overcast=True)
 
     _refresh(cube_table(workspace), arrived, delivery, composites, **GRID_PROPERTIES)
 
@@ -58,16 +56,16 @@ def deliver_by_quarter(
 
     A delivery's name holds its row count, so a quarter that has grown since is applied again.
     """
-    loaded = F.col("loaded_ts")
+    selector, loaded = PixelSelector(zones, scenes, settings, reused=True), F.col("loaded_ts")
     day = loaded.cast("date")
     quarters = pixels.groupBy(F.year(day), F.quarter(day)).count().collect()
     for year, quarter, n_rows in sorted(quarters):
         start = periods.midnight(date(year, 3 * quarter - 2, 1))
         end = periods.midnight(date(year + quarter // 4, 3 * quarter % 12 + 1, 1))
         rows = pixels.where((loaded >= start) & (loaded < end))
-        deliver_to_cube(workspace, zones, scenes, settings, rows, f"{year}-Q{quarter}/{n_rows}")
+        deliver_to_cube(workspace, selector, settings, rows, f"{year}-Q{quarter}/{n_rows}")
     if not quarters:
-        deliver_to_cube(workspace, zones, scenes, settings, pixels, "nothing")
+        deliver_to_cube(workspace, selector, settings, pixels, "nothing")
     return read_cube(workspace)
 
 
@@ -77,15 +75,14 @@ def readings_table(workspace: Workspace) -> StoredTable:
 
 def deliver_to_readings(
     workspace: Workspace,
-    zones: DataFrame,
-    scenes: DataFrame,
+    selector: PixelSelector,
     owners: DataFrame,
     settings: Settings,
     pixels: DataFrame,
     delivery: str | int,
 ) -> None:
     """Revise each parcel's mean NDVI in the scenes that one named delivery brings."""
-    arrived = with_owner(select_pixels(pixels, zones, scenes, settings), owners).select(
+    arrived = with_owner(selector.select(pixels), owners).select(
         *PIXEL_KEY,
         "id_parcel",
         "solar_day",
@@ -124,8 +121,8 @@ def _refresh(
     log = StoredTable(result.spark, f"{result.path}_arrivals", (), BY_PERIOD, ["zone_id"])
     log.upsert(arrived, delivery)
     slice_columns = dict.fromkeys([*result.keys, "period_start"])
-    touched = scratch_table(log.read_batch(delivery).select(*slice_columns).distinct())
+    touched = checkpoint(log.read_batch(delivery).select(*slice_columns).distinct())
     starts = [row.period_start for row in touched.select("period_start").distinct().collect()]
     in_periods = log.read().where(F.col("period_start").isin(starts))
-    revised = summarise(in_periods.join(touched, result.keys, "left_semi"))
+    revised = summarise(Lookup(touched, *result.keys).join(in_periods, "left_semi"))
     result.upsert(revised, delivery, **properties)

@@ -64,8 +64,7 @@ class CropModel:
 
         codes = F.lit(self.classes).cast("array<string>")
         best = F.array_max("chances")
-        scored = self.pipeline.transform(rows).select(*kept, computed_once(chances=chances))
-        return scored.select(
+        return computed_once(self.pipeline.transform(rows), chances=chances).select(
             *kept,
             F.get(codes, F.array_position("chances", best).cast("int") - 1).alias("predicted"),
             best.alias("confidence"),
@@ -109,8 +108,9 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: Settings)
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    scorer = _fit(estimator, _training_rows(training, sizes, bucketizer, assembler), "class_chances")
-    return CropModel(list(features), list(sizes), PipelineModel([bucketizer, assembler, scorer]))
+    stages = [bucketizer, assembler]
+    stages.append(_fit(estimator, _training_rows(training, sizes, *stages), "class_chances"))
+    return CropModel(list(features), list(sizes), PipelineModel(stages))
 
 
 def fit_boosting(training: DataFrame, features: Sequence[str], settings: Settings) -> CropModel:

@@ -23,9 +23,10 @@ def fit_bucketizer(
     training: DataFrame, features: Sequence[str], weights: Mapping[str, float], n_bins: int
 ) -> Bucketizer:
     """A stage that adds `<feature>_bin` columns, learnt from `training` with classes weighted."""
+    level = F.floor(F.col("value") * LEVELS_PER_UNIT).alias("level")
     histogram = (
         training.select("code_cultu", F.posexplode(F.array(*features)).alias("feature_no", "value"))
-        .groupBy("feature_no", F.floor(F.col("value") * LEVELS_PER_UNIT).alias("level"), "code_cultu")
+        .groupBy("feature_no", level, "code_cultu")
         .count()
         .toArrow()
         .to_pandas()

@@ -34,6 +34,7 @@ def parse_items(items: DataFrame) -> DataFrame:
     hrefs = [F.length(field(f".assets.{asset}.href")) > 0 for asset in REQUIRED_ASSETS]
     cloud = ".properties['eo:cloud_cover']"
     extracted = computed_once(
+        computed_once(items, wrapped=wrapped),
         is_object=is_whole & field("", "map<string, variant>").isNotNull(),
         product_name=field(".id"),
         collection_id=field(".collection"),
@@ -45,7 +46,8 @@ def parse_items(items: DataFrame) -> DataFrame:
         **{name: number(f".bbox[{no}]") for no, name in enumerate(FOOTPRINT)},
         has_bands=hrefs[0] & hrefs[1] & hrefs[2],
     )
-    times = computed_once(
+    timed = computed_once(
+        extracted,
         acq_ts=rfc3339_to_utc(F.col("acq_text")),
         published_ts=rfc3339_to_utc(F.col("published_text")),
     )
@@ -61,16 +63,10 @@ def parse_items(items: DataFrame) -> DataFrame:
     }
     defects = (F.when(~met.eqNullSafe(True), defect) for defect, met in demands.items())
     is_ok = F.col("status") == OK
-    return (
-        items.select("*", computed_once(wrapped=wrapped))
-        .select("*", extracted)
-        .select("*", times)
-        .withColumn("status", F.coalesce(*defects, F.lit(OK)))
-        .select(
-            *items.columns,
-            "status",
-            *(F.when(is_ok, F.col(name)).alias(name) for name in ("product_name", *SCENE_FIELDS)),
-        )
+    return timed.withColumn("status", F.coalesce(*defects, F.lit(OK))).select(
+        *items.columns,
+        "status",
+        *(F.when(is_ok, F.col(name)).alias(name) for name in ("product_name", *SCENE_FIELDS)),
     )
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.functions import periods, radiometry
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.pixels import ZONE_CELL
 from fieldtrace.operators.zones import n_grid_cells, with_image_position, zone_grids
+from fieldtrace.session import checkpoint
 from fieldtrace.settings import Settings
 
 ZONE_PERIOD = ("zone_id", "period_start")
@@ -38,7 +40,9 @@ def median_composites(
         "precedence",
         radiometry.masked_ndvi(settings).alias("ndvi"),
     )
-    days = [f"min_by(ndvi, if(day_no = {no}, precedence, null))" for no in range(season.period_days)]
+    days = [
+        f"min_by(ndvi, if(day_no = {no}, precedence, null))" for no in range(season.period_days)
+    ]
     gathered = readings.groupBy(*keys).agg(
         F.expr(f"sort_array(array({', '.join(days)}), false)").alias("descending"),
         F.expr(" + ".join(f"int(isnotnull({value}))" for value in days)).alias("n_days"),
@@ -70,5 +74,5 @@ def nearest_composite(cube: DataFrame, zones: DataFrame, target: date) -> DataFr
         .groupBy("zone_id")
         .agg(F.min_by("period_start", F.struct(days_away, "period_start")).alias("period_start"))
     )
-    image = with_image_position(cube.join(nearest, list(ZONE_PERIOD), "left_semi"), zones)
+    image = with_image_position(Lookup(checkpoint(nearest), *ZONE_PERIOD).join(cube), zones)
     return image.select(*ZONE_CELL, "image_col", "image_row", "period_start", "ndvi")

@@ -64,8 +64,9 @@ def core_shapes(candidates: DataFrame, settings: Settings) -> DataFrame:
     length, middle = x_to - x_from, (x_from + x_to) / 2
 
     def centroid(coordinate: Column) -> Column:
+        by_area = F.try_divide(F.sum(coordinate * length), F.sum(length))
         # A core can be a bare line or point, which has no area to weigh by.
-        return F.coalesce(F.try_divide(F.sum(coordinate * length), F.sum(length)), F.avg(coordinate))
+        return F.coalesce(by_area, F.avg(coordinate))
 
     return (
         _core_spans(candidates, settings.erosion_m, spacing_m=1, carried=["code_cultu"])
@@ -124,11 +125,12 @@ def _core_spans(
     # An edge matters to the lines that pass strictly closer to it than the margin.
     first = F.greatest(F.floor(line_no(F.least(y1, y2) - margin)) + 1, F.ceil(line_no(south)))
     last = F.least(F.ceil(line_no(F.greatest(y1, y2) + margin)) - 1, F.floor(line_no(north)))
+    each_line = each_between(first * spacing_m + phase, last * spacing_m + phase, spacing_m)
     blocked_from, blocked_to = _blocked_interval(margin)
     blocked = (
         spread(candidates, *ZONE_PARCEL)
         .select(*ZONE_PARCEL, *carried, *CORE_LIMITS, F.inline(outlines.edges(F.col("rings"))))
-        .withColumn("y", each_between(first * spacing_m + phase, last * spacing_m + phase, spacing_m))
+        .withColumn("y", each_line)
         .select(
             *ZONE_PARCEL,
             *carried,

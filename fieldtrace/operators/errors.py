@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from fieldtrace.functions.grid import block_of
 from fieldtrace.operators.components import connected_components
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.metrics import is_correct
 from fieldtrace.operators.nearest import nearest_sites
 from fieldtrace.operators.splits import with_block
-from fieldtrace.session import scratch_table
+from fieldtrace.session import checkpoint, scratch_table
 from fieldtrace.settings import Settings
 
 # A square of 0.7 link distances has a diagonal just short of one, and links reach two squares far.
@@ -60,10 +61,7 @@ def error_patches(predictions: DataFrame, by: Sequence[str], link_m: float) -> D
     def square(east: Column | int = 0, north: Column | int = 0) -> Column:
         return F.concat_ws("|", *by, block_of(side_m, east, north))
 
-    wrong = predictions.where(~is_correct())
-    errors = scratch_table(
-        wrong.select(*by, "id_parcel", "surf_parc", "x_centroid", "y_centroid", square().alias("node"))
-    )
+    errors = scratch_table(predictions.where(~is_correct()).withColumn("node", square()))
     x, y = F.col("x_centroid").alias("x"), F.col("y_centroid").alias("y")
     steps = ", ".join(f"struct({east}, {north})" for east, north in FORWARD_STEPS)
     probes = (
@@ -72,7 +70,8 @@ def error_patches(predictions: DataFrame, by: Sequence[str], link_m: float) -> D
         .select("id_parcel", F.col("node").alias("a"), F.col("area").alias("b"), "area", x, y)
     )
     sites = errors.select(F.col("node").alias("area"), F.col("id_parcel").alias("site_id"), x, y)
-    links = nearest_sites(probes, ["id_parcel", "a", "b"], sites, link_m).select("a", "b").distinct()
+    reached = nearest_sites(probes, ["id_parcel", "a", "b"], sites, link_m)
+    links = reached.select("a", "b").distinct()
 
     members = scratch_table(
         errors.join(connected_components(links), "node", "left").select(
@@ -84,4 +83,4 @@ def error_patches(predictions: DataFrame, by: Sequence[str], link_m: float) -> D
         F.count("*").alias("cluster_size"),
         F.zeroifnull(F.sum("surf_parc")).alias("cluster_ha"),
     )
-    return members.join(patches, "component").drop("component", "surf_parc")
+    return Lookup(checkpoint(patches), "component").join(members).drop("component", "surf_parc")

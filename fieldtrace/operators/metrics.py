@@ -89,9 +89,8 @@ def class_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     def line(kind: str, code: Column, score, n_true: Column) -> Column:
         scores = (score(name).alias(name) for name in CLASS_SCORES)
-        return F.struct(
-            F.lit(kind).alias("row_kind"), code.alias("code_cultu"), *scores, n_true.alias("support")
-        )
+        heading = (F.lit(kind).alias("row_kind"), code.alias("code_cultu"))
+        return F.struct(*heading, *scores, n_true.alias("support"))
 
     lines = F.concat(
         F.collect_list(line("class", F.col("code_cultu"), F.col, F.col("support"))),

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.common import clamp, computed_once
-from fieldtrace.session import scratch_table, spread
+from fieldtrace.operators.lookup import Lookup
+from fieldtrace.session import checkpoint, scratch_table, spread
 
 # An area with more sites than this is cut into SPLIT x SPLIT parts instead of being searched.
 LEAF_SITES = 128
@@ -37,15 +38,15 @@ def nearest_sites(
     while True:
         sites = scratch_table(sites)
         areas = scratch_table(_describe_areas(sites))
-        crowded = areas.where(is_crowded)
-        if crowded.isEmpty():
+        if areas.where(is_crowded).isEmpty():
             hits.append(_search(probes, keys, sites))
             break
-        visits = scratch_table(_worth_visiting(probes.join(areas, "area"), keys))
-        hits.append(_search(visits, keys, sites.join(crowded, "area", "left_anti")))
-        sites = _into_parts(sites.join(crowded, "area"))
+        crowded = Lookup(areas.where(is_crowded), "area")
+        visits = scratch_table(_worth_visiting(Lookup(areas, "area").join(probes), keys))
+        hits.append(_search(visits.where(~is_crowded), keys, crowded.join(sites, "left_anti")))
+        sites = _into_parts(crowded.join(sites))
         probes = (
-            spread(visits.where(is_crowded), *keys)
+            visits.where(is_crowded)
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLIT**2 - 1))))
             .select(*keys, "x", "y", "bound", _part_name(F.col("part")))
         )
@@ -54,54 +55,58 @@ def nearest_sites(
 
 
 def _squared_distance(to_x: Column, to_y: Column) -> Column:
-    dx, dy = F.col("x") - to_x, F.col("y") - to_y
-    return dx * dx + dy * dy
+    return F.pow(F.col("x") - to_x, 2.0) + F.pow(F.col("y") - to_y, 2.0)
 
 
-def _describe_areas(sites: DataFrame) -> DataFrame:
+def _describe_areas(sites: DataFrame, *extras: Column) -> DataFrame:
     return sites.groupBy("area").agg(
         F.count("*").alias("n_sites"),
         F.min("site_x").alias("west"),
         F.max("site_x").alias("east"),
         F.min("site_y").alias("south"),
         F.max("site_y").alias("north"),
+        *extras,
     )
 
 
+def _is_within_bound() -> Column:
+    """Whether an area's bounds come near enough to a probe to hold its nearest site."""
+    x, y, west, east, south, north = map(F.col, ("x", "y", "west", "east", "south", "north"))
+    return _squared_distance(clamp(x, west, east), clamp(y, south, north)) <= F.col("bound")
+
+
 def _worth_visiting(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tighten each probe's `bound` and drop the areas that lie wholly beyond it.
 
     Some site touches every side of an area's bounds, so the nearest one is no farther than the far
     end of any side.
     """
-    x, y, west, east, south, north = map(F.col, ("x", "y", "west", "east", "south", "north"))
+    west, east, south, north = map(F.col, ("west", "east", "south", "north"))
     corners = [(west, south), (east, south), (east, north), (west, north)]
     to_corners = [_squared_distance(*corner) for corner in corners]
     at_most = F.least("bound", *(F.greatest(to_corners[no - 1], to_corners[no]) for no in range(4)))
-    at_least = _squared_distance(clamp(x, west, east), clamp(y, south, north))
     return (
-        visits.where(at_least <= F.col("bound"))
+        spread(visits.where(_is_within_bound()), *keys)
         .withColumn("bound", F.min(at_most).over(Window.partitionBy(*keys)))
-        .where(at_least <= F.col("bound"))
+        .where(_is_within_bound())
         .select(*keys, "x", "y", "bound", "area", "n_sites")
     )
 
 
 def _search(probes: DataFrame, keys: Sequence[str], sites: DataFrame) -> DataFrame:
     """Each probe's best `hit` in each area of `sites`, none of which is crowded."""
-    listed = sites.groupBy("area").agg(
-        F.collect_list(F.struct("site_x", "site_y", "site_id")).alias("sites")
-    )
-
-    def measure(site: Column) -> Column:
-        squared = _squared_distance(site.site_x, site.site_y)
-        return F.struct(squared.alias("squared"), site.site_id.alias("site_id"))
-
+    by_id = F.sort_array(F.collect_list(F.struct("site_id", "site_x", "site_y")))
+    squares = F.transform("sites", lambda site: _squared_distance(site.site_x, site.site_y))
+    least = F.array_min("squares")
+    first_as_near = F.get("sites", F.array_position("squares", least).cast("int") - 1)
+    listed = checkpoint(_describe_areas(sites, by_id.alias("sites")))
     return (
-        probes.join(listed, "area")
-        .select("*", computed_once(hit=F.array_min(F.transform("sites", measure))))
-        .where(F.col("hit.squared") <= F.col("bound"))
-        .select(*keys, "hit")
+        Lookup(listed, "area", row_weight=LEAF_SITES // 2)
+        .join(spread(probes.select(*keys, "x", "y", "bound", "area"), *keys))
+        .where(_is_within_bound())
+        .transform(computed_once, squares=squares)
+        .where(least <= F.col("bound"))
+        .select(*keys, F.struct(least.alias("squared"), first_as_near.site_id).alias("hit"))
     )
 
 

@@ -48,7 +48,8 @@ def harvest_dates(signatures: DataFrame, dates: Sequence[date]) -> DataFrame:
 def with_season_so_far(signatures: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Add how often a parcel was seen, its latest and highest value, and its longest inner gap."""
     raw, observed, calendar = F.col("raw"), F.col("observed"), date_array(dates)
-    gaps = F.transform(series.consecutive_pairs(observed), lambda pair: pair.later - pair.earlier - 1)
+    pairs = series.consecutive_pairs(observed)
+    gaps = F.transform(pairs, lambda pair: pair.later - pair.earlier - 1)
     latest = F.array_max(observed)
     summary = {
         "n_observed": F.array_size(observed),

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from fieldtrace.functions import periods, radiometry
 from fieldtrace.functions.grid import cell_centre
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.quantiles import quantile_band
 from fieldtrace.operators.scenes import FOOTPRINT, usable_scenes
 from fieldtrace.operators.zones import GRID_BOX, SEARCH_BOX, zone_boxes
+from fieldtrace.session import checkpoint
 from fieldtrace.settings import Settings
 
 PIXEL_KEY = ("zone_id", "scene_id", "cell_x", "cell_y")
@@ -24,25 +26,36 @@ BANDS = ("b04", "b08", "scl")
 SKETCH_PRECISION = 14
 
 
-def select_pixels(
-    pixels: DataFrame, zones: DataFrame, scenes: DataFrame, settings: Settings
-) -> DataFrame:
-    """Pixels of each zone's searched scenes inside its grid box; copies are still there.
+class PixelSelector:
+    """Keeps the pixels of each zone's searched scenes that lie inside the zone's grid box.
 
-    Adds the scene's `solar_day` and `precedence`. The search rule is checked against zones and
-    scenes separately, since each is far smaller than the list of their pairs.
+    The search rule is checked against zones and scenes separately, since each table is far smaller
+    than the list of their pairs. `reused` computes both once, for a selector of many deliveries.
     """
-    xmin, ymin, xmax, ymax = GRID_BOX.columns()
-    return (
-        pixels.join(usable_scenes(scenes, settings), "scene_id")
-        .join(zone_boxes(zones), "zone_id")
-        .where(
+
+    def __init__(
+        self, zones: DataFrame, scenes: DataFrame, settings: Settings, reused: bool = False
+    ):
+        boxes, usable = zone_boxes(zones), usable_scenes(scenes, settings)
+        self.zones = Lookup(checkpoint(boxes) if reused else boxes, "zone_id")
+        self.scenes = Lookup(checkpoint(usable) if reused else usable, "scene_id")
+
+    def select(self, pixels: DataFrame) -> DataFrame:
+        """The kept rows, copies included, with their scene's `solar_day` and `precedence`."""
+        xmin, ymin, xmax, ymax = GRID_BOX.columns()
+        is_kept = (
             FOOTPRINT.meets(SEARCH_BOX)
             & cell_centre(F.col("cell_x")).between(xmin, xmax)
             & cell_centre(F.col("cell_y")).between(ymin, ymax)
         )
-        .select(*PIXEL_KEY, "solar_day", "precedence", *BANDS)
-    )
+        located = self.zones.join(self.scenes.join(pixels))
+        return located.where(is_kept).select(*PIXEL_KEY, "solar_day", "precedence", *BANDS)
+
+
+def select_pixels(
+    pixels: DataFrame, zones: DataFrame, scenes: DataFrame, settings: Settings
+) -> DataFrame:
+    return PixelSelector(zones, scenes, settings).select(pixels)
 
 
 def loaded_pixels(selected: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ TICKET_BUCKET_DIGITS = 3
 
 def lottery_ticket(seed: int, *identity: str) -> Column:
     """Text whose order is a fair shuffle that depends on nothing but the seed and `identity`."""
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), *(F.col(name).cast("string") for name in identity)))
+    parts = (F.col(name).cast("string") for name in identity)
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), *parts))
 
 
 def with_position(
@@ -26,6 +27,7 @@ def with_position(
     """
     keys = [*within, "bucket"]
     group, size = Window.partitionBy(*within), F.col("count")
+    in_bucket = Window.partitionBy(*keys).orderBy(order)
     bucketed = rows.withColumn("bucket", bucket)
     starts = (
         bucketed.groupBy(*keys)
@@ -37,7 +39,7 @@ def with_position(
         )
     )
     return (
-        bucketed.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+        bucketed.withColumn("position", F.row_number().over(in_bucket))
         .join(starts, keys)
         .withColumn("position", F.col("bucket_start") + F.col("position") - 1)
         .drop("bucket", "bucket_start")

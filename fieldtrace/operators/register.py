@@ -10,7 +10,9 @@ from fieldtrace.functions.common import clamp, computed_once, each_between
 from fieldtrace.functions.grid import SQUARE_M_PER_HA
 from fieldtrace.functions.projection import Position
 from fieldtrace.operators.box_join import Box, box_join
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.zones import GRID_BOX, grid_box, zone_bounds, zone_grids
+from fieldtrace.session import checkpoint, scratch_table, spread
 from fieldtrace.settings import Settings
 
 BOUNDS = Box("xmin", "ymin", "xmax", "ymax")
@@ -31,16 +33,15 @@ def with_bounds(parcels: DataFrame) -> DataFrame:
     if {"n_rings", "n_points", *BOUNDS} <= set(parcels.columns):
         return parcels
     points = F.col("points")
-    measures = computed_once(
+    return computed_once(
+        parcels.withColumn("points", outlines.points(F.col("rings"))),
         n_rings=outlines.n_entries(F.col("rings")),
         n_points=outlines.n_entries(points),
         xmin=F.array_min(points.x),
         ymin=F.array_min(points.y),
         xmax=F.array_max(points.x),
         ymax=F.array_max(points.y),
-    )
-    listed = parcels.withColumn("points", outlines.points(F.col("rings")))
-    return listed.select(*parcels.columns, measures)
+    ).drop("points")
 
 
 def outline_points_in_degrees(parcels: DataFrame) -> DataFrame:
@@ -81,23 +82,21 @@ def with_outline_status(parcels: DataFrame) -> DataFrame:
     shuffled, edge by edge.
     """
     rings = F.col("rings")
-    flaw = F.when(F.col("n_rings") == 0, "missing").when(
-        ~outlines.is_well_formed(rings), "malformed"
+    is_small = outlines.n_entries(F.flatten(rings)) <= SMALL_OUTLINE_POINTS
+    large = scratch_table(parcels.where(~is_small).select("id_parcel", "rings"))
+    crossing = Lookup(checkpoint(_self_crossing(large)), "id_parcel")
+    status = (
+        F.when(outlines.n_entries(rings) == 0, "missing")
+        .when(F.col("edges").isNull(), "malformed")
+        .when(F.col("crosses") | (is_small & _any_two_cross(F.col("edges"))), "crossing")
+        .otherwise("ok")
     )
-    measured = with_bounds(parcels)
-    judged = measured.select("*", computed_once(flaw=flaw))
-    is_sound, is_small = F.col("flaw").isNull(), F.col("n_points") <= SMALL_OUTLINE_POINTS
-
-    small = (
-        judged.where(is_small)
-        .withColumn("edges", F.when(is_sound, outlines.edges(rings)))
-        .withColumn("crosses", _any_two_cross(F.col("edges")))
-        .drop("edges")
+    return (
+        crossing.join(parcels, "left")
+        .withColumn("edges", F.when(outlines.is_well_formed(rings), outlines.edges(rings)))
+        .transform(computed_once, status=status)
+        .select(*parcels.columns, "status")
     )
-    large = judged.where(~is_small)
-    large = large.join(_self_crossing(large.where(is_sound)), "id_parcel", "left")
-    status = F.coalesce("flaw", F.when(F.col("crosses"), "crossing").otherwise("ok"))
-    return small.unionByName(large).select(*measured.columns, computed_once(status=status))
 
 
 def geometry_report(parcels: DataFrame) -> DataFrame:
@@ -116,7 +115,7 @@ def clip_to_zones(parcels: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         parcels_on_grids(sound, zones)
         .withColumn("whole", outlines.area(rings))
-        .select("*", computed_once(shared=F.when(BOUNDS.lies_within(GRID_BOX), whole).otherwise(cut)))
+        .transform(computed_once, shared=F.when(BOUNDS.lies_within(GRID_BOX), whole).otherwise(cut))
         .where(shared > MIN_SHARED_SQUARE_M)
         .select(
             *ZONE_PARCEL,
@@ -159,15 +158,17 @@ def _self_crossing(parcels: DataFrame) -> DataFrame:
     leave = height_at(xmin + (column + 1) * side, edge.y2)
     keys = ["id_parcel", "column", "row"]
     listed = (
-        parcels.withColumn("side", F.greatest(xmax - xmin, ymax - ymin) / F.sqrt("n_points") / 2)
+        with_bounds(spread(parcels, "id_parcel").where(outlines.is_well_formed(F.col("rings"))))
+        .withColumn("side", F.greatest(xmax - xmin, ymax - ymin) / F.sqrt("n_points") / 2)
         .where(side > 0)
         .select("*", F.posexplode(outlines.edges(F.col("rings"))).alias("edge_no", "edge"))
         .where((edge.x1 != edge.x2) | (edge.y1 != edge.y2))
         .withColumn("column", squares(west, east, xmin))
-        .withColumn("row", squares(F.least(enter, leave), F.greatest(enter, leave), ymin))
+        .withColumns({"low": F.least(enter, leave), "high": F.greatest(enter, leave)})
+        .withColumn("row", squares(F.col("low"), F.col("high"), ymin))
         .select(*keys, "edge_no", "edge")
-        .hint("merge")
     )
+    listed = checkpoint(listed).hint("merge")
     others = listed.withColumnsRenamed({"edge_no": "other_no", "edge": "other"})
     return (
         listed.join(others, keys)

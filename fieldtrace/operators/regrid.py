@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from fieldtrace.functions.common import computed_once, each_between
 from fieldtrace.functions.grid import CELL_M, cell_centre, first_cell_from, last_cell_to
 from fieldtrace.functions.projection import Position
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.pixels import BANDS
+from fieldtrace.session import checkpoint
 
 PIXEL_M = 10
 # The scene class has one pixel for every 2 x 2 pixels of the other bands.
@@ -68,36 +70,31 @@ def regrid(chips: DataFrame, scene: Sequence[str] = ("scene_id",)) -> DataFrame:
     no data, else the bilinear mean of those of the four surrounding pixels that have.
     """
     sound = chips.where(chip_defect().isNull())
-    lowest_epsg = sound.groupBy(*scene).agg(F.min("epsg").alias("epsg"))
-    cells = _reached_cells(sound.join(lowest_epsg, [*scene, "epsg"], "left_semi"))
+    lowest_epsg = checkpoint(sound.groupBy(*scene).agg(F.min("epsg").alias("epsg")))
+    cells = _reached_cells(Lookup(lowest_epsg, *scene, "epsg").join(sound))
 
-    keys = [*scene, "cell_x", "cell_y"]
-    offers, picks = [], []
+    # The pixels that a cell needs, each as its column, its row and the bands taken from it.
+    needed = {"centre": ("left + int(du >= 0.5d)", "top + int(dv >= 0.5d)", ["scl"])}
     for right, down in CORNERS:
-        column, row, corner = f"(left + {right})", f"(top + {down})", f"{right}{down}"
-        on_chip = f"{column} between 0 and n_cols - 1 and {row} between 0 and n_rows - 1"
-        offers.append(f"if({on_chip}, chip_id, null) as chip_{corner}")
-        for band in BANDS:
-            offers.append(f"{_pixel_sql(band, column, row)} as {band}_{corner}")
-            picks.append(F.expr(f"min_by({band}_{corner}, chip_{corner}) as {band}_{corner}"))
-
-    surrounded = (
-        cells.selectExpr("*", "int(floor(u)) as left", "int(floor(v)) as top")
-        .selectExpr(*keys, "u - left as du", "v - top as dv", *offers)
-        .where(F.coalesce(*(f"chip_{right}{down}" for right, down in CORNERS)).isNotNull())
+        needed[f"{right}{down}"] = (f"left + {right}", f"top + {down}", ["b04", "b08"])
+    offers, picks = [], []
+    for place, (column, row, bands) in needed.items():
+        on_chip = f"{column} >= 0 and {column} < n_cols and {row} >= 0 and {row} < n_rows"
+        offers.append(f"if({on_chip}, chip_id, null) as chip_{place}")
+        offers += [f"{_pixel_sql(band, column, row)} as {band}_{place}" for band in bands]
+        picks += [f"min_by({band}_{place}, chip_{place}) as {band}_{place}" for band in bands]
+
+    keys = [*scene, "cell_x", "cell_y"]
+    facts = ["max(du) as du", "max(dv) as dv", "count(chip_centre) > 0 as on_raster", *picks]
+    return (
+        cells.where("u >= -1 and u < n_cols and v >= -1 and v < n_rows")
+        .selectExpr("*", "int(floor(u)) as left", "int(floor(v)) as top")
+        .selectExpr("*", "u - left as du", "v - top as dv")
+        .selectExpr(*keys, "du", "dv", *offers)
         .groupBy(*keys)
-        .agg(
-            F.max("du").alias("du"),
-            F.max("dv").alias("dv"),
-            F.expr(f"count({_under_centre_sql('chip')}) > 0").alias("on_raster"),
-            *picks,
-        )
-    )
-    return surrounded.where("on_raster").selectExpr(
-        *keys,
-        f"{_bilinear_sql('b04')} as b04",
-        f"{_bilinear_sql('b08')} as b08",
-        f"{_under_centre_sql('scl')} as scl",
+        .agg(*map(F.expr, facts))
+        .where("on_raster")
+        .selectExpr(*keys, _bilinear_sql("b04"), _bilinear_sql("b08"), "scl_centre as scl")
     )
 
 
@@ -151,25 +148,21 @@ def _with_cell_range(chips: DataFrame) -> DataFrame:
     margin = CELL_M + (width + height) / 200
     reach_x = (width * cosine + height * sine) / 2 + margin
     reach_y = (width * sine + height * cosine) / 2 + margin
-    cell_range = computed_once(
+    with_pixels = chips.where((F.col("n_cols") > 0) & (F.col("n_rows") > 0))
+    return computed_once(
+        with_pixels.withColumns(dict(zip(names, (*lower, *upper)))),
         first_x=first_cell_from((x1 + x2) / 2 - reach_x),
         last_x=last_cell_to((x1 + x2) / 2 + reach_x),
         first_y=first_cell_from((y1 + y2) / 2 - reach_y),
         last_y=last_cell_to((y1 + y2) / 2 + reach_y),
     )
-    with_pixels = chips.where((F.col("n_cols") > 0) & (F.col("n_rows") > 0))
-    return with_pixels.withColumns(dict(zip(names, (*lower, *upper)))).select("*", cell_range)
 
 
 def _pixel_sql(band: str, column: str, row: str) -> str:
-    step = CLASS_PIXEL_RATIO if band == "scl" else 1
-    return f"get({band}, int(({row} div {step}) * (n_cols div {step}) + {column} div {step}))"
-
-
-def _under_centre_sql(name: str) -> str:
-    return (
-        f"if(du < 0.5d, if(dv < 0.5d, {name}_00, {name}_01), if(dv < 0.5d, {name}_10, {name}_11))"
-    )
+    width = "n_cols"
+    if band == "scl":
+        column, row, width = (f"int(({n}) div {CLASS_PIXEL_RATIO})" for n in (column, row, width))
+    return f"get({band}, ({row}) * {width} + ({column}))"
 
 
 def _bilinear_sql(band: str) -> str:
@@ -180,4 +173,5 @@ def _bilinear_sql(band: str) -> str:
         weighted.append(f"if({value} != 0, {weight} * {value}, 0d)")
         weights.append(f"if({value} != 0, {weight}, 0d)")
     mean = f"({' + '.join(weighted)}) / ({' + '.join(weights)})"
-    return f"if({_under_centre_sql(band)} != 0, int(floor({mean} + 0.5d)), 0)"
+    left, right = (f"if(dv < 0.5d, {band}_{side}0, {band}_{side}1)" for side in (0, 1))
+    return f"if(if(du < 0.5d, {left}, {right}) != 0, int(floor({mean} + 0.5d)), 0) as {band}"

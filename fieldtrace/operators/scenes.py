@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldtrace.functions import periods
 from fieldtrace.operators.box_join import Box, box_join
 from fieldtrace.operators.zones import SEARCH_BOX, search_box
+from fieldtrace.session import spread
 from fieldtrace.settings import Settings
 
 FOOTPRINT = Box("lon_min", "lat_min", "lon_max", "lat_max")
@@ -44,7 +45,8 @@ def usable_scenes(scenes: DataFrame, settings: Settings) -> DataFrame:
 def search_scenes(zones: DataFrame, scenes: DataFrame, settings: Settings) -> DataFrame:
     """One row per zone and usable scene whose footprint meets the zone's search box."""
     areas = zones.select("zone_id", *search_box())
-    usable = usable_scenes(scenes, settings)
+    # The catalogue is small beside the pairs that it yields.
+    usable = usable_scenes(spread(scenes, "scene_id"), settings)
     found = box_join(usable, FOOTPRINT, areas, SEARCH_BOX, JOIN_SQUARE_DEGREES)
     return found.select("zone_id", "scene_id", "acq_ts", "solar_day", "cloud_cover")
 

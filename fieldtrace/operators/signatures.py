@@ -110,7 +110,9 @@ def coverage_by_period(parcels: DataFrame, observed: DataFrame, dates: Sequence[
         f"count_if(first_seen <= {no}) as n_seen)"
         for no, day in enumerate(dates)
     )
-    totals = known.agg(F.count("*").alias("n_parcels"), F.expr(f"array({tallies})").alias("tallies"))
+    totals = known.agg(
+        F.count("*").alias("n_parcels"), F.expr(f"array({tallies})").alias("tallies")
+    )
     return totals.select("n_parcels", F.inline("tallies")).select(
         "period_start",
         date_label(F.col("period_start")).alias("date_label"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.grid import block_of, square_index
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.nearest import nearest_sites
 from fieldtrace.operators.ranking import with_position, with_random_position
 from fieldtrace.session import checkpoint, literal_table
@@ -46,7 +47,7 @@ def holdout_sides(blocked: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_holdout(blocked: DataFrame, settings: Settings) -> DataFrame:
-    return blocked.join(holdout_sides(blocked, settings), "block")
+    return Lookup(holdout_sides(blocked, settings), "block").join(blocked)
 
 
 def side(parcels: DataFrame, name: str) -> DataFrame:
@@ -82,7 +83,7 @@ def with_folds(blocked: DataFrame, settings: Settings) -> DataFrame:
         .where(position.between(first, F.col("last")))
         .select("block", fold_no.alias("fold_no"))
     )
-    return blocked.join(folds, "block")
+    return Lookup(checkpoint(folds), "block").join(blocked)
 
 
 def deal_blocks(
@@ -136,15 +137,14 @@ def nearest_in_other_fold(folded: DataFrame, settings: Settings) -> DataFrame:
     x, y = F.col("x_centroid").alias("x"), F.col("y_centroid").alias("y")
     steps = F.lit([-1, 0, 1])
     block_folds = folded.select(F.col("block").alias("area"), F.col("fold_no").alias("area_fold"))
-    probes = (
+    around = (
         folded.withColumn("east", F.explode(steps))
         .withColumn("north", F.explode(steps))
         .where("east != 0 or north != 0")
         .withColumn("area", block_of(settings.block_m, F.col("east"), F.col("north")))
-        .join(block_folds.distinct(), "area")
-        .where(F.col("area_fold") != F.col("fold_no"))
-        .select("id_parcel", "area", x, y)
     )
+    occupied = Lookup(checkpoint(block_folds.distinct()), "area").join(around)
+    probes = occupied.where("area_fold != fold_no").select("id_parcel", "area", x, y)
     sites = folded.select(F.col("block").alias("area"), F.col("id_parcel").alias("site_id"), x, y)
     crops = folded.selectExpr("id_parcel as site_id", "code_cultu as site_code")
     nearest = nearest_sites(probes, ["id_parcel"], sites, settings.block_m).join(crops, "site_id")

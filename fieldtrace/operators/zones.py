@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldtrace.functions.grid import CELL_M
 from fieldtrace.functions.projection import Position
 from fieldtrace.operators.box_join import Box
+from fieldtrace.operators.lookup import Lookup
 
 GRID_BOX = Box("grid_xmin", "grid_ymin", "grid_xmax", "grid_ymax")
 SEARCH_BOX = Box("search_west", "search_south", "search_east", "search_north")
@@ -15,7 +16,8 @@ SEARCH_BOX = Box("search_west", "search_south", "search_east", "search_north")
 
 def zone_bounds(margin_m: int = 0) -> list[Column]:
     """West, south, east and north of a zone's centre ± (half width + margin)."""
-    x, y, reach = F.col("center_x"), F.col("center_y"), F.col("half_width_m").cast("long") + margin_m
+    x, y = F.col("center_x"), F.col("center_y")
+    reach = F.col("half_width_m").cast("long") + margin_m
     return [x - reach, y - reach, x + reach, y + reach]
 
 
@@ -53,7 +55,8 @@ def zone_boxes(zones: DataFrame) -> DataFrame:
 
 def with_image_position(cells: DataFrame, zones: DataFrame) -> DataFrame:
     """Add `GRID_BOX`, and `image_col` and `image_row` counted from its north-west corner."""
-    return cells.join(zone_grids(zones), "zone_id").withColumns(
+    gridded = Lookup(zone_grids(zones), "zone_id").join(cells)
+    return gridded.withColumns(
         {
             "image_col": (F.col("cell_x") - F.col("grid_xmin") / CELL_M).cast("int"),
             "image_row": (F.col("grid_ymax") / CELL_M - 1 - F.col("cell_y")).cast("int"),

@@ -3,7 +3,8 @@
 
 def lon_lat(x: str, y: str) -> tuple[str, str]:
     """Degrees from EPSG:2154 by its published cone constants and a fixed-point iteration."""
-    cone, radius, apex_y, e = 0.7256077650532670, 11754255.426096, 12655612.049876, 0.0818191910428158
+    cone, radius, apex_y = 0.7256077650532670, 11754255.426096, 12655612.049876
+    e = 0.0818191910428158
     east, south = f"({x} - 700000e0)", f"({apex_y}e0 - ({y}))"
     stretch = f"pow(sqrt(pow({east}, 2) + pow({south}, 2)) / {radius}e0, -1 / {cone}e0)"
     lat = "0.8e0"
@@ -36,8 +37,8 @@ AND cloud_cover < 60
 
 SEARCHED_SCENES = f"""
 SELECT zone_id, scene_id, acq_ts,
-       (acq_ts + to_microseconds(round((s.lon_min + s.lon_max) * 120e6)::BIGINT))::DATE AS solar_day,
-       cloud_cover
+       (acq_ts + to_microseconds(round((s.lon_min + s.lon_max) * 120e6)::BIGINT))::DATE
+       AS solar_day, cloud_cover
 FROM ({ZONE_BOXES}) z JOIN scenes s
   ON s.lon_min <= z.lon_max AND s.lon_max >= z.lon_min
  AND s.lat_min <= z.lat_max AND s.lat_max >= z.lat_min
@@ -66,7 +67,9 @@ def _utc(path: str) -> str:
     return f"if(regexp_full_match({text}, '{shape}'), {instant}, NULL)"
 
 
-_SCENE_FIELDS = "collection_id, acq_ts, published_ts, cloud_cover, lon_min, lat_min, lon_max, lat_max"
+_SCENE_FIELDS = """
+collection_id, acq_ts, published_ts, cloud_cover, lon_min, lat_min, lon_max, lat_max
+"""
 
 PARSED_ITEMS = f"""
 WITH judged AS (

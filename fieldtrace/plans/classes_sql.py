@@ -37,9 +37,11 @@ CLASS_SAMPLE = f"""
 WITH drawn AS (
     FROM ({LABELLED_PARCELS})
     QUALIFY row_number() OVER (PARTITION BY code_cultu ORDER BY md5('42:' || id_parcel)) <= 15)
-SELECT code_cultu, (dense_rank() OVER (PARTITION BY code_cultu ORDER BY id_parcel))::INT AS sample_no,
+SELECT code_cultu,
+       (dense_rank() OVER (PARTITION BY code_cultu ORDER BY id_parcel))::INT AS sample_no,
        period_start, id_parcel, ndvi, mean AS class_mean
-FROM drawn JOIN ({FILLED_SERIES}) USING (id_parcel) JOIN ({_CURVES}) USING (code_cultu, period_start)
+FROM drawn JOIN ({FILLED_SERIES}) USING (id_parcel)
+JOIN ({_CURVES}) USING (code_cultu, period_start)
 """
 
 CLASS_SEPARABILITY = f"""

@@ -16,10 +16,11 @@ from fieldtrace.operators import ownership, register
 from fieldtrace.operators.classes import with_label
 from fieldtrace.operators.composites import median_composites
 from fieldtrace.operators.erosion import Cores, core_shapes, erosion_candidates
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.register import ZONE_PARCEL
 from fieldtrace.operators.signatures import by_period
 from fieldtrace.plans import inputs
-from fieldtrace.session import scratch_table
+from fieldtrace.session import checkpoint, scratch_table
 from fieldtrace.settings import DEFAULTS, Settings
 from fieldtrace.sources import geopackage
 from fieldtrace.sources.store import Workspace
@@ -112,8 +113,8 @@ def parcel_zonal_stats(
 ) -> DataFrame:
     """Mean, range and spread of NDVI over each parcel's cells, per period."""
     cube = median_composites(inputs.selected_pixels(spark, data_dir, settings), settings)
-    imaged = read_table(spark, data_dir, "pixels").select("zone_id").distinct()
-    runs = _targets(spark, data_dir, settings).runs.join(imaged, "zone_id", "left_semi")
+    imaged = checkpoint(read_table(spark, data_dir, "pixels").select("zone_id").distinct())
+    runs = Lookup(imaged, "zone_id").join(_targets(spark, data_dir, settings).runs)
     owners = scratch_table(ownership.cell_owners(runs))
     statistics = ownership.zonal_statistics(cube, owners)
     measures = ("n_cells", "n_valid", "mean_ndvi", "min_ndvi", "max_ndvi", "std_ndvi")

@@ -98,7 +98,8 @@ def _core_points(pairs: str, step: int, phase: int) -> str:
     HAVING count(*) FILTER ((y1 > y) != (y2 > y) AND x < x1 + dx * (y - y1) / dy) % 2 = 1
        AND bool_and(CASE WHEN along <= 0 THEN pow(x - x1, 2) + pow(y - y1, 2) >= 225
                          WHEN along >= dx * dx + dy * dy THEN pow(x - x2, 2) + pow(y - y2, 2) >= 225
-                         ELSE pow((x - x1) * dy - (y - y1) * dx, 2) >= 225 * (dx * dx + dy * dy) END)
+                         ELSE pow((x - x1) * dy - (y - y1) * dx, 2) >= 225 * (dx * dx + dy * dy)
+                    END)
     """
 
 

@@ -108,7 +108,8 @@ USING (model_name, code_cultu) LEFT JOIN crop_codes USING (code_cultu)
 
 BLOCK_ERRORS = f"""
 WITH commonest AS (
-    FROM (SELECT model_name, block, code_cultu AS top_true, predicted AS top_predicted, count(*) AS n
+    FROM (SELECT model_name, block, code_cultu AS top_true, predicted AS top_predicted,
+                 count(*) AS n
           FROM ({JUDGED}) WHERE code_cultu != predicted GROUP BY ALL)
     QUALIFY row_number() OVER (
         PARTITION BY model_name, block ORDER BY n DESC, top_true, top_predicted) = 1)
@@ -122,7 +123,8 @@ FROM ({JUDGED}) LEFT JOIN commonest USING (model_name, block) GROUP BY ALL
 ERROR_PATCHES = f"""
 WITH RECURSIVE errors AS MATERIALIZED (FROM ({JUDGED}) WHERE code_cultu != predicted),
 links AS MATERIALIZED (
-    SELECT model_name, a.id_parcel, b.id_parcel AS other FROM errors a JOIN errors b USING (model_name)
+    SELECT model_name, a.id_parcel, b.id_parcel AS other
+    FROM errors a JOIN errors b USING (model_name)
     WHERE pow(a.x_centroid - b.x_centroid, 2) + pow(a.y_centroid - b.y_centroid, 2) <= 200 * 200),
 reached(model_name, origin, id_parcel) AS (
     SELECT model_name, id_parcel, id_parcel FROM errors

@@ -90,7 +90,8 @@ FROM prior_season UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS('^ndvi_\d{8}
 
 PERIOD_COVERAGE = f"""
 WITH seen AS (
-    SELECT period_start, ndvi, count(ndvi) OVER (PARTITION BY id_parcel ORDER BY period_no) AS so_far
+    SELECT period_start, ndvi,
+           count(ndvi) OVER (PARTITION BY id_parcel ORDER BY period_no) AS so_far
     FROM (FROM archive_parcels, ({PERIODS}))
     LEFT JOIN ({OBSERVATIONS}) USING (id_parcel, period_no, period_start))
 SELECT period_start,

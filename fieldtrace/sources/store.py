@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldtrace.session import concurrently, scratch_folder
+from fieldtrace.operators.lookup import Lookup
+from fieldtrace.session import checkpoint, concurrently, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +146,7 @@ class StoredTable(VersionedFolder):
         rows = self._scan(live, schema)
         if keys and len(live) > 1:
             newest = self._scan(live[1:], schema).groupBy(*keys).agg(F.max(VERSION).alias("newest"))
-            rows = rows.join(newest, keys, "left")
+            rows = Lookup(checkpoint(newest), *keys).join(rows, "left")
             rows = rows.where(F.col("newest").isNull() | (F.col("newest") == F.col(VERSION)))
         return rows.select(*schema.names)
 

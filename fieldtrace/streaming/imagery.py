@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldtrace.jobs.cube import CUBE
 from fieldtrace.jobs.deliveries import PARCEL_READINGS, deliver_to_cube, deliver_to_readings
+from fieldtrace.operators.pixels import PixelSelector
 from fieldtrace.settings import Settings
 from fieldtrace.sources.store import Workspace
 from fieldtrace.streaming.sink import start_stream
@@ -23,7 +24,8 @@ def follow_composites(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the workspace's cube equal to the cube of all pixels that have arrived."""
-    handle = partial(deliver_to_cube, workspace, zones, scenes, settings)
+    selector = PixelSelector(zones, scenes, settings, reused=True)
+    handle = partial(deliver_to_cube, workspace, selector, settings)
     return start_stream(workspace, CUBE, pixels, handle, every)
 
 
@@ -37,5 +39,6 @@ def follow_parcel_readings(
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish each parcel's mean NDVI per scene as soon as pixels of that scene arrive."""
-    handle = partial(deliver_to_readings, workspace, zones, scenes, owners, settings)
+    selector = PixelSelector(zones, scenes, settings, reused=True)
+    handle = partial(deliver_to_readings, workspace, selector, owners, settings)
     return start_stream(workspace, PARCEL_READINGS, pixels, handle, every)

@@ -105,7 +105,9 @@ def archived(id_parcel: int, code: str | None = "WHT", x: float = 0.0, y: float
 
 def readings(id_parcel: int, values: dict[int, float | None]) -> list[dict]:
     """Series rows from values by period number."""
-    return [{"id_parcel": id_parcel, "period_start": DATES[no], "ndvi": v} for no, v in values.items()]
+    return [
+        {"id_parcel": id_parcel, "period_start": DATES[no], "ndvi": v} for no, v in values.items()
+    ]
 
 
 def prediction(id_parcel: int, declared: str | None, predicted: str | None, **changes) -> dict:

@@ -29,7 +29,9 @@ def record(properties: dict | None = None, **changes) -> str:
 
 def items(texts: list[str | None], first_id: int = 0) -> list[dict]:
     numbered = enumerate(texts, first_id)
-    return [{"item_id": no, "fetched_ts": datetime(2024, 9, 1), "item_json": t} for no, t in numbered]
+    return [
+        {"item_id": no, "fetched_ts": datetime(2024, 9, 1), "item_json": t} for no, t in numbered
+    ]
 
 
 # The broken texts below are corrupted on purpose, for the test.

@@ -26,9 +26,12 @@ from tests.builders import DATES, X0, Y0, add_rows, keyed, parcel, rectangle, sc
 
 
 def test_code_list_as_a_spreadsheet_saves_it(spark, tmp_path):
-    text = '﻿Famille;Libellé;Code\r\nx;"Blé ""dur""; hiver";BDH\r\nx; Orge ;007\r\nx;;NA\r\nx;"";#\r\n'
-    (tmp_path / "codes.csv").write_bytes(text.encode())
-    labels = keyed(read_code_list(spark, str(tmp_path / "codes.csv")), "code_cultu", "culture_label")
+    records = ['x;"Blé ""dur""; hiver";BDH', "x; Orge ;007", "x;;NA", 'x;"";#']
+    text = "".join(f"{line}\r\n" for line in ["Famille;Libellé;Code", *records])
+    (tmp_path / "codes.csv").write_bytes(text.encode("utf-8-sig"))
+    labels = keyed(
+        read_code_list(spark, str(tmp_path / "codes.csv")), "code_cultu", "culture_label"
+    )
     assert labels == {"BDH": 'Blé "dur"; hiver', "007": " Orge ", "NA": None, "#": None}
 
     (tmp_path / "other.csv").write_text("Code;Nom\nA;B\n")
@@ -37,13 +40,29 @@ def test_code_list_as_a_spreadsheet_saves_it(spark, tmp_path):
 
 
 def test_delimited_text_keeps_any_label(spark, tmp_path):
-    labels = ["two\nlines", "a\r\nb", "a\rb", '"', '""', ";", " ", "back\\slash\\", '\\"', "null", "Œ" * 9000]
+    labels = [
+        "two\nlines",
+        "a\r\nb",
+        "a\rb",
+        '"',
+        '""',
+        ";",
+        " ",
+        "back\\slash\\",
+        '\\"',
+        "null",
+        "Œ" * 9000,
+    ]
     records = [(f" {no}", label) for no, label in enumerate([*labels, None])] + [("", "no code")]
-    write_delimited(literal_table(spark, records, "Code string, `Libellé` string"), str(tmp_path / "out"))
+    write_delimited(
+        literal_table(spark, records, "Code string, `Libellé` string"), str(tmp_path / "out")
+    )
     assert sorted(read_code_list(spark, str(tmp_path / "out")).collect()) == sorted(records)
 
 
-def write_tiff(path: Path, values, west, north, pixel_m, order="<", tile=None, deflate=False) -> None:
+def write_tiff(
+    path: Path, values, west, north, pixel_m, order="<", tile=None, deflate=False
+) -> None:
     """Square tiles of side `tile`, or else strips of five lines; deflated ones are differenced."""
     high, wide = (tile, tile) if tile else (5, values.shape[1])
     body, offsets, sizes = bytes(8), [], []
@@ -102,7 +121,12 @@ def test_windows_of_tiled_and_striped_rasters(spark, tmp_path):
 
     pixels = chip_pixels(read_chips(literal_table(spark, requests, ddl), chip_pixels=24))
     assert keyed(pixels, "no easting northing", "epsg b04 b08 scl") == {
-        (no, 1005 + 10 * x, 8995 - 10 * y): (32631, red[y, x], infrared[y, x], classes[y // 2, x // 2])
+        (no, 1005 + 10 * x, 8995 - 10 * y): (
+            32631,
+            red[y, x],
+            infrared[y, x],
+            classes[y // 2, x // 2],
+        )
         for no, (_, columns, rows) in enumerate(windows)
         for x, y in product(columns, rows)
     }
@@ -114,7 +138,11 @@ def test_windows_of_tiled_and_striped_rasters(spark, tmp_path):
 def test_cube_from_scene_files_fills_the_zone(spark, data_dir, workspace, tmp_path):
     west, north = (int(m) // 20 * 20 for m in geodesy.grid_to_utm(X0 - 200.0, Y0 + 500.0, 32631))
     # Near infrared rises by 2 for each metre eastward, which resampling has to reproduce.
-    bands = [np.full((80, 80), 1500), np.tile(2010 + 20 * np.arange(80), (80, 1)), np.full((40, 40), 4)]
+    bands = [
+        np.full((80, 80), 1500),
+        np.tile(2010 + 20 * np.arange(80), (80, 1)),
+        np.full((40, 40), 4),
+    ]
     paths = {name: str(tmp_path / f"{name}.tif") for name in BAND_PATHS}
     for path, values, pixel_m in zip(paths.values(), bands, (10, 10, 20)):
         write_tiff(Path(path), values.astype(np.uint16), west, north, pixel_m, tile=16)
@@ -131,7 +159,9 @@ def test_cube_from_scene_files_fills_the_zone(spark, data_dir, workspace, tmp_pa
     np.testing.assert_allclose(cube.ndvi, (infrared - 1500) / (infrared - 500), atol=3e-4)
 
 
-def write_archive(path: Path, features: list[tuple], member="fields", layer="fields", epsg=2154) -> None:
+def write_archive(
+    path: Path, features: list[tuple], member="fields", layer="fields", epsg=2154
+) -> None:
     """A zipped GeoPackage as other tools write it: text ids, envelopes, multi-polygons."""
     with closing(sqlite3.connect(":memory:")) as package:
         package.executescript(
@@ -148,8 +178,12 @@ def write_archive(path: Path, features: list[tuple], member="fields", layer="fie
             shape = b"GP\0\x02" + bytes(4 + 32) + struct.pack(">BII", 0, 6, len(parts))
             for points in parts:
                 coordinates = [value for point in points for value in point.values()]
-                shape += struct.pack(f">BIII{len(coordinates)}d", 0, 3, 1, len(points), *coordinates)
-            package.execute(f"insert into {layer} values (?, ?, ?, 1, 'WHT')", (row_no, shape, id_parcel))
+                shape += struct.pack(
+                    f">BIII{len(coordinates)}d", 0, 3, 1, len(points), *coordinates
+                )
+            package.execute(
+                f"insert into {layer} values (?, ?, ?, 1, 'WHT')", (row_no, shape, id_parcel)
+            )
         package.commit()
         path.parent.mkdir(parents=True, exist_ok=True)
         with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -200,7 +234,9 @@ def test_parcels_come_back_from_their_geopackages(spark, data_dir, tmp_path):
         parcel(4, [], [{"x": None, "y": 1.0}]),
     ]
     add_rows(data_dir, parcels=parcels)
-    files = geopackage.write_parcels(read_table(spark, data_dir, "parcels"), str(tmp_path), n_files=2)
+    files = geopackage.write_parcels(
+        read_table(spark, data_dir, "parcels"), str(tmp_path), n_files=2
+    )
     assert geopackage.read_parcels(files).orderBy("id_parcel").toArrow().to_pylist() == parcels
 
 
@@ -230,7 +266,9 @@ def read_netcdf(path: Path) -> dict[str, tuple[np.ndarray, dict]]:
     for _ in entries(11):
         name, shape, notes = values(2), [sizes[number()] for _ in range(number())], attributes()
         kind, size, start = number(), number(), number()
-        variables[name] = np.frombuffer(content[start : start + size], kinds[kind]).reshape(shape), notes
+        variables[name] = np.frombuffer(
+            content[start : start + size], kinds[kind]
+        ).reshape(shape), notes
     return variables
 
 
@@ -238,7 +276,9 @@ def test_rasters_hold_each_value_at_its_place_and_time(spark, data_dir, tmp_path
     add_rows(data_dir, zones=[zone(x=50, y=50, half=48)])
     cells = [(0, 0, 0, 0.25), (9, 9, 20, -1.0), (9, 0, 3, 0.0), (5, 5, 3, 0.5), (5, 5, 4, 0.75)]
     cube = [(1, X0 // 10 + x, Y0 // 10 + y, DATES[no], ndvi) for x, y, no, ndvi in cells]
-    rows = literal_table(spark, cube, "zone_id bigint, cell_x int, cell_y int, period_start date, ndvi double")
+    rows = literal_table(
+        spark, cube, "zone_id bigint, cell_x int, cell_y int, period_start date, ndvi double"
+    )
     zones = read_table(spark, data_dir, "zones")
     files = netcdf.write_cube(rows, zones, str(tmp_path), DEFAULTS.season, tile_cells=4).collect()
 

@@ -73,7 +73,9 @@ def test_cube_takes_one_scene_a_day_and_the_exact_median(spark, data_dir, worksp
     add_one_cell_season(data_dir)
     cube = imagery.build_ndvi_cube(spark, data_dir, out_dir=workspace.path)
     assert keyed(cube, "period_start", "ndvi n_days") == {DATES[0]: (0.4, 4), DATES[1]: (0.7, 1)}
-    report = keyed(workspace.table("reports/valid_fraction").read(), "period_start", "valid_fraction")
+    report = keyed(
+        workspace.table("reports/valid_fraction").read(), "period_start", "valid_fraction"
+    )
     assert report == {day: 1e-4 if day in DATES[:2] else 0.0 for day in DATES}
 
     monthly = Settings(season=Season(date(2023, 11, 1), date(2023, 12, 31), 30), max_cloud_cover=20)
@@ -93,7 +95,11 @@ def test_nearest_composite_prefers_the_earlier_of_two(spark, data_dir):
     add_rows(
         data_dir,
         zones=[zone()],
-        scenes=[scene(1, "2024-04-20T10:00"), scene(2, "2024-05-01T10:00"), scene(3, "2024-05-20T10:00")],
+        scenes=[
+            scene(1, "2024-04-20T10:00"),
+            scene(2, "2024-05-01T10:00"),
+            scene(3, "2024-05-20T10:00"),
+        ],
         pixels=[pixel(1, 0.3, x=2, y=99), pixel(2, scl=8), pixel(3, 0.6), pixel(3, 0.6, x=2, y=99)],
     )
     (cell,) = imagery.composite_nearest_date(spark, data_dir).collect()
@@ -107,7 +113,13 @@ def test_deliveries_add_change_and_remove_composites(spark, data_dir, workspace,
         data_dir,
         zones=[zone()],
         scenes=[scene(no, day) for no, day in enumerate([*days, "2024-02-01T10:00"])],
-        pixels=[pixel(0), pixel(2, 0.2), pixel(4, 0.9), pixel(1, scl=9, **late), pixel(3, 0.6, **late)],
+        pixels=[
+            pixel(0),
+            pixel(2, 0.2),
+            pixel(4, 0.9),
+            pixel(1, scl=9, **late),
+            pixel(3, 0.6, **late),
+        ],
     )
     upsert = StoredTable.upsert
 
@@ -151,4 +163,6 @@ def test_clear_cell_estimates_are_within_five_percent(spark, sample_dir):
         seen.setdefault(zone_id, set()).update(cells)
         assert estimate.n_scenes == rows.scene_id.nunique()
         assert math.isclose(estimate.clear_cells, len(cells), rel_tol=0.04, abs_tol=2)
-        assert math.isclose(estimate.clear_cells_so_far, len(seen[zone_id]), rel_tol=0.04, abs_tol=2)
+        assert math.isclose(
+            estimate.clear_cells_so_far, len(seen[zone_id]), rel_tol=0.04, abs_tol=2
+        )

@@ -50,12 +50,19 @@ def farm_dir(spark, tmp_path_factory) -> str:
         folder,
         archive_parcels=[archived(no, declared.get(no), no * 100.0) for no in range(UNSEEN + 1)],
         archive_series=[
-            row for no in range(UNSEEN) for row in readings(no, dict(enumerate(season_of(random, no))))
+            row for no in range(UNSEEN) for row in readings(
+                no, dict(enumerate(season_of(random, no)))
+            )
+        ],
+        parcels=[
+            parcel(1, rings=None),
+            *(parcel(no, rectangle(0, 0, 9, 9)) for no in range(2, 300)),
         ],
-        parcels=[parcel(1, rings=None)] + [parcel(no, rectangle(0, 0, 9, 9)) for no in range(2, 300)],
         crop_codes=[{"code_cultu": "A", "culture_label": "Alfalfa"}],
     )
-    names = [f"ndvi_{day:%Y%m%d}" for day in Season(date(2022, 11, 1), date(2022, 12, 16)).period_starts]
+    names = [
+        f"ndvi_{day:%Y%m%d}" for day in Season(date(2022, 11, 1), date(2022, 12, 16)).period_starts
+    ]
     prior = [
         {**archived(no, true_crop(no) if no else None), **dict(zip(names, season_of(random, no)))}
         for no in range(120)
@@ -66,7 +73,8 @@ def farm_dir(spark, tmp_path_factory) -> str:
 
 
 def share_truly_right(rows) -> float:
-    return np.mean([code == true_crop(no) for no, code in keyed(rows, "id_parcel", "predicted").items()])
+    predicted = keyed(rows, "id_parcel", "predicted")
+    return np.mean([code == true_crop(no) for no, code in predicted.items()])
 
 
 def test_training_job_stores_a_model_and_its_diagnostics(spark, farm_dir, workspace):
@@ -103,7 +111,10 @@ def test_map_covers_the_labelled_parcels_that_have_an_outline(spark, farm_dir, w
 
     colors = keyed(workspace.table(crop_map.MAP_LEGEND).read(), "code_cultu", "color")
     for row in workspace.table(crop_map.CROP_MAP).read().collect():
-        assert (row.true_color, row.predicted_color) == (colors[row.code_cultu], colors[row.predicted])
+        assert (row.true_color, row.predicted_color) == (
+            colors[row.code_cultu],
+            colors[row.predicted],
+        )
     acreage = workspace.table(crop_map.ACREAGE).read().toPandas()
     assert acreage.reel_ha.sum() == acreage.pred_ha.sum() == 2.0 * len(rows)
     accuracy = workspace.table("reports/map_accuracy").read().first().accuracy
@@ -135,8 +146,13 @@ def test_random_folds_divide_blocks_and_spatial_ones_do_not(spark, farm_dir):
 
 def test_ablation_shows_where_the_signal_is(spark, farm_dir):
     sets = keyed(models.derived_feature_ablation(spark, farm_dir, SHORT), "feature_set")
-    assert {name: row.n_features for name, row in sets.items()} == {"series": 4, "derived": 5, "all": 9}
-    assert sets["derived"].accuracy < 0.7 and min(sets["series"].accuracy, sets["all"].accuracy) > 0.9
+    assert {name: row.n_features for name, row in sets.items()} == {
+        "series": 4,
+        "derived": 5,
+        "all": 9,
+    }
+    assert sets["derived"].accuracy < 0.7
+    assert min(sets["series"].accuracy, sets["all"].accuracy) > 0.9
 
 
 def test_boosting_predicts_the_test_side_only(spark, farm_dir):
@@ -148,7 +164,9 @@ def test_boosting_predicts_the_test_side_only(spark, farm_dir):
 
 def test_undeclared_parcels_are_named_by_the_reloaded_model(spark, farm_dir):
     named = keyed(models.score_undeclared_parcels(spark, farm_dir, SHORT), "id_parcel")
-    assert {no: row.predicted for no, row in named.items()} == {no: true_crop(no) for no in UNDECLARED}
+    assert {no: row.predicted for no, row in named.items()} == {
+        no: true_crop(no) for no in UNDECLARED
+    }
     assert all(1 / 3 <= row.confidence <= 1 for row in named.values())
 
 
@@ -167,9 +185,13 @@ def test_models_carry_over_to_another_region_and_season(spark, farm_dir, workspa
 def test_forecast_uses_nothing_after_its_cutoff(spark, farm_dir):
     blind = models.in_season_acreage_forecast(spark, farm_dir, SHORT, cutoff_no=1)
     assert sorted(keyed(blind, "code_cultu", "n_parcels").values()) == [0, 0, UNSEEN]
-    informed = keyed(models.in_season_acreage_forecast(spark, farm_dir, SHORT, cutoff_no=2), "code_cultu")
+    informed = keyed(
+        models.in_season_acreage_forecast(spark, farm_dir, SHORT, cutoff_no=2), "code_cultu"
+    )
     assert [informed[code].declared_ha for code in "ABC"] == [238, 120, 122]
-    assert [informed[code].forecast_ha for code in "ABC"] == pytest.approx([252, 126, 126], rel=0.15)
+    assert [informed[code].forecast_ha for code in "ABC"] == pytest.approx(
+        [252, 126, 126], rel=0.15
+    )
 
 
 @pytest.mark.parametrize("fit", LEARNERS.values(), ids=list(LEARNERS))
@@ -202,7 +224,12 @@ def test_rare_classes_weigh_as_much_as_common_ones(spark):
 def test_too_little_ground(spark, data_dir):
     def add(no: int, code: str, x: float) -> None:
         series, outline = readings(no, {1: no / 10}), parcel(no)
-        add_rows(data_dir, archive_parcels=[archived(no, code, x)], archive_series=series, parcels=[outline])
+        add_rows(
+            data_dir,
+            archive_parcels=[archived(no, code, x)],
+            archive_series=series,
+            parcels=[outline],
+        )
 
     add_rows(data_dir, crop_codes=[])
     add(1, "A", 0)

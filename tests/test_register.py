@@ -77,7 +77,12 @@ def test_outline_statuses_and_areas(spark, data_dir, workspace):
     ids=["landed", "in degrees", "near zones"],
 )
 def test_odd_outlines_are_not_lost(spark, data_dir, query, sql):
-    zones = [zone(1), zone(2, x=300, half=100), zone(3, x=300, y=50, half=100), zone(4, -9000, -9000)]
+    zones = [
+        zone(1),
+        zone(2, x=300, half=100),
+        zone(3, x=300, y=50, half=100),
+        zone(4, -9000, -9000),
+    ]
     add_rows(data_dir, parcels=ODD_PARCELS, zones=zones)
     assert_same_rows(query(spark, data_dir), duckdb_result(data_dir, sql))
 
@@ -105,7 +110,8 @@ def test_crossings_in_large_outlines_match_a_search_of_all_pairs(spark, data_dir
 
     expected = {no: "crossing" if crosses(points) else "ok" for no, points in enumerate(rings)}
     assert set(expected.values()) == {"crossing", "ok"}
-    assert keyed(register.register_geometry_check(spark, data_dir), "id_parcel", "status") == expected
+    checked = register.register_geometry_check(spark, data_dir)
+    assert keyed(checked, "id_parcel", "status") == expected
 
 
 def test_clipped_areas_match_cutting_the_polygon(spark, data_dir):
@@ -155,7 +161,11 @@ def test_box_join_finds_each_meeting_pair_once_at_any_size(spark):
 
     items, areas = boxes(200, 16), boxes(30, 6)
     joined = box_join(
-        literal_table(spark, [*items, (-1, None, 0.0, None, 1.0)], "i int, a double, b double, c double, d double"),
+        literal_table(
+            spark,
+            [*items, (-1, None, 0.0, None, 1.0)],
+            "i int, a double, b double, c double, d double",
+        ),
         Box("a", "b", "c", "d"),
         literal_table(spark, areas, "j int, w double, s double, e double, n double"),
         Box("w", "s", "e", "n"),
@@ -200,7 +210,8 @@ def test_landing_survives_a_stop_and_is_not_repeated(spark, data_dir, workspace)
 def test_outlines_as_well_known_binary(spark, data_dir, workspace):
     def encoded(rings: list) -> bytes:
         return struct.pack("<BII", 1, 3, len(rings)) + b"".join(
-            struct.pack("<I", len(points)) + b"".join(struct.pack("<dd", *p.values()) for p in points)
+            struct.pack("<I", len(points))
+            + b"".join(struct.pack("<dd", *p.values()) for p in points)
             for points in rings
         )
 

@@ -13,7 +13,9 @@ from tests import geodesy
 from tests.builders import DATES, add_rows, keyed
 
 
-def chip(random, chip_id: int, scene_id: int, column: int, row: int, wide=8, high=6, **changes) -> dict:
+def chip(
+    random, chip_id: int, scene_id: int, column: int, row: int, wide=8, high=6, **changes
+) -> dict:
     def band(n: int, low: int, high: int) -> list:
         values = random.integers(low, high, n).tolist()
         return [random.choice([0, None]) if random.random() < 0.1 else value for value in values]
@@ -51,19 +53,29 @@ def regrid_by_brute_force(chips: list[dict]) -> dict:
             for row, column in product(range(high), range(wide)):
                 at, coarse = row * wide + column, row // 2 * (wide // 2) + column // 2
                 values = (one["b04"][at] or 0, one["b08"][at] or 0, one["scl"][coarse])
-                pixels.setdefault((one["west_m"] // 10 + column, row - one["north_m"] // 10), values)
+                pixels.setdefault(
+                    (one["west_m"] // 10 + column, row - one["north_m"] // 10), values
+                )
             middle = geodesy.utm_to_grid(one["west_m"] + 5 * wide, one["north_m"] - 5 * high, epsg)
             reach = int(math.hypot(wide, high) / 2) + 3
-            cells |= set(product(*(range(int(m / 10) - reach, int(m / 10) + reach) for m in middle)))
+            cells |= set(
+                product(*(range(int(m / 10) - reach, int(m / 10) + reach) for m in middle))
+            )
         cells = sorted(cells)
         eastings, northings = geodesy.grid_to_utm(*(np.array(cells).T * 10.0 + 5), epsg)
         for cell, u, v in zip(cells, eastings / 10, -northings / 10):
             if centre := pixels.get((math.floor(u), math.floor(v))):
                 near = product(*((math.floor(t - 0.5), math.floor(t + 0.5)) for t in (u, v)))
-                weights = {at: (1 - abs(at[0] + 0.5 - u)) * (1 - abs(at[1] + 0.5 - v)) for at in near}
+                weights = {
+                    at: (1 - abs(at[0] + 0.5 - u)) * (1 - abs(at[1] + 0.5 - v)) for at in near
+                }
                 bands = []
                 for no in (0, 1):
-                    known = [(pixels[at][no], w) for at, w in weights.items() if pixels.get(at, (0, 0))[no]]
+                    known = [
+                        (pixels[at][no], w)
+                        for at, w in weights.items()
+                        if pixels.get(at, (0, 0))[no]
+                    ]
                     values, shares = zip(*known) if centre[no] else ([0], [1])
                     bands.append(np.average(values, weights=shares))
                 result[scene_id, *cell] = (*bands, centre[2])

@@ -62,7 +62,9 @@ def test_report_takes_halves_to_even(spark, data_dir, workspace):
     moves += [("C", "C", 2.0), ("D", "C", 0.07), ("D", "D", 1.43), ("E", "E", None)]
     add_rows(
         data_dir,
-        past_predictions=[prediction(no, a, b, surf_parc=ha) for no, (a, b, ha) in enumerate(moves)],
+        past_predictions=[
+            prediction(no, a, b, surf_parc=ha) for no, (a, b, ha) in enumerate(moves)
+        ],
         crop_codes=[{"code_cultu": "A", "culture_label": 'Blé "dur"; hiver '}],
     )
     lines = scores.acreage_report_text(spark, data_dir, workspace.path)
@@ -88,11 +90,17 @@ def test_draws_of_all_shards_add_up():
 
 def test_bootstrap_matches_plain_resampling(spark, data_dir):
     random, log = np.random.default_rng(9), []
-    for name, n_blocks in (("one block", 1), ("few blocks", 6), ("sharded", 2 * BLOCKS_PER_SHARD + 9)):
+    for name, n_blocks in (
+        ("one block", 1),
+        ("few blocks", 6),
+        ("sharded", 2 * BLOCKS_PER_SHARD + 9),
+    ):
         for no in range(3 * n_blocks):
             declared, predicted = random.choice(list("AAABBC"), 2).tolist()
             details = {"model_name": name, "x_centroid": no // 3 * 2000.0}
-            log.append(prediction(no, declared, predicted, surf_parc=random.uniform(1, 9), **details))
+            log.append(
+                prediction(no, declared, predicted, surf_parc=random.uniform(1, 9), **details)
+            )
     log.append(prediction(-1, "no area", "A", surf_parc=None, model_name="few blocks"))
     add_rows(data_dir, past_predictions=log)
     intervals = keyed(scores.acreage_block_bootstrap(spark, data_dir), "model_name code_cultu")
@@ -129,7 +137,10 @@ def test_error_patches_follow_long_chains_and_crowds(spark, data_dir):
     )
     places = enumerate(np.round(random.permutation(points) * 16) / 16)
     log = [prediction(no, "A", "B", x_centroid=x, y_centroid=y) for no, (x, y) in places]
-    log += [prediction(-1, "A", "A", x_centroid=-9330.0), prediction(0, "A", "B", model_name="other")]
+    log += [
+        prediction(-1, "A", "A", x_centroid=-9330.0),
+        prediction(0, "A", "B", model_name="other"),
+    ]
     add_rows(data_dir, past_predictions=log)
     patches = scores.error_clusters(spark, data_dir)
     assert_same_rows(patches, duckdb_result(data_dir, scores_sql.ERROR_PATCHES))

@@ -31,7 +31,10 @@ def district(data_dir) -> str:
         scenes=[scene(no, f"{DATES[period]}T10:00") for no, period in enumerate((0, 2, 3))],
         crop_codes=[{"code_cultu": "WHT", "culture_label": "Wheat"}],
         parcels=[
-            *(parcel(no, rectangle(no * 100, 0, no * 100 + 100, 80), code_cultu=CROPS[no]) for no in CROPS),
+            *(
+                parcel(no, rectangle(no * 100, 0, no * 100 + 100, 80), code_cultu=CROPS[no])
+                for no in CROPS
+            ),
             parcel(CLOUDED, rectangle(0, 500, 100, 600)),
             parcel(SLIVER, rectangle(2, 700, 33, 900)),
             parcel(RARE, rectangle(500, 500, 600, 600), code_cultu="PEA"),
@@ -62,14 +65,21 @@ def test_stopped_season_resumes_without_redoing_stages(spark, district, workspac
         no: (1, code, 1.0, 3, max(GREENNESS[code]), no // 2, code) for no, code in CROPS.items()
     }
     filled = keyed(workspace.table(SIGNATURES).read(), "zone_id id_parcel")
-    assert filled[1, 0][2:] == pytest.approx(("WHT", "Wheat", 1.0, X0 + 50, Y0 + 40, 0.2, 0.5, 0.8, 0.6))
+    assert filled[1, 0][2:] == pytest.approx(
+        ("WHT", "Wheat", 1.0, X0 + 50, Y0 + 40, 0.2, 0.5, 0.8, 0.6)
+    )
     raw = keyed(workspace.table(RAW_SIGNATURES).read(), "zone_id id_parcel")
     assert set(raw) == set(filled) and raw[2, 1][2:] == (0.3, None, 0.1, 0.1)
     outlines = keyed(workspace.table(OUTLINES).read(), "id_parcel", "rings")
     assert [point.asDict() for point in outlines[0][0]] == rectangle(0, 0, 100, 80)
     stages = keyed(workspace.table("reports/parcels_per_stage").read(), "zone_id")
-    assert [stages[no][1:] for no in (1, 2, 3)] == [(14, 13, 13, 12, 11, 10), (4, 4, 2, 2, 2, 2), (0,) * 6]
-    assert list(keyed(workspace.table("reports/parcels_without_cells").read(), "id_parcel")) == [SLIVER]
+    assert [stages[no][1:] for no in (1, 2, 3)] == [
+        (14, 13, 13, 12, 11, 10),
+        (4, 4, 2, 2, 2, 2),
+        (0,) * 6,
+    ]
+    lost = workspace.table("reports/parcels_without_cells").read()
+    assert list(keyed(lost, "id_parcel")) == [SLIVER]
 
     # Other settings make the stages stale; these leave no class, which is no error.
     strict = replace(SMALL, min_parcels_per_class=50)
@@ -89,10 +99,21 @@ def test_jobs_run_one_by_one_from_the_command_line(spark, district, workspace, t
 
 
 def test_settings_from_text():
-    changes = ["season.start=2025-01-01", "season.end=2025-06-30", "non_crop_codes=", "erosion_m=7.5"]
+    changes = [
+        "season.start=2025-01-01",
+        "season.end=2025-06-30",
+        "non_crop_codes=",
+        "erosion_m=7.5",
+    ]
     changed = cli.with_assignments(DEFAULTS, changes)
     assert (changed.season.n_periods, changed.non_crop_codes, changed.erosion_m) == (13, (), 7.5)
-    for wrong in ("colour=red", "season=2024", "seed.value=1", "n_folds=1", "season.end=2020-01-01"):
+    for wrong in (
+        "colour=red",
+        "season=2024",
+        "seed.value=1",
+        "n_folds=1",
+        "season.end=2020-01-01",
+    ):
         with pytest.raises(ValueError):
             cli.with_assignments(DEFAULTS, [wrong])
 

@@ -45,7 +45,8 @@ def test_gap_fill_matches_pandas(spark, data_dir, workspace, cloudy):
     expected = cloudy.interpolate(axis=1, limit_direction="both")
     np.testing.assert_allclose(as_matrix(filled), expected, atol=1e-12)
     np.testing.assert_array_equal(as_matrix(filled, "is_filled"), cloudy.isna())
-    assert workspace.table("reports/unobserved_parcels").read().first().n_dropped == 40 - len(cloudy)
+    report = workspace.table("reports/unobserved_parcels").read().first()
+    assert report.n_dropped == 40 - len(cloudy)
 
 
 def test_each_cutoff_sees_only_its_past(spark, data_dir, cloudy):
@@ -101,7 +102,9 @@ def test_exact_medians_match_numpy(spark):
 
 def test_classes_of_one_and_classes_without_spread(spark, data_dir):
     add_series(data_dir, {0: 0.5}, {3: 0.5}, {0: 0.25}, {9: 0.25}, {0: 0.1, 20: 0.9}, codes="aaBBc")
-    add_rows(data_dir, crop_codes=[{"code_cultu": "a", "culture_label": "Oats"}, {"code_cultu": "B"}])
+    add_rows(
+        data_dir, crop_codes=[{"code_cultu": "a", "culture_label": "Oats"}, {"code_cultu": "B"}]
+    )
     for query, sql in [
         (classes.class_signature_profile, classes_sql.CLASS_PROFILE),
         (classes.class_separability_by_period, classes_sql.CLASS_SEPARABILITY),

@@ -42,7 +42,10 @@ def shuffled_halves(sample_dir: str, table: str) -> list[list]:
 def test_late_pixels_revise_and_remove_composites(spark, data_dir, workspace):
     days = ["2023-11-02T11:00", "2023-11-02T10:00", "2023-11-20T10:00", "2023-11-22T10:00"]
     add_rows(data_dir, zones=[zone()], scenes=[scene(no, day) for no, day in enumerate(days)])
-    pieces = [[pixel(0), pixel(2, 0.2), pixel(2, 0.3, x=1)], [pixel(1, scl=9), pixel(2, 0.2), pixel(3, 0.6)]]
+    pieces = [
+        [pixel(0), pixel(2, 0.2), pixel(2, 0.3, x=1)],
+        [pixel(1, scl=9), pixel(2, 0.2), pixel(3, 0.6)],
+    ]
     cube = feed(streams.stream_ndvi_composites, spark, data_dir, workspace, "pixels", pieces)
     assert keyed(cube, "ndvi", "period_start n_days") == {0.4: (DATES[1], 2), 0.3: (DATES[1], 1)}
     assert_same_rows(cube, duckdb_result(data_dir, imagery_sql.CUBE))
@@ -61,7 +64,10 @@ def test_repeated_pixels_count_once_in_parcel_readings(spark, data_dir, workspac
     ]
     query, settings = streams.stream_parcel_scene_ndvi, Settings(min_parcels_per_class=1)
     found = feed(query, spark, data_dir, workspace, "pixels", pieces, settings)
-    assert keyed(found, "scene_id", "n_cells n_valid mean_ndvi") == {1: (3, 2, 0.4), 2: (1, 0, None)}
+    assert keyed(found, "scene_id", "n_cells n_valid mean_ndvi") == {
+        1: (3, 2, 0.4),
+        2: (1, 0, None),
+    }
 
 
 def test_catalogue_feed_in_any_order(spark, sample_dir, data_dir, workspace):
@@ -79,7 +85,9 @@ def test_parcel_states_with_late_and_repeated_readings(spark, sample_dir, data_d
     assert_same_rows(states, duckdb_result(sample_dir, streams_sql.PARCEL_STATES))
 
 
-def test_streamed_predictions_end_as_those_of_the_whole_series(spark, sample_dir, data_dir, workspace):
+def test_streamed_predictions_end_as_those_of_the_whole_series(
+    spark, sample_dir, data_dir, workspace
+):
     settings = Settings(forest=ForestSettings(n_trees=20))
     add_rows(data_dir, archive_series=[])
     prior = pq.read_table(table_path(sample_dir, "prior_season"))
