@@ -61,6 +61,12 @@ def edges_cross(one: Column, other: Column) -> Column:
     return straddles(one, other) & straddles(other, one)
 
 
+def perimeter(rings: Column) -> Column:
+    """The length of all rings together."""
+    lengths = F.transform(edges(rings), lambda e: F.hypot(e.x2 - e.x1, e.y2 - e.y1))
+    return F.aggregate(lengths, F.lit(0.0), lambda acc, length: acc + length)
+
+
 def area(rings: Column) -> Column:
     """Square metres inside the boundary less those inside the holes."""
     origin = rings[0][0].x

@@ -7,7 +7,7 @@ touches. Nothing is held in memory between deliveries, and no row is ever too la
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,33 +20,108 @@ from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.ownership import with_owner
 from fieldtrace.operators.pixels import BANDS, PIXEL_KEY, PixelSelector
 from fieldtrace.session import checkpoint
-from fieldtrace.settings import Settings
+from fieldtrace.settings import IMAGERY_SETTINGS, Settings
 from fieldtrace.sources.store import StoredTable, Workspace
 
 PARCEL_READINGS = "parcel_readings"
 
 
-def deliver_to_cube(
-    workspace: Workspace,
-    selector: PixelSelector,
-    settings: Settings,
-    pixels: DataFrame,
-    delivery: str | int,
-) -> None:
-    """Revise the zones and periods of the stored cube that one named delivery touches."""
-    day, season = F.col("solar_day"), settings.season
-    arrived = (
-        selector.select(pixels)
-        .where(radiometry.holds_data() & periods.in_some_period(day, season))
-        .select(*PIXEL_KEY, *BANDS, periods.period_start(day, season).alias("period_start"))
-    )
+class Upkeep(ABC):
+    """A stored result whose slices, named by its keys, are revised by deliveries of pixels."""
 
-    def composites(rows: DataFrame) -> DataFrame:
-        # Overcast cells are stored too, so that a slice which lost its last value still has rows
-        # to replace the old ones with.
-        return median_composites(selector.scenes.join(rows), settings, keep_overcast=True)
+    def __init__(
+        self, result: StoredTable, zones: DataFrame, scenes: DataFrame, settings: Settings
+    ):
+        self.result, self.settings = result, settings
+        self.rules = settings.describe(IMAGERY_SETTINGS)
+        if result.exists() and result.properties().get("delivery_rules") != self.rules:
+            raise ValueError(
+                f"{result.path} was not made by deliveries with these settings, so the arrival log "
+                "does not hold the rows behind it; use another workspace"
+            )
+        self.selector = PixelSelector(zones, scenes, settings, reused=True)
+        self.log = StoredTable(
+            result.spark, f"{result.path}_arrivals", partition_by=BY_PERIOD, sort_by=["zone_id"]
+        )
 
-    _refresh(cube_table(workspace), arrived, delivery, composites, **GRID_PROPERTIES)
+    @abstractmethod
+    def worth_keeping(self, selected: DataFrame) -> DataFrame:
+        """What the log needs of the selected pixels, with their `period_start`."""
+
+    @abstractmethod
+    def summarise(self, logged: DataFrame) -> DataFrame:
+        """Whole slices of the result, from all the logged rows of those slices."""
+
+    def deliver(self, pixels: DataFrame, name: str | int) -> None:
+        """Log a delivery, then replace the slices that it touches.
+
+        Both writes are recorded under `name`, so a repeat does nothing, and a stopped run resumes
+        with the write that is missing.
+        """
+        if self.result.has_batch(name):
+            return
+        start = periods.period_start(F.col("solar_day"), self.settings.season)
+        selected = self.selector.select(pixels).withColumn("period_start", start)
+        self.log.upsert(self.worth_keeping(selected), name)
+
+        keys = self.result.keys
+        slices = self.log.read_batch(name).select(*dict.fromkeys([*keys, "period_start"]))
+        touched = checkpoint(slices.distinct())
+        starts = [row.period_start for row in touched.select("period_start").distinct().collect()]
+        in_periods = self.log.read().where(F.col("period_start").isin(starts))
+        revised = self.summarise(Lookup(touched, *keys).join(in_periods, "left_semi"))
+        self.result.upsert(revised, name, delivery_rules=self.rules, **GRID_PROPERTIES)
+
+
+class CubeUpkeep(Upkeep):
+    """Keeps the workspace's cube equal to the cube of all pixels delivered so far."""
+
+    def __init__(
+        self, workspace: Workspace, zones: DataFrame, scenes: DataFrame, settings: Settings
+    ):
+        super().__init__(cube_table(workspace), zones, scenes, settings)
+
+    def worth_keeping(self, selected: DataFrame) -> DataFrame:
+        in_season = periods.in_some_period(F.col("solar_day"), self.settings.season)
+        measured = selected.where(radiometry.holds_data() & in_season)
+        return measured.select(*PIXEL_KEY, *BANDS, "period_start")
+
+    def summarise(self, logged: DataFrame) -> DataFrame:
+        # Precedence is looked up anew, as the catalogue may have grown. Overcast cells are stored
+        # too, so that a slice which lost its last value still has rows to replace the old ones.
+        dated = self.selector.scenes.join(logged)
+        return median_composites(dated, self.settings, keep_overcast=True)
+
+
+class ReadingsUpkeep(Upkeep):
+    """Keeps each parcel's mean NDVI per scene current, given the owner of each cell."""
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        zones: DataFrame,
+        scenes: DataFrame,
+        owners: DataFrame,
+        settings: Settings,
+    ):
+        readings = workspace.table(PARCEL_READINGS, keys=["zone_id", "scene_id"])
+        super().__init__(readings, zones, scenes, settings)
+        self.owners = owners
+
+    def worth_keeping(self, selected: DataFrame) -> DataFrame:
+        ndvi = radiometry.masked_ndvi(self.settings).alias("ndvi")
+        return selected.select(*PIXEL_KEY, "solar_day", ndvi, "period_start")
+
+    def summarise(self, logged: DataFrame) -> DataFrame:
+        return (
+            with_owner(logged.distinct(), self.owners)
+            .groupBy("zone_id", "id_parcel", "scene_id", "solar_day")
+            .agg(
+                F.count("*").alias("n_cells"),
+                F.count("ndvi").alias("n_valid"),
+                F.avg("ndvi").alias("mean_ndvi"),
+            )
+        )
 
 
 def deliver_by_quarter(
@@ -56,73 +131,14 @@ def deliver_by_quarter(
 
     A delivery's name holds its row count, so a quarter that has grown since is applied again.
     """
-    selector, loaded = PixelSelector(zones, scenes, settings, reused=True), F.col("loaded_ts")
+    upkeep, loaded = CubeUpkeep(workspace, zones, scenes, settings), F.col("loaded_ts")
     day = loaded.cast("date")
     quarters = pixels.groupBy(F.year(day), F.quarter(day)).count().collect()
     for year, quarter, n_rows in sorted(quarters):
         start = periods.midnight(date(year, 3 * quarter - 2, 1))
         end = periods.midnight(date(year + quarter // 4, 3 * quarter % 12 + 1, 1))
         rows = pixels.where((loaded >= start) & (loaded < end))
-        deliver_to_cube(workspace, selector, settings, rows, f"{year}-Q{quarter}/{n_rows}")
+        upkeep.deliver(rows, f"{year}-Q{quarter}/{n_rows}")
     if not quarters:
-        deliver_to_cube(workspace, selector, settings, pixels, "nothing")
+        upkeep.deliver(pixels, "nothing")
     return read_cube(workspace)
-
-
-def readings_table(workspace: Workspace) -> StoredTable:
-    return workspace.table(PARCEL_READINGS, keys=["zone_id", "scene_id"])
-
-
-def deliver_to_readings(
-    workspace: Workspace,
-    selector: PixelSelector,
-    owners: DataFrame,
-    settings: Settings,
-    pixels: DataFrame,
-    delivery: str | int,
-) -> None:
-    """Revise each parcel's mean NDVI in the scenes that one named delivery brings."""
-    arrived = with_owner(selector.select(pixels), owners).select(
-        *PIXEL_KEY,
-        "id_parcel",
-        "solar_day",
-        radiometry.masked_ndvi(settings).alias("ndvi"),
-        periods.period_start(F.col("solar_day"), settings.season).alias("period_start"),
-    )
-
-    def readings(rows: DataFrame) -> DataFrame:
-        return (
-            rows.distinct()
-            .groupBy("zone_id", "id_parcel", "scene_id", "solar_day")
-            .agg(
-                F.count("*").alias("n_cells"),
-                F.count("ndvi").alias("n_valid"),
-                F.avg("ndvi").alias("mean_ndvi"),
-            )
-        )
-
-    _refresh(readings_table(workspace), arrived, delivery, readings)
-
-
-def _refresh(
-    result: StoredTable,
-    arrived: DataFrame,
-    delivery: str | int,
-    summarise: Callable[[DataFrame], DataFrame],
-    **properties,
-) -> None:
-    """Log a delivery, then replace the slices of `result` that share its key values.
-
-    Both writes are recorded under the delivery's name, so a stopped run resumes with the one that
-    is missing.
-    """
-    if result.has_batch(delivery):
-        return
-    log = StoredTable(result.spark, f"{result.path}_arrivals", (), BY_PERIOD, ["zone_id"])
-    log.upsert(arrived, delivery)
-    slice_columns = dict.fromkeys([*result.keys, "period_start"])
-    touched = checkpoint(log.read_batch(delivery).select(*slice_columns).distinct())
-    starts = [row.period_start for row in touched.select("period_start").distinct().collect()]
-    in_periods = log.read().where(F.col("period_start").isin(starts))
-    revised = summarise(Lookup(touched, *result.keys).join(in_periods, "left_semi"))
-    result.upsert(revised, delivery, **properties)

@@ -12,7 +12,9 @@ from fieldtrace.session import checkpoint
 MAX_BROADCAST_ROWS = 500_000
 # Beyond the hottest thousand keys, none can hold more than a thousandth of the rows.
 N_HOT_KEYS = 1000
-N_SALTS = 1000
+# A hot key is dealt into parts of about this many rows, up to more parts than there are tasks.
+ROWS_PER_SALT = 200_000
+MAX_SALTS = 20_000
 
 
 class Lookup:
@@ -36,10 +38,11 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         hottest = rows.groupBy(self.keys).count().orderBy(F.desc("count")).limit(N_HOT_KEYS)
-        hot = F.broadcast(checkpoint(hottest.select(*self.keys, F.lit(N_SALTS).alias("salt"))))
+        n_parts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+        hot = F.broadcast(checkpoint(hottest.select(*self.keys, n_parts.alias("salt"))))
         n_salts = F.coalesce("salt", F.lit(1))
         plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        one_salt = F.pmod(F.hash(*plain), n_salts)
+        one_salt = F.pmod(F.xxhash64(*plain), n_salts)
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
         dealt = rows.join(hot, self.keys, "left").withColumn("salt", one_salt)
         copies = self.table.join(hot, self.keys, "left").withColumn("salt", every_salt)

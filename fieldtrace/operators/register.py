@@ -137,8 +137,8 @@ def _any_two_cross(edges: Column) -> Column:
 def _self_crossing(parcels: DataFrame) -> DataFrame:
     """`id_parcel` and a true `crosses` for the well-formed outlines that cross themselves.
 
-    A parcel's bounds are cut into about four squares per point, and only edges that pass through
-    the same square are compared.
+    A parcel's bounds are cut into squares, at least four per point and no wider than two average
+    edges. Only edges that pass through the same square are compared.
     """
     edge, side, column = F.col("edge"), F.col("side"), F.col("column")
     xmin, ymin, xmax, ymax = BOUNDS.columns()
@@ -154,12 +154,14 @@ def _self_crossing(parcels: DataFrame) -> DataFrame:
         first, last = (low - origin) / side - slack, (high - origin) / side + slack
         return each_between(F.floor(first), F.floor(last))
 
+    by_extent = F.greatest(xmax - xmin, ymax - ymin) / F.sqrt("n_points") / 2
+    by_edges = 2 * outlines.perimeter(F.col("rings")) / F.col("n_points")
     enter = height_at(xmin + column * side, edge.y1)
     leave = height_at(xmin + (column + 1) * side, edge.y2)
     keys = ["id_parcel", "column", "row"]
     listed = (
         with_bounds(spread(parcels, "id_parcel").where(outlines.is_well_formed(F.col("rings"))))
-        .withColumn("side", F.greatest(xmax - xmin, ymax - ymin) / F.sqrt("n_points") / 2)
+        .transform(computed_once, side=F.least(by_extent, by_edges))
         .where(side > 0)
         .select("*", F.posexplode(outlines.edges(F.col("rings"))).alias("edge_no", "edge"))
         .where((edge.x1 != edge.x2) | (edge.y1 != edge.y2))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrace.jobs import training
 from fieldtrace.jobs.cube import read_cube
-from fieldtrace.jobs.deliveries import readings_table
+from fieldtrace.jobs.deliveries import PARCEL_READINGS
 from fieldtrace.jobs.signatures import CELL_OWNERS, write_cell_owners
 from fieldtrace.operators.ownership import keep_target_classes
 from fieldtrace.plans import inputs
@@ -53,7 +53,7 @@ def stream_parcel_scene_ndvi(
     owners = workspace.table(CELL_OWNERS).read()
     stream = imagery.follow_parcel_readings(workspace, pixels, zones, scenes, owners, settings)
     stream.awaitTermination()
-    return readings_table(workspace).read()
+    return workspace.table(PARCEL_READINGS).read()
 
 
 def stream_parcel_season_state(

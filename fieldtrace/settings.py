@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -96,5 +97,28 @@ class Settings:
         if not 0 < self.test_share < 1:
             raise ValueError("test_share lies strictly between 0 and 1")
 
+    def describe(self, names: Sequence[str]) -> dict[str, str]:
+        """Some settings as text, to be kept with a stored result that depends on them."""
+        return {name: repr(getattr(self, name)) for name in names}
+
 
 DEFAULTS = Settings()
+
+# The settings that shape the cube, and those that shape signatures. A change of any other setting
+# leaves these costly results valid.
+IMAGERY_SETTINGS = (
+    "season",
+    "zone_ids",
+    "collection",
+    "max_cloud_cover",
+    "clear_scene_classes",
+    "reflectance_offset",
+)
+PARCEL_SETTINGS = (
+    "scan_margin_m",
+    "non_crop_codes",
+    "min_area_ha",
+    "erosion_m",
+    "max_classes",
+    "min_parcels_per_class",
+)

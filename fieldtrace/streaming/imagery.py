@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtrace.jobs.cube import CUBE
-from fieldtrace.jobs.deliveries import PARCEL_READINGS, deliver_to_cube, deliver_to_readings
-from fieldtrace.operators.pixels import PixelSelector
+from fieldtrace.jobs.deliveries import PARCEL_READINGS, CubeUpkeep, ReadingsUpkeep
 from fieldtrace.settings import Settings
 from fieldtrace.sources.store import Workspace
 from fieldtrace.streaming.sink import start_stream
@@ -24,9 +21,8 @@ def follow_composites(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the workspace's cube equal to the cube of all pixels that have arrived."""
-    selector = PixelSelector(zones, scenes, settings, reused=True)
-    handle = partial(deliver_to_cube, workspace, selector, settings)
-    return start_stream(workspace, CUBE, pixels, handle, every)
+    upkeep = CubeUpkeep(workspace, zones, scenes, settings)
+    return start_stream(workspace, CUBE, pixels, upkeep.deliver, every)
 
 
 def follow_parcel_readings(
@@ -39,6 +35,5 @@ def follow_parcel_readings(
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish each parcel's mean NDVI per scene as soon as pixels of that scene arrive."""
-    selector = PixelSelector(zones, scenes, settings, reused=True)
-    handle = partial(deliver_to_readings, workspace, selector, owners, settings)
-    return start_stream(workspace, PARCEL_READINGS, pixels, handle, every)
+    upkeep = ReadingsUpkeep(workspace, zones, scenes, owners, settings)
+    return start_stream(workspace, PARCEL_READINGS, pixels, upkeep.deliver, every)

@@ -83,6 +83,8 @@ def test_cube_takes_one_scene_a_day_and_the_exact_median(spark, data_dir, worksp
     assert keyed(read_cube(workspace), "period_start", "ndvi n_days") == {DATES[0]: (0.4, 4)}
     with pytest.raises(NoSceneError):
         imagery.build_ndvi_cube(spark, data_dir, Settings(max_cloud_cover=1), workspace.path)
+    with pytest.raises(ValueError, match="not made by deliveries"):
+        imagery.incremental_cube_upsert(spark, data_dir, monthly, workspace.path)
 
 
 def test_cube_on_another_grid_is_refused(spark, workspace):

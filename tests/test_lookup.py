@@ -9,8 +9,10 @@ from tests.comparison import assert_same_rows, duckdb_result
 
 @pytest.fixture(autouse=True)
 def too_large_to_broadcast(monkeypatch):
+    """The limits scaled down to the size of the test tables."""
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 3)
     monkeypatch.setattr(lookup, "N_HOT_KEYS", 2)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 2)
 
 
 def skewed(spark):

@@ -81,9 +81,10 @@ def test_stopped_season_resumes_without_redoing_stages(spark, district, workspac
     lost = workspace.table("reports/parcels_without_cells").read()
     assert list(keyed(lost, "id_parcel")) == [SLIVER]
 
-    # Other settings make the stages stale; these leave no class, which is no error.
+    # Other parcel rules make all but the cube stale; these leave no class, which is no error.
     strict = replace(SMALL, min_parcels_per_class=50)
     assert season.season_run(spark, district, strict, workspace.path).isEmpty()
+    assert len(workspace.table("cube").versions()) == 1
 
 
 def test_jobs_run_one_by_one_from_the_command_line(spark, district, workspace, tmp_path):
