@@ -63,14 +63,18 @@ def edges_cross(one: Column, other: Column) -> Column:
 
 def perimeter(rings: Column) -> Column:
     """The length of all rings together."""
-    lengths = F.transform(edges(rings), lambda e: F.hypot(e.x2 - e.x1, e.y2 - e.y1))
-    return F.aggregate(lengths, F.lit(0.0), lambda acc, length: acc + length)
+    return _sum(F.transform(edges(rings), lambda e: F.hypot(e.x2 - e.x1, e.y2 - e.y1)))
+
+
+def signed_area(ring: Column) -> Column:
+    """Square metres inside a ring, positive if it runs anticlockwise."""
+    origin = ring[0].x
+    return _sum_along(ring, lambda e: ((e.x1 - origin) + (e.x2 - origin)) / 2 * (e.y2 - e.y1))
 
 
 def area(rings: Column) -> Column:
     """Square metres inside the boundary less those inside the holes."""
-    origin = rings[0][0].x
-    return _net_area(rings, lambda e: ((e.x1 - origin) + (e.x2 - origin)) / 2 * (e.y2 - e.y1))
+    return _less_holes(F.transform(rings, signed_area))
 
 
 def area_within(rings: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
@@ -91,12 +95,19 @@ def area_within(rings: Column, xmin: Column, ymin: Column, xmax: Column, ymax: C
         mean_depth = F.when(enter == leave, enter).otherwise(swept / (east - west))
         return F.when(y_from == y_to, 0.0).otherwise(mean_depth * (y_to - y_from))
 
-    return _net_area(rings, box_west_of)
+    return _less_holes(F.transform(rings, lambda ring: _sum_along(ring, box_west_of)))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _sum_along(ring: Column, term: Callable[[Column], Column]) -> Column:
+    return _sum(F.transform(ring_edges(ring), term))
 
 
-def _net_area(rings: Column, edge_term: Callable[[Column], Column]) -> Column:
-    def signed(ring: Column, ring_no: Column) -> Column:
-        enclosed = F.aggregate(ring_edges(ring), F.lit(0.0), lambda acc, e: acc + edge_term(e))
+def _less_holes(ring_areas: Column) -> Column:
+    def counted(enclosed: Column, ring_no: Column) -> Column:
         return F.abs(enclosed) * F.when(ring_no == 0, 1).otherwise(-1)
 
-    return F.aggregate(F.transform(rings, signed), F.lit(0.0), lambda acc, part: acc + part)
+    return _sum(F.transform(ring_areas, counted))

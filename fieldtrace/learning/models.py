@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.common import computed_once, total
@@ -144,14 +144,14 @@ def fit_boosting(training: DataFrame, features: Sequence[str], settings: Setting
 LEARNERS: dict[str, Learner] = {"forest": fit_forest, "boosting": fit_boosting}
 
 
-def in_fixed_layout(parcels: DataFrame, n_rows: int) -> DataFrame:
+def in_fixed_layout(parcels: DataFrame, n_rows: int, *order: Column) -> DataFrame:
     """Partitions and an order that follow from the rows alone.
 
     Estimators draw at random per partition, so this is what makes a seed repeatable. Each partition
     also sends its own statistics for every tree node, so small inputs get few partitions.
     """
     n_partitions = max(2, math.ceil(math.sqrt(n_rows / 1000)), n_rows // MAX_ROWS_PER_TASK)
-    return parcels.repartition(n_partitions, "id_parcel").sortWithinPartitions("id_parcel")
+    return parcels.repartition(n_partitions, "id_parcel").sortWithinPartitions(*order, "id_parcel")
 
 
 def _fit(estimator: BoostedTrees | Forest, rows: DataFrame, output: str) -> Model:
@@ -174,8 +174,10 @@ def _balancing_weights(sizes: dict[str, int]) -> dict[str, float]:
 def _training_rows(rows: DataFrame, sizes: dict[str, int], *stages: Transformer) -> DataFrame:
     class_no = F.array_position(F.lit(list(sizes)), F.col("code_cultu")).cast("int") - 1
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
-    vectors = PipelineModel(list(stages)).transform(in_fixed_layout(rows, sum(sizes.values())))
-    prepared = vectors.select(
+    vectors = PipelineModel(list(stages)).transform(rows)
+    # Like rows side by side reach the same tree nodes, whose statistics then stay in the CPU cache.
+    alike = (class_no, vector_to_array(F.col(VECTOR)))
+    prepared = in_fixed_layout(vectors, sum(sizes.values()), *alike).select(
         VECTOR,
         class_no.cast("double").alias(LABEL, metadata=nominal),
         F.lit(list(_balancing_weights(sizes).values()))[class_no].alias(WEIGHT),

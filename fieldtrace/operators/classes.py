@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtrace.functions.display import class_color, legend_text
+from fieldtrace.functions.display import class_color, date_label, legend_text
 from fieldtrace.operators.ranking import lottery_ticket
 from fieldtrace.operators.signatures import by_period
 
@@ -75,6 +75,21 @@ def class_profile(signatures: DataFrame, crop_codes: DataFrame, dates: Sequence[
     )
 
 
+def profile_chart(profile: DataFrame) -> DataFrame:
+    """A `class_profile` as a chart draws it: a coloured line and band per class, with its texts."""
+    mean, deviation = F.col("mean_ndvi"), F.col("std_ndvi")
+    return profile.select(
+        "code_cultu",
+        "period_start",
+        date_label(F.col("period_start")).alias("date_label"),
+        F.format_string("%s (n=%d)", legend_text(), "n_parcels").alias("legend"),
+        class_color(F.col("class_rank")).alias("color"),
+        mean,
+        (mean - deviation).alias("band_low"),
+        (mean + deviation).alias("band_high"),
+    )
+
+
 def sample_per_class(parcels: DataFrame, size: int, seed: int) -> DataFrame:
     """Up to `size` parcels of each code, drawn fairly and numbered by id in `sample_no`.
 

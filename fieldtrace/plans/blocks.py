@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtrace.functions.display import CLASS_COLORS
 from fieldtrace.jobs.training import report_split
 from fieldtrace.learning.validation import class_weights
 from fieldtrace.operators import splits
 from fieldtrace.plans import inputs
 from fieldtrace.session import checkpoint
 from fieldtrace.settings import DEFAULTS, Settings
+from fieldtrace.sources.geojson import write_features
 from fieldtrace.sources.store import Workspace
+from fieldtrace.sources.tables import read_table
 
 
 def spatial_blocks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,6 +41,19 @@ def spatial_holdout_split(
     return sided.select("id_parcel", "block", "split")
 
 
+def holdout_split_map(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Write the labelled parcels as a GeoJSON layer coloured by side, to check the split by eye."""
+    sided = splits.with_holdout(_located(spark, data_dir, settings), settings)
+    color = F.when(F.col("split") == splits.TRAIN, CLASS_COLORS[0]).otherwise(CLASS_COLORS[1])
+    outlines = read_table(spark, data_dir, "parcels").select("id_parcel", "rings")
+    colored = sided.select("id_parcel", "block", "split", color.alias("color"))
+    layer = checkpoint(colored.join(outlines, "id_parcel"))
+    Workspace(spark, out_dir).folder("split_layer").commit(partial(write_features, layer))
+    return layer.drop("rings")
+
+
 def spatial_group_folds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `blocks` in DuckDB's SQL, for the default settings."""
 
-from fieldtrace.plans.series_sql import LABELLED_PARCELS
+from fieldtrace.plans.series_sql import HOLDOUT_SPLIT, LABELLED_PARCELS
 
 BLOCK_SUMMARY = f"""
 SELECT block, count(*) AS n_parcels, count(DISTINCT code_cultu) AS n_classes,
@@ -8,6 +8,11 @@ SELECT block, count(*) AS n_parcels, count(DISTINCT code_cultu) AS n_classes,
 FROM ({LABELLED_PARCELS}) GROUP BY ALL
 """
 
+SPLIT_MAP = f"""
+SELECT id_parcel, block, split, if(split = 'train', '#3987e5', '#d95926') AS color
+FROM ({HOLDOUT_SPLIT}) SEMI JOIN parcels USING (id_parcel)
+"""
+
 _FOLDED = f"""
 WITH RECURSIVE queue AS MATERIALIZED (
     SELECT block, n_parcels, row_number() OVER (ORDER BY n_parcels DESC, block) AS turn

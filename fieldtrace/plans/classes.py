@@ -45,6 +45,15 @@ def class_signature_profile(
     return write_profile(workspace, read_table(spark, data_dir, "crop_codes"))
 
 
+def class_profile_chart(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each crop's mean curve with its band, colour and labels, ready for any plotting tool."""
+    signatures, dates = inputs.archive(spark, data_dir, settings)
+    crop_codes = read_table(spark, data_dir, "crop_codes")
+    return classes.profile_chart(classes.class_profile(labelled(signatures), crop_codes, dates))
+
+
 def class_sample(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = SAMPLE_SIZE
 ) -> DataFrame:

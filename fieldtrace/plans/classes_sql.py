@@ -1,7 +1,7 @@
 """The results of `classes` in DuckDB's SQL, for the default settings."""
 
 from fieldtrace.functions.display import CLASS_COLORS
-from fieldtrace.plans.series_sql import FILLED_SERIES, LABELLED_PARCELS
+from fieldtrace.plans.series_sql import DATE_LABEL, FILLED_SERIES, LABELLED_PARCELS
 
 _CLASSES = f"""
 SELECT code_cultu, culture_label, count(*) AS n_parcels, sum(surf_parc) AS total_ha,
@@ -33,6 +33,13 @@ SELECT code_cultu, period_start, class_rank, culture_label, n_parcels, total_ha
 FROM ({_CURVES}) JOIN ({_CLASSES}) USING (code_cultu)
 """
 
+PROFILE_CHART = f"""
+SELECT code_cultu, period_start, {DATE_LABEL} AS date_label,
+       legend || ' (n=' || n_parcels || ')' AS legend, color, mean_ndvi,
+       mean_ndvi - std_ndvi AS band_low, mean_ndvi + std_ndvi AS band_high
+FROM ({CLASS_PROFILE}) JOIN ({CLASS_LEGEND}) USING (code_cultu, n_parcels)
+"""
+
 CLASS_SAMPLE = f"""
 WITH drawn AS (
     FROM ({LABELLED_PARCELS})

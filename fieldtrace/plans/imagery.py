@@ -12,7 +12,7 @@ from fieldtrace.operators import pixels as pixel_ops
 from fieldtrace.operators.composites import median_composites, nearest_composite, valid_fractions
 from fieldtrace.operators.regrid import regrid, skipped_chips
 from fieldtrace.plans import inputs
-from fieldtrace.session import scratch_table
+from fieldtrace.session import scratch_table, widened
 from fieldtrace.settings import DEFAULTS, Settings
 from fieldtrace.sources import netcdf
 from fieldtrace.sources.store import Workspace
@@ -114,7 +114,7 @@ def regrid_native_chips(
     """Scene rasters moved from their UTM grids to the 10 m grid; reports damaged chips."""
     chips = read_table(spark, data_dir, "native_chips")
     Workspace(spark, out_dir).report("skipped_chips", skipped_chips(chips))
-    return regrid(chips)
+    return regrid(widened(chips))
 
 
 def native_ndvi_cube(
@@ -123,4 +123,4 @@ def native_ndvi_cube(
     """Build and store composites straight from UTM rasters, without zones."""
     scenes = read_table(spark, data_dir, "scenes")
     chips = read_table(spark, data_dir, "native_chips")
-    return build_native_cube(Workspace(spark, out_dir), scenes, chips, settings)
+    return build_native_cube(Workspace(spark, out_dir), scenes, widened(chips), settings)

@@ -20,7 +20,7 @@ from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.register import ZONE_PARCEL
 from fieldtrace.operators.signatures import by_period
 from fieldtrace.plans import inputs
-from fieldtrace.session import checkpoint, scratch_table
+from fieldtrace.session import checkpoint, scratch_table, widened
 from fieldtrace.settings import DEFAULTS, Settings
 from fieldtrace.sources import geopackage
 from fieldtrace.sources.store import Workspace
@@ -37,13 +37,13 @@ def register_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def register_geometry_check(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Judge every outline, compare drawn with declared area, and quarantine the unsound."""
+    """Check every outline, compare drawn with declared area, and quarantine the unsound."""
     parcels = read_table(spark, data_dir, "parcels")
     verdicts = ("id_parcel", "status", "drawn_ha", "declared_ratio")
     is_unsound = F.col("status") != "ok"
     # Only the few unsound parcels take their outline along.
     original = F.when(is_unsound, F.struct(*REGISTER_COLUMNS)).alias("original")
-    checked = scratch_table(register.geometry_report(parcels).select(*verdicts, original))
+    checked = scratch_table(register.geometry_report(widened(parcels)).select(*verdicts, original))
     unsound = checked.where(is_unsound).select("original.*", "status")
     Workspace(spark, out_dir).table("quarantine/parcels").publish(unsound, crs=GRID_CRS)
     return checked.select(*verdicts)
@@ -75,7 +75,7 @@ def zone_parcel_scan(
 def parcel_clip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each parcel lies inside each zone's grid."""
     parcels, zones = read_table(spark, data_dir, "parcels"), read_zones(spark, data_dir, settings)
-    return register.clip_to_zones(parcels, zones)
+    return register.clip_to_zones(widened(parcels), zones)
 
 
 def parcel_erosion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,11 @@ from fieldtrace.settings import DEFAULTS
 
 BLOCK = "concat(floor(x_centroid / 2000)::BIGINT, '_', floor(y_centroid / 2000)::BIGINT)"
 
+DATE_LABEL = """
+strftime(period_start, '%d ')
+|| split('jan fév mar avr mai jui jul aoû sep oct nov déc', ' ')[month(period_start)]
+"""
+
 OBSERVATIONS = f"""
 SELECT DISTINCT id_parcel, period_no, period_start, ndvi
 FROM archive_series JOIN ({PERIODS}) USING (period_start) WHERE NOT isnan(ndvi)
@@ -94,10 +99,7 @@ WITH seen AS (
            count(ndvi) OVER (PARTITION BY id_parcel ORDER BY period_no) AS so_far
     FROM (FROM archive_parcels, ({PERIODS}))
     LEFT JOIN ({OBSERVATIONS}) USING (id_parcel, period_no, period_start))
-SELECT period_start,
-       strftime(period_start, '%d ')
-       || split('jan fév mar avr mai jui jul aoû sep oct nov déc', ' ')[month(period_start)]
-       AS date_label,
+SELECT period_start, {DATE_LABEL} AS date_label,
        count(*) AS n_parcels, count(ndvi) AS n_observed, n_observed / n_parcels AS observed_share,
        count(*) FILTER (so_far = 0) AS n_unseen
 FROM seen GROUP BY period_start

@@ -21,9 +21,12 @@ MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "512m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -88,6 +91,15 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def widened(scan: DataFrame) -> DataFrame:
+    """A table that has far fewer splits than the cluster has cores, dealt over all of them.
+
+    This pays before costly work per row. A table of real size is returned as it is.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores / 2 else scan
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows as a local relation, which Spark scans without starting Python workers."""
     schema = StructType.fromDDL(ddl)

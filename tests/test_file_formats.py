@@ -1,5 +1,6 @@
 """Readers get files built here byte by byte, and written files are taken apart likewise."""
 
+import json
 import sqlite3
 import struct
 import zipfile
@@ -19,6 +20,7 @@ from fieldtrace.session import literal_table
 from fieldtrace.settings import DEFAULTS
 from fieldtrace.sources import geopackage, netcdf
 from fieldtrace.sources.delimited import read_code_list, write_delimited
+from fieldtrace.sources.geojson import write_features
 from fieldtrace.sources.geotiff import BAND_PATHS, WINDOW, read_chips
 from fieldtrace.sources.tables import read_table
 from tests import geodesy
@@ -240,6 +242,21 @@ def test_parcels_come_back_from_their_geopackages(spark, data_dir, tmp_path):
     assert geopackage.read_parcels(files).orderBy("id_parcel").toArrow().to_pylist() == parcels
 
 
+def test_geojson_rings_are_in_degrees_and_run_the_standard_way(spark, data_dir, tmp_path):
+    boundary, hole = rectangle(0, 0, 100, 100), rectangle(10, 10, 20, 20)
+    parcels = [parcel(1, boundary[::-1], hole), parcel(2, boundary), parcel(3, [], code_cultu=None)]
+    add_rows(data_dir, parcels=parcels)
+    write_features(read_table(spark, data_dir, "parcels"), str(tmp_path / "layer"))
+
+    (part,) = (tmp_path / "layer").glob("*.json")
+    holed, plain, broken = map(json.loads, part.read_text().splitlines())
+    for feature, rings in ((holed, [boundary, hole[::-1]]), (plain, [boundary])):
+        expected = [[geodesy.grid_to_degrees(**point) for point in points] for points in rings]
+        np.testing.assert_allclose(feature["geometry"]["coordinates"], expected, atol=1e-7, rtol=0)
+    properties = {"id_parcel": 3, "fid": 3, "code_cultu": None, "surf_parc": 1.0}
+    assert broken == {"type": "Feature", "geometry": None, "properties": properties}
+
+
 def read_netcdf(path: Path) -> dict[str, tuple[np.ndarray, dict]]:
     content = path.read_bytes()
     stream, kinds = BytesIO(content), {2: "S1", 4: ">i4", 5: ">f4", 6: ">f8"}

@@ -7,9 +7,10 @@ import pytest
 
 from fieldtrace import cli
 from fieldtrace.jobs import season as season_job
+from fieldtrace.jobs import training
 from fieldtrace.jobs.signatures import OUTLINES, RAW_SIGNATURES, SIGNATURES
 from fieldtrace.plans import season
-from fieldtrace.settings import DEFAULTS, ForestSettings, Season, Settings
+from fieldtrace.settings import DEFAULTS, BoostingSettings, ForestSettings, Season, Settings
 from tests.builders import DATES, X0, Y0, add_rows, keyed, parcel, pixel, rectangle, scene, zone
 
 SMALL = Settings(
@@ -97,6 +98,15 @@ def test_jobs_run_one_by_one_from_the_command_line(spark, district, workspace, t
     cli.main(["map_stored_signatures", *tuned, "--save", str(tmp_path / "map")])
     assert keyed(spark.read.parquet(str(tmp_path / "map")), "id_parcel", "predicted") == CROPS
     assert workspace.table("class_profile").read().count() == 2 * len(DATES)
+    cli.main(["export_stored_map", "--out", workspace.path])
+    assert spark.read.json(workspace.folder("crop_map_layer").location()).count() == len(CROPS)
+
+
+def test_season_with_diagnostics_runs_the_whole_training_job(spark, district, workspace):
+    quick = replace(SMALL, boosting=BoostingSettings(n_iterations=1, max_depth=1, min_leaf_rows=1))
+    season.season_run(spark, district, quick, workspace.path, diagnostics=True)
+    assert keyed(workspace.table(training.PREDICTIONS).read(), "id_parcel", "predicted") == CROPS
+    assert workspace.table(training.ACCURACY_BY_DATE).read().count() == SMALL.season.n_periods
 
 
 def test_settings_from_text():

@@ -61,10 +61,12 @@ EQUIVALENTS = {
     classes.class_summary: classes_sql.CLASS_SUMMARY,
     classes.class_legend: classes_sql.CLASS_LEGEND,
     classes.class_signature_profile: classes_sql.CLASS_PROFILE,
+    classes.class_profile_chart: classes_sql.PROFILE_CHART,
     classes.class_sample: classes_sql.CLASS_SAMPLE,
     classes.class_separability_by_period: classes_sql.CLASS_SEPARABILITY,
     blocks.spatial_blocks: blocks_sql.BLOCK_SUMMARY,
     blocks.spatial_holdout_split: series_sql.HOLDOUT_SPLIT,
+    blocks.holdout_split_map: blocks_sql.SPLIT_MAP,
     blocks.spatial_group_folds: blocks_sql.GROUP_FOLDS,
     blocks.fold_class_weights: blocks_sql.CLASS_WEIGHTS,
     blocks.fold_neighbour_leakage: blocks_sql.NEAREST_IN_OTHER_FOLD,
