@@ -2,7 +2,8 @@
 
 A median cannot be updated from its old value, and a late row can even remove one. So the rows that
 matter are kept in an arrival log, filed by period, and each delivery recomputes just the slices it
-touches. Nothing is held in memory between deliveries, and no row is ever too late.
+touches. An index of the slices in each delivery tells which parts of the log that takes. Nothing is
+held in memory between deliveries, and no row is ever too late.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from fieldtrace.operators.composites import median_composites
 from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.ownership import with_owner
 from fieldtrace.operators.pixels import BANDS, PIXEL_KEY, PixelSelector
-from fieldtrace.session import checkpoint
 from fieldtrace.settings import IMAGERY_SETTINGS, Settings
 from fieldtrace.sources.store import StoredTable, Workspace
 
@@ -40,9 +40,8 @@ class Upkeep(ABC):
                 "does not hold the rows behind it; use another workspace"
             )
         self.selector = PixelSelector(zones, scenes, settings, reused=True)
-        self.log = StoredTable(
-            result.spark, f"{result.path}_arrivals", partition_by=BY_PERIOD, sort_by=["zone_id"]
-        )
+        self.log = StoredTable(result.spark, f"{result.path}_arrivals", partition_by=BY_PERIOD)
+        self.index = StoredTable(result.spark, f"{result.path}_arrival_index")
 
     @abstractmethod
     def worth_keeping(self, selected: DataFrame) -> DataFrame:
@@ -55,21 +54,23 @@ class Upkeep(ABC):
     def deliver(self, pixels: DataFrame, name: str | int) -> None:
         """Log a delivery, then replace the slices that it touches.
 
-        Both writes are recorded under `name`, so a repeat does nothing, and a stopped run resumes
-        with the write that is missing.
+        Every write is recorded under `name`, so a repeat does nothing, and a stopped run resumes
+        with the writes that are missing.
         """
+        name, keys = str(name), self.result.keys
         if self.result.has_batch(name):
             return
         start = periods.period_start(F.col("solar_day"), self.settings.season)
         selected = self.selector.select(pixels).withColumn("period_start", start)
-        self.log.upsert(self.worth_keeping(selected), name)
-
-        keys = self.result.keys
-        slices = self.log.read_batch(name).select(*dict.fromkeys([*keys, "period_start"]))
-        touched = checkpoint(slices.distinct())
-        starts = [row.period_start for row in touched.select("period_start").distinct().collect()]
-        in_periods = self.log.read().where(F.col("period_start").isin(starts))
-        revised = self.summarise(Lookup(touched, *keys).join(in_periods, "left_semi"))
+        self.log.upsert(self.worth_keeping(selected).distinct(), name)
+        slices = self.log.read_batches(name).select(*dict.fromkeys([*keys, "period_start"]))
+        self.index.upsert(slices.distinct().withColumn("delivery", F.lit(name)), name)
+
+        touched = Lookup(self.index.read_batches(name).select(keys), *keys)
+        related = touched.join(self.index.read(), "left_semi")
+        names, starts = related.agg(*map(F.collect_set, ("delivery", "period_start"))).first()
+        logged = self.log.read_batches(name, *names).where(F.col("period_start").isin(starts))
+        revised = self.summarise(touched.join(logged, "left_semi"))
         self.result.upsert(revised, name, delivery_rules=self.rules, **GRID_PROPERTIES)
 
 

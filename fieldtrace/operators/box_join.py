@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtrace.operators.lookup import Lookup
+
 # Square sizes as multiples of the finest one. The last level is a single square for everything.
 LEVEL_FACTORS = (1.0, 16.0, 256.0, math.inf)
 
@@ -49,7 +51,7 @@ def box_join(
     the lower corner of its overlap, which saves a shuffle to remove repeats.
     """
     sizes = [square * factor for factor in LEVEL_FACTORS]
-    size = F.lit(sizes)[F.col("level")]
+    size = F.get(F.lit(sizes), "level")
     keys = ["level", "square_x", "square_y"]
 
     def listed(rows: DataFrame, box: Box, level: Column) -> DataFrame:
@@ -67,8 +69,8 @@ def box_join(
 
     corner_x, corner_y, _, _ = item_box.shared_with(area_box)
     return (
-        listed(items, item_box, own_level)
-        .join(listed(areas, area_box, every_level), keys)
+        Lookup(listed(areas, area_box, every_level), *keys)
+        .join(listed(items, item_box, own_level))
         .where(
             item_box.meets(area_box)
             & (F.floor(corner_x / size) == F.col("square_x"))

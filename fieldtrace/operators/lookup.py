@@ -18,7 +18,7 @@ MAX_SALTS = 20_000
 
 
 class Lookup:
-    """A table with one row per key, such as a zone, scene or block. Its size is checked once.
+    """A table with one or a few rows per key, such as a zone or block. Its size is checked once.
 
     A small table is broadcast. A large one is joined by shuffle, with the rows of the hottest keys
     dealt over many tasks. Spark's own skew handling would not do: it skips a join that an

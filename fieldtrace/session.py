@@ -21,8 +21,6 @@ MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.kryoserializer.buffer.max": "512m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -67,6 +67,8 @@ class VersionedFolder:
         folder = self._folder(number)
         if write:
             write(folder)
+            summary = self._files.getContentSummary(self._hadoop_path(folder))
+            properties["n_bytes"] = summary.getLength()
         draft = self._hadoop_path(f"{folder}/{MARKER}.draft")
         stream = self._files.create(draft, False)
         try:
@@ -96,7 +98,8 @@ class StoredTable(VersionedFolder):
     """A Parquet table that is replaced whole by `publish` or changed in batches by `upsert`.
 
     A batch replaces all stored rows that share its values of `keys`, which are never null. Keys
-    may name single rows or whole slices; without keys a batch only adds rows.
+    may name single rows or whole slices; without keys a batch only adds rows. With `sort_by`, rows
+    are gathered into few, evenly sized and ordered files, at the cost of a shuffle.
     """
 
     def __init__(
@@ -130,13 +133,13 @@ class StoredTable(VersionedFolder):
     def upsert(self, rows: DataFrame, batch: str | int | None = None, **properties) -> None:
         """Apply a batch, unless one of that name was applied before.
 
-        Only the batch is written. Keyed batches are folded into a whole version now and then, so
-        that reading stays cheap.
+        Only the batch is written. Once keyed batches are many and half as large as the table, all
+        is folded into a whole version. Reading thus stays cheap, and rewriting in proportion.
         """
         if batch is not None and self.has_batch(batch):
             return
         self._write(rows, whole=not self.exists(), batch=batch, **properties)
-        if self.keys and len(self._live_versions()) > MAX_PENDING_UPSERTS:
+        if self.keys and self._is_worth_compacting():
             self._write(self.read(), whole=True, **properties)
 
     def read(self) -> DataFrame:
@@ -150,11 +153,15 @@ class StoredTable(VersionedFolder):
             rows = rows.where(F.col("newest").isNull() | (F.col("newest") == F.col(VERSION)))
         return rows.select(*schema.names)
 
-    def read_batch(self, batch: str | int) -> DataFrame:
-        """The rows that one batch brought."""
-        (version,) = (version for version in self.versions() if version.get("batch") == batch)
-        schema = StructType.fromJson(version["schema"])
-        return self._scan([version[VERSION]], schema).select(*schema.names)
+    def read_batches(self, *batches: str | int) -> DataFrame:
+        """The rows that the named batches brought."""
+        numbers = [marker[VERSION] for marker in self.versions() if marker.get("batch") in batches]
+        schema = StructType.fromJson(self.properties()["schema"])
+        return self._scan(numbers, schema).select(*schema.names)
+
+    def _is_worth_compacting(self) -> bool:
+        base, *pending = (self._markers[number]["n_bytes"] for number in self._live_versions())
+        return len(pending) >= MAX_PENDING_UPSERTS and 2 * sum(pending) >= base
 
     def _live_versions(self) -> list[int]:
         versions = self.versions()
@@ -167,9 +174,8 @@ class StoredTable(VersionedFolder):
 
     def _write(self, rows: DataFrame, **properties) -> None:
         schema = rows.schema.jsonValue()
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
+            rows = rows.hint("rebalance", *self.partition_by)
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.partitionBy(*self.partition_by)
         self.commit(writer.parquet, schema=schema, keys=self.keys, **properties)

@@ -13,10 +13,6 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Test data is tiny, so the JVM's slow optimising compiler would never pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)

@@ -1,12 +1,14 @@
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from fieldtrace.jobs.cube import cube_table, read_cube
+from fieldtrace.jobs.deliveries import CubeUpkeep
 from fieldtrace.operators.scenes import NoSceneError
-from fieldtrace.plans import imagery, imagery_sql
-from fieldtrace.settings import Season, Settings
+from fieldtrace.plans import imagery, imagery_sql, inputs
+from fieldtrace.settings import DEFAULTS, Season, Settings
 from fieldtrace.sources.store import StoredTable
 from tests.builders import DATES, X0, add_rows, keyed, pixel, scene, zone
 from tests.comparison import assert_band_is_close, assert_same_rows, duckdb_result
@@ -139,7 +141,7 @@ def test_deliveries_add_change_and_remove_composites(spark, data_dir, workspace,
     cube = imagery.incremental_cube_upsert(spark, data_dir, out_dir=workspace.path)
     assert keyed(cube, "period_start", "ndvi n_days") == {DATES[1]: (0.4, 2), DATES[6]: (0.9, 1)}
     table = cube_table(workspace)
-    rewritten = keyed(table.read_batch(table.properties()["batch"]), "period_start")
+    rewritten = keyed(table.read_batches(table.properties()["batch"]), "period_start")
     assert set(rewritten) == set(DATES[:2])
 
     versions = table.versions()
@@ -148,6 +150,24 @@ def test_deliveries_add_change_and_remove_composites(spark, data_dir, workspace,
     assert_same_rows(again, duckdb_result(data_dir, imagery_sql.CUBE))
 
 
+def test_delivery_reads_only_the_deliveries_that_share_a_slice(spark, data_dir, workspace):
+    add_rows(
+        data_dir,
+        zones=[zone(1), zone(2)],
+        scenes=[scene(1, "2023-11-02T10:00"), scene(2, "2023-11-04T10:00")],
+        pixels=[pixel(1, 0.2), pixel(1, 0.9, zone_id=2), pixel(2, 0.6)],
+    )
+    zones, scenes, pixels = inputs.imagery(spark, data_dir, DEFAULTS)
+    upkeep = CubeUpkeep(workspace, zones, scenes, DEFAULTS)
+    upkeep.deliver(pixels.where("zone_id = 1 and scene_id = 1"), "first")
+    upkeep.deliver(pixels.where("zone_id = 2"), "elsewhere")
+    (unrelated,) = Path(workspace.path).glob("cube_arrivals/version=2/*/*.parquet")
+    # Spoilt on purpose, for the test: any attempt to read this delivery would fail.
+    unrelated.write_text("unreadable")
+    upkeep.deliver(pixels.where("scene_id = 2"), "second")
+    assert keyed(read_cube(workspace), "zone_id", "ndvi") == {1: 0.4, 2: 0.9}
+
+
 def test_quantile_estimates_are_close_in_rank(spark, sample_dir):
     values = duckdb_result(sample_dir, imagery_sql.VALID_PIXELS)
     estimates = imagery.approx_zone_ndvi_quantiles(spark, sample_dir)

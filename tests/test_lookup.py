@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from fieldtrace.operators import lookup
 from fieldtrace.operators.lookup import Lookup
-from fieldtrace.plans import blocks, blocks_sql, imagery, imagery_sql
+from fieldtrace.plans import blocks, blocks_sql, imagery, imagery_sql, register, register_sql
 from tests.comparison import assert_same_rows, duckdb_result
 
 
@@ -40,8 +40,9 @@ def test_hot_key_is_spread_over_the_tasks(spark):
     [
         (imagery.composite_nearest_date, imagery_sql.NEAREST_COMPOSITE),
         (blocks.fold_neighbour_leakage, blocks_sql.NEAREST_IN_OTHER_FOLD),
+        (register.zone_parcel_scan, register_sql.PARCELS_NEAR_ZONES),
     ],
-    ids=["pixels", "parcels"],
+    ids=["pixels", "neighbours", "boxes"],
 )
 def test_queries_give_the_same_rows_without_broadcast(spark, sample_dir, query, sql):
     assert_same_rows(query(spark, sample_dir), duckdb_result(sample_dir, sql))
