@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.functions import periods, radiometry
@@ -16,6 +16,7 @@ from fieldtrace.session import checkpoint
 from fieldtrace.settings import Settings
 
 ZONE_PERIOD = ("zone_id", "period_start")
+BAND_LEVELS = 2**16
 
 
 def median_composites(
@@ -37,20 +38,38 @@ def median_composites(
         *cell,
         periods.period_start(day, season).alias("period_start"),
         (periods.day_of_season(day, season) % season.period_days).alias("day_no"),
-        "precedence",
-        radiometry.masked_ndvi(settings).alias("ndvi"),
+        _packed_reading(settings).alias("reading"),
     )
-    days = [
-        f"min_by(ndvi, if(day_no = {no}, precedence, null))" for no in range(season.period_days)
-    ]
-    gathered = readings.groupBy(*keys).agg(
-        F.expr(f"sort_array(array({', '.join(days)}), false)").alias("descending"),
-        F.expr(" + ".join(f"int(isnotnull({value}))" for value in days)).alias("n_days"),
+    days = ", ".join(
+        f"coalesce(min(if(day_no = {no}, reading, null)) % {BAND_LEVELS**2}, 0)"
+        for no in range(season.period_days)
     )
-    n_days = F.col("n_days")
-    middle = [F.get("descending", F.floor(no / 2).cast("int")) for no in (n_days - 1, n_days)]
-    cube = gathered.select(*keys, ((middle[0] + middle[1]) / 2).alias("ndvi"), n_days)
-    return cube if keep_overcast else cube.where(n_days > 0)
+    gathered = readings.groupBy(*keys).agg(F.expr(f"array_remove(array({days}), 0) as valid"))
+
+    def ndvi(bands: Column) -> Column:
+        return radiometry.ndvi(F.floor(bands / BAND_LEVELS), bands % BAND_LEVELS, settings)
+
+    n_days = F.array_size("valid")
+    lower, upper = (F.get("ordered", F.floor(no / 2).cast("int")) for no in (n_days - 1, n_days))
+    return (
+        (gathered if keep_overcast else gathered.where(n_days > 0))
+        .withColumn("ordered", F.sort_array(F.transform("valid", ndvi)))
+        .select(*keys, ((lower + upper) / 2).alias("ndvi"), n_days.alias("n_days"))
+    )
+
+
+def _packed_reading(settings: Settings) -> Column:
+    """Precedence, red and near infrared as the digits of one number; masked bands count as 0.
+
+    The minimum then picks a day's winning scene together with its bands. That takes half the state
+    of a `min_by`, which matters when a task sees only one scene and can combine nothing.
+    """
+    red, infrared = F.col("b04").cast("long"), F.col("b08")
+    fits = red.between(0, BAND_LEVELS - 1) & infrared.between(0, BAND_LEVELS - 1)
+    complaint = F.raise_error(f"a band value lies outside 0 to {BAND_LEVELS - 1}")
+    bands = F.when(fits, red * BAND_LEVELS + infrared).otherwise(complaint)
+    masked = F.when(radiometry.is_valid(settings), bands).otherwise(0)
+    return F.col("precedence") * BAND_LEVELS**2 + masked
 
 
 def valid_fractions(cube: DataFrame, zones: DataFrame, settings: Settings) -> DataFrame:

@@ -89,6 +89,21 @@ def test_cube_takes_one_scene_a_day_and_the_exact_median(spark, data_dir, worksp
         imagery.incremental_cube_upsert(spark, data_dir, monthly, workspace.path)
 
 
+def test_cube_takes_the_whole_range_of_band_values_and_no_more(spark, data_dir):
+    extremes = [(1, 65535), (65535, 1), (65535, 65535), (1000, 1001), (65535, 1001)]
+    add_rows(
+        data_dir,
+        zones=[zone()],
+        scenes=[scene(1, "2023-11-02T10:00")],
+        pixels=[pixel(1, x=no, b04=red, b08=nir) for no, (red, nir) in enumerate(extremes)],
+    )
+    cube = imagery.build_ndvi_cube(spark, data_dir)
+    assert_same_rows(cube, duckdb_result(data_dir, imagery_sql.CUBE))
+    add_rows(data_dir, pixels=[pixel(1, x=9, b08=65536)])
+    with pytest.raises(Exception, match="outside 0 to 65535"):
+        imagery.build_ndvi_cube(spark, data_dir)
+
+
 def test_cube_on_another_grid_is_refused(spark, workspace):
     cube_table(workspace).commit(crs="EPSG:32631", cell_m=10)
     with pytest.raises(ValueError, match="EPSG:32631"):
