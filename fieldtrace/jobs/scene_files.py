@@ -1,28 +1,44 @@
-"""From scene files to pixel rows, for zones whose imagery is not yet in a table."""
+"""From catalogue records and scene files to pixel rows, for imagery that is not yet in a table."""
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.projection import Position
+from fieldtrace.operators.catalog import BAND_PATHS, accepted_items, latest_items, parse_items
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.regrid import PIXEL_M, regrid
 from fieldtrace.operators.scenes import search_scenes
 from fieldtrace.operators.zones import GRID_BOX, zone_grids
-from fieldtrace.session import scratch_table
+from fieldtrace.session import checkpoint, scratch_table
 from fieldtrace.settings import Settings
-from fieldtrace.sources.geotiff import BAND_PATHS, WINDOW, read_chips
+from fieldtrace.sources.geotiff import WINDOW, read_chips
 
 
-def pixels_from_files(
-    zones: DataFrame, scenes: DataFrame, scene_files: DataFrame, settings: Settings
-) -> DataFrame:
+def scenes_of_items(items: DataFrame, folder: str) -> DataFrame:
+    """The latest sound record of each product as a scene with the paths of its band files.
+
+    A path that is not absolute is taken to start in `folder`.
+    """
+
+    def absolute(path: Column) -> Column:
+        is_absolute = path.rlike("^(/|[a-z0-9]+:)")
+        return F.when(is_absolute, path).otherwise(F.concat(F.lit(f"{folder}/"), path))
+
+    accepted = accepted_items(parse_items(items))
+    scenes = latest_items(accepted.withColumn("n_items", F.lit(1)))
+    paths = {name: absolute(F.col(name)) for name in BAND_PATHS}
+    return checkpoint(scenes.withColumnRenamed("item_id", "scene_id").withColumns(paths))
+
+
+def pixels_from_files(zones: DataFrame, scenes: DataFrame, settings: Settings) -> DataFrame:
     """The bands of each zone's usable scenes on the 10 m grid, a little beyond the zone's box.
 
-    Only the window around a zone is read from a scene's GeoTIFF files. `scene_files` names these
-    and their UTM system.
+    Only the window around a zone is read from a scene's GeoTIFF files, unless the scene's `epsg` is
+    unknown.
     """
     xmin, ymin, xmax, ymax = GRID_BOX.columns()
     corners = F.array(
@@ -37,10 +53,10 @@ def pixels_from_files(
         F.max(easting + margin),
         F.max(northing + margin),
     )
+    found = search_scenes(zones, scenes, settings).join(zone_grids(zones), "zone_id")
     windows = (
-        search_scenes(zones, scenes, settings)
-        .join(scene_files, "scene_id")
-        .join(zone_grids(zones), "zone_id")
+        Lookup(scenes.select("scene_id", "epsg", *BAND_PATHS), "scene_id")
+        .join(found)
         .select("*", F.inline(corners))
         .groupBy("zone_id", "scene_id", *BAND_PATHS)
         .agg(*(bound.alias(name) for bound, name in zip(bounds, WINDOW)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from fieldtrace.operators.scenes import FOOTPRINT
 OK = "ok"
 REQUIRED_ASSETS = ("B04", "B08", "SCL")
 SCENE_FIELDS = ("collection_id", "acq_ts", "published_ts", "cloud_cover", *FOOTPRINT)
+BAND_PATHS = tuple(f"{asset.lower()}_path" for asset in REQUIRED_ASSETS)
+ITEM_FIELDS = ("product_name", *SCENE_FIELDS, "epsg", *BAND_PATHS)
 
 
 def parse_items(items: DataFrame) -> DataFrame:
-    """Add to raw records their `status` and, where it is 'ok', `product_name` and `SCENE_FIELDS`.
+    """Add to raw records their `status` and, where it is 'ok', the `ITEM_FIELDS`.
 
     The status names the first defect: 'bad_json', 'bad_id', 'bad_time', 'bad_bbox', 'bad_cloud' or
     'no_band'. A JSON null counts as missing, and text is never taken for a number.
@@ -31,7 +35,7 @@ def parse_items(items: DataFrame) -> DataFrame:
     # The parser stops after the first value. Inside a list, text behind the record is an error.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "item_json", F.lit(',"end"]')))
     is_whole = F.try_variant_get("wrapped", "$[1]", "string") == "end"
-    hrefs = [F.length(field(f".assets.{asset}.href")) > 0 for asset in REQUIRED_ASSETS]
+    hrefs = (field(f".assets.{asset}.href") for asset in REQUIRED_ASSETS)
     cloud = ".properties['eo:cloud_cover']"
     extracted = computed_once(
         computed_once(items, wrapped=wrapped),
@@ -44,7 +48,8 @@ def parse_items(items: DataFrame) -> DataFrame:
         cloud_cover=number(cloud),
         n_bounds=F.array_size(field(".bbox", "array<variant>")),
         **{name: number(f".bbox[{no}]") for no, name in enumerate(FOOTPRINT)},
-        has_bands=hrefs[0] & hrefs[1] & hrefs[2],
+        epsg=field(".properties['proj:epsg']", "int"),
+        **dict(zip(BAND_PATHS, hrefs)),
     )
     timed = computed_once(
         extracted,
@@ -59,19 +64,19 @@ def parse_items(items: DataFrame) -> DataFrame:
         "bad_time": F.col("acq_ts").isNotNull(),
         "bad_bbox": (F.col("n_bounds") == len(FOOTPRINT)) & (west <= east) & (south <= north),
         "bad_cloud": ~F.col("has_cloud_cover") | F.col("cloud_cover").between(0, 100),
-        "no_band": F.col("has_bands"),
+        "no_band": F.forall(F.array(*BAND_PATHS), lambda href: href != ""),
     }
     defects = (F.when(~met.eqNullSafe(True), defect) for defect, met in demands.items())
     is_ok = F.col("status") == OK
     return timed.withColumn("status", F.coalesce(*defects, F.lit(OK))).select(
         *items.columns,
         "status",
-        *(F.when(is_ok, F.col(name)).alias(name) for name in ("product_name", *SCENE_FIELDS)),
+        *(F.when(is_ok, F.col(name)).alias(name) for name in ITEM_FIELDS),
     )
 
 
 def accepted_items(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == OK).select("item_id", "product_name", *SCENE_FIELDS)
+    return parsed.where(F.col("status") == OK).select("item_id", *ITEM_FIELDS)
 
 
 def rejected_items(parsed: DataFrame) -> DataFrame:
@@ -111,17 +116,17 @@ def merge_outcome() -> Column:
 
 def latest_items(counted: DataFrame) -> DataFrame:
     """Each product's latest item, with the sum of `n_items`. The result can be fed in again."""
-    latest = _latest_version("item_id")
+    latest = _latest_version(ITEM_FIELDS, "item_id")
     products = counted.groupBy("product_name").agg(latest, F.sum("n_items").alias("n_items"))
     return products.select("product_name", "latest.*", "n_items")
 
 
 def _winners(entries: DataFrame) -> DataFrame:
-    latest = _latest_version("from_item", "source_id")
+    latest = _latest_version(SCENE_FIELDS, "from_item", "source_id")
     products = entries.groupBy("product_name").agg(latest, F.max("catalogued").alias("catalogued"))
     return products.select("product_name", "latest.*", "catalogued")
 
 
-def _latest_version(*tie_breakers: str) -> Column:
-    rest = (name for name in SCENE_FIELDS if name != "published_ts")
+def _latest_version(fields: Sequence[str], *tie_breakers: str) -> Column:
+    rest = (name for name in fields if name not in ("product_name", "published_ts"))
     return F.max(F.struct("published_ts", *tie_breakers, *rest)).alias("latest")

@@ -33,7 +33,6 @@ def median_composites(
     `keep_overcast` also returns cells that had data but no valid day, with `n_days` 0.
     """
     season, day = settings.season, F.col("solar_day")
-    keys = [*cell, "period_start"]
     readings = selected.where(radiometry.holds_data() & periods.in_some_period(day, season)).select(
         *cell,
         periods.period_start(day, season).alias("period_start"),
@@ -44,7 +43,9 @@ def median_composites(
         f"coalesce(min(if(day_no = {no}, reading, null)) % {BAND_LEVELS**2}, 0)"
         for no in range(season.period_days)
     )
-    gathered = readings.groupBy(*keys).agg(F.expr(f"array_remove(array({days}), 0) as valid"))
+    # A task that spills sorts by the first key, and the zone would tell few of its rows apart.
+    groups = readings.groupBy(*reversed(cell), "period_start")
+    gathered = groups.agg(F.expr(f"array_remove(array({days}), 0) as valid"))
 
     def ndvi(bands: Column) -> Column:
         return radiometry.ndvi(F.floor(bands / BAND_LEVELS), bands % BAND_LEVELS, settings)
@@ -54,7 +55,7 @@ def median_composites(
     return (
         (gathered if keep_overcast else gathered.where(n_days > 0))
         .withColumn("ordered", F.sort_array(F.transform("valid", ndvi)))
-        .select(*keys, ((lower + upper) / 2).alias("ndvi"), n_days.alias("n_days"))
+        .select(*cell, "period_start", ((lower + upper) / 2).alias("ndvi"), n_days.alias("n_days"))
     )
 
 

@@ -22,12 +22,12 @@ from pyspark.sql.types import StructType
 
 from fieldtrace.functions.common import each_between
 from fieldtrace.operators.box_join import Box
+from fieldtrace.operators.catalog import BAND_PATHS
 from fieldtrace.operators.pixels import BANDS
 from fieldtrace.operators.regrid import CLASS_PIXEL_RATIO, PIXEL_M
 from fieldtrace.session import spread
 from fieldtrace.sources.files import open_file
 
-BAND_PATHS = tuple(f"{band}_path" for band in BANDS)
 BAND_PIXEL_M = (PIXEL_M, PIXEL_M, PIXEL_M * CLASS_PIXEL_RATIO)
 WINDOW = Box("window_west", "window_south", "window_east", "window_north")
 EXTENT = Box("file_west", "file_south", "file_east", "file_north")

@@ -19,7 +19,6 @@ SCHEMAS = {
         "lon_min double, lat_min double, lon_max double, lat_max double"
     ),
     "scene_items": "item_id bigint, fetched_ts timestamp_ntz, item_json string",
-    "scene_files": "scene_id bigint, epsg int, b04_path string, b08_path string, scl_path string",
     "pixels": (
         "zone_id bigint, scene_id bigint, cell_x int, cell_y int, b04 int, b08 int, scl int, "
         "loaded_ts timestamp_ntz"

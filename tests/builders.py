@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import datetime
 from pathlib import Path
@@ -19,6 +20,7 @@ from fieldtrace.sources.tables import SCHEMAS, table_path
 # The south-west corner of the default zone; outlines and cells are given relative to it.
 X0, Y0 = 618_000, 6_778_000
 DATES = DEFAULTS.season.period_starts
+ASSETS = {name: {"href": f"store/{name}.tif"} for name in ("B04", "B08", "SCL")}
 
 
 def add_rows(data_dir: str, **tables: list[dict]) -> None:
@@ -62,6 +64,28 @@ def scene(scene_id: int, taken: str, **changes) -> dict:
     }
 
 
+def record(properties: dict | None = None, **changes) -> str:
+    """The text of a catalogue record."""
+    times = {"datetime": "2024-03-01T10:30:00Z", "updated": "2024-03-02T00:00:00Z"}
+    return json.dumps(
+        {
+            "id": "P",
+            "collection": "optical-l2a",
+            "bbox": [1, 47.5, 2.5, 4.85e1],
+            "properties": {**times, "eo:cloud_cover": 12.34, **(properties or {})},
+            "assets": ASSETS,
+            **changes,
+        }
+    )
+
+
+def items(texts: list[str | None], first_id: int = 0) -> list[dict]:
+    numbered = enumerate(texts, first_id)
+    return [
+        {"item_id": no, "fetched_ts": datetime(2024, 9, 1), "item_json": t} for no, t in numbered
+    ]
+
+
 def pixel(scene_id: int, ndvi: float = 0.5, x: int = 0, y: int = 0, **changes) -> dict:
     return {
         "zone_id": 1,

@@ -7,32 +7,7 @@ from fieldtrace.jobs.catalog import ACCEPTED, QUARANTINE
 from fieldtrace.operators.scenes import NoSceneError
 from fieldtrace.plans import catalog
 from fieldtrace.settings import Settings
-from tests.builders import add_rows, keyed, scene, zone
-
-BANDS = {name: {"href": f"store/{name}.tif"} for name in ("B04", "B08", "SCL")}
-
-
-def record(properties: dict | None = None, **changes) -> str:
-    """A catalogue record, made up for the test."""
-    times = {"datetime": "2024-03-01T10:30:00Z", "updated": "2024-03-02T00:00:00Z"}
-    return json.dumps(
-        {
-            "id": "P",
-            "collection": "optical-l2a",
-            "bbox": [1, 47.5, 2.5, 4.85e1],
-            "properties": {**times, "eo:cloud_cover": 12.34, **(properties or {})},
-            "assets": BANDS,
-            **changes,
-        }
-    )
-
-
-def items(texts: list[str | None], first_id: int = 0) -> list[dict]:
-    numbered = enumerate(texts, first_id)
-    return [
-        {"item_id": no, "fetched_ts": datetime(2024, 9, 1), "item_json": t} for no, t in numbered
-    ]
-
+from tests.builders import ASSETS, add_rows, items, keyed, record, scene, zone
 
 # The broken texts below are corrupted on purpose, for the test.
 STATUSES = [
@@ -79,8 +54,8 @@ STATUSES = [
     (record({"eo:cloud_cover": "12"}), "bad_cloud"),
     (record({"eo:cloud_cover": True}), "bad_cloud"),
     (record(assets=None), "no_band"),
-    (record(assets={**BANDS, "SCL": {"href": None}}), "no_band"),
-    (record(assets={**BANDS, "B04": "store/B04.tif"}), "no_band"),
+    (record(assets={**ASSETS, "SCL": {"href": None}}), "no_band"),
+    (record(assets={**ASSETS, "B04": "store/B04.tif"}), "no_band"),
 ]
 
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from fieldtrace.jobs.landing import CROP_CODES, REGISTER
+from fieldtrace.operators.catalog import BAND_PATHS
 from fieldtrace.operators.regrid import chip_pixels
 from fieldtrace.plans import steps
 from fieldtrace.session import literal_table
@@ -21,10 +22,22 @@ from fieldtrace.settings import DEFAULTS
 from fieldtrace.sources import geopackage, netcdf
 from fieldtrace.sources.delimited import read_code_list, write_delimited
 from fieldtrace.sources.geojson import write_features
-from fieldtrace.sources.geotiff import BAND_PATHS, WINDOW, read_chips
+from fieldtrace.sources.geotiff import WINDOW, read_chips
 from fieldtrace.sources.tables import read_table
 from tests import geodesy
-from tests.builders import DATES, X0, Y0, add_rows, keyed, parcel, rectangle, scene, zone
+from tests.builders import (
+    ASSETS,
+    DATES,
+    X0,
+    Y0,
+    add_rows,
+    items,
+    keyed,
+    parcel,
+    record,
+    rectangle,
+    zone,
+)
 
 
 def test_code_list_as_a_spreadsheet_saves_it(spark, tmp_path):
@@ -137,7 +150,7 @@ def test_windows_of_tiled_and_striped_rasters(spark, tmp_path):
         read_chips(literal_table(spark, requests, ddl)).collect()
 
 
-def test_cube_from_scene_files_fills_the_zone(spark, data_dir, workspace, tmp_path):
+def test_cube_from_scene_files_fills_the_zone(spark, data_dir, workspace):
     west, north = (int(m) // 20 * 20 for m in geodesy.grid_to_utm(X0 - 200.0, Y0 + 500.0, 32631))
     # Near infrared rises by 2 for each metre eastward, which resampling has to reproduce.
     bands = [
@@ -145,19 +158,23 @@ def test_cube_from_scene_files_fills_the_zone(spark, data_dir, workspace, tmp_pa
         np.tile(2010 + 20 * np.arange(80), (80, 1)),
         np.full((40, 40), 4),
     ]
-    paths = {name: str(tmp_path / f"{name}.tif") for name in BAND_PATHS}
-    for path, values, pixel_m in zip(paths.values(), bands, (10, 10, 20)):
-        write_tiff(Path(path), values.astype(np.uint16), west, north, pixel_m, tile=16)
-    add_rows(
-        data_dir,
-        zones=[zone(x=150, y=150, half=150)],
-        scenes=[scene(1, "2023-11-03T10:00"), scene(2, "2023-11-04T10:00", cloud_cover=99.0)],
-        scene_files=[{"scene_id": 1, "epsg": 32631, **paths}, {"scene_id": 2, "epsg": 32631}],
-    )
+    Path(data_dir, "store").mkdir(parents=True)
+    for asset, values, pixel_m in zip(ASSETS.values(), bands, (10, 10, 20)):
+        path = Path(data_dir, asset["href"])
+        write_tiff(path, values.astype(np.uint16), west, north, pixel_m, tile=16)
+    # The files of an outdated version and of a cloudy scene do not exist, and must not be opened.
+    absent = {name: {"href": "/absent.tif"} for name in ASSETS}
+    records = [
+        record({"proj:epsg": 32631}),
+        record({"updated": None}, assets=absent),
+        record({"eo:cloud_cover": 99}, id="cloudy", assets=absent),
+        record({"datetime": "2024-03-03T10:00:00Z"}, id="without a coordinate system"),
+    ]
+    add_rows(data_dir, zones=[zone(x=150, y=150, half=150)], scene_items=items(records))
     cube = steps.cube_from_scene_files(spark, data_dir, workspace.path).toPandas()
     eastings, _ = geodesy.grid_to_utm(cube.cell_x * 10.0 + 5, cube.cell_y * 10.0 + 5, 32631)
     infrared = 2000 + 2 * (eastings - west)
-    assert len(cube) == 30 * 30
+    assert len(cube) == 30 * 30 and set(cube.n_days) == {2}
     np.testing.assert_allclose(cube.ndvi, (infrared - 1500) / (infrared - 500), atol=3e-4)
 
 
