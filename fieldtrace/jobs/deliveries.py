@@ -19,7 +19,7 @@ from fieldtrace.jobs.cube import BY_PERIOD, GRID_PROPERTIES, cube_table, read_cu
 from fieldtrace.operators.composites import median_composites
 from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.ownership import with_owner
-from fieldtrace.operators.pixels import BANDS, PIXEL_KEY, PixelSelector
+from fieldtrace.operators.pixels import BANDS, PIXEL_KEY, PixelSelector, without_copies
 from fieldtrace.settings import IMAGERY_SETTINGS, Settings
 from fieldtrace.sources.store import StoredTable, Workspace
 
@@ -62,7 +62,7 @@ class Upkeep(ABC):
             return
         start = periods.period_start(F.col("solar_day"), self.settings.season)
         selected = self.selector.select(pixels).withColumn("period_start", start)
-        self.log.upsert(self.worth_keeping(selected).distinct(), name)
+        self.log.upsert(without_copies(self.worth_keeping(selected)), name)
         slices = self.log.read_batches(name).select(*dict.fromkeys([*keys, "period_start"]))
         self.index.upsert(slices.distinct().withColumn("delivery", F.lit(name)), name)
 
@@ -115,7 +115,7 @@ class ReadingsUpkeep(Upkeep):
 
     def summarise(self, logged: DataFrame) -> DataFrame:
         return (
-            with_owner(logged.distinct(), self.owners)
+            with_owner(without_copies(logged), self.owners)
             .groupBy("zone_id", "id_parcel", "scene_id", "solar_day")
             .agg(
                 F.count("*").alias("n_cells"),

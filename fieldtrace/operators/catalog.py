@@ -104,8 +104,12 @@ def catalogue_changes(entries: DataFrame, accepted: DataFrame) -> DataFrame:
         F.col("item_id").alias("source_id"),
         F.lit(False).alias("catalogued"),
     )
-    rivals = entries.join(accepted, "product_name", "left_semi")
-    return _winners(offered.unionByName(rivals))
+    return _winners(offered.unionByName(mentioned_by(accepted, entries)))
+
+
+def mentioned_by(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of `products` whose name occurs among `items`."""
+    return products.join(items.select("product_name").distinct(), "product_name", "left_semi")
 
 
 def merge_outcome() -> Column:

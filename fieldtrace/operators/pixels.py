@@ -58,22 +58,28 @@ def select_pixels(
     return PixelSelector(zones, scenes, settings).select(pixels)
 
 
+def without_copies(pixels: DataFrame) -> DataFrame:
+    """Each row once. `cell_y` leads the key, as a task that spills sorts mainly by the first."""
+    others = [name for name in pixels.columns if name != "cell_y"]
+    return pixels.select("cell_y", *others).distinct().select(pixels.columns)
+
+
 def loaded_pixels(selected: DataFrame) -> DataFrame:
     """Each selected pixel once, with the coordinates of its cell's centre."""
-    distinct = selected.select(*PIXEL_KEY, "solar_day", *BANDS).distinct()
+    distinct = without_copies(selected.drop("precedence"))
     x, y = cell_centre(F.col("cell_x")), cell_centre(F.col("cell_y"))
     return distinct.select(*PIXEL_KEY, x.alias("x"), y.alias("y"), "solar_day", *BANDS)
 
 
 def pixel_ndvi(pixels: DataFrame, settings: Settings) -> DataFrame:
     """Each pixel once with its NDVI, which is null where the pixel is masked."""
-    return pixels.groupBy(*PIXEL_KEY).agg(F.max(radiometry.masked_ndvi(settings)).alias("ndvi"))
+    return without_copies(pixels.select(*PIXEL_KEY, radiometry.masked_ndvi(settings).alias("ndvi")))
 
 
 def daily_mosaic(selected: DataFrame) -> DataFrame:
     """Per cell and solar day, the first scene that holds data there, cloudy or not."""
     keys, taken = [*ZONE_CELL, "solar_day"], ["scene_id", *BANDS]
-    distinct = selected.where(radiometry.holds_data()).distinct()
+    distinct = without_copies(selected.where(radiometry.holds_data()))
     return distinct.groupBy(*keys).agg(
         *(F.min_by(name, "precedence").alias(name) for name in taken),
         F.count("*").cast("int").alias("n_scenes"),
@@ -98,8 +104,7 @@ def mask_reasons(pixels: DataFrame, scenes: DataFrame, settings: Settings) -> Da
         "n_clipped": [clipped],
     }
     counts = (
-        pixels.select(*PIXEL_KEY, verdict.alias("verdict"))
-        .distinct()
+        without_copies(pixels.select(*PIXEL_KEY, verdict.alias("verdict")))
         .groupBy("zone_id", "scene_id")
         .agg(
             F.count("*").alias("n_cells"),
@@ -115,7 +120,7 @@ def mask_reasons(pixels: DataFrame, scenes: DataFrame, settings: Settings) -> Da
 
 def ndvi_quantiles(selected: DataFrame, settings: Settings) -> DataFrame:
     """The approximate distribution of valid pixel values per zone and period."""
-    values = _valid_by_period(selected, settings).distinct()
+    values = without_copies(_valid_by_period(selected, settings))
     return quantile_band(values, ["zone_id", "period_start"], "ndvi")
 
 

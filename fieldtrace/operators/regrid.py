@@ -91,10 +91,11 @@ def regrid(chips: DataFrame, scene: Sequence[str] = ("scene_id",)) -> DataFrame:
         .selectExpr("*", "int(floor(u)) as left", "int(floor(v)) as top")
         .selectExpr("*", "u - left as du", "v - top as dv")
         .selectExpr(*keys, "du", "dv", *offers)
-        .groupBy(*keys)
+        .groupBy(*reversed(keys))
         .agg(*map(F.expr, facts))
         .where("on_raster")
-        .selectExpr(*keys, _bilinear_sql("b04"), _bilinear_sql("b08"), "scl_centre as scl")
+        .transform(computed_once, b04=_bilinear("b04"), b08=_bilinear("b08"))
+        .selectExpr(*keys, "b04", "b08", "scl_centre as scl")
     )
 
 
@@ -165,7 +166,7 @@ def _pixel_sql(band: str, column: str, row: str) -> str:
     return f"get({band}, ({row}) * {width} + ({column}))"
 
 
-def _bilinear_sql(band: str) -> str:
+def _bilinear(band: str) -> Column:
     weighted, weights = [], []
     for right, down in CORNERS:
         value = f"{band}_{right}{down}"
@@ -174,4 +175,4 @@ def _bilinear_sql(band: str) -> str:
         weights.append(f"if({value} != 0, {weight}, 0d)")
     mean = f"({' + '.join(weighted)}) / ({' + '.join(weights)})"
     left, right = (f"if(dv < 0.5d, {band}_{side}0, {band}_{side}1)" for side in (0, 1))
-    return f"if(if(du < 0.5d, {left}, {right}) != 0, int(floor({mean} + 0.5d)), 0) as {band}"
+    return F.expr(f"if(if(du < 0.5d, {left}, {right}) != 0, int(floor({mean} + 0.5d)), 0)")

@@ -31,7 +31,7 @@ def follow_catalogue(
         quarantine.upsert(catalog.rejected_items(parsed), batch_no)
         versions = catalog.accepted_items(parsed).withColumn("n_items", F.lit(1))
         if products.exists():
-            known = products.read().join(versions, "product_name", "left_semi")
+            known = catalog.mentioned_by(versions, products.read())
             versions = versions.unionByName(known.drop("usable"))
         usable = F.coalesce(is_usable(settings), F.lit(False))
         products.upsert(catalog.latest_items(versions).withColumn("usable", usable), batch_no)
