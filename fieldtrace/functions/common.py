@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
@@ -37,3 +38,17 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     place that uses it. It cannot do so through a generator, and this one yields exactly one row.
     """
     return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
+
+
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `rows` has, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem = f"_{stem}"
+    return stem
+
+
+def plain_columns(rows: DataFrame) -> list[Column]:
+    """The columns that hold single values rather than lists, maps or structs."""
+    names = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]

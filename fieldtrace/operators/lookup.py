@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from fieldtrace.functions.common import plain_columns, spare_name, total
 from fieldtrace.session import checkpoint
 
-# Some 50 MB for rows of a few numbers.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
+# What a hash table spends on a row beyond its values.
+ROW_BYTES = 48
 # Beyond the hottest thousand keys, none can hold more than a thousandth of the rows.
 N_HOT_KEYS = 1000
 # A hot key is dealt into parts of about this many rows, up to more parts than there are tasks.
 ROWS_PER_SALT = 200_000
 MAX_SALTS = 20_000
+# Hot keys are found in a sample with so many rows for each part. It steers no result.
+SAMPLED_PER_SALT = 100
 
 
 class Lookup:
@@ -24,26 +28,47 @@ class Lookup:
     dealt over many tasks. Spark's own skew handling would not do: it skips a join that an
     aggregation on the same key feeds or follows.
 
-    The table is read more than once, so a costly one should come from a checkpoint. `row_weight`
-    says how many ordinary rows one of its rows is worth.
+    The table is read more than once, so a costly one should come from a checkpoint.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, row_weight: int = 1):
+    def __init__(self, table: DataFrame, *keys: str):
         self.table, self.keys = table, list(keys)
-        self.is_small = table.count() * row_weight <= MAX_BROADCAST_ROWS
+        values = (_n_bytes(table[field.name], field.dataType) for field in table.schema)
+        n_bytes = table.agg(F.sum(ROW_BYTES + total(values))).first()[0] or 0
+        self.is_small = n_bytes <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table; `how` is 'inner' or one of the left joins."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
-        hottest = rows.groupBy(self.keys).count().orderBy(F.desc("count")).limit(N_HOT_KEYS)
-        n_parts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-        hot = F.broadcast(checkpoint(hottest.select(*self.keys, n_parts.alias("salt"))))
-        n_salts = F.coalesce("salt", F.lit(1))
-        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        one_salt = F.pmod(F.xxhash64(*plain), n_salts)
+        salt = spare_name(rows, "salt")
+        hot = F.broadcast(self._hot_keys(rows).toDF(*self.keys, salt))
+        n_salts = F.coalesce(salt, F.lit(1))
+        # The partition number parts exact copies. Unlike a row counter, it is the same on a retry.
+        one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain_columns(rows)), n_salts)
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-        dealt = rows.join(hot, self.keys, "left").withColumn("salt", one_salt)
-        copies = self.table.join(hot, self.keys, "left").withColumn("salt", every_salt)
-        return dealt.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
+        dealt = rows.join(hot, self.keys, "left").withColumn(salt, one_salt)
+        copies = self.table.join(hot, self.keys, "left").withColumn(salt, every_salt)
+        return dealt.join(copies.hint("merge"), [*self.keys, salt], how).drop(salt)
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The hottest keys, each with the number of parts that it needs."""
+        share = min(1.0, SAMPLED_PER_SALT / ROWS_PER_SALT)
+        counts = rows.select(self.keys).sample(share, seed=0).groupBy(self.keys).count()
+        n_parts = F.least(F.ceil(F.col("count") / share / ROWS_PER_SALT), F.lit(MAX_SALTS))
+        hottest = counts.orderBy(F.desc("count")).limit(N_HOT_KEYS)
+        return checkpoint(hottest.select(*self.keys, n_parts))
+
+
+def _n_bytes(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        content = total(_n_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda n, item: n + _n_bytes(item, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))

@@ -101,7 +101,7 @@ def _search(probes: DataFrame, keys: Sequence[str], sites: DataFrame) -> DataFra
     first_as_near = F.get("sites", F.array_position("squares", least).cast("int") - 1)
     listed = checkpoint(_describe_areas(sites, by_id.alias("sites")))
     return (
-        Lookup(listed, "area", row_weight=LEAF_SITES // 2)
+        Lookup(listed, "area")
         .join(spread(probes.select(*keys, "x", "y", "bound", "area"), *keys))
         .where(_is_within_bound())
         .transform(computed_once, squares=squares)

@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, duckdb_result
 @pytest.fixture(autouse=True)
 def too_large_to_broadcast(monkeypatch):
     """The limits scaled down to the size of the test tables."""
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 200)
     monkeypatch.setattr(lookup, "N_HOT_KEYS", 2)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 2)
 
@@ -35,6 +35,22 @@ def test_hot_key_is_spread_over_the_tasks(spark):
     assert tasks["count"].max() < 0.2 * tasks["count"].sum()
 
 
+def test_exact_copies_of_one_row_are_spread_too(spark):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.enabled", "false")
+    _, table = skewed(unmerged)
+    copies = unmerged.range(0, 20_000, numPartitions=40).selectExpr("0L as key", "'same' as note")
+    tasks = Lookup(table, "key").join(copies).groupBy(F.spark_partition_id()).count().toPandas()
+    assert tasks["count"].sum() == 20_000
+    assert tasks["count"].max() < 6000
+
+
+@pytest.mark.parametrize("value", ["repeat('x', 300)", "array(struct(repeat('x', 300)))"])
+def test_one_long_value_rules_out_a_broadcast(spark, value):
+    assert Lookup(spark.range(1).selectExpr("id", "'x'"), "id").is_small
+    assert not Lookup(spark.range(1).selectExpr("id", f"{value} as value"), "id").is_small
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [
