@@ -6,7 +6,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from fieldtrace.functions.common import plain_columns, spare_name
 from fieldtrace.llm.numbering import with_row_number
