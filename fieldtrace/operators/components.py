@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.session import scratch_table
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, finish_below: int = 0) -> DataFrame:
     """`node` and `component` for every node that a link (`a`, `b`) joins to another one.
 
     In each pass every node merges into whichever of itself and its neighbours draws the lowest
     hash. A fixed share of the nodes goes each time, so even a long chain takes few passes, and
-    each pass is smaller than the last.
+    each pass is smaller than the last. With `finish_below`, one task merges what is left once that
+    is no more than so many links, which saves the last passes and changes no component.
     """
     merges = []
     links = scratch_table(links.where("a != b").select("a", "b"))
-    while not links.isEmpty():
+    while links.count() > finish_below:
         ends = links.selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
         draws = [
             F.struct(F.xxhash64(F.lit(len(merges)), end).alias("lot"), F.col(end).alias("name"))
@@ -36,7 +40,26 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
     components = links.toDF("node", "component")
+    if finish_below:
+        components = links.coalesce(1).mapInArrow(_merge_in_task, components.schema)
     for merge in reversed(merges):
         followed = merge.join(components.toDF("component", "final"), "component", "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
+
+
+def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parent: dict = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(*batch.to_pydict().values()):
+            parent[root(a)] = root(b)
+    if parent:
+        columns = [pa.array(list(nodes), batch["a"].type) for nodes in (parent, map(root, parent))]
+        yield pa.record_batch(columns, ["node", "component"])

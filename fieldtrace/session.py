@@ -84,9 +84,13 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
     The explicit count stops adaptive execution from merging partitions that are still small.
     """
-    spark = rows.sparkSession
+    return rows.repartition(n_tasks(rows.sparkSession), *keys)
+
+
+def n_tasks(spark: SparkSession) -> int:
+    """Enough partitions for the data, as configured, and for every core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def widened(scan: DataFrame) -> DataFrame:
