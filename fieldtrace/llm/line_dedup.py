@@ -44,8 +44,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
 
     row, cut, lines = (spare_name(docs, stem) for stem in ("row", "cut", "lines"))
     cuts = covered.groupBy("row").agg(F.collect_set("line")).toDF(row, cut)
-    # Stored, the cuts are a plain side of the join, which Spark can split if one row is hot.
-    marked = docs.withColumn(row, row_identity()).join(scratch_table(cuts), row, "left")
+    marked = Lookup(scratch_table(cuts), row).join(docs.withColumn(row, row_identity()), "left")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
     shortened = F.array_join(F.transform(staying, lambda line: F.get(lines, line)), "\n")
     results = {
