@@ -14,12 +14,13 @@ overlapping runs, so a host of any size is spread evenly.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, text_lines
@@ -54,18 +55,15 @@ def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     schema = f"{PAGE_KEY}, host string, path string, hashes array<long>, weights array<int>"
     outlines = scratch_table(located.mapInArrow(_outlines, schema).distinct())
 
-    schema = f"{PAGE_KEY}, url string, lines array<string>, roles array<byte>"
-    lines = pages.select(page, "url", markup).mapInArrow(_lines, schema)
-    compared = lines.join(scratch_table(_shared_lines(outlines, reach)), "page", "left")
-
-    def stays(line: Column) -> Column:
-        return (line["roles"] == ARTICLE) | ((line["roles"] == UNMARKED) & ~line["shared"])
-
-    staying = F.filter(F.arrays_zip("lines", "roles", "shared"), stays)
+    schema = f"{PAGE_KEY}, url string, lines binary, roles binary"
+    lines = pages.select(page, "url", markup).mapInArrow(_packed_lines, schema)
+    # The verdicts compress so well that their file size would tempt Spark to broadcast them.
+    verdicts = scratch_table(_shared_lines(outlines, reach)).hint("merge")
+    compared = lines.join(verdicts, "page", "left")
     return compared.select(
         F.col("page.id").alias("page_id"),
         "url",
-        F.array_join(staying["lines"], "\n").alias("text"),
+        F.arrow_udf(_main_texts, "string")("lines", "roles", "shared").alias("text"),
         "partner_id",
         F.size(F.filter("shared", lambda shared: shared)).alias("n_shared"),
     )
@@ -114,13 +112,26 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows.append_column("weights", pa.array(weights, pa.list_(pa.int32())))
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line's role, and its text unless it is furniture, which need not be shuffled."""
+def _packed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A page's roles, and its lines without furniture, deflated as they dominate the shuffle."""
     for rows, parsed in _parsed(batches):
-        texts = [[None if role == FURNITURE else text for text, role in lines] for lines in parsed]
-        roles = [[role for _, role in lines] for lines in parsed]
-        rows = rows.append_column("lines", pa.array(texts, pa.list_(pa.string())))
-        yield rows.append_column("roles", pa.array(roles, pa.list_(pa.int8())))
+        texts = ("\n".join(text * (role != FURNITURE) for text, role in lines) for lines in parsed)
+        packed = [zlib.compress(text.encode(), level=1) for text in texts]
+        roles = [bytes(role for _, role in lines) for lines in parsed]
+        yield rows.append_column("lines", pa.array(packed)).append_column("roles", pa.array(roles))
+
+
+def _main_texts(packed: pa.Array, roles: pa.Array, shared: pa.Array) -> pa.Array:
+    def main_text(*page: pa.Scalar) -> str:
+        packed_lines, *verdicts = (value.as_py() for value in page)
+        lines = zip(zlib.decompress(packed_lines).decode().split("\n"), *verdicts)
+        return "\n".join(
+            text
+            for text, role, is_shared in lines
+            if role == ARTICLE or (role == UNMARKED and not is_shared)
+        )
+
+    return pa.array(map(main_text, packed, roles, shared), pa.string())
 
 
 def _shared_lines(outlines: DataFrame, reach: int) -> DataFrame:
