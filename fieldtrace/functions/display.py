@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # One colour per class rank: blue, orange, aqua, yellow, magenta, green, violet.
 CLASS_COLORS = ("#3987e5", "#d95926", "#199e70", "#c98500", "#d55181", "#008300", "#9085e9")
 
-# Colours of right and wrong predictions on the error map.
-CORRECT_COLOR, ERROR_COLOR = "#0ca30c", "#d03b3b"
+# On the error map, right predictions recede in grey and wrong ones stand out in dark red.
+CORRECT_COLOR, ERROR_COLOR = "#c4c9cc", "#a4161a"
 
 # Short French month names, January to December.
 MONTH_NAMES = ("jan", "fév", "mar", "avr", "mai", "jui", "jul", "aoû", "sep", "oct", "nov", "déc")

@@ -20,7 +20,7 @@ from fieldtrace.settings import Settings
 from fieldtrace.sources.store import Workspace
 from fieldtrace.sources.wide import Signatures
 
-MODEL, PREDICTIONS = "model", "predictions"
+MODEL, PREDICTIONS, BATCH_PREDICTIONS = "model", "predictions", "batch_predictions"
 FOLD_SCORES, CONFUSION, CLASS_REPORT = "fold_scores", "confusion", "class_report"
 IMPORTANCES, ACCURACY_BY_DATE = "feature_importances", "accuracy_by_date"
 N_TOP_FEATURES = 8
@@ -79,12 +79,28 @@ def fit_on_all(signatures: Signatures, settings: Settings) -> CropModel:
     return fit_forest(learning_rows(signatures, settings), features, settings)
 
 
-def save_model(workspace: Workspace, model: CropModel) -> None:
-    model.save(workspace.folder(MODEL))
+def fit_on_training_blocks(signatures: Signatures, settings: Settings) -> CropModel:
+    """The forest that `train_classifier` saves, without its diagnostics."""
+    sided = splits.with_holdout(learning_rows(signatures, settings), settings)
+    features = all_features(len(signatures.dates))
+    return fit_forest(checkpoint(splits.side(sided, splits.TRAIN)), features, settings)
+
+
+def save_model(workspace: Workspace, model: CropModel, name: str = MODEL) -> None:
+    model.save(workspace.folder(name))
+
+
+def load_model(workspace: Workspace, name: str = MODEL) -> CropModel:
+    return CropModel.load(workspace.folder(name))
 
 
-def load_model(workspace: Workspace) -> CropModel:
-    return CropModel.load(workspace.folder(MODEL))
+def score_stored(workspace: Workspace, model: CropModel, settings: Settings) -> DataFrame:
+    """Store and return the crop that `model` gives each stored signature, declared or not."""
+    scored = score_signatures(model, read_signatures(workspace), settings)
+    rank = F.array_position(F.lit(model.classes).cast("array<string>"), F.col("predicted"))
+    ranked = scored.withColumn("predicted_rank", rank.cast("int"))
+    columns = ("id_parcel", "code_cultu", "predicted", "predicted_rank", "confidence")
+    return workspace.table(BATCH_PREDICTIONS).publish(ranked.select(*columns))
 
 
 def score_signatures(model: CropModel, signatures: Signatures, settings: Settings) -> DataFrame:

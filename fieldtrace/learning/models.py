@@ -6,28 +6,34 @@ A model depends only on its training rows and the settings, never on how the row
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Model, PipelineModel, Transformer
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.common import computed_once, total
 from fieldtrace.learning.estimators import BoostedTrees, Forest
-from fieldtrace.learning.thresholds import fit_bucketizer
-from fieldtrace.session import checkpoint, concurrently
+from fieldtrace.session import MAX_CONCURRENT_JOBS, checkpoint, concurrently
 from fieldtrace.settings import Settings
 from fieldtrace.sources.store import VersionedFolder
 
-VECTOR, LABEL, WEIGHT = "feature_vector", "class_no", "class_weight"
+VECTOR, LABEL, WEIGHT, HELD_BACK = "feature_vector", "class_no", "class_weight", "held_back"
 
 # Weights are whole multiples of this, so their sums are exact in whatever order tasks finish.
 WEIGHT_STEP = 2.0**-16
 MAX_ROWS_PER_TASK = 100_000
+MIN_CLASS_QUOTA = 20
+# Boosting judges when to stop by one in so many training rows of each class.
+HOLD_BACK_EVERY = 8
+
+# A fit keeps its growing trees on the Spark driver. Validation runs nest, so all share one limit.
+RUNNING_FITS = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
 
 
 class FeatureMismatchError(ValueError):
@@ -94,23 +100,19 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: Settings)
     if len(sizes) < 2:
         return CropModel(list(features), list(sizes), PipelineModel([]))
 
-    weights = _balancing_weights(sizes)
-    bucketizer = fit_bucketizer(training, features, weights, forest.max_bins)
-    assembler = VectorAssembler(inputCols=bucketizer.getOutputCols(), outputCol=VECTOR)
+    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
     estimator = Forest(
         weightCol=WEIGHT,
         numTrees=forest.n_trees,
         maxDepth=forest.max_depth,
         maxBins=forest.max_bins,
-        minInfoGain=forest.min_info_gain,
         featureSubsetStrategy=str(math.isqrt(len(features))),
         # Rows remember their node, so the growing trees need not be sent out for every level.
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    stages = [bucketizer, assembler]
-    stages.append(_fit(estimator, _training_rows(training, sizes, *stages), "class_chances"))
-    return CropModel(list(features), list(sizes), PipelineModel(stages))
+    trees = _fit(estimator, _training_rows(training, sizes, assembler, settings), "class_chances")
+    return CropModel(list(features), list(sizes), PipelineModel([assembler, trees]))
 
 
 def fit_boosting(training: DataFrame, features: Sequence[str], settings: Settings) -> CropModel:
@@ -123,7 +125,7 @@ def fit_boosting(training: DataFrame, features: Sequence[str], settings: Setting
         return CropModel(list(features), list(sizes), PipelineModel([]))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
-    rows = _training_rows(training, sizes, assembler)
+    rows = _training_rows(training, sizes, assembler, settings)
 
     def against_rest(class_no: int) -> Model:
         estimator = BoostedTrees(
@@ -133,6 +135,8 @@ def fit_boosting(training: DataFrame, features: Sequence[str], settings: Setting
             minInstancesPerNode=boosting.min_leaf_rows,
             seed=settings.seed,
         )
+        if max(sizes.values()) >= HOLD_BACK_EVERY:
+            estimator.setValidationIndicatorCol(HELD_BACK)
         in_class = rows.withColumn(LABEL, (F.col(LABEL) == class_no).cast("double"))
         return _fit(estimator, in_class, f"class_{class_no}_chances")
 
@@ -144,6 +148,26 @@ def fit_boosting(training: DataFrame, features: Sequence[str], settings: Setting
 LEARNERS: dict[str, Learner] = {"forest": fit_forest, "boosting": fit_boosting}
 
 
+def class_quotas(sizes: dict[str, int], max_rows: int) -> dict[str, int]:
+    """How many rows of each class a fit uses: all, or else its share of `max_rows`.
+
+    A rare class is not thinned below `MIN_CLASS_QUOTA`, so each can add that many to the bound.
+    """
+    n_rows = sum(sizes.values())
+    return {code: min(n, max(n * max_rows // n_rows, MIN_CLASS_QUOTA)) for code, n in sizes.items()}
+
+
+def stratified_sample(rows: DataFrame, sizes: dict[str, int], settings: Settings) -> DataFrame:
+    """Each class's quota of rows, numbered from 1 as `draw_no` by a seeded hash of the parcel."""
+    quotas = list(class_quotas(sizes, settings.max_training_rows).values())
+    quota, size = (F.lit(counts)[_class_no(sizes)] for counts in (quotas, list(sizes.values())))
+    lot = F.xxhash64(F.lit(settings.seed), "id_parcel") / 2.0**64 + 0.5
+    # Only rows whose lot is anywhere near low enough are shuffled, however large their class is.
+    hopeful = rows.where(lot * size <= 2.0 * (quota + MIN_CLASS_QUOTA))
+    draw_no = F.row_number().over(Window.partitionBy("code_cultu").orderBy(lot, "id_parcel"))
+    return hopeful.withColumn("draw_no", draw_no).where(F.col("draw_no") <= quota)
+
+
 def in_fixed_layout(parcels: DataFrame, n_rows: int, *order: Column) -> DataFrame:
     """Partitions and an order that follow from the rows alone.
 
@@ -157,7 +181,8 @@ def in_fixed_layout(parcels: DataFrame, n_rows: int, *order: Column) -> DataFram
 def _fit(estimator: BoostedTrees | Forest, rows: DataFrame, output: str) -> Model:
     """A model whose only output is its class probabilities."""
     estimator.setFeaturesCol(VECTOR).setLabelCol(LABEL).setProbabilityCol(output)
-    return estimator.setRawPredictionCol("").setPredictionCol("").fit(rows)
+    with RUNNING_FITS:
+        return estimator.setRawPredictionCol("").setPredictionCol("").fit(rows)
 
 
 def _class_sizes(training: DataFrame) -> dict[str, int]:
@@ -171,16 +196,22 @@ def _balancing_weights(sizes: dict[str, int]) -> dict[str, float]:
     return {code: round(even_size / n / WEIGHT_STEP) * WEIGHT_STEP for code, n in sizes.items()}
 
 
-def _training_rows(rows: DataFrame, sizes: dict[str, int], *stages: Transformer) -> DataFrame:
-    class_no = F.array_position(F.lit(list(sizes)), F.col("code_cultu")).cast("int") - 1
+def _class_no(sizes: dict[str, int]) -> Column:
+    return F.array_position(F.lit(list(sizes)), F.col("code_cultu")).cast("int") - 1
+
+
+def _training_rows(
+    rows: DataFrame, sizes: dict[str, int], assembler: VectorAssembler, settings: Settings
+) -> DataFrame:
+    class_no, quotas = _class_no(sizes), class_quotas(sizes, settings.max_training_rows)
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
-    vectors = PipelineModel(list(stages)).transform(rows)
+    vectors = assembler.transform(stratified_sample(rows, sizes, settings))
     # Like rows side by side reach the same tree nodes, whose statistics then stay in the CPU cache.
     alike = (class_no, vector_to_array(F.col(VECTOR)))
-    prepared = in_fixed_layout(vectors, sum(sizes.values()), *alike).select(
+    prepared = in_fixed_layout(vectors, sum(quotas.values()), *alike).select(
         VECTOR,
         class_no.cast("double").alias(LABEL, metadata=nominal),
-        F.lit(list(_balancing_weights(sizes).values()))[class_no].alias(WEIGHT),
+        F.lit(list(_balancing_weights(quotas).values()))[class_no].alias(WEIGHT),
+        (F.col("draw_no") % HOLD_BACK_EVERY == 0).alias(HELD_BACK),
     )
-    # Bins are ordered, but their metadata would have the trees treat them as categories.
-    return checkpoint(prepared.withMetadata(VECTOR, {}))
+    return checkpoint(prepared)

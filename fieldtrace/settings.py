@@ -36,20 +36,19 @@ class Season:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size of the random forest. The depth also bounds the model that is sent to the tasks."""
+    """Size of the random forest. Trees grow until their leaves are pure, or to MLlib's limit."""
 
     n_trees: int = 300
-    max_depth: int = 8
-    max_bins: int = 16
-    min_info_gain: float = 0.01
+    max_depth: int = 30
+    max_bins: int = 32
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Size of each class's gradient-boosted ensemble."""
+    """Each class's boosted ensemble. It stops early once held-back training rows gain no more."""
 
-    n_iterations: int = 10
-    max_depth: int = 4
+    n_iterations: int = 100
+    max_depth: int = 5
     step_size: float = 0.3
     min_leaf_rows: int = 10
 
@@ -86,6 +85,8 @@ class Settings:
     test_share: float = 0.25
     seed: int = 42
     permutation_repeats: int = 10
+    # The one lever on the cost of a fit; see `learning.models.class_quotas`. All rows are scored.
+    max_training_rows: int = 2000
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
 
@@ -94,6 +95,8 @@ class Settings:
             raise ValueError("erosion_m and block_m are positive distances")
         if self.n_folds < 2:
             raise ValueError("cross-validation needs at least two folds")
+        if self.max_training_rows < 1:
+            raise ValueError("max_training_rows is positive")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share lies strictly between 0 and 1")
 
