@@ -14,7 +14,7 @@ SOLAR_SECONDS_PER_DEGREE = 240
 
 # Groups: date, time to the microsecond, sign, hours and minutes of the offset.
 RFC_3339 = (
-    r"\A(\d{4}-\d\d-\d\d)[Tt]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6}|(?!\d)))\d*"
+    r"\A(\d{4}-\d\d-\d\d)[Tt]((?:[01]\d|2[0-3]):[0-5]\d:(?:[0-5]\d|60)(?:\.\d{1,6}|(?!\d)))\d*"
     r"(?:[Zz]|([+-])([01]\d|2[0-3]):([0-5]\d))\z"
 )
 
@@ -67,9 +67,14 @@ def nearest_period(dates: Sequence[date], target: date) -> int:
 
 
 def rfc3339_to_utc(text: Column) -> Column:
-    """An RFC 3339 time as UTC `timestamp_ntz`; null for other text and for impossible dates."""
+    """An RFC 3339 time as UTC `timestamp_ntz`; null for other text and for impossible dates.
+
+    A leap second can only end June or December in UTC, and counts as the second before it.
+    """
     day, time, sign, hours, minutes = (F.regexp_extract(text, RFC_3339, no) for no in range(1, 6))
-    local = F.concat_ws(" ", day, time).try_cast("timestamp_ntz")
+    ordinary = F.replace(time, F.lit(":60"), F.lit(":59"))
+    local = F.concat_ws(" ", day, ordinary).try_cast("timestamp_ntz")
     # The leading zero also makes a number of the empty groups that a 'Z' leaves.
     hours, minutes = (F.concat(sign, F.lit("0"), part).cast("int") for part in (hours, minutes))
-    return local - F.make_dt_interval(hours=hours, mins=minutes)
+    utc = local - F.make_dt_interval(hours=hours, mins=minutes)
+    return F.when(~time.contains(":60") | utc.cast("string").rlike("(06-30|12-31) 23:59:59"), utc)

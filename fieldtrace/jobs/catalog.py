@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtrace.operators import catalog
+from fieldtrace.operators.lookup import Lookup
+from fieldtrace.operators.scenes import is_usable, require_scenes, search_scenes
 from fieldtrace.session import checkpoint
+from fieldtrace.settings import Settings
 from fieldtrace.sources.store import Workspace
 
 ACCEPTED, QUARANTINE, CATALOGUE = "accepted_scenes", "quarantine/scene_items", "scene_catalog"
@@ -30,3 +34,30 @@ def merge_items(workspace: Workspace, scenes: DataFrame, accepted: DataFrame) ->
     table.upsert(catalog.catalogue_changes(entries, checkpoint(accepted)))
     outcome = catalog.merge_outcome().alias("outcome")
     return table.read().select("product_name", outcome, *catalog.SCENE_FIELDS)
+
+
+def current_scenes(workspace: Workspace, settings: Settings) -> DataFrame:
+    """The usable products of the stored catalogue, as a scene table with their band files."""
+    entries = workspace.table(CATALOGUE).read()
+    return checkpoint(catalog.as_scenes(entries.where(is_usable(settings))))
+
+
+def search_and_report(
+    workspace: Workspace, zones: DataFrame, scenes: DataFrame, settings: Settings
+) -> DataFrame:
+    """The result of `search_scenes`; reports zones without a scene, and fails if all are."""
+    found = checkpoint(search_scenes(zones, scenes, settings))
+    require_scenes(found, settings)
+    uncovered = zones.join(found.select("zone_id").distinct(), "zone_id", "left_anti")
+    workspace.report("zones_without_scenes", uncovered)
+    return found
+
+
+def search_catalogue(workspace: Workspace, zones: DataFrame, settings: Settings) -> DataFrame:
+    """Each zone's usable products in the stored catalogue, with the hrefs of their band files."""
+    scenes = current_scenes(workspace, settings)
+    found = search_and_report(workspace, zones, scenes, settings)
+    files = Lookup(scenes.select("scene_id", "product_name", *catalog.BAND_PATHS), "scene_id")
+    hrefs = (F.col(name).alias(name.replace("path", "href")) for name in catalog.BAND_PATHS)
+    described = ("zone_id", "product_name", "acq_ts", "solar_day", "cloud_cover")
+    return files.join(found).select(*described, *hrefs)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.common import computed_once
@@ -15,40 +15,43 @@ OK = "ok"
 REQUIRED_ASSETS = ("B04", "B08", "SCL")
 SCENE_FIELDS = ("collection_id", "acq_ts", "published_ts", "cloud_cover", *FOOTPRINT)
 BAND_PATHS = tuple(f"{asset.lower()}_path" for asset in REQUIRED_ASSETS)
-ITEM_FIELDS = ("product_name", *SCENE_FIELDS, "epsg", *BAND_PATHS)
+ITEM_FIELDS = ("product_name", *SCENE_FIELDS, *BAND_PATHS)
+# Where the band files of a product lie that the feed has not described.
+DEFAULT_HREF = "store/%s/%s.tif"
+
+# The parts of a record that matter. A variant keeps the JSON type of its value.
+SECTIONS = {
+    "head": "id variant, collection variant, bbox variant",
+    "body": "properties struct<datetime: variant, updated: variant, `eo:cloud_cover`: variant>",
+    "files": f"assets struct<{', '.join(f'{a}: struct<href: variant>' for a in REQUIRED_ASSETS)}>",
+}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_items(items: DataFrame) -> DataFrame:
     """Add to raw records their `status` and, where it is 'ok', the `ITEM_FIELDS`.
 
     The status names the first defect: 'bad_json', 'bad_id', 'bad_time', 'bad_bbox', 'bad_cloud' or
-    'no_band'. A JSON null counts as missing, and text is never taken for a number.
+    'no_band'. A JSON null counts as missing, and so does a value of another type than its field's.
+    Of a repeated key, the last value counts.
     """
-
-    def field(path: str, kind: str = "string") -> Column:
-        return F.try_variant_get("wrapped", f"$[0]{path}", kind)
-
-    def number(path: str) -> Column:
-        is_number = F.schema_of_variant(field(path, "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-        return F.when(is_number, field(path, "double"))
-
-    # The parser stops after the first value. Inside a list, text behind the record is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "item_json", F.lit(',"end"]')))
-    is_whole = F.try_variant_get("wrapped", "$[1]", "string") == "end"
-    hrefs = (field(f".assets.{asset}.href") for asset in REQUIRED_ASSETS)
-    cloud = ".properties['eo:cloud_cover']"
+    # Apart, a section of the wrong shape cannot spoil the others.
+    sections = {name: F.from_json("item_json", ddl, STRICT_JSON) for name, ddl in SECTIONS.items()}
+    head, properties = F.col("head"), F.col("body.properties")
+    cloud = properties["eo:cloud_cover"]
+    bounds = (F.try_variant_get(head.bbox, f"$[{no}]", "variant") for no in range(len(FOOTPRINT)))
+    hrefs = (_text(F.col(f"files.assets.{asset}.href")) for asset in REQUIRED_ASSETS)
     extracted = computed_once(
-        computed_once(items, wrapped=wrapped),
-        is_object=is_whole & field("", "map<string, variant>").isNotNull(),
-        product_name=field(".id"),
-        collection_id=field(".collection"),
-        acq_text=field(".properties.datetime"),
-        published_text=field(".properties.updated"),
-        has_cloud_cover=field(cloud).isNotNull(),
-        cloud_cover=number(cloud),
-        n_bounds=F.array_size(field(".bbox", "array<variant>")),
-        **{name: number(f".bbox[{no}]") for no, name in enumerate(FOOTPRINT)},
-        epsg=field(".properties['proj:epsg']", "int"),
+        computed_once(items, **sections),
+        is_object=_is_one_object(F.col("item_json")),
+        product_name=_text(head.id),
+        collection_id=_text(head.collection),
+        acq_text=_text(properties.datetime),
+        published_text=_text(properties.updated),
+        has_cloud_cover=cloud.isNotNull() & ~F.is_variant_null(cloud),
+        cloud_cover=_number(cloud),
+        n_bounds=F.array_size(F.try_variant_get(head.bbox, "$", "array<variant>")),
+        **dict(zip(FOOTPRINT, map(_number, bounds))),
         **dict(zip(BAND_PATHS, hrefs)),
     )
     timed = computed_once(
@@ -88,7 +91,9 @@ def rejected_items(parsed: DataFrame) -> DataFrame:
 def catalogue_entries(scenes: DataFrame) -> DataFrame:
     """A scene table in the layout that `catalogue_changes` updates: one row per product."""
     entries = scenes.withColumns({"from_item": F.lit(False), "source_id": F.col("scene_id")})
-    return _winners(entries.withColumn("catalogued", F.lit(True)))
+    hrefs = (F.format_string(DEFAULT_HREF, "product_name", F.lit(a)) for a in REQUIRED_ASSETS)
+    located = entries.withColumns(dict(zip(BAND_PATHS, hrefs)))
+    return _winners(located.withColumn("catalogued", F.lit(True)))
 
 
 def catalogue_changes(entries: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -98,8 +103,7 @@ def catalogue_changes(entries: DataFrame, accepted: DataFrame) -> DataFrame:
     higher id wins. Being a maximum, the outcome ignores order, batching and repetition.
     """
     offered = accepted.select(
-        "product_name",
-        *SCENE_FIELDS,
+        *ITEM_FIELDS,
         F.lit(True).alias("from_item"),
         F.col("item_id").alias("source_id"),
         F.lit(False).alias("catalogued"),
@@ -112,6 +116,13 @@ def mentioned_by(items: DataFrame, products: DataFrame) -> DataFrame:
     return products.join(items.select("product_name").distinct(), "product_name", "left_semi")
 
 
+def as_scenes(entries: DataFrame) -> DataFrame:
+    """Catalogue entries as a scene table, whose ids rise with the product name within each day."""
+    day = F.unix_date(F.col("acq_ts").cast("date")).cast("long")
+    in_day = F.row_number().over(Window.partitionBy(day).orderBy("product_name"))
+    return entries.select((F.shiftleft(day, 32) + in_day).alias("scene_id"), *ITEM_FIELDS)
+
+
 def merge_outcome() -> Column:
     """What merging did to an entry: 'inserted', 'updated' or 'kept'."""
     inserted = F.when(~F.col("catalogued"), "inserted")
@@ -120,17 +131,38 @@ def merge_outcome() -> Column:
 
 def latest_items(counted: DataFrame) -> DataFrame:
     """Each product's latest item, with the sum of `n_items`. The result can be fed in again."""
-    latest = _latest_version(ITEM_FIELDS, "item_id")
+    latest = _latest_version("item_id")
     products = counted.groupBy("product_name").agg(latest, F.sum("n_items").alias("n_items"))
     return products.select("product_name", "latest.*", "n_items")
 
 
+def _is_one_object(text: Column) -> Column:
+    """The parser stops after the first value, so the text is put in a list and followed by a seal.
+
+    The seal is the text's own digest, which the text cannot hold to feign the end of the list.
+    """
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    values = F.from_json(sealed, "array<string>", STRICT_JSON)
+    return text.rlike(r"\A\s*\{") & (F.get(values, 1) == seal)
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _number(value: Column) -> Column:
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    number = value.try_cast("double")
+    return F.when(is_number & (F.abs(number) < math.inf), number)
+
+
 def _winners(entries: DataFrame) -> DataFrame:
-    latest = _latest_version(SCENE_FIELDS, "from_item", "source_id")
+    latest = _latest_version("from_item", "source_id")
     products = entries.groupBy("product_name").agg(latest, F.max("catalogued").alias("catalogued"))
     return products.select("product_name", "latest.*", "catalogued")
 
 
-def _latest_version(fields: Sequence[str], *tie_breakers: str) -> Column:
-    rest = (name for name in fields if name not in ("product_name", "published_ts"))
+def _latest_version(*tie_breakers: str) -> Column:
+    rest = (name for name in ITEM_FIELDS if name not in ("product_name", "published_ts"))
     return F.max(F.struct("published_ts", *tie_breakers, *rest)).alias("latest")

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtrace.jobs.catalog import ingest_items, merge_items
+from fieldtrace.jobs.catalog import ingest_items, merge_items, search_and_report, search_catalogue
 from fieldtrace.operators.catalog import SCENE_FIELDS, accepted_items, parse_items
-from fieldtrace.operators.scenes import FOOTPRINT, require_scenes, scene_coverage, search_scenes
+from fieldtrace.operators.scenes import FOOTPRINT, scene_coverage, search_scenes
 from fieldtrace.operators.zones import SEARCH_BOX, n_grid_cells, zone_boxes
-from fieldtrace.session import checkpoint
 from fieldtrace.settings import DEFAULTS, Settings
 from fieldtrace.sources.store import Workspace
 from fieldtrace.sources.tables import read_declared, read_table, read_zones
@@ -41,12 +40,25 @@ def scene_search(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """The season's usable scenes for each zone; reports zones with none, and fails if all are."""
+    zones, scenes = read_zones(spark, data_dir, settings), read_table(spark, data_dir, "scenes")
+    return search_and_report(Workspace(spark, out_dir), zones, scenes, settings)
+
+
+def current_catalog_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the feed into the catalogue, then find each zone's products and their band files."""
+    workspace = Workspace(spark, out_dir)
+    scene_catalog_merge(spark, data_dir, workspace.path)
+    return search_stored_catalog(spark, data_dir, workspace.path, settings)
+
+
+def search_stored_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each zone's products and their band files, in the catalogue as it is stored."""
     zones = read_zones(spark, data_dir, settings)
-    found = checkpoint(search_scenes(zones, read_table(spark, data_dir, "scenes"), settings))
-    require_scenes(found, settings)
-    uncovered = zones.join(found.select("zone_id").distinct(), "zone_id", "left_anti")
-    Workspace(spark, out_dir).report("zones_without_scenes", uncovered)
-    return found
+    return search_catalogue(Workspace(spark, out_dir), zones, settings)
 
 
 def zone_scene_coverage(

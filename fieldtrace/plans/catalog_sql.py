@@ -60,6 +60,11 @@ def _number(path: str) -> str:
     return f"if({is_number}, try_cast(json_extract_string(record, '{path}') AS DOUBLE), NULL)"
 
 
+def _text(path: str) -> str:
+    is_text = f"json_type(record, '{path}') = 'VARCHAR'"
+    return f"if({is_text}, json_extract_string(record, '{path}'), NULL)"
+
+
 def _utc(path: str) -> str:
     text = f"json_extract_string(record, '{path}')"
     shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
@@ -74,8 +79,8 @@ collection_id, acq_ts, published_ts, cloud_cover, lon_min, lat_min, lon_max, lat
 PARSED_ITEMS = f"""
 WITH judged AS (
     SELECT item_id,
-           json_extract_string(record, '$.id') AS product_name,
-           json_extract_string(record, '$.collection') AS collection_id,
+           {_text("$.id")} AS product_name,
+           {_text("$.collection")} AS collection_id,
            {_utc("$.properties.datetime")} AS acq_ts,
            {_utc("$.properties.updated")} AS published_ts,
            {_number('$.properties."eo:cloud_cover"')} AS cloud_cover,
@@ -88,9 +93,9 @@ WITH judged AS (
                       AND lon_min <= lon_max AND lat_min <= lat_max) IS NOT TRUE THEN 'bad_bbox'
                 WHEN json_type(record, '$.properties."eo:cloud_cover"') != 'NULL'
                      AND (cloud_cover BETWEEN 0 AND 100) IS NOT TRUE THEN 'bad_cloud'
-                WHEN (json_extract_string(record, '$.assets.B04.href') != ''
-                      AND json_extract_string(record, '$.assets.B08.href') != ''
-                      AND json_extract_string(record, '$.assets.SCL.href') != '') IS NOT TRUE
+                WHEN ({_text("$.assets.B04.href")} != ''
+                      AND {_text("$.assets.B08.href")} != ''
+                      AND {_text("$.assets.SCL.href")} != '') IS NOT TRUE
                 THEN 'no_band'
                 ELSE 'ok' END AS status
     FROM (SELECT item_id, if(json_valid(item_json), item_json, NULL) AS record FROM scene_items))
@@ -98,16 +103,33 @@ SELECT judged.item_id, judged.status, ok.* EXCLUDE (item_id, status)
 FROM judged LEFT JOIN (FROM judged WHERE status = 'ok') ok USING (item_id)
 """
 
+_WINNERS = f"""
+FROM (SELECT product_name, {_SCENE_FIELDS}, false AS is_item, scene_id AS id FROM scenes
+      UNION ALL
+      SELECT product_name, {_SCENE_FIELDS}, true, item_id FROM ({PARSED_ITEMS}) WHERE status = 'ok')
+QUALIFY row_number() OVER (
+    PARTITION BY product_name ORDER BY published_ts DESC NULLS LAST, is_item DESC, id DESC) = 1
+"""
+
 MERGED_CATALOGUE = f"""
-WITH candidates AS (
-    SELECT product_name, {_SCENE_FIELDS}, false AS is_item, scene_id AS id FROM scenes
-    UNION ALL
-    SELECT product_name, {_SCENE_FIELDS}, true, item_id FROM ({PARSED_ITEMS}) WHERE status = 'ok')
 SELECT product_name,
        CASE WHEN product_name NOT IN (SELECT product_name FROM scenes) THEN 'inserted'
             WHEN is_item THEN 'updated' ELSE 'kept' END AS outcome,
        {_SCENE_FIELDS}
-FROM candidates
-QUALIFY row_number() OVER (
-    PARTITION BY product_name ORDER BY published_ts DESC NULLS LAST, is_item DESC, id DESC) = 1
+FROM ({_WINNERS})
+"""
+
+
+def _href(band: str) -> str:
+    own = f"json_extract_string(item_json, '$.assets.{band}.href')"
+    return f"if(is_item, {own}, 'store/' || product_name || '/{band}.tif') AS {band.lower()}_href"
+
+
+SEARCHED_PRODUCTS = f"""
+WITH winners AS MATERIALIZED (
+    SELECT w.*, item_json FROM ({_WINNERS}) w LEFT JOIN scene_items ON is_item AND id = item_id)
+SELECT zone_id, product_name, found.* EXCLUDE (zone_id, scene_id),
+       {_href("B04")}, {_href("B08")}, {_href("SCL")}
+FROM (WITH scenes AS (SELECT *, product_name AS scene_id FROM winners) {SEARCHED_SCENES}) found
+JOIN winners ON product_name = scene_id
 """

@@ -14,10 +14,13 @@ from fieldtrace.sources.store import StoredTable, Workspace
 from fieldtrace.streaming.sink import start_stream
 
 PRODUCTS, QUARANTINE = "products", "quarantine/feed_items"
+# Products are filed by a hash of their name, so that a small batch reads few of them.
+N_SHELVES = 64
 
 
 def products_table(workspace: Workspace) -> StoredTable:
-    return workspace.table(PRODUCTS, keys=["product_name"])
+    name = ["product_name"]
+    return workspace.table(PRODUCTS, keys=name, partition_by=["shelf"], sort_by=name)
 
 
 def follow_catalogue(
@@ -30,10 +33,12 @@ def follow_catalogue(
         parsed = checkpoint(batch)
         quarantine.upsert(catalog.rejected_items(parsed), batch_no)
         versions = catalog.accepted_items(parsed).withColumn("n_items", F.lit(1))
+        shelf = F.pmod(F.hash("product_name"), F.lit(N_SHELVES))
         if products.exists():
-            known = catalog.mentioned_by(versions, products.read())
-            versions = versions.unionByName(known.drop("usable"))
-        usable = F.coalesce(is_usable(settings), F.lit(False))
-        products.upsert(catalog.latest_items(versions).withColumn("usable", usable), batch_no)
+            (touched,) = versions.agg(F.collect_set(shelf)).first()
+            nearby = products.read().where(F.col("shelf").isin(touched)).drop("usable", "shelf")
+            versions = versions.unionByName(catalog.mentioned_by(versions, nearby))
+        added = {"usable": F.coalesce(is_usable(settings), F.lit(False)), "shelf": shelf}
+        products.upsert(catalog.latest_items(versions).withColumns(added), batch_no)
 
     return start_stream(workspace, PRODUCTS, catalog.parse_items(items), handle, every)

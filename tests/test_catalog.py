@@ -20,6 +20,13 @@ STATUSES = [
     (record({"eo:cloud_cover": 1e-7}), "ok"),
     (record({"updated": "yesterday"}), "ok"),
     (record(bbox=[1, 2, 1, 2]), "ok"),
+    (record()[:-1] + ', "note": 1, "note": {"a": 1, "a": 2}}', "ok"),
+    (record({"twice": 1}).replace('"twice": 1', '"twice": 1, "twice": 2'), "ok"),
+    (record({"datetime": "2016-12-31T23:59:60Z"}), "ok"),
+    (record({"datetime": "2015-07-01T01:59:60.5+02:00"}), "ok"),
+    (record() + ',"end"] junk', "bad_json"),
+    (record() + ', "end"', "bad_json"),
+    (record().replace("12.34", "NaN"), "bad_json"),
     (None, "bad_json"),
     ("", "bad_json"),
     ("null", "bad_json"),
@@ -34,6 +41,12 @@ STATUSES = [
     (record().replace('"', "'"), "bad_json"),
     ("{}", "bad_id"),
     (record(id=None), "bad_id"),
+    (record(id={}), "bad_id"),
+    (record(collection=7), "bad_id"),
+    (record({"datetime": "2016-12-31T10:59:60Z"}), "bad_time"),
+    (record().replace("48.5", "1e999"), "bad_bbox"),
+    (record(assets={**ASSETS, "B08": {"href": False}}), "no_band"),
+    (record(assets={**ASSETS, "B08": {"href": {}}}), "no_band"),
     (record(collection="", bbox=None), "bad_id"),
     (record({"datetime": None}), "bad_time"),
     (record({"datetime": "2023-02-29T10:00:00Z"}), "bad_time"),
@@ -143,3 +156,14 @@ def test_grid_box_widens_outward_on_both_sides_of_zero(spark, data_dir):
     add_rows(data_dir, zones=[{"zone_id": 1, "center_x": -3, "center_y": 20, "half_width_m": 10}])
     box = catalog.zone_bbox_lonlat(spark, data_dir).first()
     assert box[5:] == (-20, 10, 10, 30, 6)
+
+
+def test_search_sees_only_the_winning_version_of_each_product(spark, data_dir):
+    revisions = [record({"eo:cloud_cover": 90}, id="P1"), record(id="P2"), record(id="new")]
+    scenes = [scene(no, "2024-01-05T10:00", cloud_cover=c) for no, c in enumerate([5.0, 5.0, 80.0])]
+    add_rows(data_dir, zones=[zone()], scenes=scenes, scene_items=items(revisions * 2))
+    assert keyed(catalog.current_catalog_search(spark, data_dir), "product_name", "scl_href") == {
+        "P0": "store/P0/SCL.tif",
+        "P2": "store/SCL.tif",
+        "new": "store/SCL.tif",
+    }

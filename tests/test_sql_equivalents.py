@@ -28,6 +28,7 @@ EQUIVALENTS = {
     catalog.zone_scene_coverage: catalog_sql.SCENE_COVERAGE,
     catalog.scene_item_ingest: catalog_sql.PARSED_ITEMS,
     catalog.scene_catalog_merge: catalog_sql.MERGED_CATALOGUE,
+    catalog.current_catalog_search: catalog_sql.SEARCHED_PRODUCTS,
     imagery.zone_pixel_load: imagery_sql.LOADED_PIXELS,
     imagery.solar_day_mosaic: imagery_sql.DAILY_MOSAIC,
     imagery.masked_ndvi: imagery_sql.PIXEL_NDVI,
