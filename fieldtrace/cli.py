@@ -23,6 +23,7 @@ from fieldtrace.plans import (
     season,
     series,
     steps,
+    stored_cube,
     streams,
 )
 from fieldtrace.session import build_session
@@ -33,6 +34,7 @@ TOPICS = (
     steps,
     catalog,
     imagery,
+    stored_cube,
     register,
     series,
     classes,
@@ -100,9 +102,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     name, n_shown, save_path = map(options.pop, ("command", "show", "save"))
-    if "settings" in options:
+    if assignments := options.pop("settings", None):
         try:
-            options["settings"] = with_assignments(DEFAULTS, options["settings"])
+            options["settings"] = with_assignments(DEFAULTS, assignments)
         except ValueError as problem:
             parser.error(str(problem))
 

@@ -1,18 +1,45 @@
-"""Parcel outlines held as `array<array<struct<x, y>>>`: a boundary ring, then its holes."""
+"""Parcel outlines held as `array<array<struct<x, y>>>`: a boundary ring, then its holes.
+
+A parcel of several parts has their rings one part after the other, and `part_starts` lists the ring
+at which each part begins. Where that column is null or absent, there is one part.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.common import clamp
 
 RINGS_TYPE = "array<array<struct<x: double, y: double>>>"
+PART_STARTS = "part_starts"
 MIN_RING_POINTS = 4
 
 
+def part_starts(parcels: DataFrame) -> Column:
+    """The number of each part's boundary ring."""
+    single = F.array(F.lit(0))
+    return F.coalesce(PART_STARTS, single) if PART_STARTS in parcels.columns else single
+
+
+def shape_columns(parcels: DataFrame) -> list[str]:
+    """The columns that together hold these parcels' outlines."""
+    return [name for name in ("rings", PART_STARTS) if name in parcels.columns]
+
+
+def parts(parcels: DataFrame) -> Column:
+    """The outline as a list of parts, each a boundary ring and its holes."""
+    starts = part_starts(parcels)
+
+    def part(start: Column, no: Column) -> Column:
+        end = F.coalesce(F.get(starts, no + 1), F.array_size("rings"))
+        return F.slice("rings", start + 1, end - start)
+
+    return F.transform(starts, part)
+
+
 def n_entries(items: Column) -> Column:
     """The length of a list, 0 for a null one."""
     return F.coalesce(F.array_size(items), F.lit(0))
@@ -61,11 +88,6 @@ def edges_cross(one: Column, other: Column) -> Column:
     return straddles(one, other) & straddles(other, one)
 
 
-def perimeter(rings: Column) -> Column:
-    """The length of all rings together."""
-    return _sum(F.transform(edges(rings), lambda e: F.hypot(e.x2 - e.x1, e.y2 - e.y1)))
-
-
 def signed_area(ring: Column) -> Column:
     """Square metres inside a ring, positive if it runs anticlockwise."""
     origin = ring[0].x
@@ -98,16 +120,16 @@ def area_within(rings: Column, xmin: Column, ymin: Column, xmax: Column, ymax: C
     return _less_holes(F.transform(rings, lambda ring: _sum_along(ring, box_west_of)))
 
 
-def _sum(values: Column) -> Column:
+def sum_of(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def _sum_along(ring: Column, term: Callable[[Column], Column]) -> Column:
-    return _sum(F.transform(ring_edges(ring), term))
+    return sum_of(F.transform(ring_edges(ring), term))
 
 
 def _less_holes(ring_areas: Column) -> Column:
     def counted(enclosed: Column, ring_no: Column) -> Column:
         return F.abs(enclosed) * F.when(ring_no == 0, 1).otherwise(-1)
 
-    return _sum(F.transform(ring_areas, counted))
+    return sum_of(F.transform(ring_areas, counted))

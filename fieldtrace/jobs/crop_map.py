@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtrace.functions.display import CORRECT_COLOR, ERROR_COLOR, label_or_code
 from fieldtrace.functions.grid import GRID_CRS
+from fieldtrace.functions.outlines import shape_columns
 from fieldtrace.jobs.signatures import OUTLINES, read_signatures
 from fieldtrace.jobs.training import learning_rows
 from fieldtrace.learning.features import all_features
@@ -58,7 +59,7 @@ def map_crops(workspace: Workspace, crop_codes: DataFrame, settings: Settings) -
             "true_color",
             "predicted_color",
             F.when(correct, CORRECT_COLOR).otherwise(ERROR_COLOR).alias("status_color"),
-            "rings",
+            *shape_columns(outlines),
         )
     )
     writes = [

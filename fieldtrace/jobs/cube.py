@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from fieldtrace.functions.grid import CELL_M, GRID_CRS
@@ -10,27 +13,65 @@ from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.pixels import select_pixels
 from fieldtrace.operators.regrid import regrid
 from fieldtrace.operators.scenes import require_scenes, search_scenes, usable_scenes
-from fieldtrace.settings import Settings
-from fieldtrace.sources.store import StoredTable, Workspace
+from fieldtrace.settings import IMAGERY_SETTINGS, Season, Settings
+from fieldtrace.sources.store import VERSION, StoredTable, Workspace
 
-CUBE, NATIVE_CUBE = "cube", "native_cube"
+CUBE, CUBE_ZONES, NATIVE_CUBE = "cube", "cube_zones", "native_cube"
 GRID_PROPERTIES = {"crs": GRID_CRS, "cell_m": CELL_M}
 BY_PERIOD, BY_LINE = ("period_start",), ("cell_y", "cell_x")
+BY_PLACE = ("zone_id", *BY_LINE)
+
+
+class Cube(NamedTuple):
+    """Stored composites, with the zones and the calendar that they were made for."""
+
+    rows: DataFrame
+    zones: DataFrame
+    season: Season
 
 
 def cube_table(workspace: Workspace) -> StoredTable:
-    """The cube's table: a folder per period, with each zone's cells together, line by line."""
-    order = ("zone_id", *BY_LINE)
-    return workspace.table(CUBE, keys=ZONE_PERIOD, partition_by=BY_PERIOD, sort_by=order)
+    """The cube's table: a folder per period, in which each file covers its own run of lines."""
+    return workspace.table(CUBE, keys=ZONE_PERIOD, partition_by=BY_PERIOD, sort_by=BY_PLACE)
 
 
-def read_cube(workspace: Workspace) -> DataFrame:
-    """The stored composites, after checking that they lie on the grid that parcels use."""
+def store_cube_frame(workspace: Workspace, zones: DataFrame, settings: Settings) -> dict:
+    """Store the zones, and return all that the next version of the cube must say of itself."""
+    table = workspace.table(CUBE_ZONES)
+    table.publish(zones.select("zone_id", "center_x", "center_y", "half_width_m"))
+    season = settings.season
+    return {
+        **GRID_PROPERTIES,
+        "season": [str(season.start), str(season.end), season.period_days],
+        "rules": settings.describe(IMAGERY_SETTINGS),
+        "zones_version": table.properties()[VERSION],
+    }
+
+
+def open_cube(workspace: Workspace, settings: Settings | None = None) -> Cube:
+    """The stored cube. It needs no settings, but any that are given must be those that made it."""
     table = cube_table(workspace)
-    stored = {name: table.properties().get(name) for name in GRID_PROPERTIES}
-    if stored != GRID_PROPERTIES:
-        raise ValueError(f"the cube at {table.path} has the grid {stored}, not {GRID_PROPERTIES}")
-    return table.read().where("n_days > 0")
+    stored = table.properties()
+    grid = {name: stored.get(name) for name in GRID_PROPERTIES}
+    if grid != GRID_PROPERTIES:
+        raise ValueError(f"the cube at {table.path} has the grid {grid}, not {GRID_PROPERTIES}")
+    if "season" not in stored:
+        raise ValueError(f"the cube at {table.path} does not state its calendar; build it again")
+    for name, given in (settings.describe(IMAGERY_SETTINGS) if settings else {}).items():
+        if given != (own := stored["rules"][name]):
+            raise ValueError(f"the cube at {table.path} was made with {name} {own}, not {given}")
+
+    start, end, period_days = stored["season"]
+    return Cube(
+        table.read().where("n_days > 0"),
+        workspace.table(CUBE_ZONES).read_versions(stored["zones_version"]),
+        Season(date.fromisoformat(start), date.fromisoformat(end), period_days),
+    )
+
+
+def read_cube(workspace: Workspace) -> DataFrame:
+    """Just the composites of the stored cube."""
+    return open_cube(workspace).rows
 
 
 def build_cube(
@@ -42,8 +83,8 @@ def build_cube(
     """
     require_scenes(search_scenes(zones, scenes, settings), settings)
     composites = median_composites(select_pixels(pixels, zones, scenes, settings), settings)
-    cube = cube_table(workspace).publish(composites, **GRID_PROPERTIES)
-    workspace.report("valid_fraction", valid_fractions(cube, zones, settings))
+    cube = cube_table(workspace).publish(composites, **store_cube_frame(workspace, zones, settings))
+    workspace.report("valid_fraction", valid_fractions(cube, zones, settings.season))
     return cube
 
 

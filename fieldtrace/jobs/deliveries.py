@@ -4,53 +4,109 @@ A median cannot be updated from its old value, and a late row can even remove on
 matter are kept in an arrival log, filed by period, and each delivery recomputes just the slices it
 touches. An index of the slices in each delivery tells which parts of the log that takes. Nothing is
 held in memory between deliveries, and no row is ever too late.
+
+Nor is a row too early: one whose scene or zone is not yet listed waits, and joins the first
+delivery after it is.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.functions import periods, radiometry
-from fieldtrace.jobs.cube import BY_PERIOD, GRID_PROPERTIES, cube_table, read_cube
+from fieldtrace.jobs.cube import BY_PERIOD, GRID_PROPERTIES, cube_table, read_cube, store_cube_frame
 from fieldtrace.operators.composites import median_composites
 from fieldtrace.operators.lookup import Lookup
-from fieldtrace.operators.ownership import with_owner
+from fieldtrace.operators.ownership import in_zones_of, with_owner
 from fieldtrace.operators.pixels import BANDS, PIXEL_KEY, PixelSelector, without_copies
+from fieldtrace.session import checkpoint
 from fieldtrace.settings import IMAGERY_SETTINGS, Settings
 from fieldtrace.sources.store import StoredTable, Workspace
 
 PARCEL_READINGS = "parcel_readings"
+ZONE_SCENE = ("zone_id", "scene_id")
+
+# Gives the zones and the scenes as they are now; it is asked anew for every delivery.
+Catalogue = Callable[[], tuple[DataFrame, DataFrame]]
+
+
+class WaitingRoom:
+    """The delivered rows whose zone or scene was unknown, and the deliveries that took them up."""
+
+    def __init__(self, result: StoredTable):
+        self.result = result
+        self.rows, self.pairs, self.claims = (
+            StoredTable(result.spark, f"{result.path}_waiting_{name}")
+            for name in ("rows", "pairs", "claims")
+        )
+
+    def park(self, pixels: DataFrame, zones: DataFrame, scenes: DataFrame, name: str) -> None:
+        pairs = checkpoint(pixels.select(*ZONE_SCENE).distinct())
+        unknown = checkpoint(pairs.subtract(_listed(pairs, zones, scenes).select(*ZONE_SCENE)))
+        if not unknown.isEmpty():
+            self.pairs.upsert(unknown.withColumn("delivery", F.lit(name)), name)
+        if self.pairs.has_batch(name):
+            parked = Lookup(self.pairs.read_batches(name).drop("delivery"), *ZONE_SCENE)
+            self.rows.upsert(without_copies(parked.join(pixels, "left_semi")), name)
+
+    def ready(self, zones: DataFrame, scenes: DataFrame) -> DataFrame | None:
+        """The pairs that are listed by now and that no finished delivery has taken, if any."""
+        if not self.rows.exists():
+            return None
+        pairs = self.pairs.read_batches(*self.rows.batches())
+        if finished := self.claims.batches() & self.result.batches():
+            pairs = pairs.subtract(self.claims.read_batches(*finished).select(pairs.columns))
+        pairs = checkpoint(_listed(pairs, zones, scenes))
+        return None if pairs.isEmpty() else pairs
+
+    def claim(self, zones: DataFrame, scenes: DataFrame, name: str) -> DataFrame | None:
+        """The rows that the delivery `name` takes up; on a resumed run, the same as before."""
+        if (ready := self.ready(zones, scenes)) is not None:
+            self.claims.upsert(ready, name)
+        if not self.claims.has_batch(name):
+            return None
+        claimed = self.claims.read_batches(name)
+        (deliveries,) = claimed.agg(F.collect_set("delivery")).first()
+        pairs = Lookup(claimed.select(*ZONE_SCENE), *ZONE_SCENE)
+        return pairs.join(self.rows.read_batches(*deliveries), "left_semi")
+
+
+def _listed(pairs: DataFrame, zones: DataFrame, scenes: DataFrame) -> DataFrame:
+    return pairs.join(zones, "zone_id", "left_semi").join(scenes, "scene_id", "left_semi")
 
 
 class Upkeep(ABC):
     """A stored result whose slices, named by its keys, are revised by deliveries of pixels."""
 
-    def __init__(
-        self, result: StoredTable, zones: DataFrame, scenes: DataFrame, settings: Settings
-    ):
-        self.result, self.settings = result, settings
+    def __init__(self, result: StoredTable, catalogue: Catalogue, settings: Settings):
+        self.result, self.catalogue, self.settings = result, catalogue, settings
         self.rules = settings.describe(IMAGERY_SETTINGS)
         if result.exists() and result.properties().get("delivery_rules") != self.rules:
             raise ValueError(
                 f"{result.path} was not made by deliveries with these settings, so the arrival log "
                 "does not hold the rows behind it; use another workspace"
             )
-        self.selector = PixelSelector(zones, scenes, settings, reused=True)
         self.log = StoredTable(result.spark, f"{result.path}_arrivals", partition_by=BY_PERIOD)
         self.index = StoredTable(result.spark, f"{result.path}_arrival_index")
+        self.waiting = WaitingRoom(result)
 
     @abstractmethod
     def worth_keeping(self, selected: DataFrame) -> DataFrame:
         """What the log needs of the selected pixels, with their `period_start`."""
 
     @abstractmethod
-    def summarise(self, logged: DataFrame) -> DataFrame:
+    def summarise(self, logged: DataFrame, selector: PixelSelector) -> DataFrame:
         """Whole slices of the result, from all the logged rows of those slices."""
 
+    def describe(self, zones: DataFrame) -> dict:
+        """What a new version of the result says of itself."""
+        return GRID_PROPERTIES
+
     def deliver(self, pixels: DataFrame, name: str | int) -> None:
         """Log a delivery, then replace the slices that it touches.
 
@@ -60,9 +116,18 @@ class Upkeep(ABC):
         name, keys = str(name), self.result.keys
         if self.result.has_batch(name):
             return
-        start = periods.period_start(F.col("solar_day"), self.settings.season)
-        selected = self.selector.select(pixels).withColumn("period_start", start)
-        self.log.upsert(without_copies(self.worth_keeping(selected)), name)
+        zones, scenes = self.catalogue()
+        selector = PixelSelector(zones, scenes, self.settings, reused=True)
+        if not self.log.has_batch(name):
+            pixels = pixels.select(*PIXEL_KEY, *BANDS)
+            if self.settings.zone_ids:
+                pixels = pixels.where(F.col("zone_id").isin(*self.settings.zone_ids))
+            self.waiting.park(pixels, zones, scenes, name)
+            if (claimed := self.waiting.claim(zones, scenes, name)) is not None:
+                pixels = pixels.unionByName(claimed)
+            start = periods.period_start(F.col("solar_day"), self.settings.season)
+            selected = selector.select(pixels).withColumn("period_start", start)
+            self.log.upsert(without_copies(self.worth_keeping(selected)), name)
         slices = self.log.read_batches(name).select(*dict.fromkeys([*keys, "period_start"]))
         self.index.upsert(slices.distinct().withColumn("delivery", F.lit(name)), name)
 
@@ -70,27 +135,34 @@ class Upkeep(ABC):
         related = touched.join(self.index.read(), "left_semi")
         names, starts = related.agg(*map(F.collect_set, ("delivery", "period_start"))).first()
         logged = self.log.read_batches(name, *names).where(F.col("period_start").isin(starts))
-        revised = self.summarise(touched.join(logged, "left_semi"))
-        self.result.upsert(revised, name, delivery_rules=self.rules, **GRID_PROPERTIES)
+        revised = self.summarise(touched.join(logged, "left_semi"), selector)
+        self.result.upsert(revised, name, delivery_rules=self.rules, **self.describe(zones))
+
+    def catch_up(self) -> None:
+        """Take up the waiting rows that are listed by now, without waiting for new pixels."""
+        while self.waiting.ready(*self.catalogue()) is not None:
+            self.deliver(self.waiting.rows.read().limit(0), f"waiting/{len(self.result.batches())}")
 
 
 class CubeUpkeep(Upkeep):
     """Keeps the workspace's cube equal to the cube of all pixels delivered so far."""
 
-    def __init__(
-        self, workspace: Workspace, zones: DataFrame, scenes: DataFrame, settings: Settings
-    ):
-        super().__init__(cube_table(workspace), zones, scenes, settings)
+    def __init__(self, workspace: Workspace, catalogue: Catalogue, settings: Settings):
+        super().__init__(cube_table(workspace), catalogue, settings)
+        self.workspace = workspace
+
+    def describe(self, zones: DataFrame) -> dict:
+        return store_cube_frame(self.workspace, zones, self.settings)
 
     def worth_keeping(self, selected: DataFrame) -> DataFrame:
         in_season = periods.in_some_period(F.col("solar_day"), self.settings.season)
         measured = selected.where(radiometry.holds_data() & in_season)
         return measured.select(*PIXEL_KEY, *BANDS, "period_start")
 
-    def summarise(self, logged: DataFrame) -> DataFrame:
+    def summarise(self, logged: DataFrame, selector: PixelSelector) -> DataFrame:
         # Precedence is looked up anew, as the catalogue may have grown. Overcast cells are stored
         # too, so that a slice which lost its last value still has rows to replace the old ones.
-        dated = self.selector.scenes.join(logged)
+        dated = selector.scenes.join(logged)
         return median_composites(dated, self.settings, keep_overcast=True)
 
 
@@ -98,24 +170,21 @@ class ReadingsUpkeep(Upkeep):
     """Keeps each parcel's mean NDVI per scene current, given the owner of each cell."""
 
     def __init__(
-        self,
-        workspace: Workspace,
-        zones: DataFrame,
-        scenes: DataFrame,
-        owners: DataFrame,
-        settings: Settings,
+        self, workspace: Workspace, catalogue: Catalogue, owners: DataFrame, settings: Settings
     ):
-        readings = workspace.table(PARCEL_READINGS, keys=["zone_id", "scene_id"])
-        super().__init__(readings, zones, scenes, settings)
+        super().__init__(workspace.table(PARCEL_READINGS, keys=ZONE_SCENE), catalogue, settings)
         self.owners = owners
 
     def worth_keeping(self, selected: DataFrame) -> DataFrame:
         ndvi = radiometry.masked_ndvi(self.settings).alias("ndvi")
         return selected.select(*PIXEL_KEY, "solar_day", ndvi, "period_start")
 
-    def summarise(self, logged: DataFrame) -> DataFrame:
+    def summarise(self, logged: DataFrame, selector: PixelSelector) -> DataFrame:
+        # Owners are stored in zone order, so the range skips files and the zones thin the rest.
+        first, last = logged.agg(F.min("zone_id"), F.max("zone_id")).first()
+        owners = in_zones_of(logged, self.owners.where(F.col("zone_id").between(first, last)))
         return (
-            with_owner(without_copies(logged), self.owners)
+            with_owner(without_copies(logged), owners)
             .groupBy("zone_id", "id_parcel", "scene_id", "solar_day")
             .agg(
                 F.count("*").alias("n_cells"),
@@ -132,7 +201,7 @@ def deliver_by_quarter(
 
     A delivery's name holds its row count, so a quarter that has grown since is applied again.
     """
-    upkeep, loaded = CubeUpkeep(workspace, zones, scenes, settings), F.col("loaded_ts")
+    upkeep, loaded = CubeUpkeep(workspace, lambda: (zones, scenes), settings), F.col("loaded_ts")
     day = loaded.cast("date")
     quarters = pixels.groupBy(F.year(day), F.quarter(day)).count().collect()
     for year, quarter, n_rows in sorted(quarters):
@@ -142,4 +211,5 @@ def deliver_by_quarter(
         upkeep.deliver(rows, f"{year}-Q{quarter}/{n_rows}")
     if not quarters:
         upkeep.deliver(pixels, "nothing")
+    upkeep.catch_up()
     return read_cube(workspace)

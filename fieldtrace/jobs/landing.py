@@ -2,34 +2,79 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.grid import GRID_CRS, square_index
+from fieldtrace.functions.outlines import PART_STARTS, part_starts
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.register import BOUNDS, with_bounds
-from fieldtrace.operators.zones import zone_bounds
+from fieldtrace.operators.zones import ZoneMask, zone_bounds
+from fieldtrace.session import checkpoint, scratch_table
 from fieldtrace.sources import geopackage
-from fieldtrace.sources.store import Workspace
+from fieldtrace.sources.store import LOGGED_ROWS, Workspace
 from fieldtrace.sources.tables import require_columns
 
+log = logging.getLogger(__name__)
+
 REGISTER, CROP_CODES, UNPACKED = "register", "crop_codes", "unpacked_layers"
 REGISTER_COLUMNS = ("id_parcel", "fid", "code_cultu", "surf_parc", "rings")
 STRIP_M = 10_000
+BAD_IDS = "quarantine/parcel_ids"
+# A position has the archive's number above this many bits of feature id.
+FID_BITS = 44
+
+
+class FaultyArchiveError(RuntimeError):
+    """An archive gives no parcels, so the register would have a hole."""
 
 
 def read_regional_archives(
-    workspace: Workspace, folder: str, layer: str = geopackage.LAYER
+    workspace: Workspace,
+    folder: str,
+    layer: str = geopackage.LAYER,
+    near: ZoneMask | None = None,
+    skip_faulty: bool = False,
 ) -> DataFrame:
-    """The parcels of all zip archives below `folder`; each must hold the file `<layer>.gpkg`."""
+    """The parcels of all zip archives below `folder`, each of which holds a `<layer>.gpkg`.
+
+    Rows name their `archive`, and `position` orders them by its path, then by `fid`. With `near`,
+    parcels far from all zones are not even decoded. Features without a numeric id are quarantined.
+    Faulty archives and ignored files are reported; the former fail the job unless `skip_faulty`.
+    """
     archives = geopackage.list_files(workspace.spark, folder, "*.zip")
     if archives.isEmpty():
         raise FileNotFoundError(f"{folder} holds no zip archive")
     unpacked = workspace.export(
         UNPACKED, lambda target: geopackage.unpack_archives(archives, target, f"{layer}.gpkg")
     )
-    return geopackage.read_parcels(unpacked, layer)
+    layers = scratch_table(geopackage.find_layers(unpacked, layer))
+    remarks = layers.where("problem is not null or size(ignored) > 0")
+    remarks = workspace.report("archives", remarks.select("archive", "problem", "ignored"))
+    for archive, problem, ignored in remarks.orderBy(F.desc("problem")).take(LOGGED_ROWS):
+        if problem and not skip_faulty:
+            raise FaultyArchiveError(f"{archive} {problem}")
+        log.warning("%s %s", archive, problem or f"also holds {ignored}, which is ignored")
+
+    features = scratch_table(geopackage.read_features(layers, layer, near and near.may_meet))
+    archive_no = F.row_number().over(Window.orderBy("archive")).cast("long").alias("archive_no")
+    sources = Lookup(checkpoint(layers.select("path", "archive", archive_no)), "path")
+    position = F.shiftleft("archive_no", FID_BITS) + F.col("fid")
+    features = sources.join(features).withColumn("position", position).drop("path", "archive_no")
+    n_nameless = workspace.table(BAD_IDS).publish(features.where("id_parcel is null")).count()
+    if n_nameless:
+        log.warning("%d features have no numeric id, and are in %s", n_nameless, BAD_IDS)
+    return features.where("id_parcel is not null").drop("id_text")
+
+
+def as_register(features: DataFrame) -> DataFrame:
+    """Each parcel of `read_regional_archives` once: its last row, with the position as `fid`."""
+    from_last = F.row_number().over(Window.partitionBy("id_parcel").orderBy(F.desc("position")))
+    last = features.withColumn("from_last", from_last).where("from_last = 1")
+    return last.withColumn("fid", F.col("position")).select(*REGISTER_COLUMNS, PART_STARTS)
 
 
 def land_register(workspace: Workspace, read_source: Callable[[], DataFrame]) -> DataFrame:
@@ -43,7 +88,8 @@ def land_register(workspace: Workspace, read_source: Callable[[], DataFrame]) ->
         parcels = read_source()
         require_columns(parcels, REGISTER_COLUMNS, "the parcel source")
         order = (square_index(F.col("ymin"), STRIP_M), F.col("xmin"), F.col("id_parcel"))
-        bounded = with_bounds(parcels.select(*REGISTER_COLUMNS))
+        starts = part_starts(parcels).alias(PART_STARTS)
+        bounded = with_bounds(parcels.select(*REGISTER_COLUMNS, starts))
         return bounded.repartitionByRange(*order).sortWithinPartitions(*order)
 
     return workspace.table(REGISTER).publish_once(by_area, crs=GRID_CRS)

@@ -8,38 +8,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.projection import Position
-from fieldtrace.operators.catalog import BAND_PATHS, accepted_items, latest_items, parse_items
+from fieldtrace.jobs.catalog import current_scenes, search_and_report
+from fieldtrace.jobs.cube import build_cube
+from fieldtrace.operators.catalog import BAND_PATHS
 from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.regrid import PIXEL_M, regrid
-from fieldtrace.operators.scenes import search_scenes
 from fieldtrace.operators.zones import GRID_BOX, zone_grids
-from fieldtrace.session import checkpoint, scratch_table
+from fieldtrace.session import scratch_table
 from fieldtrace.settings import Settings
-from fieldtrace.sources.geotiff import WINDOW, read_chips
+from fieldtrace.sources.geotiff import WINDOW, inspect_rasters, read_chips
+from fieldtrace.sources.store import Workspace
 
 
-def scenes_of_items(items: DataFrame, folder: str) -> DataFrame:
-    """The latest sound record of each product as a scene with the paths of its band files.
+def build_cube_from_files(
+    workspace: Workspace, zones: DataFrame, folder: str, settings: Settings
+) -> DataFrame:
+    """Replace the stored cube by that of the stored catalogue's GeoTIFF files, and return it.
 
-    A path that is not absolute is taken to start in `folder`.
+    An href that is not absolute starts in `folder`. A product with an absent or damaged band file
+    is skipped, and reported with the reason.
     """
 
     def absolute(path: Column) -> Column:
         is_absolute = path.rlike("^(/|[a-z0-9]+:)")
         return F.when(is_absolute, path).otherwise(F.concat(F.lit(f"{folder}/"), path))
 
-    accepted = accepted_items(parse_items(items))
-    scenes = latest_items(accepted.withColumn("n_items", F.lit(1)))
-    paths = {name: absolute(F.col(name)) for name in BAND_PATHS}
-    return checkpoint(scenes.withColumnRenamed("item_id", "scene_id").withColumns(paths))
+    scenes = current_scenes(workspace, settings)
+    found = search_and_report(workspace, zones, scenes, settings).select("zone_id", "scene_id")
+    needed = scenes.join(found.select("scene_id").distinct(), "scene_id", "left_semi")
+    paths = (absolute(F.col(name)).alias(name) for name in BAND_PATHS)
+    rasters = scratch_table(inspect_rasters(needed.select("scene_id", "product_name", *paths)))
+    is_sound = F.col("problem").isNull()
+    workspace.report("skipped_products", rasters.where(~is_sound).select("product_name", "problem"))
 
+    sound = Lookup(rasters.where(is_sound).drop("product_name"), "scene_id")
+    windows = _with_window(sound.join(found).join(zone_grids(zones), "zone_id"))
+    chips = scratch_table(read_chips(windows, trim=True))
+    pixels = regrid(chips, scene=["zone_id", "scene_id"])
+    return build_cube(workspace, zones, scenes, pixels, settings)
 
-def pixels_from_files(zones: DataFrame, scenes: DataFrame, settings: Settings) -> DataFrame:
-    """The bands of each zone's usable scenes on the 10 m grid, a little beyond the zone's box.
 
-    Only the window around a zone is read from a scene's GeoTIFF files, unless the scene's `epsg` is
-    unknown.
-    """
+def _with_window(requests: DataFrame) -> DataFrame:
+    """Replace a zone's `GRID_BOX` by the `WINDOW` around it in the metres of the file's `epsg`."""
     xmin, ymin, xmax, ymax = GRID_BOX.columns()
     corners = F.array(
         *(F.struct(x.alias("x"), y.alias("y")) for x, y in product((xmin, xmax), (ymin, ymax)))
@@ -53,12 +63,6 @@ def pixels_from_files(zones: DataFrame, scenes: DataFrame, settings: Settings) -
         F.max(easting + margin),
         F.max(northing + margin),
     )
-    found = search_scenes(zones, scenes, settings).join(zone_grids(zones), "zone_id")
-    windows = (
-        Lookup(scenes.select("scene_id", "epsg", *BAND_PATHS), "scene_id")
-        .join(found)
-        .select("*", F.inline(corners))
-        .groupBy("zone_id", "scene_id", *BAND_PATHS)
-        .agg(*(bound.alias(name) for bound, name in zip(bounds, WINDOW)))
-    )
-    return regrid(scratch_table(read_chips(windows)), scene=["zone_id", "scene_id"])
+    kept = [name for name in requests.columns if name not in GRID_BOX]
+    by_request = requests.select("*", F.inline(corners)).groupBy(kept)
+    return by_request.agg(*(bound.alias(name) for bound, name in zip(bounds, WINDOW)))

@@ -13,7 +13,7 @@ from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.pixels import ZONE_CELL
 from fieldtrace.operators.zones import n_grid_cells, with_image_position, zone_grids
 from fieldtrace.session import checkpoint
-from fieldtrace.settings import Settings
+from fieldtrace.settings import Season, Settings
 
 ZONE_PERIOD = ("zone_id", "period_start")
 BAND_LEVELS = 2**16
@@ -73,26 +73,34 @@ def _packed_reading(settings: Settings) -> Column:
     return F.col("precedence") * BAND_LEVELS**2 + masked
 
 
-def valid_fractions(cube: DataFrame, zones: DataFrame, settings: Settings) -> DataFrame:
+def valid_fractions(cube: DataFrame, zones: DataFrame, season: Season) -> DataFrame:
     """For every zone and period, the share of the zone's whole grid that has a composite."""
     counts = cube.groupBy(*ZONE_PERIOD).agg(F.count("*").alias("n_valid"))
     return (
         zone_grids(zones)
-        .select("zone_id", periods.each_period(settings.season), n_grid_cells().alias("n_cells"))
+        .select("zone_id", periods.each_period(season), n_grid_cells().alias("n_cells"))
         .join(counts, list(ZONE_PERIOD), "left")
         .fillna(0, ["n_valid"])
         .withColumn("valid_fraction", F.col("n_valid") / F.col("n_cells"))
     )
 
 
-def nearest_composite(cube: DataFrame, zones: DataFrame, target: date) -> DataFrame:
-    """Each zone's image of the non-empty period that starts nearest to `target`."""
+def imaged_zones(cube: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zones in which the cube has any value."""
+    return zones.join(cube.select("zone_id").distinct(), "zone_id", "left_semi")
+
+
+def nearest_periods(cube: DataFrame, target: date) -> DataFrame:
+    """Each zone's non-empty period that starts nearest to `target`; the earlier one on a tie."""
     days_away = F.abs(F.datediff("period_start", F.lit(target)))
-    nearest = (
-        cube.select(*ZONE_PERIOD)
-        .distinct()
-        .groupBy("zone_id")
-        .agg(F.min_by("period_start", F.struct(days_away, "period_start")).alias("period_start"))
-    )
-    image = with_image_position(Lookup(checkpoint(nearest), *ZONE_PERIOD).join(cube), zones)
+    nearest = F.min_by("period_start", F.struct(days_away, "period_start")).alias("period_start")
+    return cube.select(*ZONE_PERIOD).distinct().groupBy("zone_id").agg(nearest)
+
+
+def nearest_composite(cube: DataFrame, zones: DataFrame, target: date) -> DataFrame:
+    """Each zone's image of its `nearest_periods`; a stored cube is read in those periods only."""
+    nearest = checkpoint(nearest_periods(cube, target))
+    (starts,) = nearest.agg(F.collect_set("period_start")).first()
+    cells = Lookup(nearest, *ZONE_PERIOD).join(cube.where(F.col("period_start").isin(starts)))
+    image = with_image_position(cells, zones)
     return image.select(*ZONE_CELL, "image_col", "image_row", "period_start", "ndvi")

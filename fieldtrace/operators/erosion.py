@@ -48,7 +48,7 @@ def erosion_candidates(parcels: DataFrame, zones: DataFrame, settings: Settings)
         .select(
             *ZONE_PARCEL,
             *DECLARATION,
-            "rings",
+            *outlines.shape_columns(parcels),
             *((bound + step).alias(name) for bound, step, name in limits),
         )
         .where((west <= east) & (south <= north))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fieldtrace.operators.classes import rank_classes
 from fieldtrace.operators.erosion import Cores
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.pixels import ZONE_CELL
 from fieldtrace.operators.register import ZONE_PARCEL
-from fieldtrace.session import spread
+from fieldtrace.session import checkpoint, n_tasks
 from fieldtrace.settings import Settings
 
 
@@ -37,13 +38,14 @@ def cell_owners(runs: DataFrame) -> DataFrame:
 
     The parcel that comes last in the source file (highest `fid`, then highest id) wins. Only runs
     are shuffled, after equal ones are merged; they become cells in the task that settles their row.
+    Each task has its own range of zones and rows.
     """
     merged = runs.groupBy("zone_id", "cell_y", "first_x", "last_x").agg(
         F.max(F.struct("fid", "id_parcel")).alias("claimant"), F.count("*").alias("n_claims")
     )
-    in_file_order = Window.partitionBy("cell_y", "zone_id").orderBy("claimant")
+    in_file_order = Window.partitionBy("zone_id", "cell_y").orderBy("claimant")
     return (
-        spread(merged, "cell_y", "zone_id")
+        merged.repartitionByRange(n_tasks(runs.sparkSession), "zone_id", "cell_y")
         .withColumn("priority", F.row_number().over(in_file_order))
         .withColumn("cell_x", F.explode(F.sequence("first_x", "last_x")))
         .groupBy(*ZONE_CELL)
@@ -72,6 +74,11 @@ def parcels_owning_nothing(cores: Cores, owners: DataFrame) -> DataFrame:
     )
 
 
+def in_zones_of(cells: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` of the zones that `cells` has, which are often few of all."""
+    return Lookup(checkpoint(cells.select("zone_id").distinct()), "zone_id").join(rows, "left_semi")
+
+
 def with_owner(cells: DataFrame, owners: DataFrame) -> DataFrame:
     """The rows of owned cells, each with its `id_parcel`."""
     # Owners compress so well that their file size would tempt Spark to broadcast them.

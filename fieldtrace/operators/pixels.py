@@ -30,7 +30,7 @@ class PixelSelector:
     """Keeps the pixels of each zone's searched scenes that lie inside the zone's grid box.
 
     The search rule is checked against zones and scenes separately, since each table is far smaller
-    than the list of their pairs. `reused` computes both once, for a selector of many deliveries.
+    than the list of their pairs. `reused` computes both once, for a selector that joins often.
     """
 
     def __init__(
@@ -41,13 +41,16 @@ class PixelSelector:
         self.scenes = Lookup(checkpoint(usable) if reused else usable, "scene_id")
 
     def select(self, pixels: DataFrame) -> DataFrame:
-        """The kept rows, copies included, with their scene's `solar_day` and `precedence`."""
+        """The kept rows, perhaps with copies, with their scene's `solar_day` and `precedence`."""
         xmin, ymin, xmax, ymax = GRID_BOX.columns()
         is_kept = (
             FOOTPRINT.meets(SEARCH_BOX)
             & cell_centre(F.col("cell_x")).between(xmin, xmax)
             & cell_centre(F.col("cell_y")).between(ymin, ymax)
         )
+        if not (self.zones.is_small and self.scenes.is_small):
+            # The joins will shuffle, so floods of copies collapse first.
+            pixels = without_copies(pixels.select(*PIXEL_KEY, *BANDS))
         located = self.zones.join(self.scenes.join(pixels))
         return located.where(is_kept).select(*PIXEL_KEY, "solar_day", "precedence", *BANDS)
 

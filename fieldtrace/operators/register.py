@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ JOIN_SQUARE_M = 2000.0
 MIN_SHARED_SQUARE_M = 0.01
 # Outlines of up to this many points are searched for crossings within their own row.
 SMALL_OUTLINE_POINTS = 40
+# This share of a large outline's coordinates may stray to each side without coarsening its squares.
+STRAY_SHARE = 0.05
 
 
 def with_bounds(parcels: DataFrame) -> DataFrame:
@@ -61,11 +65,16 @@ def is_crop(settings: Settings) -> Column:
     return bears_crop & (F.col("surf_parc") >= settings.min_area_ha)
 
 
-def parcels_near_zones(parcels: DataFrame, zones: DataFrame, settings: Settings) -> DataFrame:
-    """One row per zone and parcel whose bounds meet the zone's box widened by the scan margin."""
+def parcels_around(parcels: DataFrame, zones: DataFrame, settings: Settings) -> DataFrame:
+    """Parcels with `zone_id` and `GRID_BOX` of every zone that is within the scan margin."""
     padded = zip(zone_bounds(settings.scan_margin_m), PADDED_BOX)
     areas = zones.select("zone_id", *grid_box(), *(bound.alias(name) for bound, name in padded))
-    near = box_join(with_bounds(parcels), BOUNDS, areas, PADDED_BOX, JOIN_SQUARE_M)
+    return box_join(with_bounds(parcels), BOUNDS, areas, PADDED_BOX, JOIN_SQUARE_M)
+
+
+def parcels_near_zones(parcels: DataFrame, zones: DataFrame, settings: Settings) -> DataFrame:
+    """One row per zone and parcel whose bounds meet the zone's box widened by the scan margin."""
+    near = parcels_around(parcels, zones, settings)
     inside = BOUNDS.lies_within(GRID_BOX).alias("wholly_inside")
     return near.select(*ZONE_PARCEL, "code_cultu", "surf_parc", inside)
 
@@ -75,16 +84,16 @@ def parcels_on_grids(parcels: DataFrame, zones: DataFrame) -> DataFrame:
     return box_join(with_bounds(parcels), BOUNDS, zone_grids(zones), GRID_BOX, JOIN_SQUARE_M)
 
 
-def with_outline_status(parcels: DataFrame) -> DataFrame:
-    """Add `status`: 'missing', 'malformed', 'crossing' or 'ok'.
+def with_outline_status(parcels: DataFrame, key: str = "id_parcel") -> DataFrame:
+    """Add `status`: 'missing', 'malformed', 'crossing' or 'ok'. A `key` stands for one outline.
 
     Nearly all outlines are small and are judged where they are read. Only the large ones are
     shuffled, edge by edge.
     """
     rings = F.col("rings")
     is_small = outlines.n_entries(F.flatten(rings)) <= SMALL_OUTLINE_POINTS
-    large = scratch_table(parcels.where(~is_small).select("id_parcel", "rings"))
-    crossing = Lookup(checkpoint(_self_crossing(large)), "id_parcel")
+    large = scratch_table(parcels.where(~is_small).select(key, "rings").dropDuplicates([key]))
+    crossing = Lookup(checkpoint(_self_crossing(large, key)), key)
     status = (
         F.when(outlines.n_entries(rings) == 0, "missing")
         .when(F.col("edges").isNull(), "malformed")
@@ -101,7 +110,7 @@ def with_outline_status(parcels: DataFrame) -> DataFrame:
 
 def geometry_report(parcels: DataFrame) -> DataFrame:
     """Add `status` and, for sound outlines, `drawn_ha` and declared over drawn area."""
-    drawn_ha = F.when(F.col("status") == "ok", outlines.area(F.col("rings")) / SQUARE_M_PER_HA)
+    drawn_ha = F.when(F.col("status") == "ok", _area(parcels) / SQUARE_M_PER_HA)
     ratio = F.when(F.col("drawn_ha") > 0, F.col("surf_parc") / F.col("drawn_ha"))
     checked = with_outline_status(parcels)
     return checked.withColumn("drawn_ha", drawn_ha).withColumn("declared_ratio", ratio)
@@ -109,23 +118,46 @@ def geometry_report(parcels: DataFrame) -> DataFrame:
 
 def clip_to_zones(parcels: DataFrame, zones: DataFrame) -> DataFrame:
     """The hectares, and the share, of each soundly drawn parcel inside each zone's grid box."""
-    rings, whole, shared = F.col("rings"), F.col("whole"), F.col("shared")
-    cut = outlines.area_within(rings, *BOUNDS.shared_with(GRID_BOX))
-    sound = with_outline_status(parcels).where(F.col("status") == "ok")
+    shared = outlines.sum_of(F.col("areas_inside"))
     return (
-        parcels_on_grids(sound, zones)
-        .withColumn("whole", outlines.area(rings))
-        .transform(computed_once, shared=F.when(BOUNDS.lies_within(GRID_BOX), whole).otherwise(cut))
+        _with_areas_inside(parcels_on_grids(parcels, zones), "id_parcel")
         .where(shared > MIN_SHARED_SQUARE_M)
         .select(
             *ZONE_PARCEL,
             "surf_parc",
             (shared / SQUARE_M_PER_HA).alias("clipped_ha"),
-            F.try_divide(shared, whole).alias("inside_share"),
+            F.try_divide(shared, _area(parcels)).alias("inside_share"),
         )
     )
 
 
+def clip_parts(placed: DataFrame, key: str) -> DataFrame:
+    """Add to parcels with a `GRID_BOX` their `n_parts_inside` it and the `clipped_ha`.
+
+    Both are null unless the outline is soundly drawn.
+    """
+    areas = F.col("areas_inside")
+    shared = outlines.sum_of(areas)
+    measures = {
+        "n_parts_inside": F.array_size(F.filter(areas, lambda area: area > MIN_SHARED_SQUARE_M)),
+        "clipped_ha": F.when(shared <= MIN_SHARED_SQUARE_M, 0).otherwise(shared / SQUARE_M_PER_HA),
+    }
+    return _with_areas_inside(placed, key).withColumns(measures).drop("areas_inside")
+
+
+def _area(parcels: DataFrame) -> Column:
+    return outlines.sum_of(F.transform(outlines.parts(parcels), outlines.area))
+
+
+def _with_areas_inside(placed: DataFrame, key: str) -> DataFrame:
+    def inside(part: Column) -> Column:
+        cut = outlines.area_within(part, *BOUNDS.shared_with(GRID_BOX))
+        return F.when(BOUNDS.lies_within(GRID_BOX), outlines.area(part)).otherwise(cut)
+
+    areas = F.when(F.col("status") == "ok", F.transform(outlines.parts(placed), inside))
+    return computed_once(with_outline_status(placed, key), areas_inside=areas)
+
+
 def _any_two_cross(edges: Column) -> Column:
     def crosses_a_later_one(edge: Column, no: Column) -> Column:
         later = F.slice(edges, no + 2, SMALL_OUTLINE_POINTS)
@@ -134,47 +166,67 @@ def _any_two_cross(edges: Column) -> Column:
     return F.array_contains(F.transform(edges, crosses_a_later_one), True)
 
 
-def _self_crossing(parcels: DataFrame) -> DataFrame:
-    """`id_parcel` and a true `crosses` for the well-formed outlines that cross themselves.
+def _self_crossing(parcels: DataFrame, key: str) -> DataFrame:
+    """`key` and a true `crosses` for the well-formed outlines that cross themselves."""
+    listed = checkpoint(edges_by_square(parcels, key)).hint("merge")
+    others = listed.withColumnsRenamed({"edge_no": "other_no", "edge": "other"})
+    crosses = outlines.edges_cross(F.col("edge"), F.col("other"))
+    return (
+        listed.join(others, [key, "column", "row"])
+        .where((F.col("edge_no") < F.col("other_no")) & crosses)
+        .select(key, F.lit(True).alias("crosses"))
+        .distinct()
+    )
+
 
-    A parcel's bounds are cut into squares, at least four per point and no wider than two average
-    edges. Only edges that pass through the same square are compared.
+def edges_by_square(parcels: DataFrame, key: str = "id_parcel") -> DataFrame:
+    """Each `edge` of each well-formed outline, under every `column` and `row` that it passes.
+
+    The squares cover the bulk of the outline and are about two typical edges wide. The outermost
+    ones have no outer limit, so a stray point changes neither their size nor their number.
     """
-    edge, side, column = F.col("edge"), F.col("side"), F.col("column")
-    xmin, ymin, xmax, ymax = BOUNDS.columns()
+    rings, edge, side, column = map(F.col, ("rings", "edge", "side", "column"))
     west, east = F.least(edge.x1, edge.x2), F.greatest(edge.x1, edge.x2)
 
-    def height_at(x: Column, if_upright: Column) -> Column:
-        slope = F.try_divide(edge.y2 - edge.y1, edge.x2 - edge.x1)
-        return F.coalesce(edge.y1 + (clamp(x, west, east) - edge.x1) * slope, if_upright)
+    def quantile(values: Column, share: float) -> Column:
+        return F.get(F.array_sort(values), F.round((F.size(values) - 1) * share).cast("int"))
+
+    lengths = F.transform(outlines.edges(rings), lambda e: F.hypot(e.x2 - e.x1, e.y2 - e.y1))
+    bulk = {
+        f"{axis}_{end}": quantile(F.array_distinct(F.flatten(rings)[axis]), share)
+        for axis in "xy"
+        for end, share in (("low", STRAY_SHARE), ("high", 1 - STRAY_SHARE))
+    }
+    reach = F.greatest(F.col("x_high") - F.col("x_low"), F.col("y_high") - F.col("y_low"))
+    n_points = F.size(F.flatten(rings))
+    typical_edge = quantile(F.array_remove(lengths, 0.0), 0.5)
+    wanted_side = F.least(reach / F.sqrt(n_points) / 2, 2 * typical_edge)
+    origin_x, origin_y = (F.col(low) - reach / 2 for low in ("x_low", "y_low"))
+    last = F.ceil(2 * reach / side)
 
     def squares(low: Column, high: Column, origin: Column) -> Column:
         # The slack keeps an edge that grazes a border in both squares despite rounding.
         slack = 1e-3
-        first, last = (low - origin) / side - slack, (high - origin) / side + slack
-        return each_between(F.floor(first), F.floor(last))
-
-    by_extent = F.greatest(xmax - xmin, ymax - ymin) / F.sqrt("n_points") / 2
-    by_edges = 2 * outlines.perimeter(F.col("rings")) / F.col("n_points")
-    enter = height_at(xmin + column * side, edge.y1)
-    leave = height_at(xmin + (column + 1) * side, edge.y2)
-    keys = ["id_parcel", "column", "row"]
-    listed = (
-        with_bounds(spread(parcels, "id_parcel").where(outlines.is_well_formed(F.col("rings"))))
-        .transform(computed_once, side=F.least(by_extent, by_edges))
+        ends = (low - origin) / side - slack, (high - origin) / side + slack
+        return each_between(*(F.floor(clamp(end, 0, last)) for end in ends))
+
+    def height_at(border: Column, if_upright: Column) -> Column:
+        inner = origin_x + border * side
+        x = F.when(border == 0, -math.inf).when(border > last, math.inf).otherwise(inner)
+        slope = F.try_divide(edge.y2 - edge.y1, edge.x2 - edge.x1)
+        return F.coalesce(edge.y1 + (clamp(x, west, east) - edge.x1) * slope, if_upright)
+
+    enter, leave = height_at(column, edge.y1), height_at(column + 1, edge.y2)
+    return (
+        spread(parcels, key)
+        .where(outlines.is_well_formed(rings))
+        .transform(computed_once, **bulk)
+        .transform(computed_once, side=F.greatest(wanted_side, reach / n_points))
         .where(side > 0)
-        .select("*", F.posexplode(outlines.edges(F.col("rings"))).alias("edge_no", "edge"))
+        .select("*", F.posexplode(outlines.edges(rings)).alias("edge_no", "edge"))
         .where((edge.x1 != edge.x2) | (edge.y1 != edge.y2))
-        .withColumn("column", squares(west, east, xmin))
+        .withColumn("column", squares(west, east, origin_x))
         .withColumns({"low": F.least(enter, leave), "high": F.greatest(enter, leave)})
-        .withColumn("row", squares(F.col("low"), F.col("high"), ymin))
-        .select(*keys, "edge_no", "edge")
-    )
-    listed = checkpoint(listed).hint("merge")
-    others = listed.withColumnsRenamed({"edge_no": "other_no", "edge": "other"})
-    return (
-        listed.join(others, keys)
-        .where((F.col("edge_no") < F.col("other_no")) & outlines.edges_cross(edge, F.col("other")))
-        .select("id_parcel", F.lit(True).alias("crosses"))
-        .distinct()
+        .withColumn("row", squares(F.col("low"), F.col("high"), origin_y))
+        .select(key, "column", "row", "edge_no", "edge")
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtrace.functions.common import each_between
 from fieldtrace.functions.grid import CELL_M
 from fieldtrace.functions.projection import Position
 from fieldtrace.operators.box_join import Box
@@ -12,6 +14,7 @@ from fieldtrace.operators.lookup import Lookup
 
 GRID_BOX = Box("grid_xmin", "grid_ymin", "grid_xmax", "grid_ymax")
 SEARCH_BOX = Box("search_west", "search_south", "search_east", "search_north")
+MASK_SQUARES = 512
 
 
 def zone_bounds(margin_m: int = 0) -> list[Column]:
@@ -62,3 +65,28 @@ def with_image_position(cells: DataFrame, zones: DataFrame) -> DataFrame:
             "image_row": (F.col("grid_ymax") / CELL_M - 1 - F.col("cell_y")).cast("int"),
         }
     )
+
+
+class ZoneMask:
+    """A coarse map of the land within `margin_m` of any zone; its size is fixed, for any zones."""
+
+    def __init__(self, zones: DataFrame, margin_m: int):
+        bounds = zone_bounds(margin_m)
+        extremes = zip((F.min, F.min, F.max, F.max), bounds)
+        extent = zones.agg(*(F.zeroifnull(pick(bound)) for pick, bound in extremes)).first()
+        self.west, self.south, self.east, self.north = extent
+        self.side = max(self.east - self.west, self.north - self.south) // MASK_SQUARES + 1
+        origins = (self.west, self.south) * 2
+        left, low, right, high = (F.floor((b - o) / self.side) for b, o in zip(bounds, origins))
+        covered = zones.withColumn("column", each_between(left, right))
+        covered = covered.select("column", each_between(low, high)).distinct().toArrow()
+        self.squares = np.zeros((MASK_SQUARES, MASK_SQUARES), bool)
+        self.squares[tuple(axis.to_numpy() for axis in covered)] = True
+
+    def may_meet(self, west: float, south: float, east: float, north: float) -> bool:
+        """False only for a box that is sure to lie off all zones."""
+        if east < self.west or north < self.south or west > self.east or south > self.north:
+            return False
+        offsets = [west - self.west, south - self.south, east - self.west, north - self.south]
+        left, low, right, high = (np.nan_to_num(offsets) // self.side).clip(0, MASK_SQUARES)
+        return bool(self.squares[int(left) : int(right) + 1, int(low) : int(high) + 1].any())

@@ -6,20 +6,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtrace.jobs.cube import GRID_PROPERTIES, build_cube, build_native_cube
+from fieldtrace.jobs.cube import build_cube, build_native_cube
+from fieldtrace.jobs.cube_views import SHOWCASE_DATE, export_rasters
 from fieldtrace.jobs.deliveries import deliver_by_quarter
 from fieldtrace.operators import pixels as pixel_ops
-from fieldtrace.operators.composites import median_composites, nearest_composite, valid_fractions
+from fieldtrace.operators.composites import (
+    imaged_zones,
+    median_composites,
+    nearest_composite,
+    valid_fractions,
+)
 from fieldtrace.operators.regrid import regrid, skipped_chips
 from fieldtrace.plans import inputs
-from fieldtrace.session import scratch_table, widened
+from fieldtrace.session import widened
 from fieldtrace.settings import DEFAULTS, Settings
-from fieldtrace.sources import netcdf
 from fieldtrace.sources.store import Workspace
-from fieldtrace.sources.tables import read_table, read_zones
-
-# Winter cereals are at their greenest around this day.
-SHOWCASE_DATE = date(2024, 4, 29)
+from fieldtrace.sources.tables import read_table
 
 
 def zone_pixel_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,29 +85,27 @@ def valid_pixel_fraction(
     """The share of the grid that has a composite in each period, for the zones with imagery."""
     zones, scenes, pixels = inputs.imagery(spark, data_dir, settings)
     cube = median_composites(pixel_ops.select_pixels(pixels, zones, scenes, settings), settings)
-    imaged = zones.join(pixels.select("zone_id").distinct(), "zone_id", "left_semi")
-    return valid_fractions(cube, imaged, settings)
+    return valid_fractions(cube, imaged_zones(pixels, zones), settings.season)
 
 
 def composite_nearest_date(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: date = SHOWCASE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: date = SHOWCASE_DATE,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Each zone's composite image nearest to a date, with image columns and rows."""
-    cube = median_composites(inputs.selected_pixels(spark, data_dir, settings), settings)
-    return nearest_composite(scratch_table(cube), read_zones(spark, data_dir, settings), target)
+    """Each zone's image nearest to a date, from the cube in `out_dir` or else a new one."""
+    cube = inputs.stored_cube(Workspace(spark, out_dir), data_dir, settings)
+    return nearest_composite(cube.rows, cube.zones, target)
 
 
 def cube_raster_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the cube as NetCDF rasters that map tools open directly, and list the files."""
-    cube = median_composites(inputs.selected_pixels(spark, data_dir, settings), settings)
-    zones = read_zones(spark, data_dir, settings)
-    return Workspace(spark, out_dir).export(
-        "cube_rasters",
-        lambda folder: netcdf.write_cube(cube, zones, folder, settings.season),
-        **GRID_PROPERTIES,
-    )
+    """Write the cube in `out_dir`, or else a new one, as NetCDF rasters, and list the files."""
+    workspace = Workspace(spark, out_dir)
+    return export_rasters(workspace, inputs.stored_cube(workspace, data_dir, settings))
 
 
 def regrid_native_chips(

@@ -72,11 +72,18 @@ QUALIFY rank() OVER (
 """
 
 RASTER_TILES = f"""
-WITH tiles AS (
-    SELECT zone_id, grid_xmin, grid_ymin, grid_xmax, grid_ymax,
-           ((cell_x - grid_xmin // 10) // 256)::INT AS tile_col,
-           ((grid_ymax // 10 - 1 - cell_y) // 256)::INT AS tile_row, count(*) AS n_values
-    FROM ({CUBE}) JOIN ({ZONE_BOXES}) USING (zone_id) GROUP BY ALL)
+WITH filled AS (
+    SELECT zone_id, (cell_x - grid_xmin // 10) // 256 AS tile_col,
+           (grid_ymax // 10 - 1 - cell_y) // 256 AS tile_row, count(*) AS n
+    FROM ({CUBE}) JOIN ({ZONE_BOXES}) USING (zone_id) GROUP BY ALL),
+strips AS (
+    SELECT *, unnest(range((grid_xmax - grid_xmin + 2559) // 2560))::INT AS tile_col
+    FROM ({ZONE_BOXES}) SEMI JOIN filled USING (zone_id)),
+tiles AS (
+    SELECT *, coalesce(n, 0) AS n_values FROM (
+        SELECT *, unnest(range((grid_ymax - grid_ymin + 2559) // 2560))::INT AS tile_row
+        FROM strips)
+    LEFT JOIN filled USING (zone_id, tile_col, tile_row))
 SELECT zone_id, tile_col, tile_row,
        grid_xmin + 2560 * tile_col AS west_m, grid_ymax - 2560 * tile_row AS north_m,
        least(256, (grid_xmax - west_m) // 10)::INT AS n_cols,

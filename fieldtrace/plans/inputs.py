@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtrace.jobs.cube import Cube, build_cube, cube_table, open_cube
 from fieldtrace.jobs.signatures import write_signatures
 from fieldtrace.operators.classes import with_label
 from fieldtrace.operators.erosion import Cores, erosion_candidates, find_cores
@@ -31,6 +32,13 @@ def selected_pixels(spark: SparkSession, data_dir: str, settings: Settings) -> D
     return select_pixels(pixels, zones, scenes, settings)
 
 
+def stored_cube(workspace: Workspace, data_dir: str, settings: Settings) -> Cube:
+    """The workspace's cube, which must agree with the settings; it is built if it is not there."""
+    if not cube_table(workspace).exists():
+        build_cube(workspace, *imagery(workspace.spark, data_dir, settings), settings)
+    return open_cube(workspace, settings)
+
+
 def parcel_cores(spark: SparkSession, data_dir: str, settings: Settings) -> Cores:
     parcels, zones = read_table(spark, data_dir, "parcels"), read_zones(spark, data_dir, settings)
     return find_cores(checkpoint(erosion_candidates(parcels, zones, settings)), settings)

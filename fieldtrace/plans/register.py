@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from fieldtrace.functions.display import label_or_code
 from fieldtrace.functions.grid import GRID_CRS
-from fieldtrace.jobs.cube import build_cube, cube_table
+from fieldtrace.functions.outlines import shape_columns
+from fieldtrace.jobs import cube_views
+from fieldtrace.jobs.cube import Cube
 from fieldtrace.jobs.landing import REGISTER_COLUMNS, land_register
-from fieldtrace.jobs.signatures import extract_signatures, stage_counts, write_cell_owners
+from fieldtrace.jobs.signatures import extract_signatures, write_cell_owners
 from fieldtrace.operators import ownership, register
 from fieldtrace.operators.classes import with_label
 from fieldtrace.operators.composites import median_composites
 from fieldtrace.operators.erosion import Cores, core_shapes, erosion_candidates
-from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.register import ZONE_PARCEL
 from fieldtrace.operators.signatures import by_period
 from fieldtrace.plans import inputs
-from fieldtrace.session import checkpoint, scratch_table, widened
+from fieldtrace.session import scratch_table, widened
 from fieldtrace.settings import DEFAULTS, Settings
 from fieldtrace.sources import geopackage
+from fieldtrace.sources.geopackage_export import write_parcels
 from fieldtrace.sources.store import Workspace
 from fieldtrace.sources.tables import read_table, read_zones
 from fieldtrace.sources.wkb import outline_wkb
@@ -31,7 +33,8 @@ from fieldtrace.sources.wkb import outline_wkb
 def register_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the register once, ordered by area; a rerun finds it and rewrites nothing."""
     workspace = Workspace(spark, out_dir)
-    return land_register(workspace, partial(read_table, spark, data_dir, "parcels")).drop("rings")
+    landed = land_register(workspace, partial(read_table, spark, data_dir, "parcels"))
+    return landed.drop(*shape_columns(landed))
 
 
 def register_geometry_check(
@@ -112,25 +115,14 @@ def parcel_zonal_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Mean, range and spread of NDVI over each parcel's cells, per period."""
-    cube = median_composites(inputs.selected_pixels(spark, data_dir, settings), settings)
-    imaged = checkpoint(read_table(spark, data_dir, "pixels").select("zone_id").distinct())
-    runs = Lookup(imaged, "zone_id").join(_targets(spark, data_dir, settings).runs)
-    owners = scratch_table(ownership.cell_owners(runs))
-    statistics = ownership.zonal_statistics(cube, owners)
-    measures = ("n_cells", "n_valid", "mean_ndvi", "min_ndvi", "max_ndvi", "std_ndvi")
-    counted = statistics.join(ownership.owned_cell_counts(owners), list(ZONE_PARCEL))
-    return counted.select(*ZONE_PARCEL, "period_start", *measures)
+    parcels = read_table(spark, data_dir, "parcels")
+    return cube_views.parcel_statistics(_fresh_cube(spark, data_dir, settings), parcels, settings)
 
 
 def parcel_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per zone, how many parcels each stage of signature extraction leaves."""
-    parcels, zones = read_table(spark, data_dir, "parcels"), read_zones(spark, data_dir, settings)
-    cube = median_composites(inputs.selected_pixels(spark, data_dir, settings), settings)
-    cores = inputs.parcel_cores(spark, data_dir, settings)
-    targets = ownership.keep_target_classes(cores, settings)
-    owners = scratch_table(ownership.cell_owners(targets.runs))
-    valued = ownership.with_owner(cube, owners)
-    return stage_counts(zones, parcels, cores, targets, owners, valued, settings)
+    parcels = read_table(spark, data_dir, "parcels")
+    return cube_views.funnel(_fresh_cube(spark, data_dir, settings), parcels, settings)
 
 
 def extract_parcel_signatures(
@@ -138,19 +130,12 @@ def extract_parcel_signatures(
 ) -> DataFrame:
     """Store each crop parcel's raw and gap-filled series, from the cube in `out_dir`.
 
-    The cube is built first if it is not there.
+    The cube is built first if it is not there; one that other settings made is an error.
     """
     workspace = Workspace(spark, out_dir)
-    if not cube_table(workspace).exists():
-        build_cube(workspace, *inputs.imagery(spark, data_dir, settings), settings)
-    signatures = extract_signatures(
-        workspace,
-        read_zones(spark, data_dir, settings),
-        read_table(spark, data_dir, "parcels"),
-        read_table(spark, data_dir, "crop_codes"),
-        settings,
-    )
-    return by_period(signatures, settings.season.period_starts).select(
+    inputs.stored_cube(workspace, data_dir, settings)
+    parcels, crop_codes = (read_table(spark, data_dir, name) for name in ("parcels", "crop_codes"))
+    return by_period(*extract_signatures(workspace, parcels, crop_codes, settings)).select(
         *ZONE_PARCEL, "period_start", "code_cultu", "culture_label", "surf_parc", "ndvi_raw", "ndvi"
     )
 
@@ -159,9 +144,8 @@ def kept_outlines_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Store the outlines of the archive's observed parcels as well-known binary."""
-    encoded = _kept_parcels(spark, data_dir, settings).select(
-        "id_parcel", outline_wkb(F.col("rings")).alias("outline_wkb")
-    )
+    kept = _kept_parcels(spark, data_dir, settings)
+    encoded = kept.select("id_parcel", outline_wkb(kept).alias("outline_wkb"))
     return Workspace(spark, out_dir).table("outlines_wkb").publish(encoded, crs=GRID_CRS)
 
 
@@ -169,10 +153,15 @@ def kept_outlines_geopackage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Write the archive's observed parcels as GeoPackage layers, and describe them as read back."""
-    kept = scratch_table(_kept_parcels(spark, data_dir, settings))
-    write = partial(geopackage.write_parcels, kept, n_files=geopackage.files_needed(kept.count()))
+    write = partial(write_parcels, _kept_parcels(spark, data_dir, settings))
     files = Workspace(spark, out_dir).export("outline_layers", write, crs=GRID_CRS)
-    return register.with_bounds(geopackage.read_parcels(files)).drop("rings")
+    features = geopackage.read_features(geopackage.find_layers(files))
+    return register.with_bounds(features.select(*REGISTER_COLUMNS)).drop("rings")
+
+
+def _fresh_cube(spark: SparkSession, data_dir: str, settings: Settings) -> Cube:
+    rows = median_composites(inputs.selected_pixels(spark, data_dir, settings), settings)
+    return Cube(scratch_table(rows), read_zones(spark, data_dir, settings), settings.season)
 
 
 def _targets(spark: SparkSession, data_dir: str, settings: Settings) -> Cores:

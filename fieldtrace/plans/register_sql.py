@@ -28,10 +28,6 @@ FROM parcels LEFT JOIN (
     FROM ({_POINTS}) GROUP BY ALL) USING (id_parcel)
 """
 
-KEPT_WITH_BOUNDS = f"""
-SELECT * FROM ({REGISTER_WITH_BOUNDS}) SEMI JOIN ({OBSERVED_PARCELS}) USING (id_parcel)
-"""
-
 _WELL_FORMED = """
 SELECT id_parcel FROM (SELECT id_parcel, unnest(rings) AS ring FROM parcels)
 GROUP BY ALL HAVING bool_and(
@@ -39,6 +35,17 @@ GROUP BY ALL HAVING bool_and(
      AND len([p FOR p IN ring IF p.x IS NULL OR p.y IS NULL]) = 0) IS TRUE)
 """
 
+EXPORTED_WITH_BOUNDS = f"""
+SELECT p.id_parcel, p.fid, p.code_cultu, p.surf_parc, coalesce(n_rings, 0) AS n_rings,
+       coalesce(n_points, 0) AS n_points, xmin, ymin, xmax, ymax
+FROM parcels p LEFT JOIN (
+    FROM ({REGISTER_WITH_BOUNDS}) SEMI JOIN ({_WELL_FORMED}) USING (id_parcel)) USING (id_parcel)
+"""
+
+KEPT_WITH_BOUNDS = f"""
+SELECT * FROM ({EXPORTED_WITH_BOUNDS}) SEMI JOIN ({OBSERVED_PARCELS}) USING (id_parcel)
+"""
+
 _EDGES = f"""
 SELECT id_parcel, ring_no, point.x AS x1, point.y AS y1,
        lead(point.x) OVER along AS x2, lead(point.y) OVER along AS y2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrace.jobs import training
@@ -33,8 +35,8 @@ def stream_ndvi_composites(
 ) -> DataFrame:
     """Keep the cube's composites fresh as pixel files arrive."""
     workspace, pixels = Workspace(spark, out_dir), stream_table(spark, data_dir, "pixels")
-    zones, scenes = read_zones(spark, data_dir, settings), read_table(spark, data_dir, "scenes")
-    imagery.follow_composites(workspace, pixels, zones, scenes, settings).awaitTermination()
+    listed = partial(_zones_and_scenes, spark, data_dir, settings)
+    imagery.follow_composites(workspace, pixels, listed, settings).awaitTermination()
     return read_cube(workspace)
 
 
@@ -46,12 +48,12 @@ def stream_parcel_scene_ndvi(
     The owners are worked out first if they are not there.
     """
     workspace, pixels = Workspace(spark, out_dir), stream_table(spark, data_dir, "pixels")
-    zones, scenes = read_zones(spark, data_dir, settings), read_table(spark, data_dir, "scenes")
+    listed = partial(_zones_and_scenes, spark, data_dir, settings)
     if not workspace.table(CELL_OWNERS).exists():
         cores = inputs.parcel_cores(spark, data_dir, settings)
         write_cell_owners(workspace, keep_target_classes(cores, settings))
     owners = workspace.table(CELL_OWNERS).read()
-    stream = imagery.follow_parcel_readings(workspace, pixels, zones, scenes, owners, settings)
+    stream = imagery.follow_parcel_readings(workspace, pixels, listed, owners, settings)
     stream.awaitTermination()
     return workspace.table(PARCEL_READINGS).read()
 
@@ -78,3 +80,9 @@ def stream_crop_predictions(
         training.save_model(workspace, training.fit_on_all(last_season, settings))
     series.follow_crop_predictions(workspace, readings, settings).awaitTermination()
     return series.predictions_table(workspace).read()
+
+
+def _zones_and_scenes(
+    spark: SparkSession, data_dir: str, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    return read_zones(spark, data_dir, settings), read_table(spark, data_dir, "scenes")

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def mounted_path(path: str) -> str | None:
@@ -37,6 +40,21 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     files.move(draft, name)
 
 
+def with_findings(files: DataFrame, inspect: Callable[[dict], dict], findings: str) -> DataFrame:
+    """Set the columns `findings` to what `inspect` says of each row; what it leaves out is null."""
+    added = StructType.fromDDL(findings)
+    arrow_schema = to_arrow_schema(added)
+    kept = StructType([field for field in files.schema if field.name not in added.names])
+
+    def inspect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.RecordBatch.from_pylist(list(map(inspect, batch.to_pylist())), arrow_schema)
+            columns = batch.select(kept.names).columns + found.columns
+            yield pa.record_batch(columns, kept.names + added.names)
+
+    return files.mapInArrow(inspect_all, StructType([*kept, *added]))
+
+
 def _locate(path: str) -> tuple[FileSystem, str]:
     mounted = mounted_path(path)
     if mounted:

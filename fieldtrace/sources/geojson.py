@@ -13,16 +13,24 @@ DEGREE_DECIMALS = 7
 
 
 def write_features(rows: DataFrame, path: str) -> None:
-    """Write `rings` as polygons, and all other columns as their properties, to a new folder.
+    """Write the outlines as features, with all other columns as properties, to a new folder.
 
-    A parcel whose outline is not well formed keeps its feature, with a null geometry.
+    A parcel of several parts is a multi-polygon. One whose outline is not well formed keeps its
+    feature, with a null geometry.
     """
-    rings = F.col("rings")
-    polygon = F.struct(F.lit("Polygon").alias("type"), _coordinates(rings).alias("coordinates"))
+
+    def geometry(kind: str, coordinates: Column) -> Column:
+        named = F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
+        return F.to_variant_object(named)
+
+    rings, shape = F.col("rings"), outlines.shape_columns(rows)
+    single = geometry("Polygon", _coordinates(rings))
+    several = geometry("MultiPolygon", F.transform(outlines.parts(rows), _coordinates))
+    drawn = F.when(F.size(outlines.part_starts(rows)) > 1, several).otherwise(single)
     features = rows.select(
         F.lit("Feature").alias("type"),
-        F.when(outlines.is_well_formed(rings), polygon).alias("geometry"),
-        F.struct(*(name for name in rows.columns if name != "rings")).alias("properties"),
+        F.when(outlines.is_well_formed(rings), drawn).alias("geometry"),
+        F.struct(*(name for name in rows.columns if name not in shape)).alias("properties"),
     )
     features.write.json(path, ignoreNullFields=False)
 

@@ -1,67 +1,51 @@
-"""Parcel layers in GeoPackage files, the form in which regions publish their register.
+"""Reading parcel layers from GeoPackage files, the form in which regions publish their register.
 
-A GeoPackage is an SQLite file. Spark cuts each layer into ranges of rows, so both many files and
-one large file are read in parallel.
+Spark cuts each layer into runs of pages, so both many files and one large file are read in
+parallel, and no task holds more than a batch of rows. A file that cannot be used gets a `problem`,
+which the caller reports or fails on.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import shutil
-import sqlite3
 import struct
 import zipfile
-from collections.abc import Iterator
-from contextlib import closing
-from urllib.parse import quote
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import islice
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldtrace.functions.common import each_between
-from fieldtrace.functions.grid import GRID_CRS, GRID_EPSG
-from fieldtrace.functions.projection import GRID_WKT
+from fieldtrace.functions.grid import GRID_CRS
+from fieldtrace.functions.outlines import PART_STARTS
 from fieldtrace.session import spread
-from fieldtrace.sources.files import create_file, mounted_path, open_file
+from fieldtrace.sources.files import create_file, open_file, with_findings
+from fieldtrace.sources.sqlite_pages import SqliteFile
 from fieldtrace.sources.tables import SCHEMAS
-from fieldtrace.sources.wkb import decode_polygons, encode_polygons
+from fieldtrace.sources.wkb import decode_parts, outline_arrays
 
 LAYER = "parcels"
-ROWS_PER_RANGE = 20_000
-ROWS_PER_FILE = 200_000
-
-# A geometry starts with a magic word, version, flags and coordinate system. An envelope may
-# follow, of as many bytes as the code in the flags says.
-GEOMETRY_HEADER = struct.pack("<2sBBi", b"GP", 0, 1, GRID_EPSG)
+FIELDS = ("id_parcel", "code_cultu", "surf_parc")
+FEATURES = f"path string, id_text string, {SCHEMAS['parcels']}, {PART_STARTS} array<int>"
+BYTES_PER_TASK = 16 << 20
+ROWS_PER_BATCH = 5000
+# Publishers keep the file that an edition replaces in a folder of this name.
+OUTDATED_FOLDER = "superseded"
+
+# A geometry starts with eight bytes of header. An envelope of west, east, south and north may
+# follow, of as many bytes as the code in the header's flags says.
+GEOMETRY_HEADER_BYTES = 8
 ENVELOPE_BYTES = (0, 32, 48, 48, 64)
 
-# The smallest set of tables that the GeoPackage standard demands for one polygon layer.
-CREATE_LAYER = """
-pragma application_id = 1196444487;
-pragma user_version = 10300;
-create table gpkg_spatial_ref_sys (
-    srs_name text not null, srs_id integer primary key, organization text not null,
-    organization_coordsys_id integer not null, definition text not null, description text);
-create table gpkg_contents (
-    table_name text not null primary key, data_type text not null, identifier text unique,
-    description text default '',
-    last_change datetime not null default (strftime('%Y-%m-%dT%H:%M:%fZ','now')),
-    min_x double, min_y double, max_x double, max_y double, srs_id integer);
-create table gpkg_geometry_columns (
-    table_name text not null, column_name text not null, geometry_type_name text not null,
-    srs_id integer not null, z tinyint not null, m tinyint not null,
-    primary key (table_name, column_name));
-create table {layer} (
-    row_no INTEGER primary key, id_parcel INTEGER, fid INTEGER, code_cultu TEXT, surf_parc REAL,
-    geom POLYGON);
-insert into gpkg_spatial_ref_sys values
-    ('Undefined cartesian', -1, 'NONE', -1, 'undefined', null),
-    ('Undefined geographic', 0, 'NONE', 0, 'undefined', null);
-"""
+# Whether anything inside a box of west, south, east and north is of interest.
+BoxTest = Callable[[float, float, float, float], bool]
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -71,151 +55,124 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def unpack_archives(archives: DataFrame, folder: str, member: str = f"{LAYER}.gpkg") -> DataFrame:
-    """Copy the file called `member` out of each zip archive into `folder`, and give its `path`."""
-
-    def unpack(path: str) -> str:
-        target = f"{folder}/{hashlib.sha256(path.encode()).hexdigest()[:20]}.gpkg"
-        with open_file(path) as source, zipfile.ZipFile(source) as archive:
-            names = [name for name in archive.namelist() if name.rpartition("/")[2] == member]
-            if not names:
-                raise FileNotFoundError(f"the archive {path} holds no {member}")
-            with archive.open(names[0]) as packed, create_file(target) as unpacked:
-                shutil.copyfileobj(packed, unpacked)
-        return target
-
-    def unpack_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(path=batch.path.map(unpack))
-
-    return spread(archives.select("path")).mapInPandas(unpack_all, "path string")
+    """Copy the file `member` of each zip `archive` into `folder`; give its `path` or a `problem`.
 
-
-def read_parcels(files: DataFrame, layer: str = LAYER) -> DataFrame:
-    """The parcels of all GeoPackages that `files` names in `path`, laid out like the register.
-
-    A file without the layer, or with another coordinate system, fails the job.
+    Of several such files, the first by path that is not outdated counts; the rest are `ignored`.
     """
-    schema = StructType.fromDDL(SCHEMAS["parcels"])
-    arrow_schema = to_arrow_schema(schema)
-
-    def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([_describe_layer(path, layer) for path in batch.path])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch.to_pylist():
-                with closing(_connect(part["path"])) as package:
-                    found = package.execute(part["query"], (part["first"], part["last"]))
-                    while rows := found.fetchmany(ROWS_PER_RANGE):
-                        *attributes, shapes = zip(*rows)
-                        rings = decode_polygons([_strip_header(shape) for shape in shapes])
-                        yield pa.record_batch([*attributes, rings], schema=arrow_schema)
-
-    layers = spread(files.select("path")).mapInPandas(
-        inspect, "path string, query string, first bigint, last bigint, step bigint"
-    )
-    first, last, step = F.col("first"), F.col("last"), F.col("step")
-    starts = layers.withColumn("first", each_between(first, last, step))
-    return spread(starts.withColumn("last", first + step - 1)).mapInArrow(read, schema)
-
-
-def write_parcels(parcels: DataFrame, folder: str, n_files: int, layer: str = LAYER) -> DataFrame:
-    """Deal parcels by id into `n_files` GeoPackages; the result lists `path` and `n_parcels`.
-
-    The files are written when the result is computed. See `files_needed` for their number.
+    def unpack(row: dict) -> dict:
+        target = f"{folder}/{hashlib.sha256(row['archive'].encode()).hexdigest()[:20]}.gpkg"
+        try:
+            with open_file(row["archive"]) as source, zipfile.ZipFile(source) as archive:
+                names = [name for name in archive.namelist() if name.rpartition("/")[2] == member]
+                if not names:
+                    return {"problem": f"holds no {member}"}
+                names.sort(key=lambda name: (OUTDATED_FOLDER in name.split("/"), name))
+                with archive.open(names[0]) as packed, create_file(target) as unpacked:
+                    shutil.copyfileobj(packed, unpacked)
+        except (zipfile.BadZipFile, zlib.error, EOFError):
+            return {"problem": "is no whole zip archive"}
+        return {"path": target, "ignored": names[1:]}
+
+    listed = spread(archives.select(F.col("path").alias("archive")))
+    return with_findings(listed, unpack, "path string, ignored array<string>, problem string")
+
+
+def find_layers(files: DataFrame, layer: str = LAYER) -> DataFrame:
+    """Add to each `path` its layer's `geometry` column and `runs` of pages, or a `problem`."""
+
+    def inspect(row: dict) -> dict:
+        if row.get("problem"):
+            return {"problem": row["problem"]}
+        try:
+            with open_file(row["path"]) as source:
+                return _describe_layer(SqliteFile(source), layer)
+        except (ValueError, LookupError, struct.error) as error:
+            return {"problem": f"is no readable GeoPackage: {error}"}
+
+    findings = "problem string, geometry string, runs array<array<long>>"
+    return with_findings(spread(files), inspect, findings)
+
+
+def read_features(
+    layers: DataFrame, layer: str = LAYER, wanted: BoxTest | None = None
+) -> DataFrame:
+    """The features of the sound files of `find_layers`, as register rows with their `path`.
+
+    `id_parcel` is null where `id_text` is no whole number. With `wanted`, only features whose box
+    passes that test are decoded.
     """
+    schema = StructType.fromDDL(FEATURES)
+    attributes = to_arrow_schema(schema[:-2])
+
+    def features(run: dict, package: SqliteFile) -> Iterator[tuple[dict, list | None]]:
+        for row in package.rows(package.table(layer), run["pages"]):
+            shape, id_text = row[run["geometry"]], _as_text(row["id_parcel"])
+            if wanted and not (shape and (box := _box(shape)) and wanted(*box)):
+                continue
+            is_number = re.fullmatch("0*[0-9]{1,18}", id_text or "")
+            described = {
+                "path": run["path"],
+                "id_text": id_text,
+                "id_parcel": int(id_text) if is_number else None,
+                "fid": row["rowid"] if row.get("fid") is None else row["fid"],
+                "code_cultu": _as_text(row["code_cultu"]),
+                "surf_parc": row["surf_parc"],
+            }
+            yield described, decode_parts(_well_known(shape)) if shape else None
 
-    def write(group: pa.Table) -> pa.Table:
-        path = f"{folder}/{layer}-{group['file_no'][0].as_py():05d}.gpkg"
-        with create_file(path) as stream:
-            stream.write(_package(group.sort_by("id_parcel"), layer))
-        return pa.table({"path": [path], "n_parcels": [len(group)]})
-
-    dealt = parcels.select(
-        *StructType.fromDDL(SCHEMAS["parcels"]).names,
-        F.pmod(F.xxhash64("id_parcel"), n_files).alias("file_no"),
-    )
-    groups = spread(dealt, "file_no").groupBy("file_no")
-    return groups.applyInArrow(write, "path string, n_parcels bigint")
-
-
-def files_needed(n_parcels: int) -> int:
-    """Enough files that each fits in a task's memory with ease."""
-    return n_parcels // ROWS_PER_FILE + 1
-
-
-def _connect(path: str) -> sqlite3.Connection:
-    mounted = mounted_path(path)
-    if mounted:
-        return sqlite3.connect(f"file:{quote(mounted)}?mode=ro&immutable=1", uri=True)
-    package = sqlite3.connect(":memory:")
-    with open_file(path) as source:
-        package.deserialize(source.read())
-    return package
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _describe_layer(path: str, layer: str) -> dict:
-    with closing(_connect(path)) as package:
-        described = package.execute(
-            "select column_name, upper(organization) || ':' || organization_coordsys_id "
-            "from gpkg_geometry_columns join gpkg_spatial_ref_sys using (srs_id) "
-            "where table_name = ? collate nocase",
-            (layer,),
-        ).fetchone()
-        if described is None:
-            raise LookupError(f"{path} has no layer {layer}")
-        geometry, crs = described
-        if crs != GRID_CRS:
-            raise ValueError(f"layer {layer} of {path} is in {crs}, not {GRID_CRS}")
-        table = _quoted(layer)
-        columns = {column[1].lower() for column in package.execute(f"pragma table_info({table})")}
-        first, last = (
-            package.execute(f"select {end}(rowid) from {table}").fetchone()[0] or 0
-            for end in ("min", "max")
-        )
-    query = (
-        f"select cast(id_parcel as integer), {'fid' if 'fid' in columns else 'rowid'}, "
-        f"cast(code_cultu as text), cast(surf_parc as real), {_quoted(geometry)} "
-        f"from {table} where rowid between ? and ?"
-    )
-    # SQLite cannot seek in a remote store, so there a file is fetched whole and is one range.
-    step = ROWS_PER_RANGE if mounted_path(path) else last - first + 1
-    return {"path": path, "query": query, "first": first, "last": last, "step": step}
-
-
-def _strip_header(shape: bytes | None) -> bytes | None:
-    if shape is None:
-        return None
-    envelope_code = shape[3] >> 1 & 7
-    return shape[len(GEOMETRY_HEADER) + ENVELOPE_BYTES[envelope_code] :]
-
-
-def _package(parcels: pa.Table, layer: str) -> bytes:
-    encoded = encode_polygons(parcels["rings"].combine_chunks()).to_pylist()
-    shapes = [None if shape is None else GEOMETRY_HEADER + shape for shape in encoded]
-    attributes = parcels.select(["id_parcel", "fid", "code_cultu", "surf_parc"]).to_pydict()
-    with closing(sqlite3.connect(":memory:")) as package:
-        package.executescript(CREATE_LAYER.format(layer=_quoted(layer)))
-        package.execute(
-            "insert into gpkg_spatial_ref_sys values (?, ?, 'EPSG', ?, ?, null)",
-            (GRID_CRS, GRID_EPSG, GRID_EPSG, GRID_WKT),
-        )
-        package.execute(
-            "insert into gpkg_contents (table_name, data_type, srs_id) values (?, 'features', ?)",
-            (layer, GRID_EPSG),
-        )
-        package.execute(
-            "insert into gpkg_geometry_columns values (?, 'geom', 'POLYGON', ?, 0, 0)",
-            (layer, GRID_EPSG),
-        )
-        package.executemany(
-            f"insert into {_quoted(layer)} values (null, ?, ?, ?, ?, ?)",
-            zip(*attributes.values(), shapes),
-        )
-        package.commit()
-        return package.serialize()
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in (run for batch in batches for run in batch.to_pylist()):
+            with open_file(run["path"]) as source:
+                found = features(run, SqliteFile(source))
+                while some := list(islice(found, ROWS_PER_BATCH)):
+                    described, shapes = zip(*some)
+                    rings, part_starts = outline_arrays(shapes)
+                    rows = pa.RecordBatch.from_pylist(described, attributes)
+                    yield rows.append_column("rings", rings).append_column(PART_STARTS, part_starts)
+
+    runs = spread(layers.select("path", "geometry", F.explode("runs").alias("pages")))
+    return runs.mapInArrow(read, schema)
+
+
+def _describe_layer(package: SqliteFile, layer: str) -> dict:
+    def catalogue(name: str) -> list[dict]:
+        table = package.table(name)
+        return list(package.rows(table)) if table else []
+
+    layers = {row["table_name"].lower(): row for row in catalogue("gpkg_geometry_columns")}
+    table, described = package.table(layer), layers.get(layer.lower())
+    if table is None or described is None:
+        return {"problem": f"has no layer {layer}"}
+    system = {row["srs_id"]: row for row in catalogue("gpkg_spatial_ref_sys")}[described["srs_id"]]
+    crs = f"{system['organization'].upper()}:{system['organization_coordsys_id']}"
+    if crs != GRID_CRS:
+        return {"problem": f"is in {crs}, not {GRID_CRS}"}
+    if missing := [name for name in FIELDS if name not in table.columns]:
+        return {"problem": f"lacks the field(s) {', '.join(missing)}"}
+    leaves, step = package.leaves(table), max(BYTES_PER_TASK // package.page_bytes, 1)
+    runs = [leaves[start : start + step] for start in range(0, len(leaves), step)]
+    return {"geometry": described["column_name"].lower(), "runs": runs}
+
+
+def _as_text(value: object) -> str | None:
+    return None if value is None else str(value)
+
+
+def _envelope_bytes(shape: bytes) -> int:
+    return ENVELOPE_BYTES[shape[3] >> 1 & 7]
+
+
+def _well_known(shape: bytes) -> bytes:
+    return shape[GEOMETRY_HEADER_BYTES + _envelope_bytes(shape) :]
+
+
+def _box(shape: bytes) -> tuple[float, ...] | None:
+    """West, south, east and north, from the envelope if there is one; None without points."""
+    if _envelope_bytes(shape):
+        order = "<" if shape[3] & 1 else ">"
+        west, east, south, north = struct.unpack_from(f"{order}4d", shape, GEOMETRY_HEADER_BYTES)
+        return west, south, east, north
+    rings = [ring for part in decode_parts(_well_known(shape)) for ring in part]
+    points = np.concatenate([np.empty((0, 2)), *rings])
+    return (*np.fmin.reduce(points), *np.fmax.reduce(points)) if len(points) else None

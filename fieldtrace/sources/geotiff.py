@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
+from functools import partial
 from itertools import groupby, product
 from operator import itemgetter
 
@@ -26,7 +27,7 @@ from fieldtrace.operators.catalog import BAND_PATHS
 from fieldtrace.operators.pixels import BANDS
 from fieldtrace.operators.regrid import CLASS_PIXEL_RATIO, PIXEL_M
 from fieldtrace.session import spread
-from fieldtrace.sources.files import open_file
+from fieldtrace.sources.files import open_file, with_findings
 
 BAND_PIXEL_M = (PIXEL_M, PIXEL_M, PIXEL_M * CLASS_PIXEL_RATIO)
 WINDOW = Box("window_west", "window_south", "window_east", "window_north")
@@ -53,18 +54,42 @@ SUPPORTED = {
 }
 
 
-def read_chips(rasters: DataFrame, chip_pixels: int = CHIP_PIXELS) -> DataFrame:
+def inspect_rasters(rasters: DataFrame) -> DataFrame:
+    """Add, from the headers of the `BAND_PATHS` files, their `epsg` and `EXTENT` or a `problem`.
+
+    An absent or damaged file is a problem of its scene, but a failing store fails the task.
+    """
+
+    def inspect(row: dict) -> dict:
+        try:
+            with ExitStack() as opened:
+                red, *_ = _open_bands(opened, itemgetter(*BAND_PATHS)(row))
+        except FileNotFoundError:
+            return {"problem": "a band file is missing"}
+        except (ValueError, LookupError, struct.error) as error:
+            return {"problem": f"a band file is unreadable: {error}"}
+        return dict(zip(("epsg", *EXTENT), red.ground))
+
+    findings = ", ".join([*(f"{name} int" for name in ("epsg", *EXTENT)), "problem string"])
+    return with_findings(spread(rasters, BAND_PATHS[0]), inspect, findings)
+
+
+def read_chips(rasters: DataFrame, chip_pixels: int = CHIP_PIXELS, trim: bool = False) -> DataFrame:
     """Chips of at most `chip_pixels` a side from the files named in the `BAND_PATHS` columns.
 
     Optional `WINDOW` columns, in the file's own metres, limit what is read; they are widened to
-    whole scene-class pixels. Other columns are passed on.
+    whole scene-class pixels. Other columns are passed on. `trim` cuts each chip to the rectangle
+    that holds its data and drops empty ones. A scene with a problem fails the job; to skip it
+    instead, pass in the sound rows of `inspect_rasters`.
     """
     if chip_pixels % CLASS_PIXEL_RATIO:
         raise ValueError("a chip holds whole scene-class pixels, so its side must be even")
-    carried = [name for name in rasters.columns if name not in (*BAND_PATHS, *WINDOW)]
+    own = (*BAND_PATHS, *WINDOW, "epsg", *EXTENT, "problem")
+    carried = [name for name in rasters.columns if name not in own]
     unlimited = {name: F.lit(None).cast("int") for name in WINDOW if name not in rasters.columns}
-    requests = spread(rasters.withColumns(unlimited), BAND_PATHS[0])
-    located = requests.mapInArrow(_with_extent, _extended(requests, ("epsg", *EXTENT), "int"))
+    inspected = rasters if "problem" in rasters.columns else inspect_rasters(rasters)
+    required = {name: F.coalesce(name, F.raise_error(F.col("problem"))) for name in EXTENT}
+    located = inspected.withColumns(unlimited | required)
 
     def pixels(metres: Column, snap) -> Column:
         return (snap(metres / BAND_PIXEL_M[-1]) * CLASS_PIXEL_RATIO).cast("int")
@@ -92,7 +117,7 @@ def read_chips(rasters: DataFrame, chip_pixels: int = CHIP_PIXELS) -> DataFrame:
     chip_id = F.xxhash64(*BAND_PATHS, "west_m", "north_m", "n_cols", "n_rows").alias("chip_id")
     planned = spread(planned.select(chip_id, "*"), BAND_PATHS[0], "north_m")
     filled = planned.sortWithinPartitions(*BAND_PATHS).mapInArrow(
-        _with_bands, _extended(planned, BANDS, "array<int>")
+        partial(_with_bands, trim=trim), _extended(planned, BANDS, "array<int>")
     )
     return filled.drop(*BAND_PATHS)
 
@@ -102,7 +127,7 @@ class Raster:
 
     def __init__(self, source: pa.NativeFile, path: str):
         self.source, self.path = source, path
-        self.order = {b"II*\0": "<", b"MM\0*": ">"}.get(source.read_at(4, 0))
+        self.order = {b"II*\0": "<", b"MM\0*": ">"}.get(self._read(4, 0))
         if self.order is None:
             raise ValueError(f"{path} is no classic TIFF file")
         self.tags = self._read_tags()
@@ -119,14 +144,16 @@ class Raster:
         self.east = self.west + self.n_cols * self.pixel_m
         self.south = self.north - self.n_rows * self.pixel_m
         keys = {key: value for key, _, _, value in self.tags[GEO_KEYS].reshape(-1, 4).tolist()}
-        self.epsg = keys[PROJECTED_CRS_KEY]
+        self.ground = keys[PROJECTED_CRS_KEY], self.west, self.south, self.east, self.north
+        tiled = TILE_OFFSETS in self.tags
+        self.offsets = self.tags[TILE_OFFSETS if tiled else STRIP_OFFSETS].astype(np.int64)
+        self.sizes = self.tags[TILE_SIZES if tiled else STRIP_SIZES]
+        self._require_length(int((self.offsets + self.sizes).max()))
 
     def window(self, west: int, north: int, width_m: int, height_m: int) -> np.ndarray:
         """The pixels of a rectangle inside the image, fetching only the blocks it touches."""
         left, top = (west - self.west) // self.pixel_m, (self.north - north) // self.pixel_m
         right, bottom = left + width_m // self.pixel_m, top + height_m // self.pixel_m
-        if min(left, top) < 0 or right > self.n_cols or bottom > self.n_rows:
-            raise ValueError(f"{self.path} does not cover the same ground as its red band")
         wide = self._value(TILE_WIDTH, self.n_cols)
         high = self._value(TILE_HEIGHT, self._value(STRIP_ROWS, self.n_rows))
         values = np.zeros((bottom - top, right - left), np.int32)
@@ -141,31 +168,36 @@ class Raster:
 
     def _block(self, number: int, width: int) -> np.ndarray:
         """One tile or strip; it has no rows if the file leaves it out as wholly empty."""
-        tiled = TILE_OFFSETS in self.tags
-        offset = int(self.tags[TILE_OFFSETS if tiled else STRIP_OFFSETS][number])
-        size = int(self.tags[TILE_SIZES if tiled else STRIP_SIZES][number])
-        data = self.source.read_at(size, offset)
+        data = self._read(int(self.sizes[number]), int(self.offsets[number]))
         if data and self._value(COMPRESSION) != 1:
             data = zlib.decompress(data)
         kind = f"u{self._value(BITS) // 8}"
         block = np.frombuffer(data, self.order + kind).reshape(-1, width)
         return block.cumsum(axis=1, dtype=kind) if self._value(PREDICTOR) == 2 else block
 
+    def _read(self, n_bytes: int, offset: int) -> bytes:
+        self._require_length(offset + n_bytes)
+        return self.source.read_at(n_bytes, offset)
+
+    def _require_length(self, n_bytes: int) -> None:
+        if n_bytes > self.source.size():
+            raise ValueError(f"{self.path} is cut short")
+
     def _value(self, tag: int, default: int = 1) -> int:
         return int(self.tags[tag][0]) if tag in self.tags else default
 
     def _read_tags(self) -> dict[int, np.ndarray]:
-        (start,) = struct.unpack(f"{self.order}I", self.source.read_at(4, 4))
-        (n_tags,) = struct.unpack(f"{self.order}H", self.source.read_at(2, start))
+        (start,) = struct.unpack(f"{self.order}I", self._read(4, 4))
+        (n_tags,) = struct.unpack(f"{self.order}H", self._read(2, start))
         entry = struct.Struct(f"{self.order}HHI4s")
-        directory = self.source.read_at(n_tags * entry.size, start + 2)
+        directory = self._read(n_tags * entry.size, start + 2)
         tags = {}
         for tag, kind, count, data in entry.iter_unpack(directory):
             if kind in FIELD_TYPES:
                 dtype = np.dtype(self.order + FIELD_TYPES[kind])
                 if count * dtype.itemsize > len(data):
                     (offset,) = struct.unpack(f"{self.order}I", data)
-                    data = self.source.read_at(count * dtype.itemsize, offset)
+                    data = self._read(count * dtype.itemsize, offset)
                 tags[tag] = np.frombuffer(data, dtype, count)
         return tags
 
@@ -175,37 +207,50 @@ def _extended(rows: DataFrame, names: tuple[str, ...], kind: str) -> StructType:
     return StructType([*rows.schema, *added])
 
 
-def _with_extent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def extent(path: str) -> tuple[int, ...]:
-        with open_file(path) as source:
-            red = Raster(source, path)
-        return red.epsg, red.west, red.south, red.east, red.north
+def _open_bands(opened: ExitStack, paths: Sequence[str]) -> list[Raster]:
+    bands = [Raster(opened.enter_context(open_file(path)), path) for path in paths]
+    if tuple(band.pixel_m for band in bands) != BAND_PIXEL_M:
+        raise ValueError(f"the pixels of {paths} are not {BAND_PIXEL_M} m wide")
+    if len({band.ground for band in bands}) > 1:
+        raise ValueError(f"{paths} do not cover the same ground")
+    return bands
 
-    for batch in batches:
-        extents = [extent(path) for path in batch[BAND_PATHS[0]].to_pylist()]
-        for name, values in zip(("epsg", *EXTENT), zip(*extents)):
-            batch = batch.append_column(name, pa.array(values, pa.int32()))
-        yield batch
 
-
-def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_bands(batches: Iterator[pa.RecordBatch], trim: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        schema = pa.schema([*batch.schema, *((band, pa.list_(pa.int32())) for band in BANDS)])
         largest = (batch["n_cols"].to_numpy() * batch["n_rows"].to_numpy()).max()
         step = max(1, PIXELS_PER_BATCH // int(largest))
         for start in range(0, len(batch), step):
-            chips = batch.slice(start, step)
-            for band, values in zip(BANDS, zip(*_band_values(chips.to_pylist()))):
-                chips = chips.append_column(band, pa.array(values, pa.list_(pa.int32())))
-            yield chips
+            chips = _filled(batch.slice(start, step).to_pylist())
+            chips = filter(None, map(_trimmed, chips)) if trim else chips
+            flat = [chip | {band: chip[band].ravel() for band in BANDS} for chip in chips]
+            yield pa.RecordBatch.from_pylist(flat, schema)
 
 
-def _band_values(chips: list[dict]) -> Iterator[list[np.ndarray]]:
+def _filled(chips: list[dict]) -> Iterator[dict]:
     for paths, of_scene in groupby(chips, itemgetter(*BAND_PATHS)):
         with ExitStack() as opened:
-            bands = [Raster(opened.enter_context(open_file(path)), path) for path in paths]
-            if tuple(band.pixel_m for band in bands) != BAND_PIXEL_M:
-                raise ValueError(f"the pixels of {paths} are not {BAND_PIXEL_M} m wide")
+            bands = dict(zip(BANDS, _open_bands(opened, paths)))
             for chip in of_scene:
                 corner = chip["west_m"], chip["north_m"]
                 size = chip["n_cols"] * PIXEL_M, chip["n_rows"] * PIXEL_M
-                yield [band.window(*corner, *size).ravel() for band in bands]
+                yield chip | {name: band.window(*corner, *size) for name, band in bands.items()}
+
+
+def _trimmed(chip: dict) -> dict | None:
+    holds_data, ratio = (chip["b04"] | chip["b08"]) != 0, CLASS_PIXEL_RATIO
+    if not holds_data.any():
+        return None
+    columns, rows = (np.flatnonzero(holds_data.any(axis)) // ratio for axis in (0, 1))
+    left, top, right, bottom = map(int, (columns[0], rows[0], columns[-1] + 1, rows[-1] + 1))
+    fine = np.s_[top * ratio : bottom * ratio, left * ratio : right * ratio]
+    return chip | {
+        "west_m": chip["west_m"] + left * ratio * PIXEL_M,
+        "north_m": chip["north_m"] - top * ratio * PIXEL_M,
+        "n_cols": (right - left) * ratio,
+        "n_rows": (bottom - top) * ratio,
+        "b04": chip["b04"][fine],
+        "b08": chip["b08"][fine],
+        "scl": chip["scl"][top:bottom, left:right],
+    }

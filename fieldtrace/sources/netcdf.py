@@ -1,7 +1,7 @@
 """Write the cube as dense rasters (time, y, x) in classic NetCDF, following the CF conventions.
 
 A zone is cut into square tiles, one file each, so a task's memory does not depend on the size of
-the zone. Tiles without any value get no file.
+the zone. A zone with any value gets all its tiles, so its raster has no holes.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrace.functions import projection
+from fieldtrace.functions.common import each_between
 from fieldtrace.functions.grid import CELL_M
 from fieldtrace.functions.periods import period_no
-from fieldtrace.operators.zones import GRID_BOX, with_image_position
+from fieldtrace.operators.composites import imaged_zones
+from fieldtrace.operators.zones import GRID_BOX, with_image_position, zone_grids
 from fieldtrace.session import spread
 from fieldtrace.settings import Season
 from fieldtrace.sources.files import create_file
@@ -62,6 +64,7 @@ def write_cube(
 
     def write(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         zone_id, tile_col, tile_row, west, north, n_cols, n_rows = key
+        cells = cells[cells.ndvi.notna()]
         ndvi = np.full((len(days), n_rows, n_cols), np.nan, np.float32)
         ndvi[cells.period_no, cells.row, cells.column] = cells.ndvi
         x, y = west + (np.arange(n_cols) + 0.5) * CELL_M, north - (np.arange(n_rows) + 0.5) * CELL_M
@@ -89,7 +92,16 @@ def write_cube(
         "n_cols": F.least((xmax - west) / CELL_M, F.lit(tile_cells)).cast("int"),
         "n_rows": F.least((north - ymin) / CELL_M, F.lit(tile_cells)).cast("int"),
     }
-    cells = with_image_position(cube, zones).select(
+    # One valueless cell in each tile's corner makes a file of the empty tiles too.
+    n_cols, n_rows = ((side / CELL_M).cast("int") for side in (xmax - xmin, ymax - ymin))
+    corners = (
+        zone_grids(imaged_zones(cube, zones))
+        .withColumn("image_col", each_between(F.lit(0), n_cols - 1, tile_cells))
+        .withColumn("image_row", each_between(F.lit(0), n_rows - 1, tile_cells))
+        .withColumn("period_start", F.lit(season.start))
+    )
+    placed = with_image_position(cube, zones).unionByName(corners, allowMissingColumns=True)
+    cells = placed.select(
         "zone_id",
         *(value.alias(name) for name, value in tile.items()),
         period_no(F.col("period_start"), season).alias("period_no"),

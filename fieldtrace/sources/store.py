@@ -37,15 +37,12 @@ class VersionedFolder:
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
         self._markers: dict[int, dict] = {}
+        self._last_number = 0
 
     def versions(self) -> list[dict]:
         """The markers of all published versions, oldest first."""
-        for number in self._numbers_in_use():
-            if number not in self._markers:
-                marker = self._hadoop_path(f"{self._folder(number)}/{MARKER}")
-                if self._files.exists(marker):
-                    self._markers[number] = self._read_marker(marker)
-        return [self._markers[number] for number in sorted(self._markers)]
+        self._catch_up()
+        return list(self._markers.values())
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -63,7 +60,8 @@ class VersionedFolder:
 
     def commit(self, write: Callable[[str], object] | None = None, **properties) -> str:
         """Let `write` fill a new folder, then publish that folder with `properties`."""
-        number = max(self._numbers_in_use(), default=0) + 1
+        self._catch_up()
+        number = self._last_number + 1
         folder = self._folder(number)
         if write:
             write(folder)
@@ -82,9 +80,14 @@ class VersionedFolder:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{VERSION}={number}"
 
-    def _numbers_in_use(self) -> list[int]:
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{VERSION}=*")) or []
-        return [int(status.getPath().getName().partition("=")[2]) for status in found]
+    def _catch_up(self) -> None:
+        """Read only what is new. Numbers have no gaps, and only the last can be under way."""
+        number = max(self._last_number + (self._last_number in self._markers), 1)
+        while self._files.exists(self._hadoop_path(self._folder(number))):
+            marker = self._hadoop_path(f"{self._folder(number)}/{MARKER}")
+            if self._files.exists(marker):
+                self._markers[number] = self._read_marker(marker)
+            self._last_number, number = number, number + 1
 
     def _read_marker(self, marker) -> dict:
         stream = self._files.open(marker)
@@ -98,8 +101,8 @@ class StoredTable(VersionedFolder):
     """A Parquet table that is replaced whole by `publish` or changed in batches by `upsert`.
 
     A batch replaces all stored rows that share its values of `keys`, which are never null. Keys
-    may name single rows or whole slices; without keys a batch only adds rows. With `sort_by`, rows
-    are gathered into few, evenly sized and ordered files, at the cost of a shuffle.
+    may name single rows or whole slices; without keys a batch only adds rows. With `sort_by`, each
+    file covers its own range of those columns, in order, at the cost of a shuffle.
     """
 
     def __init__(
@@ -127,8 +130,11 @@ class StoredTable(VersionedFolder):
             return self.read()
         return self.publish(build(), **properties)
 
+    def batches(self) -> set[str | int]:
+        return {version.get("batch") for version in self.versions()} - {None}
+
     def has_batch(self, batch: str | int) -> bool:
-        return any(version.get("batch") == batch for version in self.versions())
+        return batch in self.batches()
 
     def upsert(self, rows: DataFrame, batch: str | int | None = None, **properties) -> None:
         """Apply a batch, unless one of that name was applied before.
@@ -155,7 +161,11 @@ class StoredTable(VersionedFolder):
 
     def read_batches(self, *batches: str | int) -> DataFrame:
         """The rows that the named batches brought."""
-        numbers = [marker[VERSION] for marker in self.versions() if marker.get("batch") in batches]
+        named = (marker for marker in self.versions() if marker.get("batch") in batches)
+        return self.read_versions(*(marker[VERSION] for marker in named))
+
+    def read_versions(self, *numbers: int) -> DataFrame:
+        """The rows that were written as these versions, whatever came later."""
         schema = StructType.fromJson(self.properties()["schema"])
         return self._scan(numbers, schema).select(*schema.names)
 
@@ -175,8 +185,8 @@ class StoredTable(VersionedFolder):
     def _write(self, rows: DataFrame, **properties) -> None:
         schema = rows.schema.jsonValue()
         if self.sort_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            order = (*self.partition_by, *self.sort_by)
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = rows.write.partitionBy(*self.partition_by)
         self.commit(writer.parquet, schema=schema, keys=self.keys, **properties)
 

@@ -1,13 +1,15 @@
 """Outlines as well-known binary, the form in which map tools exchange polygons."""
 
 import struct
+from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtrace.functions.outlines import is_well_formed
+from fieldtrace.functions.outlines import is_well_formed, parts
 
 LITTLE_ENDIAN = 1
 POLYGON, MULTI_POLYGON = 3, 6
@@ -15,14 +17,30 @@ POLYGON_HEADER = np.dtype([("byte_order", "u1"), ("kind", "<u4"), ("n_rings", "<
 COUNT_BYTES, POINT_BYTES = 4, 16
 
 
-def outline_wkb(rings: Column) -> Column:
-    """A well-formed outline as a little-endian 2D polygon, point for point; else null."""
+def outline_wkb(parcels: DataFrame) -> Column:
+    """A well-formed outline as little-endian 2D geometry, point for point; else null.
+
+    A parcel of one part is a polygon, and one of several parts a multi-polygon.
+    """
     # Spark has no function that yields the bytes of a double.
-    return F.arrow_udf(encode_polygons, "binary")(F.when(is_well_formed(rings), rings))
+    encode = F.arrow_udf(encode_shapes, "binary")
+    return encode(F.when(is_well_formed(F.col("rings")), parts(parcels)))
+
+
+def encode_shapes(shapes: pa.Array) -> pa.Array:
+    """Encode a batch of lists of parts."""
+    polygons = iter(encode_polygons(shapes.flatten()).to_pylist())
+
+    def joined(n_parts: int) -> bytes:
+        header = struct.pack("<BII", LITTLE_ENDIAN, MULTI_POLYGON, n_parts) if n_parts > 1 else b""
+        return header + b"".join(islice(polygons, n_parts))
+
+    counts = shapes.value_lengths().to_pylist()
+    return pa.array([joined(n_parts) if n_parts else None for n_parts in counts], pa.binary())
 
 
 def encode_polygons(outlines: pa.Array) -> pa.Array:
-    """Encode a whole Arrow batch of outlines at once. A null coordinate becomes NaN."""
+    """Encode a whole Arrow batch of polygons at once."""
     rings = outlines.flatten()
     x, y = (axis.to_numpy(zero_copy_only=False) for axis in rings.flatten().flatten())
     n_rings = outlines.value_lengths().fill_null(0).to_numpy()
@@ -35,20 +53,27 @@ def encode_polygons(outlines: pa.Array) -> pa.Array:
     data, ring_starts = _prefixed(data, _starts(n_points) * POINT_BYTES, n_points.astype("<u4"))
     data, starts = _prefixed(data, ring_starts[_starts(n_rings)], headers)
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(outlines), buffers).cast(pa.binary())
-    is_null = outlines.is_null().to_numpy(zero_copy_only=False)
-    return encoded.take(pa.array(np.arange(len(outlines)), mask=is_null))
+    return pa.Array.from_buffers(pa.large_binary(), len(outlines), buffers).cast(pa.binary())
+
+
+def decode_parts(shape: bytes) -> list[list[np.ndarray]]:
+    """The rings of each non-empty part of a 2D polygon or multi-polygon."""
+    return [rings for rings in _read_parts(shape, 0)[0] if rings]
 
 
-def decode_polygons(shapes: list[bytes | None]) -> pa.Array:
-    """The outlines of 2D polygons or multi-polygons; the rings of several parts follow in order."""
-    outlines = [[] if shape is None else _read_rings(shape, 0)[0] for shape in shapes]
+def outline_arrays(shapes: Sequence[list | None]) -> tuple[pa.Array, pa.Array]:
+    """The `rings` and `part_starts` of decoded shapes."""
+    outlines = [[ring for part in shape or [] for ring in part] for shape in shapes]
     rings = [ring for outline in outlines for ring in outline]
     x, y = np.concatenate([np.empty((0, 2)), *rings]).T
     points = pa.StructArray.from_arrays([pa.array(v, from_pandas=True) for v in (x, y)], ["x", "y"])
     ring_lists = pa.ListArray.from_arrays(_starts([len(ring) for ring in rings]), points)
     missing = pa.array([shape is None for shape in shapes], pa.bool_())
-    return pa.ListArray.from_arrays(_starts([len(o) for o in outlines]), ring_lists, mask=missing)
+    starts = [_starts([len(part) for part in shape or []])[:-1].tolist() for shape in shapes]
+    return (
+        pa.ListArray.from_arrays(_starts([len(o) for o in outlines]), ring_lists, mask=missing),
+        pa.array(starts, pa.list_(pa.int32())),
+    )
 
 
 def _starts(lengths) -> np.ndarray:
@@ -62,20 +87,20 @@ def _prefixed(data: np.ndarray, starts: np.ndarray, prefixes: np.ndarray) -> tup
     return longer, starts + width * np.arange(len(starts))
 
 
-def _read_rings(shape: bytes, at: int) -> tuple[list[np.ndarray], int]:
+def _read_parts(shape: bytes, at: int) -> tuple[list[list[np.ndarray]], int]:
     order = "<" if shape[at] == LITTLE_ENDIAN else ">"
-    kind, n_parts = struct.unpack_from(f"{order}II", shape, at + 1)
+    kind, n_members = struct.unpack_from(f"{order}II", shape, at + 1)
     if kind not in (POLYGON, MULTI_POLYGON):
         raise ValueError(f"geometry type {kind} is no two-dimensional polygon")
     at += POLYGON_HEADER.itemsize
-    rings = []
-    for _ in range(n_parts):
+    members = []
+    for _ in range(n_members):
         if kind == MULTI_POLYGON:
-            part, at = _read_rings(shape, at)
-            rings += part
+            polygons, at = _read_parts(shape, at)
+            members += polygons
         else:
             (n_points,) = struct.unpack_from(f"{order}I", shape, at)
             coordinates = np.frombuffer(shape, f"{order}f8", 2 * n_points, at + COUNT_BYTES)
-            rings.append(coordinates.reshape(-1, 2))
+            members.append(coordinates.reshape(-1, 2))
             at += COUNT_BYTES + POINT_BYTES * n_points
-    return rings, at
+    return (members if kind == MULTI_POLYGON else [members]), at

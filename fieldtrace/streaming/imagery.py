@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtrace.jobs.cube import CUBE
-from fieldtrace.jobs.deliveries import PARCEL_READINGS, CubeUpkeep, ReadingsUpkeep
+from fieldtrace.jobs.deliveries import PARCEL_READINGS, Catalogue, CubeUpkeep, ReadingsUpkeep
 from fieldtrace.settings import Settings
 from fieldtrace.sources.store import Workspace
 from fieldtrace.streaming.sink import start_stream
@@ -15,25 +15,25 @@ from fieldtrace.streaming.sink import start_stream
 def follow_composites(
     workspace: Workspace,
     pixels: DataFrame,
-    zones: DataFrame,
-    scenes: DataFrame,
+    catalogue: Catalogue,
     settings: Settings,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the workspace's cube equal to the cube of all pixels that have arrived."""
-    upkeep = CubeUpkeep(workspace, zones, scenes, settings)
+    upkeep = CubeUpkeep(workspace, catalogue, settings)
+    upkeep.catch_up()
     return start_stream(workspace, CUBE, pixels, upkeep.deliver, every)
 
 
 def follow_parcel_readings(
     workspace: Workspace,
     pixels: DataFrame,
-    zones: DataFrame,
-    scenes: DataFrame,
+    catalogue: Catalogue,
     owners: DataFrame,
     settings: Settings,
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish each parcel's mean NDVI per scene as soon as pixels of that scene arrive."""
-    upkeep = ReadingsUpkeep(workspace, zones, scenes, owners, settings)
+    upkeep = ReadingsUpkeep(workspace, catalogue, owners, settings)
+    upkeep.catch_up()
     return start_stream(workspace, PARCEL_READINGS, pixels, upkeep.deliver, every)

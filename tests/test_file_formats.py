@@ -1,11 +1,8 @@
 """Readers get files built here byte by byte, and written files are taken apart likewise."""
 
 import json
-import sqlite3
 import struct
-import zipfile
 import zlib
-from contextlib import closing
 from io import BytesIO
 from itertools import product
 from pathlib import Path
@@ -13,13 +10,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from fieldtrace.jobs.landing import CROP_CODES, REGISTER
 from fieldtrace.operators.catalog import BAND_PATHS
 from fieldtrace.operators.regrid import chip_pixels
-from fieldtrace.plans import steps
+from fieldtrace.plans import steps, stored_cube
 from fieldtrace.session import literal_table
 from fieldtrace.settings import DEFAULTS
-from fieldtrace.sources import geopackage, netcdf
+from fieldtrace.sources import netcdf
 from fieldtrace.sources.delimited import read_code_list, write_delimited
 from fieldtrace.sources.geojson import write_features
 from fieldtrace.sources.geotiff import WINDOW, read_chips
@@ -36,6 +32,7 @@ from tests.builders import (
     parcel,
     record,
     rectangle,
+    scene,
     zone,
 )
 
@@ -169,94 +166,40 @@ def test_cube_from_scene_files_fills_the_zone(spark, data_dir, workspace):
         record({"updated": None}, assets=absent),
         record({"eo:cloud_cover": 99}, id="cloudy", assets=absent),
         record({"datetime": "2024-03-03T10:00:00Z"}, id="without a coordinate system"),
+        record(id="torn", assets={**ASSETS, "B08": {"href": "store/torn.tif"}}),
     ]
-    add_rows(data_dir, zones=[zone(x=150, y=150, half=150)], scene_items=items(records))
+    # Cut short on purpose, for the test.
+    Path(data_dir, "store/torn.tif").write_bytes(Path(data_dir, "store/B08.tif").read_bytes()[:900])
+    add_rows(
+        data_dir,
+        zones=[zone(x=150, y=150, half=150)],
+        scenes=[scene(1, "2024-03-05T10:00")],
+        scene_items=items(records),
+    )
     cube = steps.cube_from_scene_files(spark, data_dir, workspace.path).toPandas()
     eastings, _ = geodesy.grid_to_utm(cube.cell_x * 10.0 + 5, cube.cell_y * 10.0 + 5, 32631)
     infrared = 2000 + 2 * (eastings - west)
     assert len(cube) == 30 * 30 and set(cube.n_days) == {2}
     np.testing.assert_allclose(cube.ndvi, (infrared - 1500) / (infrared - 500), atol=3e-4)
 
-
-def write_archive(
-    path: Path, features: list[tuple], member="fields", layer="fields", epsg=2154
-) -> None:
-    """A zipped GeoPackage as other tools write it: text ids, envelopes, multi-polygons."""
-    with closing(sqlite3.connect(":memory:")) as package:
-        package.executescript(
-            f"""
-            create table gpkg_spatial_ref_sys as
-                select 9 as srs_id, 'epsg' as organization, {epsg} as organization_coordsys_id;
-            create table gpkg_geometry_columns as
-                select '{layer}' as table_name, 'the shape' as column_name, 9 as srs_id;
-            create table {layer} (
-                id integer primary key, "the shape" blob, ID_PARCEL text, SURF_PARC, CODE_CULTU);
-            """
-        )
-        for row_no, id_parcel, parts in features:
-            shape = b"GP\0\x02" + bytes(4 + 32) + struct.pack(">BII", 0, 6, len(parts))
-            for points in parts:
-                coordinates = [value for point in points for value in point.values()]
-                shape += struct.pack(
-                    f">BIII{len(coordinates)}d", 0, 3, 1, len(points), *coordinates
-                )
-            package.execute(
-                f"insert into {layer} values (?, ?, ?, 1, 'WHT')", (row_no, shape, id_parcel)
-            )
-        package.commit()
-        path.parent.mkdir(parents=True, exist_ok=True)
-        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
-            archive.writestr(f"2024/region/{member}.gpkg", package.serialize())
-
-
-def test_register_from_regional_archives(spark, data_dir, workspace):
-    one, other, folder = rectangle(0, 0, 10, 10), rectangle(50, 50, 70, 70), Path(data_dir)
-    far_row = 2 * geopackage.ROWS_PER_RANGE + 1
-    write_archive(folder / "archives/north.zip", [(1, "11", [one]), (far_row, "12", [one, other])])
-    write_archive(folder / "archives/far south/isles.zip", [(1, "21", [other])])
-    write_archive(folder / "archives/empty.zip", [])
-    (folder / "crop_codes.csv").write_text("Code;Libellé\nWHT;Blé\n", "utf-8")
-
-    steps.land_files(spark, data_dir, workspace.path, layer="fields")
-    landed = workspace.table(REGISTER).read().select(*parcel(0)).orderBy("id_parcel")
-    assert landed.toArrow().to_pylist() == [
-        parcel(11, one, fid=1),
-        parcel(12, one, other, fid=far_row),
-        parcel(21, other, fid=1),
-    ]
-    assert workspace.table(CROP_CODES).read().collect() == [("WHT", "Blé")]
-
-
-@pytest.mark.parametrize(
-    "fault, message",
-    [
-        ({"member": "hedges"}, "holds no fields.gpkg"),
-        ({"layer": "hedges"}, "has no layer fields"),
-        ({"epsg": 4326}, "is in EPSG:4326"),
-    ],
-    ids=["file", "layer", "coordinates"],
-)
-def test_faulty_archive_lands_nothing(spark, data_dir, workspace, fault, message):
-    write_archive(Path(data_dir, "archives/good.zip"), [(1, "11", [rectangle(0, 0, 10, 10)])])
-    write_archive(Path(data_dir, "archives/faulty.zip"), [], **fault)
-    Path(data_dir, "crop_codes.csv").write_text("Code;Libellé\n", "utf-8")
-    with pytest.raises(Exception, match=message):
-        steps.land_files(spark, data_dir, workspace.path, layer="fields")
-    assert not workspace.table(REGISTER).exists()
-
-
-def test_parcels_come_back_from_their_geopackages(spark, data_dir, tmp_path):
-    parcels = [
-        parcel(1, rectangle(0, 0, 9.125, 9), rectangle(1, 1, 2, 2), code_cultu=" é", fid=5),
-        parcel(2, rings=None, code_cultu=None, surf_parc=None, fid=5),
-        parcel(3),
-        parcel(4, [], [{"x": None, "y": 1.0}]),
-    ]
-    add_rows(data_dir, parcels=parcels)
-    files = geopackage.write_parcels(
-        read_table(spark, data_dir, "parcels"), str(tmp_path), n_files=2
-    )
-    assert geopackage.read_parcels(files).orderBy("id_parcel").toArrow().to_pylist() == parcels
+    skipped = keyed(workspace.table("reports/skipped_products").read(), "product_name", "problem")
+    assert len(skipped) == 2 and "missing" in skipped["P1"] and "cut short" in skipped["torn"]
+    (raster,) = stored_cube.export_stored_cube(spark, workspace.path).collect()
+    assert (raster.n_cols, raster.n_rows, raster.n_values) == (30, 30, 900)
+
+
+def test_trimming_keeps_every_pixel_that_holds_data(spark, tmp_path):
+    red, paths = np.zeros((40, 60), np.uint16), [tmp_path / f"{no}.tif" for no in range(3)]
+    red[5:8, 19:23] = np.arange(1, 13).reshape(3, 4)
+    classes = np.arange(600, dtype=np.uint16).reshape(20, 30)
+    for path, values, pixel_m in zip(paths, (red, red, classes), (10, 10, 20)):
+        write_tiff(path, values, 0, 400, pixel_m, tile=16)
+    ddl = ", ".join(f"{name} string" for name in BAND_PATHS)
+    chips = read_chips(literal_table(spark, [map(str, paths)], ddl), chip_pixels=20, trim=True)
+    assert keyed(chip_pixels(chips), "easting northing", "b04 scl") == {
+        (5 + 10 * x, 395 - 10 * y): (red[y, x], classes[y // 2, x // 2])
+        for x, y in product(range(18, 24), range(4, 8))
+    }
 
 
 def test_geojson_rings_are_in_degrees_and_run_the_standard_way(spark, data_dir, tmp_path):
@@ -325,4 +268,5 @@ def test_rasters_hold_each_value_at_its_place_and_time(spark, data_dir, tmp_path
         for no, row, column in np.argwhere(~np.isnan(ndvi)):
             found.add((x[column], y[row], days[no], ndvi[no, row, column]))
     assert found == {(X0 + 10 * x + 5, Y0 + 10 * y + 5, 15 * no, v) for x, y, no, v in cells}
-    assert sorted((file.n_cols, file.n_rows) for file in files) == [(2, 2), (2, 4), (4, 2), (4, 4)]
+    sizes = sorted((file.n_cols, file.n_rows) for file in files)
+    assert sizes == sorted(product((4, 4, 2), repeat=2))

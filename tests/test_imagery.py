@@ -173,7 +173,7 @@ def test_delivery_reads_only_the_deliveries_that_share_a_slice(spark, data_dir,
         pixels=[pixel(1, 0.2), pixel(1, 0.9, zone_id=2), pixel(2, 0.6)],
     )
     zones, scenes, pixels = inputs.imagery(spark, data_dir, DEFAULTS)
-    upkeep = CubeUpkeep(workspace, zones, scenes, DEFAULTS)
+    upkeep = CubeUpkeep(workspace, lambda: (zones, scenes), DEFAULTS)
     upkeep.deliver(pixels.where("zone_id = 1 and scene_id = 1"), "first")
     upkeep.deliver(pixels.where("zone_id = 2"), "elsewhere")
     (unrelated,) = Path(workspace.path).glob("cube_arrivals/version=2/*/*.parquet")
@@ -183,6 +183,33 @@ def test_delivery_reads_only_the_deliveries_that_share_a_slice(spark, data_dir,
     assert keyed(read_cube(workspace), "zone_id", "ndvi") == {1: 0.4, 2: 0.9}
 
 
+def test_pixels_wait_for_their_scene_and_zone(spark, data_dir, workspace):
+    add_rows(
+        data_dir,
+        zones=[zone(1)],
+        scenes=[scene(1, "2023-11-02T10:00")],
+        pixels=[pixel(1, 0.2), pixel(2, 0.6), pixel(1, 0.9, zone_id=2), pixel(3, 0.0)],
+    )
+
+    def updated() -> dict:
+        cube = imagery.incremental_cube_upsert(spark, data_dir, out_dir=workspace.path)
+        return keyed(cube, "zone_id", "ndvi n_days")
+
+    assert updated() == {1: (0.2, 1)}
+    add_rows(data_dir, zones=[zone(2)], scenes=[scene(2, "2023-11-04T10:00")])
+    assert updated() == {1: (0.4, 2), 2: (0.9, 1)}
+    versions = cube_table(workspace).versions()
+    assert len(updated()) == 2 and cube_table(workspace).versions() == versions
+
+
+def test_each_delivery_sees_the_catalogue_as_it_is_then(spark, data_dir, workspace):
+    add_rows(data_dir, zones=[zone()], scenes=[], pixels=[pixel(1, 0.2)])
+    upkeep = CubeUpkeep(workspace, lambda: inputs.imagery(spark, data_dir, DEFAULTS)[:2], DEFAULTS)
+    add_rows(data_dir, scenes=[scene(1, "2023-11-02T10:00")])
+    upkeep.deliver(inputs.imagery(spark, data_dir, DEFAULTS)[2], "first")
+    assert read_cube(workspace).first().ndvi == 0.2
+
+
 def test_quantile_estimates_are_close_in_rank(spark, sample_dir):
     values = duckdb_result(sample_dir, imagery_sql.VALID_PIXELS)
     estimates = imagery.approx_zone_ndvi_quantiles(spark, sample_dir)

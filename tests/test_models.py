@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from fieldtrace.jobs import crop_map, training
 from fieldtrace.learning.features import all_features
-from fieldtrace.learning.models import LEARNERS, FeatureMismatchError, fit_forest
-from fieldtrace.learning.thresholds import choose_cuts
+from fieldtrace.learning.models import LEARNERS, FeatureMismatchError, fit_forest, stratified_sample
 from fieldtrace.operators.splits import TooFewBlocksError
-from fieldtrace.plans import blocks_sql, inputs, models, series_sql
+from fieldtrace.plans import blocks_sql, inputs, models, series_sql, steps
 from fieldtrace.session import literal_table
 from fieldtrace.settings import BoostingSettings, ForestSettings, Season, Settings
 from fieldtrace.sources.tables import table_path
@@ -254,8 +253,64 @@ def test_default_forest_recognises_the_sample_crops_out_of_fold(spark, sample_di
     assert 0.005 <= judged.suspect.mean() <= 0.12
 
 
-def test_cuts_fall_between_classes_and_else_at_quantiles():
-    two_classes = np.array([[1.0, 0.0]] * 37 + [[0.0, 1.0]] * 63)
-    assert list(choose_cuts(two_classes, 2)) == [37]
-    assert list(choose_cuts(np.ones((100, 2)), 4)) == [25, 50, 75]
-    assert [list(choose_cuts(np.ones((n, 2)), 16)) for n in (1, 3)] == [[], [1, 2]]
+def test_forest_tells_a_whole_code_list_apart(spark):
+    random, names = np.random.default_rng(3), [f"value_{no}" for no in range(12)]
+    centres = random.uniform(0, 1, (110, len(names)))
+    values = np.repeat(centres, 10, axis=0) + random.normal(0, 0.005, (1100, len(names)))
+    columns = ", ".join(["id_parcel bigint, code_cultu string", *(f"{n} double" for n in names)])
+    parcels = [(no, f"crop {no // 10}", *line) for no, line in enumerate(values)]
+    rows = literal_table(spark, parcels, columns)
+    model = fit_forest(rows, names, Settings(forest=ForestSettings(n_trees=10)))
+    assert model.predict(rows).where("predicted = code_cultu").count() >= 0.95 * len(parcels)
+
+
+def test_training_sample_keeps_class_shares_and_rare_classes(spark):
+    sizes = {"A": 6000, "B": 3965, "C": 30, "D": 5}
+    code = "if(id < 6000, 'A', if(id < 9965, 'B', if(id < 9995, 'C', 'D')))"
+    rows = spark.range(10_000).selectExpr("id as id_parcel", f"{code} as code_cultu")
+
+    def sampled(parcels, seed: int) -> dict:
+        settings = Settings(max_training_rows=500, seed=seed)
+        return keyed(stratified_sample(parcels, sizes, settings), "id_parcel", "code_cultu")
+
+    sample = sampled(rows, 1)
+    assert pd.Series(sample).value_counts().to_dict() == {"A": 300, "B": 198, "C": 20, "D": 5}
+    assert sample == sampled(rows.repartition(3), 1) != sampled(rows, 2)
+
+
+def test_boosting_stops_when_held_back_rows_gain_no_more(spark):
+    noise = spark.range(200).selectExpr(
+        "id as id_parcel", "if(id % 2 = 0, 'A', 'B') as code_cultu", "double(hash(id)) as value"
+    )
+    _, *ensembles = LEARNERS["boosting"](noise, ["value"], Settings()).pipeline.stages
+    assert {(model.getMaxIter(), model.getNumTrees < 10) for model in ensembles} == {(100, True)}
+
+
+def test_importances_and_their_reports(spark, farm_dir, workspace):
+    ranked = models.permutation_importance(spark, farm_dir, SHORT, workspace.path)
+    features = keyed(ranked, "importance_rank", "feature")
+    assert sorted(features) == list(range(1, 10)) and features[1] == str(DATES[2])
+    top, derived = (workspace.table(f"reports/{n}_features").read() for n in ("top", "derived"))
+    assert keyed(top, "importance_rank", "feature") == {no: features[no] for no in range(1, 9)}
+    assert set(keyed(derived, "feature")) == set(FEATURES[4:])
+
+
+def test_crops_are_known_from_the_telling_period_on(spark, farm_dir):
+    curve = keyed(models.accuracy_by_cutoff_date(spark, farm_dir, SHORT), "cutoff", "accuracy")
+    overcast, alike, telling, last = map(curve.get, DATES[:4])
+    assert overcast is None and alike <= 0.5 and min(telling, last) > 0.9
+
+
+def test_saved_model_scores_without_a_fit(spark, farm_dir, workspace, monkeypatch):
+    inputs.stored_archive(spark, farm_dir, SHORT, workspace.path)
+    with pytest.raises(FileNotFoundError):
+        steps.score_stored_signatures(spark, workspace.path, SHORT)
+    bounded = replace(SHORT, max_training_rows=100)
+    model = training.fit_on_training_blocks(inputs.archive(spark, farm_dir, SHORT), bounded)
+    training.save_model(workspace, model)
+
+    monkeypatch.delattr("pyspark.ml.Estimator.fit")
+    scored = steps.score_stored_signatures(spark, workspace.path, SHORT)
+    assert scored.count() == UNSEEN and share_truly_right(scored) > 0.95
+    assert all(model.classes[row.predicted_rank - 1] == row.predicted for row in scored.collect())
+    assert len(workspace.folder(training.MODEL).versions()) == 1

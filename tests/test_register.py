@@ -8,8 +8,10 @@ from pyspark.errors import AnalysisException
 
 from fieldtrace.jobs.landing import REGISTER, land_register
 from fieldtrace.operators.box_join import Box, box_join
+from fieldtrace.operators.register import edges_by_square
 from fieldtrace.plans import register, register_sql
 from fieldtrace.session import literal_table
+from fieldtrace.sources.tables import read_table
 from tests.builders import (
     X0,
     Y0,
@@ -229,3 +231,15 @@ def test_outlines_as_well_known_binary(spark, data_dir, workspace):
         for no, (rings, status) in enumerate(ODD_OUTLINES)
     }
     assert workspace.table("outlines_wkb").properties()["crs"] == "EPSG:2154"
+
+
+@pytest.mark.parametrize("stray_at, status", [(0, "ok"), (4000, "crossing")])
+def test_stray_point_does_not_crowd_the_squares(spark, data_dir, stray_at, status):
+    angles = np.arange(8000) * 2 * np.pi / 8000
+    corners = 500 * np.c_[np.cos(angles), np.sin(angles)]
+    corners[stray_at] = 3e6, 100
+    add_rows(data_dir, parcels=[parcel(1, ring(*corners))])
+    listed = edges_by_square(read_table(spark, data_dir, "parcels"))
+    per_square = listed.groupBy("column", "row").count().toPandas()["count"]
+    assert per_square.max() <= 8 and per_square.sum() < 30_000
+    assert register.register_geometry_check(spark, data_dir).first().status == status
