@@ -40,12 +40,12 @@ class ForestSettings:
 
     n_trees: int = 300
     max_depth: int = 30
-    max_bins: int = 32
+    max_bins: int = 64
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Each class's boosted ensemble. It stops early once held-back training rows gain no more."""
+    """Each class's boosted ensemble. It stops once a round gains under 1% on held-back rows."""
 
     n_iterations: int = 100
     max_depth: int = 5
