@@ -6,6 +6,7 @@ gets the language in whose profile its own n-grams stand least out of place.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtrace.llm.rows import text_bytes
-from fieldtrace.llm.words import SPACE, chunk_slices, chunks
+from fieldtrace.llm.words import CHUNK_BYTES, SPACE, chunk_slices, chunks
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 300
@@ -28,6 +29,7 @@ MIN_SCORE = 0.1
 POINT_BITS = 21
 # A task sums its pending n-gram counts whenever they are this many.
 PENDING_COUNTS = 2_000_000
+PIECE = re.compile(rb".{1,%d}\S*" % CHUNK_BYTES, re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,17 @@ def _gram_counts(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarra
     """Per text, its distinct 1, 2 and 3-grams in ascending order, and how often each occurs.
 
     Words are runs of letters, lower-cased. N-grams stay inside a word and the blank on each side.
+    So a long text can be counted in pieces that end at a blank, which bounds the working memory.
     """
+    short = _count_together([text for text in texts if len(text) <= CHUNK_BYTES])
+    for text in texts:
+        if len(text) <= CHUNK_BYTES:
+            yield next(short)
+        else:
+            yield _added([next(_count_together([piece])) for piece in PIECE.findall(text)])
+
+
+def _count_together(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     decoded = [text.decode(errors="replace").lower() for text in texts]
     points = np.frombuffer(" ".join(["", *decoded, " "]).encode("utf-32-le"), np.uint32)
     letter_or_blank = np.full(points.max() + 1, SPACE)
@@ -155,7 +167,12 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _summed(pending: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
     for language, counted in pending.items():
-        counts = pa.table([np.concatenate(parts) for parts in zip(*counted)], ["gram", "n"])
-        sums = counts.group_by("gram", use_threads=False).aggregate([("n", "sum")])
-        columns = [pa.repeat(language, len(sums)), sums["gram"], sums["n_sum"]]
-        yield from pa.table(columns, ["lang", "gram", "n"]).to_batches()
+        grams, counts = _added(counted)
+        columns = [pa.repeat(language, len(grams)), grams, counts]
+        yield pa.record_batch(columns, ["lang", "gram", "n"])
+
+
+def _added(counted: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = pa.table([np.concatenate(parts) for parts in zip(*counted)], ["gram", "n"])
+    sums = counts.group_by("gram", use_threads=False).aggregate([("n", "sum")]).sort_by("gram")
+    return sums["gram"].to_numpy(), sums["n_sum"].to_numpy()
