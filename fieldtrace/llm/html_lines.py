@@ -26,8 +26,8 @@ FURNITURE_WORDS = frozenset(
     "consent contentinfo cookie cookies footer menu nav navbar navigation newsletter notice popup "
     "promo related share sidebar social sponsor sponsored subscribe".split()
 )
-# Words that show a class to describe the layout around the content, as in "has-sidebar".
-LAYOUT_WORDS = frozenset("has no with without".split())
+# Words that show a class to describe the content instead, as in "has-sidebar" or "tag-social".
+DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -111,7 +111,7 @@ def _role(tag: str, attributes: str, outer_role: int) -> int:
     for value in NAMING_ATTRIBUTE.findall(attributes.lower()):
         for name in value.strip("\"'").split():
             words = re.split("[-_]+", name)
-            if LAYOUT_WORDS.isdisjoint(words):
+            if DESCRIBING_WORDS.isdisjoint(words):
                 end_words.update((words[0], words[-1]))
     # An article's own header holds its headline.
     is_page_header = outer_role != ARTICLE and (tag == "header" or "header" in end_words)

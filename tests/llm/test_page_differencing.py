@@ -22,6 +22,7 @@ def templated(section: str, *paragraphs: str) -> str:
         ('<title>t</title><script>x="</p>"</script><!-- <p>c --><i title="a>b">text', ["text"]),
         ('<body class="nav"><div class="has-sidebar">text</div><style>never closed', ["text"]),
         ('<p>one <span class="ad">buy</span>two</b></p>', ["one two"]),
+        ('<div class="post tag-social">text</div>', ["text"]),
         ("<form><main>text</main></form>", ["text"]),
     ],
 )
