@@ -3,8 +3,8 @@
 Every two sets that share a band bucket are accounted for, yet no bucket's pairs are ever listed:
 
 1. Equal sets become one node, so exact copies cost nothing further.
-2. Each node is estimated against the first node of each of its buckets, and the likeliest of these
-   pairs is verified. That joins the bulk of a group of near copies at linear cost.
+2. A bucket's first node is its pivot. Each node is estimated against the pivot that it meets in
+   most bands, and then verified. That joins the bulk of a group of near copies at linear cost.
 3. A bucket whose nodes are now all connected is settled. In the others, a node is out if too few
    of its shingles occur beyond its own component. That dissolves crowds that share a passage.
 4. What is left is compared in tiles of bounded size, only across components, and a tile reports
@@ -28,13 +28,16 @@ from fieldtrace.llm.rows import matching, row_identity, text_bytes
 from fieldtrace.llm.words import WHITE_SPACE, Words, chunks, lower_casing, shingle_codes
 from fieldtrace.operators.components import connected_components
 from fieldtrace.operators.lookup import Lookup
-from fieldtrace.session import scratch_table
+from fieldtrace.session import n_tasks, scratch_table
 
 BYTE_TABLE = lower_casing(WHITE_SPACE)
 SKETCHES = "row struct<id: long, content: long>, size long, set_id binary, registers binary"
-FULL_SETS = "node long, size long, registers binary, shingles array<long>"
+FULL_SETS = (
+    "node long, pivot long, is_pivot boolean, size long, registers binary, shingles array<long>"
+)
 # In a tile's budget, a node weighs this many shingles besides its own.
 NODE_WEIGHT = 1000
+LINKS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -92,12 +95,12 @@ def _groups(docs: DataFrame, settings: Similarity) -> DataFrame:
     sketches = scratch_table(_sketches(texts, settings))
     nodes = scratch_table(_distinct_sets(sketches))
     members = scratch_table(_shared_buckets(nodes, settings.sketcher()))
-    candidates = nodes.join(members.select("node").distinct(), "node").select("row", "node")
-    sets = scratch_table(_full_sets(texts, scratch_table(candidates), settings))
+    sets = scratch_table(_full_sets(texts, scratch_table(_candidates(nodes, members)), settings))
 
-    labels = _roots(_verified(_likeliest_pivots(members, sets, settings), sets, settings))
-    contenders = scratch_table(_within_reach(_unsettled(members, labels), sets, settings))
-    merges = scratch_table(connected_components(_tile_links(contenders, sets, settings)))
+    labels = _roots(_linked_to_pivot(sets, settings))
+    contenders = scratch_table(_within_reach(_unsettled(members, labels), labels, sets, settings))
+    links = _tile_links(contenders, sets, settings)
+    merges = scratch_table(connected_components(links, finish_below=LINKS_PER_TASK))
 
     merged = Lookup(merges.toDF("label", "component"), "label")
     placed = merged.join(_with_label(nodes.drop("row", "registers"), labels), "left")
@@ -179,6 +182,15 @@ def _shared_buckets(nodes: DataFrame, sketcher: HyperMinHash) -> DataFrame:
     return Lookup(scratch_table(ends.where("pivot != last").drop("last")), "bucket").join(entries)
 
 
+def _candidates(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that share a bucket: a `row` of their text, their `pivot`, and if they are one."""
+    roles = members.groupBy("node").agg(
+        F.mode(F.nullif("pivot", "node"), deterministic=True).alias("pivot"),
+        F.bool_or(F.col("pivot") == F.col("node")).alias("is_pivot"),
+    )
+    return nodes.select("node", "row").join(roles, "node")
+
+
 def _full_sets(texts: DataFrame, candidates: DataFrame, settings: Similarity) -> DataFrame:
     """The `shingles`, `size` and `registers` of these nodes, made anew from one text of each."""
     sketcher = settings.sketcher()
@@ -187,49 +199,34 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, settings: Similarity) ->
         for chunk in chunks(batches):
             sets = _shingle_sets(chunk["text"], settings.shingle_words)
             shingles = pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
-            columns = [chunk["node"], *_sketch_columns(sets, sketcher), shingles]
-            yield pa.record_batch(columns, ["node", "size", "registers", "shingles"])
+            roles = chunk.drop_columns("text")
+            columns = [*roles.columns, *_sketch_columns(sets, sketcher), shingles]
+            yield pa.record_batch(columns, [*roles.schema.names, "size", "registers", "shingles"])
 
-    wanted = Lookup(candidates, "row").join(texts).select("node", "text").dropDuplicates(["node"])
-    return wanted.mapInArrow(shingle, FULL_SETS)
+    wanted = Lookup(candidates, "row").join(texts).select("node", "pivot", "is_pivot", "text")
+    return wanted.dropDuplicates(["node"]).mapInArrow(shingle, FULL_SETS)
 
 
-def _with_both_ends(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """Stored pairs of `node` and `pivot`, with `size` and `column` of the node and of the pivot.
-
-    The pivot of a large group is copied to many tasks, and its partners are dealt over them.
-    """
-    n_salts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = pairs.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(n_salts)))
-    values = sets.select("node", "size", column)
-    copies = Lookup(salted.select("pivot", "part").distinct(), "pivot")
-    of_pivots = copies.join(values.toDF("pivot", "pivot_size", f"pivot_{column}"))
-    return Lookup(salted, "node").join(values).join(of_pivots, ["pivot", "part"])
-
-
-def _likeliest_pivots(members: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:
-    """For each `node`, the `pivot` with the best estimate, if that makes a link plausible."""
+def _linked_to_pivot(sets: DataFrame, settings: Similarity) -> DataFrame:
+    """Each `node` with its `pivot`, if the estimate allows a link and the full sets confirm it."""
     sketcher = settings.sketcher()
 
     def jaccard(a: pa.Array, b: pa.Array, sizes_a: pa.Array, sizes_b: pa.Array) -> pa.Array:
         matches = (_register_matrix(a, sketcher) == _register_matrix(b, sketcher)).sum(axis=1)
         return pa.array(sketcher.jaccard(matches, sizes_a.to_numpy(), sizes_b.to_numpy()))
 
-    pairs = scratch_table(members.where("node != pivot").select("node", "pivot").distinct())
-    estimate = F.arrow_udf(jaccard, "double")("registers", "pivot_registers", "size", "pivot_size")
-    best = (
-        _with_both_ends(pairs, sets, "registers")
-        .withColumn("estimate", estimate)
-        .groupBy("node")
-        .agg(F.max_by("pivot", "estimate").alias("pivot"), F.max("estimate").alias("estimate"))
+    # The pivot of a large group is copied to many tasks, and its nodes are dealt over them.
+    part = F.pmod(F.xxhash64("node"), F.lit(n_tasks(sets.sparkSession)))
+    followers = sets.where("pivot is not null").withColumn("part", part)
+    pivots = sets.where("is_pivot").select("node", "size", "registers", "shingles")
+    copies = Lookup(followers.select("pivot", "part").distinct(), "pivot").join(
+        pivots.toDF("pivot", "pivot_size", "pivot_registers", "pivot_shingles")
     )
-    return scratch_table(best.where(F.col("estimate") >= sketcher.min_estimate).drop("estimate"))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:
+    estimate = F.arrow_udf(jaccard, "double")("registers", "pivot_registers", "size", "pivot_size")
     n_common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    linked = settings.is_reached(n_common, F.col("size"), F.col("pivot_size"))
-    return _with_both_ends(pairs, sets, "shingles").where(linked).select("node", "pivot")
+    confirmed = settings.is_reached(n_common, F.col("size"), F.col("pivot_size"))
+    is_linked = F.when(estimate >= sketcher.min_estimate, confirmed)
+    return followers.join(copies, ["pivot", "part"]).where(is_linked).select("node", "pivot")
 
 
 def _roots(parents: DataFrame) -> DataFrame:
@@ -264,13 +261,15 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return scratch_table(mixed.join(labelled).select("crowd", "node", "label").distinct())
 
 
-def _within_reach(crowds: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:
+def _within_reach(
+    crowds: DataFrame, labels: DataFrame, sets: DataFrame, settings: Similarity
+) -> DataFrame:
     """The rows of `crowds` whose node could link to another component, with `size` and `n_open`.
 
     `n_open` counts the node's shingles that any other component has, and so bounds every overlap.
     """
-    labels = Lookup(scratch_table(crowds.select("node", "label").distinct()), "node")
-    shingles = labels.join(sets.drop("registers")).select(
+    crowded = Lookup(crowds, "node")
+    shingles = _with_label(crowded.join(sets, "left_semi"), labels).select(
         "node", "label", "size", F.explode("shingles").alias("shingle")
     )
     spread = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_open"))
@@ -281,7 +280,7 @@ def _within_reach(crowds: DataFrame, sets: DataFrame, settings: Similarity) -> D
         .agg(F.count("*").alias("n_open"))
     )
     at_best = settings.is_reached(F.col("n_open"), F.col("size"), F.col("n_open"))
-    return crowds.join(counted.where(at_best), "node")
+    return crowded.join(counted.where(at_best))
 
 
 def _tile_links(contenders: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:
