@@ -36,8 +36,8 @@ def duplicate_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     The largest id of a group stays, and a null id only where its group has no other. Repeated rows
     each count in `group_size` and get the same verdict.
 
-    The filter is all that reaches the Spark driver, and it never outgrows `max_filter_bytes`. With
-    less than two bytes a row it suspects more rows, which costs time but changes no result.
+    The filter is all that is collected, and it never outgrows `max_filter_bytes`. With less
+    than two bytes a row it suspects more rows, which costs time but changes no result.
     """
     digests = scratch_table(docs.select("doc_id", _digest().alias("text_sha256")))
     may_repeat, groups = _find_repeats(digests, max_filter_bytes)

@@ -77,8 +77,8 @@ def fit_voters(
 ) -> Voters:
     """Build the latent space from the documents that `labels` (`doc_id`, `label` 0 or 1) marks.
 
-    At most `max_labelled` of them are used, chosen by a hash of the id. That bounds what the Spark
-    driver decomposes and what is broadcast. Null ids and labels are left out, several labels of one
+    At most `max_labelled` of them are used, chosen by a hash of the id. That bounds what is
+    collected, decomposed and broadcast. Null ids and labels are left out, several labels of one
     id are averaged, and of several texts with one id the first in byte order is taken.
     """
     marked = labels.select("doc_id", "label").dropna().groupBy("doc_id").avg("label")

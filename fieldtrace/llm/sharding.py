@@ -22,6 +22,8 @@ def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 42) ->
     dealt to the shards in turn, so their counts are at most one apart. Rows that share an id are
     ordered by a hash of their plain columns, and a repeated row gets a place for each time. Texts,
     null or of any length, only ride along. Neither file layout nor cluster size changes the result.
+
+    A hot id is dealt over many tasks; only rows that are equal in every plain column share one.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
