@@ -37,6 +37,7 @@ FULL_SETS = (
 )
 # In a tile's budget, a node weighs this many shingles besides its own.
 NODE_WEIGHT = 1000
+MIN_BLOCK_WEIGHT = 32 * NODE_WEIGHT
 LINKS_PER_TASK = 200_000
 
 
@@ -46,7 +47,7 @@ class Similarity:
 
     Two documents are linked if their sets of `shingle_words`-word shingles have a Jaccard
     similarity of `min_percent` or more. `HyperMinHash` explains `band_registers` and `miss_rate`.
-    A tile holds two blocks of about `block_shingles`.
+    A tile holds two blocks of up to about `block_shingles`.
     """
 
     min_percent: int = 80
@@ -287,13 +288,15 @@ def _tile_links(contenders: DataFrame, sets: DataFrame, settings: Similarity) ->
     """Links (`a`, `b`) between labels, enough to connect all that are linked inside a crowd.
 
     A crowd's own component fills blocks of its own, which never meet each other. A huge group with
-    a few outsiders therefore takes linearly many tiles.
+    a few outsiders therefore takes linearly many tiles. Blocks shrink to one task's share of all
+    contenders, so that a single crowd keeps many tasks busy.
     """
-    is_insider = F.col("label") == F.col("crowd")
+    is_insider, weight = F.col("label") == F.col("crowd"), F.col("size") + NODE_WEIGHT
+    fair_share = (contenders.agg(F.sum(weight)).first()[0] or 0) / n_tasks(sets.sparkSession)
+    block_weight = min(max(fair_share, MIN_BLOCK_WEIGHT), settings.block_shingles)
 
     def n_blocks(chosen: Column) -> Column:
-        weight = F.sum(F.when(chosen, F.col("size") + NODE_WEIGHT).otherwise(0))
-        return F.ceil(weight / settings.block_shingles)
+        return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / block_weight)
 
     layouts = contenders.groupBy("crowd").agg(
         n_blocks(~is_insider).alias("n_outer"),
