@@ -27,8 +27,8 @@ MIN_SCORE = 0.1
 
 # An n-gram of up to three code points is packed into one number, its last one lowest.
 POINT_BITS = 21
-# A task sums its pending n-gram counts whenever they are this many.
-PENDING_COUNTS = 2_000_000
+# A task sums its n-gram counts whenever they are this many, and sends them if half remain.
+PENDING_COUNTS = 300_000
 PIECE = re.compile(rb".{1,%d}\S*" % CHUNK_BYTES, re.DOTALL)
 
 
@@ -160,8 +160,11 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             pending.setdefault(language, []).append((grams, counts))
             n_pending += len(grams) + 1
         if n_pending >= PENDING_COUNTS:
-            yield from _summed(pending)
-            pending, n_pending = {}, 0
+            pending = {language: [_added(counted)] for language, counted in pending.items()}
+            n_pending = sum(len(grams) + 1 for ((grams, _),) in pending.values())
+            if 2 * n_pending >= PENDING_COUNTS:
+                yield from _summed(pending)
+                pending, n_pending = {}, 0
     yield from _summed(pending)
 
 

@@ -74,6 +74,14 @@ def test_texts_without_letters_or_in_a_strange_script_are_dropped(spark, profile
     assert [row.doc_id for row in kept.collect()] == [1, 1, None, 2, 4]
 
 
+@pytest.mark.parametrize("pending_counts", [50, 1500])
+def test_profiles_do_not_depend_on_when_tasks_sum_up(spark, profiles, monkeypatch, pending_counts):
+    monkeypatch.setattr("fieldtrace.llm.language_id.PENDING_COUNTS", pending_counts)
+    monkeypatch.setattr("fieldtrace.llm.words.CHUNK_BYTES", 1000)
+    again = learn_profiles(documents(spark, LABELLED * 60, COLUMNS), LENGTH)
+    assert (again.grams == profiles.grams).all() and (again.ranks == profiles.ranks).all()
+
+
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     docs = documents(spark, [(1, ENGLISH, "uk"), (2, ENGLISH, "gb")], COLUMNS)
     found = with_language(docs, learn_profiles(docs)).select("lang_pred", "score")
