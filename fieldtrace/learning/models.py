@@ -29,10 +29,13 @@ VECTOR, LABEL, WEIGHT, HELD_BACK = "feature_vector", "class_no", "class_weight",
 WEIGHT_STEP = 2.0**-16
 MAX_ROWS_PER_TASK = 100_000
 MIN_CLASS_QUOTA = 20
+# A forest costs about rows times bins. A small zone gets finer splits, down to exact ones, while
+# that product stays this low: a bin that straddles two classes would cost it whole percents.
+AFFORDABLE_ROW_BINS = 64_000
 # Boosting judges when to stop by one in so many training rows of each class.
 HOLD_BACK_EVERY = 8
 
-# A fit keeps its growing trees on the Spark driver. Validation runs nest, so all share one limit.
+# All running fits keep their growing trees in one JVM. Validation runs nest, so they share a limit.
 RUNNING_FITS = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
 
 
@@ -101,11 +104,12 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: Settings)
         return CropModel(list(features), list(sizes), PipelineModel([]))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
+    n_rows = sum(class_quotas(sizes, settings.max_training_rows).values())
     estimator = Forest(
         weightCol=WEIGHT,
         numTrees=forest.n_trees,
         maxDepth=forest.max_depth,
-        maxBins=forest.max_bins,
+        maxBins=max(forest.min_bins, AFFORDABLE_ROW_BINS // n_rows),
         featureSubsetStrategy=str(math.isqrt(len(features))),
         # Rows remember their node, so the growing trees need not be sent out for every level.
         cacheNodeIds=True,

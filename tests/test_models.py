@@ -83,6 +83,9 @@ def test_training_job_stores_a_model_and_its_diagnostics(spark, farm_dir, worksp
     assert share_truly_right(predictions.where("split = 'test'")) > 0.95
     saved = workspace.folder(training.MODEL).properties()
     assert (saved["features"], saved["classes"]) == (FEATURES, ["A", "C", "B"])
+    alone = training.fit_on_training_blocks(inputs.archive(spark, farm_dir, SHORT), SHORT)
+    scored = keyed(training.score_stored(workspace, alone, SHORT), "id_parcel", "predicted")
+    assert keyed(predictions, "id_parcel", "predicted").items() <= scored.items()
 
     folds = workspace.table(training.FOLD_SCORES).read().toPandas()
     assert len(folds) == 10 and (folds.n_train + folds.n_test == N_PARCELS).all()
