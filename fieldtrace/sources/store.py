@@ -11,6 +11,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,13 +82,19 @@ class VersionedFolder:
         return f"{self.path}/{VERSION}={number}"
 
     def _catch_up(self) -> None:
-        """Read only what is new. Numbers have no gaps, and only the last can be under way."""
-        number = max(self._last_number + (self._last_number in self._markers), 1)
-        while self._files.exists(self._hadoop_path(self._folder(number))):
-            marker = self._hadoop_path(f"{self._folder(number)}/{MARKER}")
-            if self._files.exists(marker):
-                self._markers[number] = self._read_marker(marker)
-            self._last_number, number = number, number + 1
+        """List the folder once; later, look only at the last version and at those that follow."""
+        if self._last_number:
+            numbers = takewhile(lambda no: self._has(self._folder(no)), count(self._last_number))
+        else:
+            found = self._files.globStatus(self._hadoop_path(f"{self.path}/{VERSION}=*")) or []
+            numbers = sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
+        for number in numbers:
+            self._last_number, marker = number, f"{self._folder(number)}/{MARKER}"
+            if number not in self._markers and self._has(marker):
+                self._markers[number] = self._read_marker(self._hadoop_path(marker))
+
+    def _has(self, path: str) -> bool:
+        return self._files.exists(self._hadoop_path(path))
 
     def _read_marker(self, marker) -> dict:
         stream = self._files.open(marker)

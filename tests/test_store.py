@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -53,6 +54,16 @@ def test_reader_need_not_know_the_keys(spark, workspace):
     assert keyed(workspace.table("sliced").read(), "slice", "item") == {"a": 3, "b": 2}
 
 
+def test_open_table_sees_later_versions_and_none_need_start_at_one(spark, workspace):
+    Path(workspace.path, "aged/version=7").mkdir(parents=True)
+    reader = workspace.table("aged")
+    assert not reader.exists()
+    for item in (1, 2):
+        workspace.table("aged").publish(rows(spark, ("a", item)))
+    assert [marker["version"] for marker in reader.versions()] == [8, 9]
+    assert reader.read().collect() == [("a", 2)]
+
+
 def fake_session(master: str, folder: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
     return SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: folder})

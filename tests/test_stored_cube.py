@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldtrace.jobs.cube import cube_table
+from fieldtrace.jobs.signatures import read_signatures
 from fieldtrace.plans import imagery, register, steps, stored_cube
 from fieldtrace.settings import Season, Settings
 from fieldtrace.sources.store import Workspace
@@ -63,8 +64,10 @@ def test_parcel_views_follow_the_stored_calendar(spark, register_dir, out_dir):
 def test_signatures_hold_every_stored_period_or_are_refused(spark, register_dir, out_dir):
     signatures = steps.signatures_from_stored_cube(spark, register_dir, out_dir, TEN_DAYS)
     assert signatures.first().raw == [0.1, 0.5, 0.9, None]
+    steps.signatures_from_stored_cube(spark, register_dir, out_dir)
+    assert read_signatures(Workspace(spark, out_dir)).dates == STARTS
     with pytest.raises(ValueError, match="made with season"):
-        steps.signatures_from_stored_cube(spark, register_dir, out_dir)
+        steps.signatures_from_stored_cube(spark, register_dir, out_dir, Settings())
     with pytest.raises(ValueError, match="made with max_cloud_cover"):
         clearer = replace(TEN_DAYS, max_cloud_cover=5.0)
         register.extract_parcel_signatures(spark, register_dir, clearer, out_dir)
