@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtrace.functions.common import spare_name
-from fieldtrace.llm.rows import array_literal, unit_fraction
+from fieldtrace.llm.rows import array_literal
+from fieldtrace.session import scratch_table
 
 SAMPLED_KEYS_PER_RANGE = 40
 
@@ -18,51 +17,56 @@ def with_row_number(rows: DataFrame, key: str, tie: Column, name: str) -> tuple[
 
     The order is by `key` (text or integer, null last), then by the 64-bit hash `tie`. A sample
     cuts that order into ranges; rows are numbered inside their range and shifted by the sizes of
-    the ranges before. The sample only balances the work and never changes a number. A key that
-    fills several ranges is dealt over them by `tie`.
+    the ranges before. The sample only balances the work and never changes a number.
+
+    A key that fills several ranges is cut by `tie`. Where copies of one row still do, the rows are
+    stored with serial numbers, which cut the copies apart in the same way on every retry.
 
     The key is scanned three times before the rows are, so a costly input should be stored first.
     """
     n_rows = rows.count()
-    cuts = _range_cuts(rows, key, n_rows)
-    tie_order = unit_fraction(tie)
-    range_no = _range_of(F.col(key), tie_order, cuts, rows.schema[key].dataType.simpleString())
-
-    sizes = dict(rows.select(range_no.alias("range_no")).groupBy("range_no").count().collect())
+    serial, range_no = (spare_name(rows, f"{name}_{stem}") for stem in ("serial", "range"))
+    by_key = (F.col(key).isNull(), F.col(key))
+    ranges = _Ranges(rows, n_rows, *by_key)
+    if ranges.has_hot_value:
+        ranges = _Ranges(rows, n_rows, *by_key, tie)
+    if ranges.has_hot_value:
+        rows = scratch_table(rows.withColumn(serial, F.monotonically_increasing_id()))
+        ranges = _Ranges(rows, n_rows, *by_key, tie, F.col(serial))
+
+    ranged = rows.withColumn(range_no, ranges.number())
+    sizes = dict(ranged.groupBy(range_no).count().collect())
     starts = [0]
-    for number in range(len(cuts)):
+    for number in range(len(ranges.cuts)):
         starts.append(starts[-1] + sizes.get(number, 0))
 
-    range_name = spare_name(rows, f"{name}_range")
-    in_range = Window.partitionBy(range_name).orderBy(F.col(key).asc_nulls_last(), tie_order)
-    start = F.get(array_literal(starts, "bigint"), range_name)
-    numbered = rows.withColumn(range_name, range_no)
-    numbered = numbered.withColumn(name, start + F.row_number().over(in_range) - 1)
-    return numbered.drop(range_name), n_rows
+    start = F.get(array_literal(starts, "bigint"), range_no)
+    in_range = F.row_number().over(Window.partitionBy(range_no).orderBy(*by_key, tie)) - 1
+    return ranged.withColumn(name, start + in_range).drop(range_no, serial), n_rows
 
 
-def _range_cuts(rows: DataFrame, key: str, n_rows: int) -> list:
-    """Ascending keys that cut the rows into about one range per shuffle partition."""
-    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, n_ranges * SAMPLED_KEYS_PER_RANGE / max(n_rows, 1))
-    sampled = [row[0] for row in rows.select(key).sample(share, seed=0).collect()]
-    sampled.sort(key=lambda value: (value is None, value))
-    return sampled[SAMPLED_KEYS_PER_RANGE::SAMPLED_KEYS_PER_RANGE]
+class _Ranges:
+    """Sampled `cuts` that divide the `order` of `rows` into one range per shuffle partition."""
 
+    def __init__(self, rows: DataFrame, n_rows: int, *order: Column):
+        self.position = F.struct(*(part.alias(f"part_{no}") for no, part in enumerate(order)))
+        positions = rows.select(self.position)
+        self.position_type = positions.schema[0].dataType.simpleString()
 
-def _range_of(key: Column, tie_order: Column, cuts: Sequence, key_type: str) -> Column:
-    def count_cuts(is_passed: Callable[[Column], Column]) -> Column:
-        table = array_literal(cuts, key_type)
-        steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+        n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = min(1.0, n_ranges * SAMPLED_KEYS_PER_RANGE / max(n_rows, 1))
+        sampled = sorted(row[0] for row in positions.sample(share, seed=0).collect())
+        self.cuts = sampled[SAMPLED_KEYS_PER_RANGE::SAMPLED_KEYS_PER_RANGE]
+        self.has_hot_value = len(set(self.cuts)) < len(self.cuts)
+
+    def number(self) -> Column:
+        """How many cuts lie before a row, by binary search."""
+        n_cuts = len(self.cuts)
+        cuts = array_literal([cut.asDict() for cut in self.cuts], self.position_type)
+        steps = [1 << bit for bit in reversed(range(n_cuts.bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:
-            further = (passed + step <= len(cuts)) & is_passed(F.get(table, passed + step - 1))
+            further = (passed + step <= n_cuts) & (F.get(cuts, passed + step - 1) < self.position)
             return F.when(further, passed + step).otherwise(passed)
 
         return F.aggregate(array_literal(steps, "int"), F.lit(0), advance)
-
-    lowest = count_cuts(lambda cut: F.coalesce(cut < key, cut.isNotNull()))
-    if len(set(cuts)) == len(cuts):
-        return lowest
-    highest = count_cuts(lambda cut: F.coalesce(cut <= key, key.isNull()))
-    return lowest + F.floor(tie_order * (highest - lowest + 1)).cast("int")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtrace.functions.common import plain_columns, spare_name
+from fieldtrace.functions.common import spare_name
 from fieldtrace.llm.numbering import with_row_number
 
 N_SHARDS = 16
@@ -20,15 +20,15 @@ def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 42) ->
 
     Rows are numbered by `doc_id`, null last, and row i takes place `shuffled_place(i)`. Places are
     dealt to the shards in turn, so their counts are at most one apart. Rows that share an id are
-    ordered by a hash of their plain columns, and a repeated row gets a place for each time. Texts,
+    ordered by a hash of all their columns, and a repeated row gets a place for each time. Texts,
     null or of any length, only ride along. Neither file layout nor cluster size changes the result.
 
-    A hot id is dealt over many tasks; only rows that are equal in every plain column share one.
+    A hot id is dealt over many tasks, and so are the copies of a row that floods the table.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     place = spare_name(docs, "place")
-    numbered, n_rows = with_row_number(docs, "doc_id", F.xxhash64(*plain_columns(docs)), place)
+    numbered, n_rows = with_row_number(docs, "doc_id", _row_hash(docs), place)
     placed = numbered.withColumn(place, shuffled_place(F.col(place), n_rows, seed))
     shard = (F.col(place) % n_shards).cast("int")
     return placed.withColumns({"shard": shard, "slot": _div(F.col(place), n_shards)}).drop(place)
@@ -72,5 +72,11 @@ def shuffled_place(number: Column, n_rows: int, seed: int) -> Column:
     return F.when(landed < n_rows, landed).otherwise(walked)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Values are hashed as text, since Spark hashes no maps, and with a mark, as it skips nulls."""
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    return F.xxhash64(*(F.struct(column.isNull(), column.cast("string")) for column in columns))
+
+
 def _div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor))

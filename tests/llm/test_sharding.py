@@ -67,5 +67,33 @@ def test_numbering_spreads_a_hot_key_and_keeps_the_order(spark, hot_key):
     assert found.task.value_counts().max() < 0.2 * n_rows
 
 
+@pytest.mark.parametrize("hot_id", ["500", "null"])
+def test_a_flood_of_one_row_is_spread_and_moves_no_place(spark, hot_id):
+    def sharded(n_partitions: int) -> list:
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        docs = session.range(6000).selectExpr(
+            f"if(id % 2 = 0, {hot_id}, id) as doc_id",
+            "if(id % 100 = 0, string(id), 'copy') as text",
+        )
+        return assign_shards(docs).withColumn("task", F.spark_partition_id()).collect()
+
+    spread, in_one_task = sharded(40), sharded(1)
+    assert max(Counter(row.task for row in spread).values()) < 0.2 * len(spread)
+    assert sorted(row.slot * 16 + row.shard for row in spread) == list(range(6000))
+    assert {row[:-1] for row in spread} == {row[:-1] for row in in_one_task}
+
+
+def test_rows_that_differ_only_in_a_list_or_a_null_keep_their_places(spark):
+    columns = "doc_id long, text string, title string, tags array<int>"
+    rows = [(1, *words, [no]) for no in range(5) for words in (("a", None), (None, "a"))]
+    forward, backward = (
+        assign_shards(documents(spark, ordered, columns)).orderBy("slot", "shard").collect()
+        for ordered in (rows, rows[::-1])
+    )
+    assert forward == backward
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, [])).collect() == []
