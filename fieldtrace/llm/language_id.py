@@ -108,7 +108,12 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 def drop_unidentified(
     docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, that `with_language` gives a language with at least `min_score`."""
+    """The rows, unchanged, that `with_language` gives a language with at least `min_score`.
+
+    Without any profile no language can be called strange, so only texts without a letter go.
+    """
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = profiles.prediction()
     return docs.where((found.lang_pred != UNDETERMINED) & (found.score >= min_score))
 

@@ -74,6 +74,12 @@ def test_texts_without_letters_or_in_a_strange_script_are_dropped(spark, profile
     assert [row.doc_id for row in kept.collect()] == [1, 1, None, 2, 4]
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark):
+    docs = documents(spark, [(*row, None) for row in UNSEEN], COLUMNS)
+    kept = drop_unidentified(docs, learn_profiles(docs))
+    assert [row.doc_id for row in kept.collect()] == [1, 1, None, 2, 3, 4]
+
+
 @pytest.mark.parametrize("pending_counts", [50, 1500])
 def test_profiles_do_not_depend_on_when_tasks_sum_up(spark, profiles, monkeypatch, pending_counts):
     monkeypatch.setattr("fieldtrace.llm.language_id.PENDING_COUNTS", pending_counts)
