@@ -21,7 +21,7 @@ from fieldtrace.session import scratch_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those unlike every language that `lang` names.
 
-    The profiles are learned from these documents; if none of them has a label, all are dropped.
+    The profiles are learned from these documents; without labels, every text with a letter stays.
     """
     return drop_unidentified(docs, learn_profiles(docs.where(~is_held_out())))
 
