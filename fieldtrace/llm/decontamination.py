@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +28,18 @@ from fieldtrace.llm.words import (
     ASCII_NON_WORD,
     ROW_BYTES,
     Words,
+    chunk_slices,
     chunks,
     lower_casing,
     positions_within,
     shingle_codes,
 )
+from fieldtrace.operators.lookup import Lookup
 from fieldtrace.session import scratch_table
 
 BYTE_TABLE = lower_casing(ASCII_NON_WORD)
 HITS = "row struct<id: long, content: long>, n_words long, hits array<int>, item_ids array<string>"
+HIT_LISTS = ("hits", "item_ids")
 
 
 @dataclass(frozen=True)
@@ -77,9 +81,29 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: Matching = Matching()
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` finds nothing."""
-    contaminated = _hits(docs, benchmark, settings).where(F.size("hits") > 0).select("row")
-    return matching(docs, row_identity(), scratch_table(contaminated.distinct()), "left_anti")
+    """The rows, unchanged, in which `find_contamination` finds nothing.
+
+    A benchmark of one block filters the rows where they lie, however many of them go. Only the
+    hits of further blocks come back by a join.
+    """
+    first, *further = _blocks(benchmark, settings)
+    index = _index(_texts(docs), first, settings)
+
+    def is_clean(texts: pa.Array) -> pa.Array:
+        tables, _ = index.value
+        clean = np.ones(len(texts), bool)
+        for part in chunk_slices(texts):
+            words = Words(texts[part].to_pylist(), BYTE_TABLE)
+            for table in tables:
+                for starts, _ in table.occurrences(words):
+                    clean[part.start + words.text_of(starts)] = False
+        return pa.array(clean)
+
+    passed = docs.where(F.arrow_udf(is_clean, "boolean")(text_bytes()))
+    if not further:
+        return passed
+    hit_later = _gathered_hits(_texts(docs), further, settings).select("row")
+    return matching(passed, row_identity(), hit_later, "left_anti")
 
 
 def _runs(positions: Column) -> Column:
@@ -90,32 +114,50 @@ def _runs(positions: Column) -> Column:
 
 def _hits(docs: DataFrame, benchmark: DataFrame, settings: Matching) -> DataFrame:
     """The ascending `hits` (word numbers) and `item_ids` of each row, over all blocks."""
-    texts = docs.select(row_identity().alias("row"), text_bytes().alias("text"))
+    first, *further = _blocks(benchmark, settings)
+    found = _join_block(_texts(docs), first, settings)
+    if not further:
+        return found
+    more = Lookup(_gathered_hits(_texts(docs), further, settings), "row")
+    merged = (
+        F.coalesce(F.array_sort(F.array_union(name, f"more_{name}")), name).alias(name)
+        for name in HIT_LISTS
+    )
+    return more.join(scratch_table(found), "left").select("row", "n_words", *merged)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_identity().alias("row"), text_bytes().alias("text"))
+
+
+def _blocks(benchmark: DataFrame, settings: Matching) -> list[DataFrame]:
+    """The distinct items, dealt into one or more blocks of about `block_bytes` at most."""
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / settings.block_bytes)
-    if n_blocks == 1:
-        return _join_block(texts, items, settings)
+    block_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    return [items.where(block_no == number) for number in range(n_blocks)]
 
-    def block(number: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        return _join_block(texts, chosen, settings)
 
-    lists = ("hits", "item_ids")
-    later = (
-        scratch_table(block(number).where(F.size("hits") > 0).dropDuplicates(["row"]))
-        for number in range(1, n_blocks)
-    )
-    gathered = (F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in lists)
-    more = reduce(DataFrame.unionByName, later).groupBy("row").agg(*gathered)
-    merged = (
-        F.coalesce(F.array_sort(F.array_union(name, f"more_{name}")), name).alias(name)
-        for name in lists
-    )
-    return block(0).join(more, "row", "left").select("row", "n_words", *merged)
+def _gathered_hits(texts: DataFrame, blocks: Sequence[DataFrame], settings: Matching) -> DataFrame:
+    """Each `row` that these blocks hit, once, with `more_hits` and `more_item_ids`."""
+    searched = (_join_block(texts, block, settings).where(F.size("hits") > 0) for block in blocks)
+    stored = (scratch_table(found.dropDuplicates(["row"])) for found in searched)
+    gathered = (F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in HIT_LISTS)
+    return scratch_table(reduce(DataFrame.unionByName, stored).groupBy("row").agg(*gathered))
 
 
 def _join_block(texts: DataFrame, items: DataFrame, settings: Matching) -> DataFrame:
+    index = _index(texts, items, settings)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_search_chunk(chunk, *index.value) for chunk in chunks(batches))
+
+    return texts.mapInArrow(search, HITS)
+
+
+def _index(texts: DataFrame, items: DataFrame, settings: Matching) -> Broadcast:
+    """One block's tables of windows, one for each length, and its item ids."""
     block = items.toArrow()
     words = Words(block["text"].to_pylist(), BYTE_TABLE)
     lengths = np.unique(np.minimum(words.counts[words.counts > 0], settings.window_words))
@@ -123,12 +165,7 @@ def _join_block(texts: DataFrame, items: DataFrame, settings: Matching) -> DataF
     shingles = {width: shingle_codes(words.codes, width) for width in widths}
     frequencies = _corpus_frequencies(texts, shingles)
     tables = [_Windows(words, length, shingles, frequencies, settings) for length in lengths]
-    index = broadcast(texts.sparkSession, (tables, block["item_id"].to_pylist()))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_search_chunk(chunk, *index.value) for chunk in chunks(batches))
-
-    return texts.mapInArrow(search, HITS)
+    return broadcast(texts.sparkSession, (tables, block["item_id"].to_pylist()))
 
 
 def _corpus_frequencies(texts: DataFrame, shingles: dict[int, np.ndarray]) -> dict[int, np.ndarray]:

@@ -81,17 +81,29 @@ def test_odd_rows_match_brute_force(spark, settings):
     assert (first.spans, first.item_ids) == ([(1, 15)], ["10", "9"])
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1000], ids=["one_block", "in_blocks"])
+def test_only_contaminated_rows_are_dropped(spark, block_bytes):
+    settings = Matching(block_bytes=block_bytes)
     docs = with_clashing_columns(documents(spark, DOCS))
-    kept = drop_contaminated(docs, documents(spark, ITEMS, ITEM_COLUMNS))
+    kept = drop_contaminated(docs, documents(spark, ITEMS, ITEM_COLUMNS), settings)
     rows = kept.collect()
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in rows) == [2, 3, 5, 6, 8]
     assert_clashing_columns_survive(rows)
 
 
+def test_dropping_joins_nothing_and_holds_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr("fieldtrace.llm.words.CHUNK_BYTES", 1000)
+    docs = documents(spark, [(no, "solo" if no % 3 else "duet") for no in range(300)])
+    kept = drop_contaminated(docs, documents(spark, ITEMS, ITEM_COLUMNS))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 300, 3))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     items = documents(spark, ITEMS, ITEM_COLUMNS)
     assert find_contamination(documents(spark, []), items).collect() == []
     unmatched = find_contamination(documents(spark, [(1, "solo")]), items.limit(0))
     assert unmatched.collect() == [(1, 1, [], [])]
+    assert drop_contaminated(documents(spark, []), items).collect() == []
+    assert drop_contaminated(documents(spark, [(1, "solo")]), items.limit(0)).count() == 1
