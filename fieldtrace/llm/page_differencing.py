@@ -7,8 +7,9 @@ A neighbour cannot reveal an advert that changes from page to page, and it may q
 explicit markup has the last word both ways: what it calls furniture goes, and what stands in an
 <article> stays.
 
-Pairing and alignment work on line hashes. Pages are numbered in URL order and cut into short
-overlapping runs, so a host of any size is spread evenly.
+Pairing and alignment work on line hashes. One page stands for all of its host that have the same
+lines. These are numbered in URL order and cut into short overlapping runs, so a host of any size is
+spread evenly. A page amid near copies searches on, run by run, to the ends of its host.
 """
 
 from __future__ import annotations
@@ -16,32 +17,42 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import cache, partial, reduce
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fieldtrace.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, text_lines
 from fieldtrace.llm.numbering import with_row_number
-from fieldtrace.llm.rows import row_identity
+from fieldtrace.llm.rows import matching, row_identity
 from fieldtrace.llm.url_filter import url_host, url_path
 from fieldtrace.llm.words import chunks
-from fieldtrace.session import scratch_table
+from fieldtrace.operators.lookup import Lookup
+from fieldtrace.session import scratch_table, spread
 
 RUN_PAGES = 64
 # A neighbour that would leave less of a page's text is a copy of the page, not of its template.
 MIN_OWN_SHARE = 0.02
 PAGE_KEY = "page struct<id: long, content: long>"
+# The pages of a host that have the same lines share this key.
+OUTLINE_KEY = ["host", "outline"]
+# One task's part of a distant search: the pages of a run look to one side, into another run.
+TILE_KEY = ["host", "run", "side", "other_run"]
 
 
 def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     """For each row: `page_id`, `url`, the main `text`, the `partner_id` and `n_shared` lines.
 
-    The partner is one of the `reach` pages before or after in the host's path order: the one with
-    the longest common path prefix, then the closer, then the earlier, passing over copies of the
-    page. Pages with one path stand in the order of a hash of their row.
+    The partner is the page of the host with the longest common path prefix, then the closer in path
+    order, then the earlier, passing over any number of copies of the page. Pages of a host with the
+    same lines count as one, the first by path and id, and get the same partner. Different pages
+    with one path stand in the order of a hash of their row. The `reach` pages before and after are
+    tried first, which saves work and steers no result.
 
     A page without host or partner has a null `partner_id` and is judged by its markup alone. Null
     HTML gives an empty text. Whole pages are read, and aligning them takes linear memory. Repeated
@@ -53,7 +64,8 @@ def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     markup = F.coalesce("html", F.lit("")).cast("binary").alias("html")
     located = pages.select(page, url_host().alias("host"), url_path().alias("path"), markup)
     schema = f"{PAGE_KEY}, host string, path string, hashes array<long>, weights array<int>"
-    outlines = scratch_table(located.mapInArrow(_outlines, schema).distinct())
+    outline = F.xxhash64("hashes", "weights")
+    outlines = scratch_table(located.mapInArrow(_outlines, schema).withColumn("outline", outline))
 
     schema = f"{PAGE_KEY}, url string, lines binary, roles binary"
     lines = pages.select(page, "url", markup).mapInArrow(_packed_lines, schema)
@@ -136,33 +148,158 @@ def _main_texts(packed: pa.Array, roles: pa.Array, shared: pa.Array) -> pa.Array
 
 def _shared_lines(outlines: DataFrame, reach: int) -> DataFrame:
     """For each `page`, its `partner_id` and which of its lines are `shared` with that partner."""
+    first = F.min(F.struct("path", "page", "hashes", "weights")).alias("first")
+    unique = scratch_table(outlines.groupBy(OUTLINE_KEY).agg(first).select(*OUTLINE_KEY, "first.*"))
     # No host holds a '#', so a host's pages stand together in the order of this address.
-    addressed = outlines.withColumn("address", F.concat_ws("#", "host", "path"))
+    addressed = unique.withColumn("address", F.concat_ws("#", "host", "path"))
     numbered, _ = with_row_number(addressed, "address", F.xxhash64("page"), "number")
+    numbered = numbered.drop("address").withColumn("run", F.floor(F.col("number") / RUN_PAGES))
+
+    verdicts = scratch_table(_near_partners(numbered, reach))
+    unsettled = verdicts.where("unsettled")
+    if not unsettled.isEmpty():
+        distant = _distant_partners(unsettled.drop("unsettled"), numbered)
+        verdicts = verdicts.where("not unsettled").drop("unsettled").unionByName(distant)
+    members = outlines.select("page", *OUTLINE_KEY).distinct()
+    return Lookup(verdicts, *OUTLINE_KEY).join(members).select("page", "partner_id", "shared")
+
+
+def _near_partners(numbered: DataFrame, reach: int) -> DataFrame:
+    """Each outline's verdict within `reach`; `unsettled` if the best partner may lie beyond."""
     first, last = (F.floor((F.col("number") + step) / RUN_PAGES) for step in (-reach, reach))
-    runs = numbered.drop("address").withColumn("run", F.explode(F.sequence(first, last)))
+    runs = numbered.withColumn("run", F.explode(F.sequence(first, last)))
+    schema = "host string, outline long, partner_id long, shared array<boolean>, unsettled boolean"
+    columns = _arrow_schema(schema)
+
+    def judge(page: dict, by_number: dict[int, dict]) -> dict:
+        around = (by_number.get(page["number"] + step) for step in range(-reach, reach + 1) if step)
+        neighbours = [other for other in around if other and other["host"] == page["host"] != ""]
+        furthest = [other for other in neighbours if abs(other["number"] - page["number"]) == reach]
+        found = _subtract(page, neighbours)
+        if not found:
+            return page | {"shared": [False] * len(page["hashes"]), "unsettled": bool(furthest)}
+        # Behind a copy with a longer common prefix than the partner's may stand a better partner.
+        beatable = any(_remoteness(page, other)[0] < found["remoteness"][0] for other in furthest)
+        return found | {"unsettled": beatable}
 
     def compare(run: pa.Table) -> pa.Table:
         by_number = {page["number"]: page for page in run.to_pylist()}
-        own = run.filter(run["number"].to_numpy() // RUN_PAGES == run["run"].to_numpy())
-        found = [_subtract(number, by_number, reach) for number in own["number"].to_pylist()]
-        partners = pa.array([partner for partner, _ in found], pa.int64())
-        shared = pa.array([shared for _, shared in found], pa.list_(pa.bool_()))
-        return pa.table([own["page"], partners, shared], ["page", "partner_id", "shared"])
+        own = (page for number, page in by_number.items() if number // RUN_PAGES == page["run"])
+        return pa.Table.from_pylist([judge(page, by_number) for page in own], columns)
 
-    schema = f"{PAGE_KEY}, partner_id long, shared array<boolean>"
     return runs.groupBy("run").applyInArrow(compare, schema)
 
 
-def _subtract(number: int, by_number: dict[int, dict], reach: int) -> tuple[int | None, list[bool]]:
-    page = by_number[number]
-    steps = (sign * distance for distance in range(1, reach + 1) for sign in (-1, 1))
-    around = (by_number.get(number + step) for step in steps)
-    neighbours = [other for other in around if other and other["host"] == page["host"] != ""]
-    neighbours.sort(key=lambda other: -len(commonprefix([page["path"], other["path"]])))
-    weights = page["weights"]
-    for other in neighbours:
-        shared = set(common_subsequence(page["hashes"], other["hashes"]))
-        if sum(weights[line] for line in shared) <= (1 - MIN_OWN_SHARE) * sum(weights):
-            return other["page"]["id"], [line in shared for line in range(len(weights))]
-    return None, [False] * len(weights)
+def _distant_partners(unsettled: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The `unsettled` verdicts, each with the best partner of its whole host if there is one.
+
+    Common path prefixes only shrink with distance, so each side's search ends at its first find.
+    Every pass tries several times as many runs as the one before, until none is left.
+    """
+    pages = scratch_table(matching(numbered, F.col("host"), unsettled.select("host").distinct()))
+    lonely = Lookup(unsettled.select(OUTLINE_KEY), *OUTLINE_KEY).join(pages, "left_semi")
+    tiles = scratch_table(_hopeful_tiles(lonely, pages))
+    candidates = pages.drop("weights").withColumnRenamed("run", "other_run")
+    schema = (
+        "host string, outline long, side int, partner_id long, shared array<boolean>, "
+        "remoteness array<long>"
+    )
+    columns = _arrow_schema(schema)
+
+    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
+        run, found = others.to_pylist(), []
+        for page in own.to_pylist():
+            ahead = [each for each in run if (each["number"] - page["number"]) * page["side"] > 0]
+            found.append(_subtract(page, ahead))
+        return pa.Table.from_pylist(list(filter(None, found)), columns)
+
+    searching = lonely.withColumn("side", F.explode(F.lit([-1, 1])))
+    finds, first, last = unsettled.withColumn("remoteness", F.lit(None).cast("array<long>")), 0, 1
+    while True:
+        own = scratch_table(
+            searching.join(tiles.where(F.col("turn").between(first, last)), TILE_KEY[:-1])
+        )
+        if own.isEmpty():
+            break
+        others = own.select(TILE_KEY).distinct().join(candidates, ["host", "other_run"])
+        found = scratch_table(_cogrouped(own, others, TILE_KEY).applyInArrow(compare, schema))
+        finds = finds.unionByName(found.drop("side"))
+        searching = searching.join(found, [*OUTLINE_KEY, "side"], "left_anti")
+        first, last = last + 1, 4 * (last + 1)
+
+    order = F.struct(F.col("remoteness").isNull(), "remoteness")
+    best = F.min_by(F.struct("partner_id", "shared"), order).alias("best")
+    return scratch_table(finds.groupBy(OUTLINE_KEY).agg(best).select(*OUTLINE_KEY, "best.*"))
+
+
+def _hopeful_tiles(lonely: DataFrame, pages: DataFrame) -> DataFrame:
+    """The runs that may hold a partner for a run's `lonely` pages; `turn` counts them outwards.
+
+    A run's core is a sequence of lines that all its pages have. If the core alone is a copy of a
+    page, so is every page of that run, and they need not be compared one by one.
+    """
+    run_key = ["host", "run"]
+    core_schema = "host string, other_run long, core array<long>"
+    tile_schema = "host string, run long, side int, other_run long, turn long"
+    core_columns, tile_columns = _arrow_schema(core_schema), _arrow_schema(tile_schema)
+
+    def in_common(own: list[int], other: list[int]) -> list[int]:
+        return [own[place] for place in common_subsequence(own, other)]
+
+    def core_of(run: pa.Table) -> pa.Table:
+        core = reduce(in_common, run.sort_by("number")["hashes"].to_pylist())
+        return pa.table([run["host"][:1], run["run"][:1], [core]], schema=core_columns)
+
+    def plan(own: pa.Table, cores: pa.Table) -> pa.Table:
+        seekers = own.to_pylist()
+        host, run = seekers[0]["host"], seekers[0]["run"]
+
+        @cache
+        def is_hopeful(core: tuple[int, ...]) -> bool:
+            return any(_template_lines(page, core) is not None for page in seekers)
+
+        others = zip(cores["other_run"].to_pylist(), cores["core"])
+        hopeful = sorted(other for other, core in others if is_hopeful(tuple(core.as_py())))
+        tiles = [
+            {"host": host, "run": run, "side": side, "other_run": other, "turn": turn}
+            for side in (-1, 1)
+            for turn, other in enumerate(no for no in hopeful[::side] if (no - run) * side >= 0)
+        ]
+        return pa.Table.from_pylist(tiles, tile_columns)
+
+    cores = spread(pages, *run_key).groupBy(run_key).applyInArrow(core_of, core_schema)
+    offered = Lookup(lonely.select(run_key).distinct(), "host").join(cores)
+    return _cogrouped(lonely, offered, run_key).applyInArrow(plan, tile_schema)
+
+
+def _subtract(page: dict, others: list[dict]) -> dict | None:
+    """The page with its verdict against the least remote of `others` that is no copy, if any."""
+    for other in sorted(others, key=partial(_remoteness, page)):
+        if (shared := _template_lines(page, other["hashes"])) is not None:
+            partner = {"partner_id": other["page"]["id"], "remoteness": _remoteness(page, other)}
+            return page | partner | {"shared": shared}
+    return None
+
+
+def _remoteness(page: dict, other: dict) -> list[int]:
+    """Sorts partners by the longest common path prefix, then the closer, then the earlier."""
+    step = other["number"] - page["number"]
+    return [-len(commonprefix([page["path"], other["path"]])), abs(step), step]
+
+
+def _template_lines(page: dict, other: Sequence[int]) -> list[bool] | None:
+    """Which of the page's lines it shares with the lines `other`; None if those are a copy."""
+    shared, weights = set(common_subsequence(page["hashes"], other)), page["weights"]
+    if sum(weights[line] for line in shared) > (1 - MIN_OWN_SHARE) * sum(weights):
+        return None
+    return [line in shared for line in range(len(weights))]
+
+
+def _cogrouped(left: DataFrame, right: DataFrame, key: list[str]) -> PandasCogroupedOps:
+    """Both sides get new column identities, as Spark cannot tell apart those of one origin."""
+    own, other = (spread(rows.toDF(*rows.columns), *key).groupBy(key) for rows in (left, right))
+    return own.cogroup(other)
+
+
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))

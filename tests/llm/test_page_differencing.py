@@ -90,3 +90,39 @@ def test_odd_pages(spark):
 
 def test_empty_table(spark):
     assert extract_main_text(documents(spark, [], COLUMNS)).collect() == []
+
+
+def test_hundreds_of_copies_all_lose_the_template(spark):
+    story = templated("a", "Story")
+    rows = [(no, f"http://a.example/x?utm={no % 200}", story) for no in range(300)]
+    rows += [(300, "http://a.example/y", templated("a", "Other")), (301, "http://b.example", story)]
+    found = extract_main_text(documents(spark, rows, COLUMNS))
+    assert as_bag(found.select("page_id", "text", "partner_id").collect()) == as_bag(
+        [(no, "Story", 300) for no in range(300)]
+        + [(300, "Other", 0), (301, "Welcome\nMore in a\nStory\nImprint", None)]
+    )
+
+
+def test_near_copies_are_passed_over_until_the_host_ends(spark):
+    story = " ".join(["word"] * 300)
+    visits = [templated("a", story, f"Visit {no}") for no in range(300)]
+    rows = [(no, f"http://a.example/news/x{no}", page) for no, page in enumerate(visits)]
+    rows += [(1000 + no, f"http://b.example/{no}", page) for no, page in enumerate(visits)]
+    rows += [
+        (500, "http://a.example/about", templated("b", "About")),
+        (501, "http://a.example/news/y", templated("a", "Other")),
+    ]
+    extracted = extract_main_text(documents(spark, rows, COLUMNS)).collect()
+    found = {row.page_id: (row.text, row.partner_id) for row in extracted}
+    assert len(extracted) == len(rows)
+    for no in range(300):
+        assert found[no] == (f"{story}\nVisit {no}", 501)
+        assert found[1000 + no] == (f"Welcome\nMore in a\n{story}\nVisit {no}\nImprint", None)
+
+
+def test_partner_is_found_behind_copies_that_each_lack_another_line(spark):
+    lines = [f"Line {no:03}" for no in range(200)]
+    kept = {no: lines[:no] + lines[no + 1 :] for no in range(200)} | {200: ["Other"]}
+    rows = [(no, f"http://a.example/{no:03}", templated("a", *own)) for no, own in kept.items()]
+    found = extract_main_text(documents(spark, rows, COLUMNS)).select("page_id", "text")
+    assert as_bag(found.collect()) == as_bag((no, "\n".join(own)) for no, own in kept.items())
