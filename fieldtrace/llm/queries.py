@@ -17,9 +17,9 @@ from fieldtrace.llm.near_dedup import Similarity, near_duplicate_groups
 from fieldtrace.llm.page_differencing import extract_main_text
 from fieldtrace.llm.quality import fit_voters, with_quality_score
 from fieldtrace.llm.rows import text_bytes
-from fieldtrace.llm.sharding import assign_shards
+from fieldtrace.llm.sharding import assign_shards, write_shards
 from fieldtrace.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
-from fieldtrace.session import scratch_table
+from fieldtrace.session import scratch_folder
 from fieldtrace.sources.tables import table_path
 
 URL_RULES = (
@@ -99,16 +99,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum that a loader can verify.
 
+    Whole documents are written as shards to the shared folder, and described as read back.
+
     The size counts one byte for the end of the document. The shards' `law` is equal numbers of
     rows, so another shard count deals everything anew and no `grown_shard` can be named.
     """
-    entries = read(spark, data_dir, "documents").select(
+    sharded, folder = assign_shards(read(spark, data_dir, "documents")), scratch_folder(spark)
+    write_shards(sharded, folder)
+    stored = spark.read.schema(sharded.schema).parquet(folder)
+    return stored.select(
         "doc_id",
         (F.length(text_bytes()).cast("long") + 1).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return assign_shards(scratch_table(entries)).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from fieldtrace.llm import queries, queries_sql
 from fieldtrace.sources.tables import table_path
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents
+from tests.llm.corpus import as_bag, documents
 from tests.test_executor_loss import lose_the_executor
 
 
@@ -70,6 +70,23 @@ def test_manifest_describes_every_text(spark, sample_dir):
         assert (size, checksum) == (len(text.encode()) + 1, zlib.crc32(text.encode()))
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "één"), (1, "één"), (1, ""), (None, "two"), (3, None)]])
+def test_manifest_is_read_from_shards_that_hold_the_documents(spark, data_dir, rows):
+    docs = documents(spark, [(*row, "web") for row in rows], "doc_id long, text string, via string")
+    docs.write.parquet(table_path(data_dir, "documents"))
+    manifest = queries.shard_manifest(spark, data_dir)
+
+    stored, described = [], []
+    for file in manifest.inputFiles():
+        for doc in spark.read.parquet(file).select("doc_id", "text", "via", "slot").collect():
+            shard, text = int(re.search(r"/shard=(\d+)/", file)[1]), (doc.text or "").encode()
+            stored.append(doc[:3])
+            described.append((doc.doc_id, shard, doc.slot, len(text) + 1, zlib.crc32(text)))
+    assert as_bag(stored) == as_bag(docs.collect())
+    entries = manifest.select("doc_id", "shard", "slot", "size", "text_crc32")
+    assert as_bag(entries.collect()) == as_bag(described)
+
+
 def test_main_text_is_the_article(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:h1|p|br)>", re.search("(?s)<article>(.*)</article>", page)[1])
