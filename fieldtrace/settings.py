@@ -40,7 +40,7 @@ class ForestSettings:
 
     n_trees: int = 300
     max_depth: int = 30
-    min_bins: int = 64
+    max_bins: int = 256
 
 
 @dataclass(frozen=True)

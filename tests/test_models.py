@@ -267,6 +267,16 @@ def test_forest_tells_a_whole_code_list_apart(spark):
     assert model.predict(rows).where("predicted = code_cultu").count() >= 0.95 * len(parcels)
 
 
+def test_large_fits_are_split_as_finely_as_small_ones(spark):
+    # Two crops take turns in 128 cleanly separable bands of ten parcels.
+    rows = spark.range(1280).selectExpr(
+        "id as id_parcel", "if(id % 20 < 10, 'A', 'B') as code_cultu", "double(id) as value"
+    )
+    small, large = (fit_forest(some, ["value"], SHORT) for some in (rows.limit(100), rows))
+    assert large.predict(rows).where("predicted != code_cultu").count() == 0
+    assert small.pipeline.stages[-1].getMaxBins() == large.pipeline.stages[-1].getMaxBins()
+
+
 def test_training_sample_keeps_class_shares_and_rare_classes(spark):
     sizes = {"A": 6000, "B": 3965, "C": 30, "D": 5}
     code = "if(id < 6000, 'A', if(id < 9965, 'B', if(id < 9995, 'C', 'D')))"
