@@ -35,6 +35,8 @@ EXTENT = Box("file_west", "file_south", "file_east", "file_north")
 
 CHIP_PIXELS = 512
 PIXELS_PER_BATCH = 2**20
+# Neighbouring windows share tiles, so an open file keeps about so many decoded pixels.
+KEPT_PIXELS = 2**22
 
 # TIFF and GeoTIFF tags, and the key of the projected coordinate system.
 WIDTH, HEIGHT, BITS, COMPRESSION = 256, 257, 258, 259
@@ -115,8 +117,9 @@ def read_chips(rasters: DataFrame, chip_pixels: int = CHIP_PIXELS, trim: bool =
         )
     )
     chip_id = F.xxhash64(*BAND_PATHS, "west_m", "north_m", "n_cols", "n_rows").alias("chip_id")
-    planned = spread(planned.select(chip_id, "*"), BAND_PATHS[0], "north_m")
-    filled = planned.sortWithinPartitions(*BAND_PATHS).mapInArrow(
+    belt = F.floor(F.col("north_m") / (chip_pixels * PIXEL_M))
+    planned = spread(planned.select(chip_id, "*"), BAND_PATHS[0], belt)
+    filled = planned.sortWithinPartitions(*BAND_PATHS, "north_m", "west_m").mapInArrow(
         partial(_with_bands, trim=trim), _extended(planned, BANDS, "array<int>")
     )
     return filled.drop(*BAND_PATHS)
@@ -149,6 +152,8 @@ class Raster:
         self.offsets = self.tags[TILE_OFFSETS if tiled else STRIP_OFFSETS].astype(np.int64)
         self.sizes = self.tags[TILE_SIZES if tiled else STRIP_SIZES]
         self._require_length(int((self.offsets + self.sizes).max()))
+        self.blocks: dict[int, np.ndarray] = {}
+        self.n_kept = 0
 
     def window(self, west: int, north: int, width_m: int, height_m: int) -> np.ndarray:
         """The pixels of a rectangle inside the image, fetching only the blocks it touches."""
@@ -167,6 +172,14 @@ class Raster:
         return values
 
     def _block(self, number: int, width: int) -> np.ndarray:
+        if number not in self.blocks:
+            while self.n_kept > KEPT_PIXELS:
+                self.n_kept -= self.blocks.pop(next(iter(self.blocks))).size
+            self.blocks[number] = self._decoded(number, width)
+            self.n_kept += self.blocks[number].size
+        return self.blocks[number]
+
+    def _decoded(self, number: int, width: int) -> np.ndarray:
         """One tile or strip; it has no rows if the file leaves it out as wholly empty."""
         data = self._read(int(self.sizes[number]), int(self.offsets[number]))
         if data and self._value(COMPRESSION) != 1:
@@ -219,13 +232,14 @@ def _open_bands(opened: ExitStack, paths: Sequence[str]) -> list[Raster]:
 def _with_bands(batches: Iterator[pa.RecordBatch], trim: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         schema = pa.schema([*batch.schema, *((band, pa.list_(pa.int32())) for band in BANDS)])
-        largest = (batch["n_cols"].to_numpy() * batch["n_rows"].to_numpy()).max()
-        step = max(1, PIXELS_PER_BATCH // int(largest))
-        for start in range(0, len(batch), step):
-            chips = _filled(batch.slice(start, step).to_pylist())
-            chips = filter(None, map(_trimmed, chips)) if trim else chips
-            flat = [chip | {band: chip[band].ravel() for band in BANDS} for chip in chips]
-            yield pa.RecordBatch.from_pylist(flat, schema)
+        chips, flat, n_pixels = _filled(batch.to_pylist()), [], 0
+        for chip in filter(None, map(_trimmed, chips)) if trim else chips:
+            flat.append(chip | {band: chip[band].flatten() for band in BANDS})
+            n_pixels += chip["n_cols"] * chip["n_rows"]
+            if n_pixels >= PIXELS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(flat, schema)
+                flat, n_pixels = [], 0
+        yield pa.RecordBatch.from_pylist(flat, schema)
 
 
 def _filled(chips: list[dict]) -> Iterator[dict]:

@@ -17,8 +17,9 @@ from fieldtrace.session import literal_table
 from fieldtrace.settings import DEFAULTS
 from fieldtrace.sources import netcdf
 from fieldtrace.sources.delimited import read_code_list, write_delimited
+from fieldtrace.sources.files import open_file
 from fieldtrace.sources.geojson import write_features
-from fieldtrace.sources.geotiff import WINDOW, read_chips
+from fieldtrace.sources.geotiff import WINDOW, Raster, read_chips
 from fieldtrace.sources.tables import read_table
 from tests import geodesy
 from tests.builders import (
@@ -147,6 +148,23 @@ def test_windows_of_tiled_and_striped_rasters(spark, tmp_path):
         read_chips(literal_table(spark, requests, ddl)).collect()
 
 
+def test_windows_share_decoded_tiles_in_bounded_room(tmp_path, monkeypatch):
+    path, values = tmp_path / "band.tif", np.arange(1, 4097, dtype="u2").reshape(64, 64)
+    write_tiff(path, values, 0, 640, 10, tile=16, deflate=True)
+    inflated, inflate = [], zlib.decompress
+    monkeypatch.setattr(zlib, "decompress", lambda data: inflated.append(data) or inflate(data))
+    with open_file(str(path)) as source:
+        raster = Raster(source, str(path))
+        for column in range(12):
+            found = raster.window(10 * column, 640, 40, 40)
+            np.testing.assert_array_equal(found, values[:4, column : column + 4])
+        assert len(inflated) == 1
+
+        monkeypatch.setattr("fieldtrace.sources.geotiff.KEPT_PIXELS", 2 * 16**2)
+        np.testing.assert_array_equal(raster.window(0, 640, 640, 640), values)
+        assert len(raster.blocks) == 3
+
+
 def test_cube_from_scene_files_fills_the_zone(spark, data_dir, workspace):
     west, north = (int(m) // 20 * 20 for m in geodesy.grid_to_utm(X0 - 200.0, Y0 + 500.0, 32631))
     # Near infrared rises by 2 for each metre eastward, which resampling has to reproduce.
