@@ -38,12 +38,13 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = ROWS_PER_FI
     """Write the result of `assign_shards` to the new folder `path`, as `shard=S/part=P`.
 
     Part P is one file with the slots from P times `rows_per_file`, in order. So many tasks write
-    each shard, and a loader can compute where a slot lies.
+    each shard, and a loader can compute where a slot lies. Files are compressed with Zstandard,
+    which stores text in about two thirds of the room that Snappy needs.
     """
     part = spare_name(sharded, "part")
     parts = sharded.withColumn(part, _div(F.col("slot"), rows_per_file))
     in_order = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
-    in_order.write.partitionBy("shard", part).parquet(path)
+    in_order.write.partitionBy("shard", part).parquet(path, compression="zstd")
 
 
 def shuffled_place(number: Column, n_rows: int, seed: int) -> Column:

@@ -54,6 +54,19 @@ def test_files_hold_their_slots_in_order(spark, tmp_path):
         assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(slots)
 
 
+def test_shards_take_less_room_than_plain_parquet(spark, tmp_path):
+    # Texts made up for the test, of random words.
+    words = np.random.default_rng(5).integers(0, 3000, (200, 1000))
+    docs = documents(spark, [(no, " ".join(map(hex, text))) for no, text in enumerate(words)])
+    docs.write.parquet(str(tmp_path / "plain"))
+    write_shards(assign_shards(docs, 2), str(tmp_path / "shards"))
+    plain, shards = (
+        sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet"))
+        for name in ("plain", "shards")
+    )
+    assert shards < 0.8 * plain
+
+
 @pytest.mark.parametrize("hot_key", ["500", "null"])
 def test_numbering_spreads_a_hot_key_and_keeps_the_order(spark, hot_key):
     unmerged = spark.newSession()
