@@ -60,8 +60,7 @@ def inventory(cube: Cube, parcels: DataFrame, settings: Settings, target: date)
     """
     keys = list(ZONE_PERIOD)
     means = checkpoint(cube.rows.groupBy(keys).agg(F.avg("ndvi").alias("mean_ndvi")))
-    owned = ownership.with_owner(cube.rows, _imaged_owners(cube, parcels, settings))
-    seen = owned.groupBy(keys).agg(F.count_distinct("id_parcel").alias("n_parcels"))
+    seen = ownership.observed_parcel_counts(cube.rows, _imaged_owners(cube, parcels, settings))
     return (
         valid_fractions(cube.rows, imaged_zones(means, cube.zones), cube.season)
         .join(means, keys, "left")
