@@ -30,6 +30,8 @@ from fieldtrace.sources.store import StoredTable, Workspace
 
 PARCEL_READINGS = "parcel_readings"
 ZONE_SCENE = ("zone_id", "scene_id")
+# Tasks are counted by rows, since pixels compress too well for bytes to bound their memory.
+PIXELS_PER_TASK = 500_000
 
 # Gives the zones and the scenes as they are now; it is asked anew for every delivery.
 Catalogue = Callable[[], tuple[DataFrame, DataFrame]]
@@ -80,6 +82,22 @@ def _listed(pairs: DataFrame, zones: DataFrame, scenes: DataFrame) -> DataFrame:
     return pairs.join(zones, "zone_id", "left_semi").join(scenes, "scene_id", "left_semi")
 
 
+def _n_tasks(pixels: DataFrame, n_rows: int) -> int:
+    return max(pixels.sparkSession.sparkContext.defaultParallelism, n_rows // PIXELS_PER_TASK + 1)
+
+
+def _in_log_order(pixels: DataFrame, n_rows: int) -> DataFrame:
+    """Pixels in runs of lines per period, which keeps the log and every later shuffle small.
+
+    Copies are removed per input partition, so a flood of one pixel is spread over many tasks. The
+    few that remain are removed when the log is summarised, like those of other deliveries.
+    """
+    order = (*BY_PERIOD, "zone_id", "cell_y", "source")
+    traced = pixels.withColumn("source", F.spark_partition_id())
+    ranged = traced.repartitionByRange(_n_tasks(pixels, n_rows), *order)
+    return without_copies(ranged).drop("source")
+
+
 class Upkeep(ABC):
     """A stored result whose slices, named by its keys, are revised by deliveries of pixels."""
 
@@ -127,7 +145,7 @@ class Upkeep(ABC):
                 pixels = pixels.unionByName(claimed)
             start = periods.period_start(F.col("solar_day"), self.settings.season)
             selected = selector.select(pixels).withColumn("period_start", start)
-            self.log.upsert(without_copies(self.worth_keeping(selected)), name)
+            self.log.upsert(_in_log_order(self.worth_keeping(selected), pixels.count()), name)
         slices = self.log.read_batches(name).select(*dict.fromkeys([*keys, "period_start"]))
         self.index.upsert(slices.distinct().withColumn("delivery", F.lit(name)), name)
 
@@ -181,10 +199,10 @@ class ReadingsUpkeep(Upkeep):
 
     def summarise(self, logged: DataFrame, selector: PixelSelector) -> DataFrame:
         # Owners are stored in zone order, so the range skips files and the zones thin the rest.
-        first, last = logged.agg(F.min("zone_id"), F.max("zone_id")).first()
+        first, last, n_rows = logged.agg(F.min("zone_id"), F.max("zone_id"), F.count("*")).first()
         owners = in_zones_of(logged, self.owners.where(F.col("zone_id").between(first, last)))
         return (
-            with_owner(without_copies(logged), owners)
+            without_copies(with_owner(logged, owners, _n_tasks(logged, n_rows)))
             .groupBy("zone_id", "id_parcel", "scene_id", "solar_day")
             .agg(
                 F.count("*").alias("n_cells"),
