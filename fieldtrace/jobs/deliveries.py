@@ -180,8 +180,8 @@ class CubeUpkeep(Upkeep):
     def summarise(self, logged: DataFrame, selector: PixelSelector) -> DataFrame:
         # Precedence is looked up anew, as the catalogue may have grown. Overcast cells are stored
         # too, so that a slice which lost its last value still has rows to replace the old ones.
-        dated = selector.scenes.join(logged)
-        return median_composites(dated, self.settings, keep_overcast=True)
+        dated, n_tasks = selector.scenes.join(logged), _n_tasks(logged, logged.count())
+        return median_composites(dated, self.settings, keep_overcast=True, n_partitions=n_tasks)
 
 
 class ReadingsUpkeep(Upkeep):

@@ -3,9 +3,11 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtrace.jobs.cube import cube_table, read_cube
 from fieldtrace.jobs.deliveries import CubeUpkeep
+from fieldtrace.operators.pixels import PixelSelector
 from fieldtrace.operators.scenes import NoSceneError
 from fieldtrace.plans import imagery, imagery_sql, inputs
 from fieldtrace.settings import DEFAULTS, Season, Settings
@@ -183,6 +185,17 @@ def test_delivery_reads_only_the_deliveries_that_share_a_slice(spark, data_dir,
     assert keyed(read_cube(workspace), "zone_id", "ndvi") == {1: 0.4, 2: 0.9}
 
 
+def test_larger_deliveries_are_summarised_in_more_tasks(spark, data_dir, workspace, monkeypatch):
+    monkeypatch.setattr("fieldtrace.jobs.deliveries.PIXELS_PER_TASK", 5)
+    rows = [pixel(1, x=x, y=y) for y in range(100) for x in range(2)]
+    add_rows(data_dir, zones=[zone()], scenes=[scene(1, "2023-11-02T10:00")], pixels=rows)
+    zones, scenes, pixels = inputs.imagery(spark, data_dir, DEFAULTS)
+    upkeep = CubeUpkeep(workspace, lambda: (zones, scenes), DEFAULTS)
+    cells = upkeep.summarise(pixels, PixelSelector(zones, scenes, DEFAULTS))
+    loads = keyed(cells.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
+    assert sum(loads.values()) == 200 and max(loads.values()) <= 20
+
+
 def test_pixels_wait_for_their_scene_and_zone(spark, data_dir, workspace):
     add_rows(
         data_dir,
