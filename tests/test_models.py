@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from fieldtrace.jobs import crop_map, training
@@ -314,6 +315,12 @@ def test_crops_are_known_from_the_telling_period_on(spark, farm_dir):
     assert overcast is None and alike <= 0.5 and min(telling, last) > 0.9
 
 
+def test_accuracy_curve_sends_no_model_with_its_tasks(spark, farm_dir, monkeypatch):
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", None)
+    curve = keyed(models.accuracy_by_cutoff_date(spark, farm_dir, SHORT), "cutoff", "accuracy")
+    assert curve[DATES[3]] > 0.9
+
+
 def test_saved_model_scores_without_a_fit(spark, farm_dir, workspace, monkeypatch):
     inputs.stored_archive(spark, farm_dir, SHORT, workspace.path)
     with pytest.raises(FileNotFoundError):
