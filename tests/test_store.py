@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtrace.session import CHECKPOINT_SETTING, literal_table, scratch_folder, shared_folder
 from fieldtrace.sources import store
@@ -32,6 +33,15 @@ def test_empty_partitioned_table_keeps_its_columns(spark, workspace):
     assert empty.dtypes == [("slice", "string"), ("item", "int")] and empty.isEmpty()
 
 
+def test_sorted_table_computes_its_rows_once(spark, workspace):
+    n_computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: n_computed.add(1) or number, "long")
+    numbers = spark.range(0, 100, numPartitions=2).select(counted("id").alias("number"))
+    stored = workspace.table("numbers", sort_by=["number"]).publish(numbers)
+    assert set(keyed(stored, "number")) == set(range(100))
+    assert n_computed.value == 100 and not numbers.storageLevel.useDisk
+
+
 def test_batches_replace_slices_once_also_after_compaction(spark, workspace, monkeypatch):
     monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
     table = workspace.table("sliced", keys=["slice"], partition_by=["slice"])
