@@ -51,6 +51,17 @@ def test_late_pixels_revise_and_remove_composites(spark, data_dir, workspace):
     assert_same_rows(cube, duckdb_result(data_dir, imagery_sql.CUBE))
 
 
+def test_arrivals_are_logged_in_runs_of_lines(spark, data_dir, workspace, monkeypatch):
+    monkeypatch.setattr("fieldtrace.jobs.deliveries.PIXELS_PER_TASK", 50)
+    rows = [pixel(1, x=x, y=y) for x in range(3) for y in range(100)]
+    add_rows(data_dir, zones=[zone()], scenes=[scene(1, "2023-11-02T10:00")], pixels=rows * 2)
+    cube = streams.stream_ndvi_composites(spark, data_dir, out_dir=workspace.path)
+    assert_same_rows(cube, duckdb_result(data_dir, imagery_sql.CUBE))
+    files = Path(workspace.path).glob("cube_arrivals/version=1/*/*.parquet")
+    lines = [sorted(pq.ParquetFile(file).read()["cell_y"].to_pylist()) for file in files]
+    assert len(lines) >= 10 and sum(sorted(lines), []) == sorted(row["cell_y"] for row in rows)
+
+
 def test_repeated_pixels_count_once_in_parcel_readings(spark, data_dir, workspace):
     add_rows(
         data_dir,
