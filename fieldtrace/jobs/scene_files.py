@@ -44,7 +44,7 @@ def build_cube_from_files(
     sound = Lookup(rasters.where(is_sound).drop("product_name"), "scene_id")
     windows = _with_window(sound.join(found).join(zone_grids(zones), "zone_id"))
     chips = scratch_table(read_chips(windows, trim=True))
-    pixels = regrid(chips, scene=["zone_id", "scene_id"])
+    pixels = regrid(chips, scene=["zone_id", "scene_id"], disjoint=True)
     return build_cube(workspace, zones, scenes, pixels, settings)
 
 

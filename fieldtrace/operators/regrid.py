@@ -2,7 +2,7 @@
 
 Each chip offers its pixels to the grid cells it reaches, and one aggregation per cell collects the
 four pixels around the cell's centre. That stitches chips across their borders and settles overlaps
-without joining chips to each other.
+without joining chips to each other. Where chips cannot overlap, only their rims need it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from fieldtrace.functions.grid import CELL_M, cell_centre, first_cell_from, last
 from fieldtrace.functions.projection import Position
 from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.pixels import BANDS
-from fieldtrace.session import checkpoint
+from fieldtrace.session import checkpoint, spread
 
 PIXEL_M = 10
 # The scene class has one pixel for every 2 x 2 pixels of the other bands.
@@ -28,6 +28,9 @@ CLASS_PIXEL_RATIO = 2
 # cells is off by less than a millimetre.
 RUN_CELLS = 32
 
+# Where a chip lies. The scenes of one tile share their places, date after date.
+PLACE = ("epsg", "west_m", "north_m", "n_cols", "n_rows")
+
 # The four source pixels around a point, as (columns right, rows down) of the upper left one.
 CORNERS = tuple(product((0, 1), repeat=2))
 
@@ -62,12 +65,17 @@ def chip_pixels(chips: DataFrame) -> DataFrame:
     )
 
 
-def regrid(chips: DataFrame, scene: Sequence[str] = ("scene_id",)) -> DataFrame:
+def regrid(
+    chips: DataFrame, scene: Sequence[str] = ("scene_id",), disjoint: bool = False
+) -> DataFrame:
     """One row per scene and cell whose centre lies on the scene's raster.
 
     A scene's raster is its sound chips in its lowest EPSG code; the lowest `chip_id` wins an
     overlap. `scl` is the class under the centre. A band is 0 where its pixel under the centre has
     no data, else the bilinear mean of those of the four surrounding pixels that have.
+
+    `disjoint` promises that no two chips of a scene overlap. A cell whose four pixels lie on one
+    chip is then settled there, without a shuffle.
     """
     sound = chips.where(chip_defect().isNull())
     lowest_epsg = checkpoint(sound.groupBy(*scene).agg(F.min("epsg").alias("epsg")))
@@ -86,21 +94,49 @@ def regrid(chips: DataFrame, scene: Sequence[str] = ("scene_id",)) -> DataFrame:
 
     keys = [*scene, "cell_x", "cell_y"]
     facts = ["max(du) as du", "max(dv) as dv", "count(chip_centre) > 0 as on_raster", *picks]
-    return (
-        cells.where("u >= -1 and u < n_cols and v >= -1 and v < n_rows")
-        .selectExpr("*", "int(floor(u)) as left", "int(floor(v)) as top")
-        .selectExpr("*", "u - left as du", "v - top as dv")
-        .selectExpr(*keys, "du", "dv", *offers)
-        .groupBy(*reversed(keys))
-        .agg(*map(F.expr, facts))
-        .where("on_raster")
-        .transform(computed_once, b04=_bilinear("b04"), b08=_bilinear("b08"))
-        .selectExpr(*keys, "b04", "b08", "scl_centre as scl")
-    )
+
+    def offered(wanted: Column) -> DataFrame:
+        return (
+            cells.where(wanted)
+            .selectExpr("*", "int(floor(u)) as left", "int(floor(v)) as top")
+            .selectExpr("*", "u - left as du", "v - top as dv")
+            .selectExpr(*keys, "du", "dv", *offers)
+        )
+
+    reached = F.expr("u >= -1 and u < n_cols and v >= -1 and v < n_rows")
+    inner = F.expr("u >= 0 and u < n_cols - 1 and v >= 0 and v < n_rows - 1")
+    shared = offered(reached & ~inner if disjoint else reached)
+    settled = shared.groupBy(*reversed(keys)).agg(*map(F.expr, facts)).where("on_raster")
+    if disjoint:
+        settled = settled.drop("on_raster")
+        settled = settled.union(offered(inner).select(settled.columns))
+    resampled = computed_once(settled, b04=_bilinear("b04"), b08=_bilinear("b08"))
+    return resampled.selectExpr(*keys, "b04", "b08", "scl_centre as scl")
 
 
 def _reached_cells(chips: DataFrame) -> DataFrame:
     """The cells around each chip with their centre (u, v), in pixels from its first pixel's."""
+    run_x = F.col("run_x")
+    first_x, last_x = F.greatest(run_x, "first_x"), F.least(run_x + RUN_CELLS - 1, "last_x")
+    along = (F.col("cell_x") - run_x) / RUN_CELLS
+    # In one stage with the projection, the loop over cells is too long for the JVM to compile.
+    runs = checkpoint(_projected_runs(spread(chips.select(*PLACE).distinct(), *PLACE)))
+    return (
+        Lookup(runs, *PLACE)
+        .join(chips)
+        .select(*chips.columns, "first_x", "last_x", F.inline("runs"))
+        .withColumn("cell_x", each_between(first_x, last_x))
+        .withColumns(
+            {
+                "u": F.col("u_from") + along * (F.col("u_to") - F.col("u_from")),
+                "v": F.col("v_from") + along * (F.col("v_to") - F.col("v_from")),
+            }
+        )
+    )
+
+
+def _projected_runs(places: DataFrame) -> DataFrame:
+    """For each `PLACE`, the `runs` of cells around it, with both ends in its pixels."""
     epsg, west, north = F.col("epsg"), F.col("west_m"), F.col("north_m")
 
     def in_pixels(cell_x: Column) -> tuple[Column, Column]:
@@ -111,22 +147,14 @@ def _reached_cells(chips: DataFrame) -> DataFrame:
     # Runs start at multiples of their length, so all chips that reach a cell agree on its centre.
     first_x, last_x, run_x = F.col("first_x"), F.col("last_x"), F.col("run_x")
     ends = (*in_pixels(run_x), *in_pixels(run_x + RUN_CELLS))
-    along = (F.col("cell_x") - run_x) / RUN_CELLS
+    names = ("u_from", "v_from", "u_to", "v_to")
     return (
-        _with_cell_range(chips)
+        _with_cell_range(places)
         .withColumn("cell_y", each_between(F.col("first_y"), F.col("last_y")))
         .withColumn("run_x", each_between(first_x - F.pmod(first_x, RUN_CELLS), last_x, RUN_CELLS))
-        .withColumns(dict(zip(("u_from", "v_from", "u_to", "v_to"), ends)))
-        .withColumn(
-            "cell_x",
-            each_between(F.greatest(run_x, first_x), F.least(run_x + RUN_CELLS - 1, last_x)),
-        )
-        .withColumns(
-            {
-                "u": F.col("u_from") + along * (F.col("u_to") - F.col("u_from")),
-                "v": F.col("v_from") + along * (F.col("v_to") - F.col("v_from")),
-            }
-        )
+        .withColumns(dict(zip(names, ends)))
+        .groupBy(*PLACE, "first_x", "last_x")
+        .agg(F.collect_list(F.struct("cell_y", "run_x", *names)).alias("runs"))
     )
 
 

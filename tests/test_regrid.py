@@ -1,4 +1,5 @@
 import math
+import re
 import statistics
 from collections import defaultdict
 from datetime import date, timedelta
@@ -7,8 +8,9 @@ from itertools import product
 import numpy as np
 import pyarrow.parquet as pq
 
+from fieldtrace.operators.regrid import regrid
 from fieldtrace.plans import imagery
-from fieldtrace.sources.tables import table_path
+from fieldtrace.sources.tables import read_table, table_path
 from tests import geodesy
 from tests.builders import DATES, add_rows, keyed
 
@@ -109,6 +111,27 @@ def test_borders_overlaps_and_damaged_chips(spark, data_dir, workspace):
     assert skipped == {2: "wrong_length", 30: "missing_band"}
 
 
+def test_disjoint_chips_give_the_same_cells_at_any_table_size(spark, data_dir, monkeypatch):
+    random = np.random.default_rng(2)
+    tiles = [chip(random, no, no // 4, 40 * (no % 2), 6 * (no // 2 % 2), 40) for no in range(8)]
+    add_rows(data_dir, native_chips=tiles)
+    chips = read_table(spark, data_dir, "native_chips")
+    expected = sorted(regrid(chips).collect())
+    assert_regridded_like({row[:3]: row[3:] for row in expected}, regrid_by_brute_force(tiles))
+    assert sorted(regrid(chips, disjoint=True).collect()) == expected
+    monkeypatch.setattr("fieldtrace.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    assert sorted(regrid(chips, disjoint=True).collect()) == expected
+
+
+def test_loop_over_cells_is_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    add_rows(data_dir, native_chips=[chip(np.random.default_rng(3), 1, 1, 0, 0)])
+    planned_ahead = spark.newSession()
+    planned_ahead.conf.set("spark.sql.adaptive.enabled", "false")
+    regrid(read_table(planned_ahead, data_dir, "native_chips")).explain("codegen")
+    n_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, n_bytes)) < 8000
+
+
 def test_native_cube_of_the_sample_chips(spark, sample_dir):
     chips = pq.read_table(table_path(sample_dir, "native_chips")).to_pylist()
     scenes = {s["scene_id"]: s for s in pq.read_table(table_path(sample_dir, "scenes")).to_pylist()}
