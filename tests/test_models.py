@@ -10,6 +10,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from fieldtrace.jobs import crop_map, training
+from fieldtrace.learning import validation
 from fieldtrace.learning.features import all_features
 from fieldtrace.learning.models import LEARNERS, FeatureMismatchError, fit_forest, stratified_sample
 from fieldtrace.operators.splits import TooFewBlocksError
@@ -321,6 +322,28 @@ def test_accuracy_curve_sends_no_model_with_its_tasks(spark, farm_dir, monkeypat
     assert curve[DATES[3]] > 0.9
 
 
+def test_all_cutoffs_learn_from_one_bounded_draw(spark, farm_dir, monkeypatch):
+    offered = []
+
+    def counting_fit(rows, *others):
+        offered.append(rows.count())
+        return fit_forest(rows, *others)
+
+    monkeypatch.setattr(validation, "fit_forest", counting_fit)
+    models.accuracy_by_cutoff_date(spark, farm_dir, replace(SHORT, max_training_rows=30))
+    assert sorted(offered) == [0, 60, 60, 60]
+
+
+def test_forest_of_the_draw_equals_that_of_all_rows(spark):
+    sizes, bounded = {"A": 400, "B": 200}, replace(SHORT, max_training_rows=90)
+    rows = spark.range(600).selectExpr(
+        "id as id_parcel", "if(id < 400, 'A', 'B') as code_cultu", "double(hash(id)) as value"
+    )
+    whole = fit_forest(rows, ["value"], bounded)
+    drawn = fit_forest(stratified_sample(rows, sizes, bounded), ["value"], bounded, sizes)
+    assert keyed(drawn.predict(rows), "id_parcel") == keyed(whole.predict(rows), "id_parcel")
+
+
 def test_saved_model_scores_without_a_fit(spark, farm_dir, workspace, monkeypatch):
     inputs.stored_archive(spark, farm_dir, SHORT, workspace.path)
     with pytest.raises(FileNotFoundError):
