@@ -6,8 +6,10 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from fieldtrace.learning import votes
 from fieldtrace.learning.importance import feature_importances
 from fieldtrace.learning.models import fit_forest
+from fieldtrace.learning.validation import out_of_fold_predictions
 from fieldtrace.session import checkpoint
 from fieldtrace.settings import ForestSettings, Settings
 from tests.builders import keyed
@@ -42,6 +44,38 @@ def test_probabilities_equal_those_of_spark_to_the_last_bit(model, parcels):
     assert keyed(found, "id_parcel", "chances") == keyed(expected, "id_parcel", "chances")
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 64, 65, 300])
+def test_batches_of_any_length_are_sifted_without_a_walk(model, parcels, monkeypatch, n_rows):
+    own = model.pipeline.transform(parcels)
+    rows = own.select(*FEATURES, vector_to_array(F.col("class_chances")).alias("chances"))
+    batch = rows.toPandas()[:n_rows]
+    monkeypatch.delattr(votes, "_leaves")
+    found = votes._chances(model.trees.value, batch[FEATURES].to_numpy(float))
+    assert found.tolist() == list(map(list, batch.chances))
+
+
+@pytest.mark.parametrize("n_values", [1, 1000], ids=["one leaf", "hundreds of leaves"])
+def test_trees_of_any_size_vote_as_in_spark(spark, n_values):
+    values = (f"pmod(hash(id, '{name}'), {n_values}) as {name}" for name in "xy")
+    rows = spark.range(2000).selectExpr("id as id_parcel", "string(id % 5) as code_cultu", *values)
+    model = fit_forest(rows, ["x", "y"], Settings(forest=ForestSettings(n_trees=2)))
+    found = model.predict(rows).withColumn("chances", F.map_values("probabilities"))
+    own = model.pipeline.transform(rows)
+    expected = own.withColumn("chances", vector_to_array(F.col("class_chances")))
+    assert keyed(found, "id_parcel", "chances") == keyed(expected, "id_parcel", "chances")
+
+
+def test_folds_share_one_count_of_their_classes(parcels, monkeypatch):
+    settings = Settings(n_folds=3, forest=ForestSettings(n_trees=6))
+    folded = parcels.withColumn("fold_no", F.expr("int(id_parcel >= 100)"))
+    alone = fit_forest(folded.where("fold_no = 1"), FEATURES, settings).predict(folded)
+
+    monkeypatch.delattr("fieldtrace.learning.models.class_sizes")
+    together = out_of_fold_predictions(folded, FEATURES, settings)
+    found, expected = (keyed(rows.where("fold_no = 0"), "id_parcel") for rows in (together, alone))
+    assert found == expected and together.count() == 300
+
+
 def test_importances_equal_those_of_scoring_every_swap_anew(model, parcels, monkeypatch):
     test = parcels.where("id_parcel >= 150").replace("2", "unknown", "code_cultu")
     row_by_row = replace(model)
