@@ -196,6 +196,15 @@ def test_larger_deliveries_are_summarised_in_more_tasks(spark, data_dir, workspa
     assert sum(loads.values()) == 200 and max(loads.values()) <= 20
 
 
+def test_pixels_are_not_shuffled_to_meet_a_long_list_of_zones(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr("fieldtrace.operators.lookup.MAX_BROADCAST_BYTES", 1000)
+    zones = [zone(no) for no in range(20)]
+    add_rows(data_dir, zones=zones, scenes=[scene(1, "2023-11-02T10:00")], pixels=[pixel(1)])
+    selected = inputs.selected_pixels(spark, data_dir, DEFAULTS)
+    selected.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out and selected.count() == 1
+
+
 def test_pixels_wait_for_their_scene_and_zone(spark, data_dir, workspace):
     add_rows(
         data_dir,
