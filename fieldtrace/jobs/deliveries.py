@@ -23,7 +23,7 @@ from fieldtrace.jobs.cube import BY_PERIOD, GRID_PROPERTIES, cube_table, read_cu
 from fieldtrace.operators.composites import median_composites
 from fieldtrace.operators.lookup import Lookup
 from fieldtrace.operators.ownership import in_zones_of, with_owner
-from fieldtrace.operators.pixels import BANDS, PIXEL_KEY, PixelSelector, without_copies
+from fieldtrace.operators.pixels import BANDS, PIXEL_KEY, PixelSelector, in_ranges, without_copies
 from fieldtrace.session import checkpoint
 from fieldtrace.settings import IMAGERY_SETTINGS, Settings
 from fieldtrace.sources.store import StoredTable, Workspace
@@ -94,7 +94,8 @@ def _in_log_order(pixels: DataFrame, n_rows: int) -> DataFrame:
     """
     order = (*BY_PERIOD, "zone_id", "cell_y", "source")
     traced = pixels.withColumn("source", F.spark_partition_id())
-    ranged = traced.repartitionByRange(_n_tasks(pixels, n_rows), *order)
+    varying_bits = {name: 16 for name in ("b04", "b08", "cell_x") if name in pixels.columns}
+    ranged = in_ranges(traced, _n_tasks(pixels, n_rows), order, varying_bits)
     return without_copies(ranged).drop("source")
 
 
@@ -119,7 +120,10 @@ class Upkeep(ABC):
 
     @abstractmethod
     def summarise(self, logged: DataFrame, selector: PixelSelector) -> DataFrame:
-        """Whole slices of the result, from all the logged rows of those slices."""
+        """Whole slices of the result, from all the logged rows of those slices.
+
+        If the result is a sorted table, they are partitioned in ranges of its order.
+        """
 
     def describe(self, zones: DataFrame) -> dict:
         """What a new version of the result says of itself."""
@@ -154,7 +158,8 @@ class Upkeep(ABC):
         names, starts = related.agg(*map(F.collect_set, ("delivery", "period_start"))).first()
         logged = self.log.read_batches(name, *names).where(F.col("period_start").isin(starts))
         revised = self.summarise(touched.join(logged, "left_semi"), selector)
-        self.result.upsert(revised, name, delivery_rules=self.rules, **self.describe(zones))
+        described = self.describe(zones)
+        self.result.upsert(revised, name, ranged=True, delivery_rules=self.rules, **described)
 
     def catch_up(self) -> None:
         """Take up the waiting rows that are listed by now, without waiting for new pixels."""

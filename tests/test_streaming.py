@@ -1,12 +1,15 @@
 """Each stream gets its input in pieces, with a restart after each and one batch replayed."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 
 from fieldtrace.jobs import training
+from fieldtrace.operators.pixels import in_ranges
 from fieldtrace.plans import imagery_sql, inputs, streams, streams_sql
+from fieldtrace.session import literal_table
 from fieldtrace.settings import DEFAULTS, ForestSettings, Settings
 from fieldtrace.sources.tables import table_path
 from fieldtrace.streaming.catalog import QUARANTINE
@@ -62,6 +65,26 @@ def test_arrivals_are_logged_in_runs_of_lines(spark, data_dir, workspace, monkey
     assert len(lines) >= 10 and sum(sorted(lines), []) == sorted(row["cell_y"] for row in rows)
 
 
+def test_composites_are_stored_in_order_as_they_are_made(spark, data_dir, workspace, monkeypatch):
+    rows = [pixel(1, x=x, y=y) for x in (2, 0, 1) for y in range(100)]
+    add_rows(data_dir, zones=[zone()], scenes=[scene(1, "2023-11-02T10:00")], pixels=rows)
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    cube = streams.stream_ndvi_composites(spark, data_dir, out_dir=workspace.path)
+    assert_same_rows(cube, duckdb_result(data_dir, imagery_sql.CUBE))
+    files = Path(workspace.path).glob("cube/version=1/*/*.parquet")
+    cells = (pq.ParquetFile(file).read(["cell_y", "cell_x"]).to_pydict() for file in files)
+    places = sorted(list(zip(*columns.values())) for columns in cells)
+    assert len(places) > 1 and all(one < other for one, other in pairwise(sum(places, [])))
+
+
+def test_compact_shuffle_keeps_every_value(spark):
+    numbers = [0, 1, -1, 65_535, 65_536, -65_537, 2**31 - 1, -(2**31), None]
+    rows = [(no, number, number and number * 2**32 + no) for no, number in enumerate(numbers)]
+    table = literal_table(spark, rows, "line int, narrow int, wide bigint")
+    ranged = in_ranges(table, 3, ["line"], {"narrow": 16, "wide": 32})
+    assert ranged.dtypes == table.dtypes and sorted(ranged.collect()) == rows
+
+
 def test_repeated_pixels_count_once_in_parcel_readings(spark, data_dir, workspace):
     add_rows(
         data_dir,
