@@ -1,5 +1,6 @@
 """Classifiers on made-up crops whose seasons differ in a way that the tests know."""
 
+import threading
 from dataclasses import replace
 from datetime import date
 
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from fieldtrace.jobs import crop_map, training
 from fieldtrace.learning import validation
+from fieldtrace.learning.estimators import BoostedTrees
 from fieldtrace.learning.features import all_features
 from fieldtrace.learning.models import LEARNERS, FeatureMismatchError, fit_forest, stratified_sample
 from fieldtrace.operators.splits import TooFewBlocksError
 from fieldtrace.plans import blocks_sql, inputs, models, series_sql, steps
-from fieldtrace.session import literal_table
+from fieldtrace.session import MAX_CONCURRENT_JOBS, concurrently, literal_table
 from fieldtrace.settings import BoostingSettings, ForestSettings, Season, Settings
 from fieldtrace.sources.tables import table_path
 from fieldtrace.sources.wide import Signatures
@@ -301,6 +303,28 @@ def test_boosting_stops_when_held_back_rows_gain_no_more(spark):
     assert {(model.getMaxIter(), model.getNumTrees < 10) for model in ensembles} == {(100, True)}
 
 
+def test_forest_does_not_wait_for_boosting(spark, monkeypatch):
+    n_classes = MAX_CONCURRENT_JOBS
+    rows = spark.range(n_classes).selectExpr(
+        "id as id_parcel", "string(id) as code_cultu", "double(id) as value"
+    )
+    all_boosting, grown = threading.Barrier(n_classes + 1, timeout=120), threading.Event()
+    overtaken = []
+
+    def lingering_fit(*_) -> None:
+        all_boosting.wait()
+        overtaken.append(grown.wait(timeout=30))
+
+    def grow_forest() -> None:
+        all_boosting.wait()
+        fit_forest(rows, ["value"], SHORT)
+        grown.set()
+
+    monkeypatch.setattr(BoostedTrees, "fit", lingering_fit)
+    concurrently(spark, [lambda: LEARNERS["boosting"](rows, ["value"], SHORT), grow_forest])
+    assert overtaken == [True] * n_classes
+
+
 def test_importances_and_their_reports(spark, farm_dir, workspace):
     ranked = models.permutation_importance(spark, farm_dir, SHORT, workspace.path)
     features = keyed(ranked, "importance_rank", "feature")
